@@ -1,4 +1,8 @@
-"""Small helpers for composing column expressions."""
+"""Small helpers for composing column expressions.
+
+Each operation on a ``Column`` is a round trip to the JVM. Rules that repeat for every column of a wide
+table are therefore written as SQL text, which saves seconds of planning.
+"""
 
 import json
 from collections.abc import Callable, Iterable
@@ -16,6 +20,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     conditions = list(conditions)

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import ColumnOrName, all_of, as_column
-from stintwise.functions.text import strip
+from stintwise.functions.common import ColumnOrName, all_of, as_column, quoted
+from stintwise.functions.text import WHITE_SPACE_CLASS, strip
 
 # Spark's own casts accept more than this, such as '1d', 'NaN' and '2020-1'.
-_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_MINUTES_AND_SECONDS = r"^(?:\d++:)?\d++(?:\.\d++)?\z"
-_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_DECIMAL_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
+_DIGITS = r"([+-]?\d++)"
+_MINUTES_AND_SECONDS = r"(?:(\d++):)?(\d++(?:\.\d++)?)"
+_ISO_DATE = r"((?!0000)\d{4}-\d\d-\d\d)"
 
 
 @dataclass(frozen=True)
@@ -38,41 +39,45 @@ class Range:
         return F.when(self.contains(value), value)
 
 
+def finite_sql(name: str) -> str:
+    """SQL for a numeric column with NaN and the infinities as null. Spark orders NaN above infinity."""
+    return f"IF(abs(double({quoted(name)})) < double('inf'), {quoted(name)}, NULL)"
+
+
 def finite(value: ColumnOrName) -> Column:
-    """The number, with NaN and the infinities as null. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    """The number, with NaN and the infinities as null."""
+    return F.expr(finite_sql(value)) if isinstance(value, str) else F.when(F.abs(value) < math.inf, value)
+
+
+def _part(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of a pattern that matches the whole text but for padding; else null, which casts at no cost."""
+    padding = f"[{WHITE_SPACE_CLASS}]*+"
+    return F.nullif(F.regexp_extract(text, rf"^{padding}{pattern}{padding}\z", group), F.lit(""))
 
 
 def coerce_number(text: ColumnOrName) -> Column:
     """Read decimal digits with an optional sign, fraction and exponent as a finite double."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_DECIMAL_NUMBER), finite(stripped.try_cast("double")))
+    return finite(_part(text, _DECIMAL_NUMBER).cast("double"))
 
 
 def coerce_integer(text: ColumnOrName) -> Column:
     """Read a number whose value is whole, so '3.0' and '3e1' but not '12.5', as a bigint."""
-    stripped = strip(text)
-    number = coerce_number(text)
-    return (
-        F.when(stripped.rlike(r"^[+-]?\d++\z"), stripped.try_cast("bigint"))
-        .when(number % 1 == 0, number.try_cast("bigint"))
-    )
+    number = _part(text, _DECIMAL_NUMBER).cast("double")
+    whole = F.when((number % 1 == 0) & (F.abs(number) < 2.0**63), number.try_cast("bigint"))
+    # Plain digits do not go through a double, which holds only 15 of them.
+    return F.coalesce(_part(text, _DIGITS).try_cast("bigint"), whole)
 
 
 def coerce_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Read a real calendar date, written YYYY-MM-DD or in the given pattern, as a time without a zone."""
-    if pattern:
-        return F.try_to_date(strip(text), pattern).cast("timestamp_ntz")
-    return F.regexp_extract(strip(text), _ISO_DATE, 0).try_cast("timestamp_ntz")
+    date = F.try_to_date(strip(text), pattern) if pattern else _part(text, _ISO_DATE)
+    return date.try_cast("timestamp_ntz")
 
 
 def duration_seconds(text: ColumnOrName) -> Column:
     """Read ``[minutes:]seconds[.fraction]`` as seconds: '1:02.5' is 62.5, while '-3' and '.5' are null."""
-    duration = F.regexp_extract(strip(text), _MINUTES_AND_SECONDS, 0)
-    seconds = F.substring_index(duration, ":", -1).try_cast("double")
-    minutes = F.when(duration.contains(":"), F.substring_index(duration, ":", 1).try_cast("double"))
-    return seconds + F.coalesce(minutes * 60, F.lit(0.0))
+    minutes, seconds = (_part(text, _MINUTES_AND_SECONDS, group).cast("double") for group in (1, 2))
+    return F.coalesce(minutes * 60, F.lit(0.0)) + seconds
 
 
 def round_half_even(value: ColumnOrName, decimals: int) -> Column:

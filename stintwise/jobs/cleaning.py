@@ -13,7 +13,7 @@ from stintwise.functions import racing
 from stintwise.functions.labels import flag
 from stintwise.functions.numbers import coerce_number, coerce_timestamp, round_to_integer
 from stintwise.functions.text import collapse_spaces, plain_text, upper_code
-from stintwise.operators.columns import existing, reorder_columns, rewrite_columns
+from stintwise.operators.columns import existing, reorder_columns, rewrite_columns, with_costly_columns
 from stintwise.operators.filters import (
     blank_missing_marks,
     blank_non_finite,
@@ -79,11 +79,11 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     day of a stop is left out.
     """
     df = conform(blank_missing_marks(raw), RAW_STOPS).drop("pit_time")
-    df = rewrite_columns(df, _READERS, lambda name: _READERS[name](name))
+    df = with_costly_columns(df, {name: _READERS[name](name) for name in existing(df, _READERS)})
     derived = {name: derive(source) for name, (source, derive) in _DERIVED.items() if source in df.columns}
     if "stint" in df.columns:
         derived["stint"] = F.coalesce(*existing(df, ["stint", "stop_no"]))
-    plausible = filter_plausible(df.withColumns(derived), STOP_BOUNDS).distinct()
+    plausible = filter_plausible(with_costly_columns(df, derived), STOP_BOUNDS).distinct()
     return reorder_columns(nullify_out_of_range(plausible, RESULT_BOUNDS), first=["team", "season"])
 
 
@@ -116,7 +116,7 @@ def clean_for_analysis(analysis: DataFrame) -> DataFrame:
 
 def outcome_flags(race_results: DataFrame) -> DataFrame:
     """Read finish positions as numbers, flag podiums and scoring finishes, then blank implausible values."""
-    read = race_results.withColumn("finish_position", coerce_number("finish_position"))
+    read = with_costly_columns(race_results, {"finish_position": coerce_number("finish_position")})
     flags = {
         "is_podium": racing.is_podium("finish_position"),
         "is_points_finish": racing.is_points_finish("race_points"),

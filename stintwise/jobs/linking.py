@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.racing import folded_race_key, race_key, track_type
 from stintwise.functions.text import fold_accents, full_name, match_key, strip
+from stintwise.operators.columns import with_costly_columns
 from stintwise.operators.joins import attach, lookup_dimensions, unambiguous_values
 from stintwise.operators.ordering import first_per_key
 from stintwise.sources.tables import Sources
@@ -20,17 +21,17 @@ _LOOSE_KEY = ("season", "folded_race_key", "driver_key")
 
 def keyed_races(races: DataFrame) -> DataFrame:
     """Races with their ``season`` and ``race_key``."""
-    return races.withColumns({"season": F.col("race_year"), "race_key": race_key("race_name")})
+    return with_costly_columns(races.selectExpr("*", "race_year AS season"), {"race_key": race_key("race_name")})
 
 
 def named_drivers(drivers: DataFrame) -> DataFrame:
     """Drivers with their full name in ``driver_name``."""
-    return drivers.withColumn("driver_name", full_name("forename", "surname"))
+    return with_costly_columns(drivers, {"driver_name": full_name("forename", "surname")})
 
 
 def keyed_telemetry(telemetry: DataFrame) -> DataFrame:
     """Telemetry with its ``race_key``."""
-    return telemetry.withColumn("race_key", race_key("race_name"))
+    return with_costly_columns(telemetry, {"race_key": race_key("race_name")})
 
 
 def with_name_key(facts: DataFrame, sources: Sources) -> DataFrame:
@@ -53,16 +54,16 @@ def race_track_types(sources: Sources) -> DataFrame:
 
 
 def _with_folded_race_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("folded_race_key", folded_race_key("race_name"))
+    return with_costly_columns(df, {"folded_race_key": folded_race_key("race_name")})
 
 
 def _with_folded_driver_name(df: DataFrame) -> DataFrame:
-    return df.withColumn("folded_driver_name", strip(fold_accents("driver_name")))
+    return with_costly_columns(df, {"folded_driver_name": strip(fold_accents("driver_name"))})
 
 
 def grid_lookup(sources: Sources) -> DataFrame:
     """Per ``GRID_KEY``: ``n_grids``, the distinct slots that results give it, and ``grid_position`` if one."""
-    races = _with_folded_race_key(keyed_races(sources["races"]))
+    races = _with_folded_race_key(sources["races"].withColumnRenamed("race_year", "season"))
     drivers = _with_folded_driver_name(named_drivers(sources["drivers"]))
     results = sources["race_results"].join(races, "race_id").join(drivers, "driver_id")
     slots = results.withColumnRenamed("grid", "grid_position")
@@ -77,7 +78,7 @@ def grid_conflicts(lookup: DataFrame) -> DataFrame:
 def with_grid_position(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``grid_position`` and ``n_grids`` to rows that have a season, race name and driver name."""
     found = attach(_with_folded_driver_name(_with_folded_race_key(rows)), lookup, GRID_KEY)
-    return found.select(*rows.columns, "grid_position", F.zeroifnull("n_grids").alias("n_grids"))
+    return found.drop("folded_race_key", "folded_driver_name").fillna({"n_grids": 0})
 
 
 def stops_matched_to_stints(sources: Sources) -> DataFrame:

@@ -13,10 +13,10 @@ from stintwise.operators.filters import filter_equals_ci, filter_range
 from stintwise.operators.joins import enrich, lookup_dimensions, restrict_by_dimension
 from stintwise.operators.ordering import sort_rows
 from stintwise.sources.files import exists, join_path
-from stintwise.sources.schemas import RACE_SOURCES, RAW_STOPS, TELEMETRY_MEASURES
+from stintwise.sources.schemas import RAW_STOPS, TELEMETRY_MEASURES
 from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import replace_partition, write_csv, write_table
-from stintwise.sources.tables import SourceError, Sources, load_tables
+from stintwise.sources.tables import SourceError, Sources, load_race_sources
 
 ALL_TEAMS_TABLE = "raw_stops_all_teams"
 EXPORT_ORDER = ("race_year", "race_name", "driver_name", "stop_no")
@@ -42,8 +42,11 @@ def results_of_team(sources: Sources, team: str = rules.STUDIED_TEAM) -> DataFra
 def describe_results(results: DataFrame, sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
     """Keep the results of the years, and add their race, circuit, driver and status."""
     races = keyed_races(filter_range(sources["races"], {"race_year": years}))
-    races = lookup_dimensions(races, [(sources["circuits"], "circuit_id")])
-    lookups = [(named_drivers(sources["drivers"]), "driver_id"), (sources["statuses"], "status_id")]
+    lookups = [
+        (sources["circuits"], "circuit_id"),
+        (named_drivers(sources["drivers"]), "driver_id"),
+        (sources["statuses"], "status_id"),
+    ]
     return lookup_dimensions(results.join(races, "race_id"), lookups)
 
 
@@ -77,7 +80,7 @@ def run_merge(
     years: Range = rules.STUDY_YEARS,
 ) -> MergeOutput:
     """Merge one team's sources, export the raw table as sorted CSV and count what it covers."""
-    raw = materialize(merge_sources(load_tables(spark, input_folder, *RACE_SOURCES), team, years))
+    raw = materialize(merge_sources(load_race_sources(spark, input_folder), team, years))
     csv_path = write_csv(sort_rows(raw, EXPORT_ORDER), output_folder, RAW_STOPS.name)
     counts = raw.agg(F.count("*"), F.count_distinct("race_year", "race_name"), F.count_distinct("driver_name"))
     return MergeOutput(raw, csv_path, *counts.first())

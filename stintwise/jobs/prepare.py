@@ -14,10 +14,10 @@ from stintwise.jobs.linking import grid_conflicts, grid_lookup, with_grid_positi
 from stintwise.jobs.merge import merge_all_teams, merge_sources
 from stintwise.jobs.strategy import derive_features
 from stintwise.operators.columns import pascal_headers, round_columns
-from stintwise.sources.schemas import ANALYSIS, DRIVERS, RACE_RESULTS, RACE_SOURCES, RACES, RAW_STOPS
+from stintwise.sources.schemas import ANALYSIS, DRIVERS, RACE_RESULTS, RACES, RAW_STOPS
 from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import write_csv_tables, write_table
-from stintwise.sources.tables import Sources, load_tables, read_table
+from stintwise.sources.tables import Sources, load_race_sources, load_tables, read_table
 
 LOOKUP_SOURCES = (RACE_RESULTS, RACES, DRIVERS)
 ALL_TEAMS_TABLE = "analysis_all_teams"
@@ -44,7 +44,7 @@ def analysis_table(
     spark: SparkSession, input_folder: str, team: str = rules.STUDIED_TEAM, years: Range = rules.STUDY_YEARS
 ) -> DataFrame:
     """One team's analysis table straight from a folder of sources, with no hand-over file in between."""
-    sources = load_tables(spark, input_folder, *RACE_SOURCES)
+    sources = load_race_sources(spark, input_folder)
     return prepare_table(merge_sources(sources, team, years), grid_lookup(sources))
 
 

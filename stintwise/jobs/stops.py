@@ -8,6 +8,7 @@ from stintwise.functions.labels import first_label
 from stintwise.functions.numbers import duration_seconds
 from stintwise.functions.racing import strategy_type, timed_seconds
 from stintwise.jobs.linking import teams_of_drives
+from stintwise.operators.columns import with_costly_columns
 from stintwise.operators.filters import filter_range
 from stintwise.operators.groups import deviation_from_median, subgroup_mean_gap
 from stintwise.operators.joins import attach
@@ -33,7 +34,7 @@ def with_verdict(reports: DataFrame) -> DataFrame:
         "bad_lap": ~rules.PIT_LAPS.contains("pit_lap"),
         "bad_duration": ~rules.PIT_SECONDS.contains("pit_seconds"),
     }
-    timed = reports.withColumn("pit_seconds", timed_seconds("pit_duration"))
+    timed = with_costly_columns(reports, {"pit_seconds": timed_seconds("pit_duration")})
     return timed.withColumn("verdict", F.coalesce(first_label(broken), F.lit(ACCEPTED)))
 
 
@@ -60,8 +61,7 @@ def located_stops(reports: DataFrame) -> DataFrame:
 
 def timed_stops(reports: DataFrame) -> DataFrame:
     """The reports with a plausible duration, which is added as ``pit_seconds``."""
-    # Exploding one value keeps Spark from copying the parser into each comparison of the filter.
-    timed = reports.withColumn("pit_seconds", F.explode(F.array(duration_seconds("pit_duration"))))
+    timed = with_costly_columns(reports, {"pit_seconds": duration_seconds("pit_duration")})
     return filter_range(timed, {"pit_seconds": rules.PIT_SECONDS})
 
 

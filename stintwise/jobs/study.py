@@ -25,9 +25,8 @@ from stintwise.operators.reshape import stack
 from stintwise.plans.spec import PlanSpec
 from stintwise.session import map_concurrently
 from stintwise.sources.files import exists, is_complete, join_path, publish_text, read_text
-from stintwise.sources.schemas import RACE_SOURCES
 from stintwise.sources.sinks import write_table
-from stintwise.sources.tables import SourceError, load_tables
+from stintwise.sources.tables import SourceError, load_race_sources, load_tables
 
 logger = logging.getLogger(__name__)
 
@@ -103,8 +102,7 @@ class Study:
     def _compute(self, stage: str) -> DataFrame:
         settings, reports = self.settings, join_path(self.output_folder, "reports")
         if stage == "merge":
-            sources = load_tables(self.spark, self.input_folder, *RACE_SOURCES)
-            return merge_sources(sources, settings.team, settings.years)
+            return merge_sources(load_race_sources(self.spark, self.input_folder), settings.team, settings.years)
         if stage == "prepare":
             grids = grid_lookup(load_tables(self.spark, self.input_folder, *LOOKUP_SOURCES))
             return prepare_table(self.output("merge"), grids)

@@ -7,22 +7,28 @@ scaler divides by the sample deviation.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import nested_literal
-from stintwise.functions.numbers import finite
+from stintwise.functions.common import nested_literal, quoted
+from stintwise.functions.numbers import finite_sql
+from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.filters import blank_non_finite
 from stintwise.operators.imputation import commonest_value, value_counts
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
 from stintwise.operators.quantiles import exact_medians
+from stintwise.session import map_concurrently
 from stintwise.sources.scratch import materialize
 
 _MAX_VECTOR_SLOTS = 10_000
 _SIGNIFICANT_DIGITS = 12
 
+# The share of rows that have a value, and the values' mean and variance. A constant has exactly none.
+_MOMENTS = "struct(try_divide(count({0}), count(*)), avg({0}), IF(min({0}) < max({0}), var_pop({0}), 0))"
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -33,9 +39,10 @@ class Scale:
     mean: float
     deviation: float
 
-    def scaled(self) -> Column:
-        """The feature, filled, centred and scaled."""
-        return (F.coalesce(finite(self.column), F.lit(self.fill)) - self.mean) / self.deviation
+    def scaled_sql(self) -> str:
+        """SQL for the feature, filled, centred and scaled."""
+        filled = f"coalesce({finite_sql(self.column)}, double('{self.fill}'))"
+        return f"({filled} - double('{self.mean}')) / double('{self.deviation}')"
 
 
 def _scale_with_gaps_filled(column: str, median: float, present: float, mean: float, variance: float) -> Scale:
@@ -53,27 +60,19 @@ def fit_scales(train: DataFrame, columns: Sequence[str], known_rows: int | None
     """Learn median fills and standard scaling in one aggregation. A column without values gets no scale."""
     if not columns:
         return []
-    moments = [
-        F.struct(
-            F.try_divide(F.count(name), F.count("*")),
-            F.avg(name),
-            F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0),
-        ).alias(f"_moments_{name}")
-        for name in columns
-    ]
-    values = blank_non_finite(train.select(*columns))
-    learned = exact_medians(values, [], {name: name for name in columns}, moments, known_rows).first()
+    moments = [F.expr(_MOMENTS.format(quoted(name))) for name in columns]
+    learned = exact_medians(blank_non_finite(train), [], {name: name for name in columns}, moments, known_rows).first()
     return [
-        _scale_with_gaps_filled(name, learned[name], *learned[f"_moments_{name}"])
-        for name in columns
-        if learned[name] is not None
+        _scale_with_gaps_filled(name, median, *column_moments)
+        for name, median, column_moments in zip(columns, learned, learned[len(columns):])
+        if median is not None
     ]
 
 
 def standardize(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill and scale the columns as learned from ``train``. One without training values becomes all null."""
-    scaled = {scale.column: scale.scaled() for scale in fit_scales(train, columns)}
-    return df.withColumns({name: scaled.get(name, F.lit(None).cast("double")) for name in columns})
+    scaled = {scale.column: scale.scaled_sql() for scale in fit_scales(train, columns)}
+    return with_sql_columns(df, {name: scaled.get(name, "double(NULL)") for name in columns})
 
 
 def one_hot_slots(df: DataFrame, train: DataFrame, slot_names: Mapping[str, str]) -> DataFrame:
@@ -110,8 +109,11 @@ class Vocabulary:
     def one_hot(self) -> Column:
         """An array with 1 at the row's value, which is all zeros for an unseen value."""
         category = F.coalesce(self.column, F.lit(self.fill))
-        values = nested_literal(self.values, "array<string>")
-        return F.transform(values, lambda value: (value == category).cast("double"))
+        number = F.array_position(nested_literal(self.values, "array<string>"), category)
+        # Each such array is a window onto one constant array with a single 1 in its middle.
+        size = len(self.values)
+        ruler = nested_literal([0] * (size - 1) + [1] + [0] * size, "array<double>")
+        return F.slice(ruler, size + 1 - number, size)
 
 
 def fit_vocabularies(train: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
@@ -141,7 +143,8 @@ class FeatureSpace:
         cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], known_rows: int | None = None
     ) -> "FeatureSpace":
         """Learn fills, scaling and categories from the training rows."""
-        return cls(fit_scales(train, numeric, known_rows), fit_vocabularies(train, categorical))
+        fits = [partial(fit_scales, train, numeric, known_rows), partial(fit_vocabularies, train, categorical)]
+        return cls(*map_concurrently(train.sparkSession, lambda fit: fit(), fits))
 
     @classmethod
     def from_dict(cls, learned: Mapping[str, list[dict]]) -> "FeatureSpace":
@@ -164,5 +167,5 @@ class FeatureSpace:
 
     def vector(self) -> Column:
         """The row's features as an array of doubles."""
-        numeric = F.array(*[scale.scaled() for scale in self.scales]).cast("array<double>")
+        numeric = F.expr(f"CAST(array({', '.join(scale.scaled_sql() for scale in self.scales)}) AS array<double>)")
         return F.concat(numeric, *[vocabulary.one_hot() for vocabulary in self.vocabularies])

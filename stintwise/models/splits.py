@@ -16,9 +16,9 @@ _DRAW_BUCKETS = 4096
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Give a table without ids a repeatable key: a hash of each row and of its number among equal rows."""
-    hashed = df.withColumn("_content", F.xxhash64(*df.columns))
+    hashed = df.withColumn("_content", F.xxhash64("*"))
     numbered = ordinal_rank(hashed, ["_content"], df.columns, "_copy")
-    return numbered.select(*df.columns, F.xxhash64("_content", "_copy").alias(name))
+    return numbered.withColumn(name, F.xxhash64("_content", "_copy")).drop("_content", "_copy")
 
 
 def split_train_test(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from stintwise.functions.common import quoted
 from stintwise.functions.headers import PASCAL_EXCEPTIONS, pascal_name, snake_name
 from stintwise.functions.numbers import round_half_even
 
@@ -29,7 +30,29 @@ def columns_of_type(df: DataFrame, *kinds: type[DataType]) -> list[str]:
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep those of the listed columns that exist, in the order of the list."""
-    return df.select(*existing(df, names))
+    return df.selectExpr(*map(quoted, existing(df, names)))
+
+
+def with_sql_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for expressions given as SQL text."""
+    if not expressions:
+        return df
+    columns = {name: quoted(name) for name in df.columns}
+    columns |= {name: f"{expression} AS {quoted(name)}" for name, expression in expressions.items()}
+    return df.selectExpr(*columns.values())
+
+
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for values that must be computed only once per row, such as parsed text.
+
+    Spark pushes a later filter, or a join's null check, below a projection by copying the projection's
+    expressions into each comparison. It does not look through a generator, here one of a single row.
+    """
+    if not columns:
+        return df
+    computed = {name: f"_computed{position}" for position, name in enumerate(columns)}
+    generated = df.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*computed.values()))
+    return with_sql_columns(generated, computed).drop(*computed.values())
 
 
 def rewrite_columns(df: DataFrame, names: Iterable[str], rule: Callable[[str], Column]) -> DataFrame:

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from stintwise.functions.common import all_of
-from stintwise.functions.csv_text import unless_missing
-from stintwise.functions.numbers import Range, finite
-from stintwise.operators.columns import by_position, columns_of_type, existing, rewrite_columns
+from stintwise.functions.csv_text import MISSING_MARKS
+from stintwise.functions.numbers import Range, finite_sql
+from stintwise.operators.columns import by_position, columns_of_type, existing, rewrite_columns, with_sql_columns
 
 
 def blank_non_finite(df: DataFrame) -> DataFrame:
     """Set NaN and the infinities to null in every floating-point column."""
-    return rewrite_columns(df, columns_of_type(df, DoubleType, FloatType), finite)
+    return with_sql_columns(df, {name: finite_sql(name) for name in columns_of_type(df, DoubleType, FloatType)})
 
 
 def blank_missing_marks(df: DataFrame) -> DataFrame:
     """Set NaN, the infinities and texts such as '' and 'N/A' to null, whatever the columns are called."""
     numbered = by_position(df)
-    blanked = rewrite_columns(numbered, columns_of_type(numbered, StringType), unless_missing)
-    return blank_non_finite(blanked).toDF(*df.columns)
+    marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+    texts = {name: f"IF({name} IN ({marks}), NULL, {name})" for name in columns_of_type(numbered, StringType)}
+    return blank_non_finite(with_sql_columns(numbered, texts)).toDF(*df.columns)
 
 
 def filter_equals_ci(df: DataFrame, column: str, value: str) -> DataFrame:

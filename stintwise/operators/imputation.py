@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import first_by
-from stintwise.functions.numbers import finite
+from stintwise.functions.common import quoted
+from stintwise.functions.numbers import finite_sql
+from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.joins import attach
 from stintwise.operators.quantiles import exact_medians
 from stintwise.operators.reshape import melt
@@ -23,14 +25,14 @@ def _fill_name(column: str) -> str:
 def _fill(df: DataFrame, fills: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     # Storing the fills tells Spark their size before it would shuffle the whole table on a few keys.
     joined = attach(df, materialize(fills) if keys else fills, keys)
-    filled = joined.withColumns({column: F.coalesce(column, _fill_name(column)) for column in columns})
-    return filled.select(*df.columns)
+    filled = {column: f"coalesce({quoted(column)}, {quoted(_fill_name(column))})" for column in columns}
+    return with_sql_columns(joined, filled).drop(*map(_fill_name, columns))
 
 
 def _fill_with_medians(
     df: DataFrame, columns: Sequence[str], scope: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    n_rows, *n_values = df.agg(F.count("*"), *[F.count(column) for column in columns]).first()
+    n_rows, *n_values = df.selectExpr("count(*)", *[f"count({quoted(column)})" for column in columns]).first()
     with_gaps = [column for column, count in zip(columns, n_values) if count < n_rows]
     if not with_gaps:
         return df
@@ -50,7 +52,7 @@ def impute_group_median(
     """
     if not columns:
         return df
-    df = df.withColumns({column: finite(F.col(column).cast("double")) for column in columns})
+    df = with_sql_columns(df, {column: f"double({finite_sql(column)})" for column in columns})
     if by:
         df = _fill_with_medians(df, columns, scope, by)
     return _fill_with_medians(df, columns, scope, by=())

@@ -7,13 +7,13 @@ the quantile. Moving the values outside the bracket onto its ends changes no ran
 bracket 200-fold, so three passes serve a group of a trillion rows, and no pass shuffles the rows.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.common import quoted
 from stintwise.operators.joins import attach
 from stintwise.operators.sizing import fits_in_task, group_limit, hot_groups
 from stintwise.sources.scratch import materialize
@@ -23,66 +23,61 @@ from stintwise.sources.scratch import materialize
 _STEPS = 1000
 _SKETCH_ACCURACY = 5 * _STEPS
 _SHRINK_PER_PASS = _STEPS // 5
+_CUT_SHARES = f"CAST(split('{' '.join(str(step / _STEPS) for step in range(_STEPS + 1))}', ' ') AS array<double>)"
 
 
 @dataclass(frozen=True)
 class _Bracket:
-    """The bracket of one quantile of one column, held per group in the columns ``low`` and ``high``."""
+    """The bracket of one quantile of the SQL expression ``value``, held in the columns ``low`` and ``high``."""
 
-    column: str
+    value: str
     probability: float
     low: str
     high: str
 
-    def _inside(self) -> Column:
-        value = F.col(self.column).cast("double")
-        return F.when((value > F.col(self.low)) & (value < F.col(self.high)), value)
-
-    def narrowed(self) -> list[Column]:
-        """The aggregates that give the next ``low`` and ``high``."""
-        inside = self._inside()
-        shares = F.split(F.lit(",".join(str(step / _STEPS) for step in range(_STEPS + 1))), ",")
-        cuts = F.percentile_approx(inside, shares.cast("array<double>"), _SKETCH_ACCURACY)
-        passed = F.count_if(F.col(self.column) <= F.col(self.low))
-        position = (F.count(self.column) - 1) * self.probability - passed
-        steps_per_value = F.try_divide(F.lit(_STEPS), F.count(inside))
-        step_below = F.floor(F.floor(position) * steps_per_value) - 1
-        step_above = F.ceil((F.ceil(position) + 1) * steps_per_value) + 1
-        low = F.when(step_below >= 0, F.get(cuts, F.least(step_below, F.lit(_STEPS)).cast("int")))
-        high = F.when(step_above <= _STEPS, F.get(cuts, F.greatest(step_above, F.lit(0)).cast("int")))
+    @property
+    def _inside(self) -> str:
+        return f"IF({self.value} > {self.low} AND {self.value} < {self.high}, {self.value}, NULL)"
+
+    def opened(self) -> list[str]:
+        """The ends before the first pass."""
+        return [f"double('-inf') AS {self.low}", f"double('inf') AS {self.high}"]
+
+    def narrowed(self) -> list[str]:
+        """The aggregates that give the next ends. An end stays where the quantile is too close to it."""
+        cuts = f"percentile_approx({self._inside}, {_CUT_SHARES}, {_SKETCH_ACCURACY})"
+        position = f"(count({self.value}) - 1) * {self.probability}D - count_if({self.value} <= {self.low})"
+        steps_per_value = f"try_divide({_STEPS}, count({self._inside}))"
+        below = f"floor(floor({position}) * {steps_per_value}) - 1"
+        above = f"ceil((ceil({position}) + 1) * {steps_per_value}) + 1"
         return [
-            F.coalesce(low, F.min(self.low)).alias(self.low),
-            F.coalesce(high, F.max(self.high)).alias(self.high),
+            f"coalesce(get({cuts}, int(greatest(-1, least({below}, {_STEPS})))), min({self.low})) AS {self.low}",
+            f"coalesce(get({cuts}, int(greatest(0, least({above}, {_STEPS + 1})))), max({self.high})) AS {self.high}",
         ]
 
-    def values_left(self) -> Column:
+    def values_left(self) -> str:
         """An aggregate that bounds the distinct values in the narrowed bracket."""
-        inside = self._inside()
-        return F.least(F.count(inside) / _SHRINK_PER_PASS, F.approx_count_distinct(inside) * 2.0)
+        return f"least(count({self._inside}) / {_SHRINK_PER_PASS}, approx_count_distinct({self._inside}, 0.15) * 2)"
 
 
 def _narrow(df: DataFrame, keys: Sequence[str], hot: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
     """One row per hot group, with brackets whose distinct values fit in one task."""
-    ends = {bracket.low: F.lit(-math.inf) for bracket in brackets}
-    ends |= {bracket.high: F.lit(math.inf) for bracket in brackets}
     aggregates = [end for bracket in brackets for end in bracket.narrowed()]
-    values_left = F.array_max(F.array(*[bracket.values_left() for bracket in brackets]))
-    state = hot.select(*keys).withColumns(ends)
+    aggregates.append(f"array_max(array({', '.join(bracket.values_left() for bracket in brackets)})) AS _values_left")
+    state = hot.selectExpr(*map(quoted, keys), *[end for bracket in brackets for end in bracket.opened()])
     while True:
-        members = attach(df, state, keys, "inner")
-        measured = materialize(members.groupBy(*keys).agg(*aggregates, values_left.alias("_values_left")))
+        measured = materialize(attach(df, state, keys, "inner").groupBy(*keys).agg(*map(F.expr, aggregates)))
         state = measured.drop("_values_left")
         if measured.where(F.col("_values_left") > group_limit(df)).isEmpty():
             return state
 
 
-def _moved_into(brackets: Sequence[_Bracket], column: str) -> Column:
-    """The value, moved to an end of a bracket unless it lies in one. The order of values is kept."""
-    value = F.col(column).cast("double")
-    own = [bracket for bracket in brackets if bracket.column == column]
-    lowest = F.array_min(F.array(*[bracket.low for bracket in own]))
-    reached = [F.when(value >= F.col(bracket.low), F.least(value, bracket.high)) for bracket in own]
-    return F.when(F.isnotnull(value), F.coalesce(F.greatest(lowest, *reached), value))
+def _moved_into(brackets: Sequence[_Bracket], value: str) -> str:
+    """The value, moved to an end of one of its brackets unless it lies in one. The order of values is kept."""
+    own = [bracket for bracket in brackets if bracket.value == value]
+    lowest = f"array_min(array({', '.join(bracket.low for bracket in own)}))"
+    reached = ", ".join(f"IF({value} >= {bracket.low}, least({value}, {bracket.high}), NULL)" for bracket in own)
+    return f"IF({value} IS NULL, NULL, coalesce(greatest({lowest}, {reached}), {value}))"
 
 
 def exact_quantiles(
@@ -98,20 +93,20 @@ def exact_quantiles(
     aggregates to compute in the same pass. ``known_rows``, an upper bound on the size of any group, saves
     the size check.
     """
-    values = {column: F.col(column).cast("double") for column, _ in wanted.values()}
+    targets = {name: (f"double({quoted(column)})", probability) for name, (column, probability) in wanted.items()}
+    inputs = {value: value for value, _ in targets.values()}
     is_small = fits_in_task(df) if known_rows is None else known_rows <= group_limit(df)
     if not is_small and not (hot := materialize(hot_groups(df, keys))).isEmpty():
-        brackets = [_Bracket(*target, f"_low_{name}", f"_high_{name}") for name, target in wanted.items()]
+        brackets = [_Bracket(*target, f"_low{no}", f"_high{no}") for no, target in enumerate(targets.values())]
         df = attach(df, _narrow(df, keys, hot, brackets), keys)
-        values = {column: _moved_into(brackets, column) for column in values}
+        inputs = {value: _moved_into(brackets, value) for value in inputs}
 
     # Quantiles of one column share a buffer, because Spark computes equal aggregates once.
-    probabilities = {column: [p for other, p in wanted.values() if other == column] for column in values}
-    found = {column: F.percentile(value, probabilities[column]) for column, value in values.items()}
-    quantiles = [
-        F.get(found[column], probabilities[column].index(probability)).alias(name)
-        for name, (column, probability) in wanted.items()
-    ]
+    quantiles = []
+    for name, (value, probability) in targets.items():
+        shared = [f"{other}D" for other_value, other in targets.values() if other_value == value]
+        found = f"percentile({inputs[value]}, array({', '.join(shared)}))"
+        quantiles.append(F.expr(f"{found}[{shared.index(f'{probability}D')}] AS {quoted(name)}"))
     return df.groupBy(*keys).agg(*quantiles, *also)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from stintwise.functions.common import all_of, nested_literal
+from stintwise.functions.common import all_of, nested_literal, quoted
 from stintwise.functions.numbers import clamp, round_half_even
 from stintwise.operators.columns import columns_of_type
 from stintwise.operators.filters import blank_non_finite
@@ -22,6 +22,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _EDGE_TOLERANCE = 1e-9
 _FENCE_IN_IQRS = 1.5
 
+_MOMENTS = """struct(
+    count({0}) AS n_values, avg(double({0})) AS mean_value, stddev_samp({0}) AS std_value,
+    double(min({0})) AS min_value, double(max({0})) AS max_value
+) AS _moments{1}"""
+
 
 def table_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``n_rows``, ``n_columns``, ``n_distinct_rows``, and ``n_keys``, the distinct complete keys."""
@@ -38,26 +43,16 @@ def table_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def numeric_summary(df: DataFrame) -> DataFrame:
     """One row per numeric column: count, mean, exact median, sample deviation and extremes of finite values."""
     columns = columns_of_type(df, NumericType)
-    moments = [
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("std_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        ).alias(f"_moments_{name}")
-        for name in columns
-    ]
-    wide = exact_medians(blank_non_finite(df.select(*columns)), [], {name: name for name in columns}, moments)
+    moments = [F.expr(_MOMENTS.format(quoted(name), position)) for position, name in enumerate(columns)]
+    wide = exact_medians(blank_non_finite(df), [], {name: name for name in columns}, moments)
     per_column = F.arrays_zip(
         nested_literal(columns, "array<string>"),
-        F.array(*columns),
-        F.array(*[f"_moments_{name}" for name in columns]),
+        F.array(*map(quoted, columns)),
+        F.array(*wide.columns[len(columns):]),
     )
     return wide.select(F.inline(per_column).alias("column_name", "median_value", "moments")).select(
-        "column_name", "moments.n_values", "moments.mean_value", "median_value", "moments.std_value",
-        F.col("moments.min_value").cast("double").alias("min_value"),
-        F.col("moments.max_value").cast("double").alias("max_value"),
+        "column_name", "moments.n_values", "moments.mean_value", "median_value",
+        "moments.std_value", "moments.min_value", "moments.max_value",
     )
 
 

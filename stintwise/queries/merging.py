@@ -7,20 +7,10 @@ from stintwise import rules
 from stintwise.jobs import linking, merge
 from stintwise.operators.filters import nullify_out_of_range
 from stintwise.operators.pairs import pair_within_group
-from stintwise.sources.schemas import (
-    CIRCUITS,
-    CONSTRUCTORS,
-    DRIVERS,
-    PIT_STOPS,
-    RACE_RESULTS,
-    RACE_SOURCES,
-    RACES,
-    STATUSES,
-    TELEMETRY,
-)
+from stintwise.sources.schemas import CIRCUITS, CONSTRUCTORS, DRIVERS, PIT_STOPS, RACE_RESULTS, RACES, STATUSES, TELEMETRY
 from stintwise.sources.scratch import materialize, scratch_folder
 from stintwise.sources.sinks import write_csv
-from stintwise.sources.tables import load_table, load_tables
+from stintwise.sources.tables import load_race_sources, load_table, load_tables
 
 
 def team_results_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +29,7 @@ def merge_race_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_all_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's raw table, stored by year."""
-    return merge.run_merge_all_teams(load_tables(spark, folder, *RACE_SOURCES), scratch_folder(spark))
+    return merge.run_merge_all_teams(load_race_sources(spark, folder), scratch_folder(spark))
 
 
 def telemetry_match_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.jobs import cleaning, prepare
 from stintwise.jobs.merge import merge_sources
 from stintwise.jobs.strategy import derive_features
-from stintwise.sources.schemas import RACE_SOURCES, RAW_STOPS
+from stintwise.sources.schemas import RAW_STOPS
 from stintwise.sources.scratch import scratch_folder
 from stintwise.sources.sinks import write_csv
-from stintwise.sources.tables import load_tables
+from stintwise.sources.tables import load_race_sources
 
 
 def _raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_sources(load_tables(spark, folder, *RACE_SOURCES))
+    return merge_sources(load_race_sources(spark, folder))
 
 
 def standardize_stop_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def prepare_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_all_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's analysis table, each cleaned and measured against its own rows, stored by season."""
-    return prepare.run_prepare_all_teams(load_tables(spark, folder, *RACE_SOURCES), scratch_folder(spark))
+    return prepare.run_prepare_all_teams(load_race_sources(spark, folder), scratch_folder(spark))
 
 
 def clean_for_analysis(spark: SparkSession, folder: str) -> DataFrame:

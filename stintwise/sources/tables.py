@@ -17,7 +17,7 @@ from stintwise.operators.columns import (
 from stintwise.session import map_concurrently
 from stintwise.sources.csv import read_csv
 from stintwise.sources.files import exists, join_path
-from stintwise.sources.schemas import BIGINT, DOUBLE, INT, STRING, Table
+from stintwise.sources.schemas import BIGINT, DOUBLE, INT, RACE_SOURCES, STRING, Table
 
 Sources = Mapping[str, DataFrame]
 
@@ -92,3 +92,9 @@ def load_tables(spark: SparkSession, folder: str, *tables: Table) -> dict[str, D
     """Load several declared tables, keyed by name. Only their headers are read now."""
     loaded = map_concurrently(spark, lambda table: load_table(spark, folder, table), tables)
     return {table.name: df for table, df in zip(tables, loaded)}
+
+
+def load_race_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Load the eight tables that the merge reads. The results are spread, as each becomes several rows."""
+    sources = load_tables(spark, folder, *RACE_SOURCES)
+    return sources | {"race_results": spread(sources["race_results"])}
