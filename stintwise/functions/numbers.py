@@ -55,9 +55,15 @@ def _part(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, rf"^{padding}{pattern}{padding}\z", group), F.lit(""))
 
 
+def _cast_if_ordinary(text: ColumnOrName, otherwise: Column) -> Column:
+    """A short cut for the usual case of a few digits with an optional fraction."""
+    text = as_column(text)
+    return F.when(text.rlike(r"^\d{1,15}+(?:\.\d++)?\z"), text.cast("double")).otherwise(otherwise)
+
+
 def coerce_number(text: ColumnOrName) -> Column:
     """Read decimal digits with an optional sign, fraction and exponent as a finite double."""
-    return finite(_part(text, _DECIMAL_NUMBER).cast("double"))
+    return _cast_if_ordinary(text, otherwise=finite(_part(text, _DECIMAL_NUMBER).cast("double")))
 
 
 def coerce_integer(text: ColumnOrName) -> Column:
@@ -77,7 +83,7 @@ def coerce_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
 def duration_seconds(text: ColumnOrName) -> Column:
     """Read ``[minutes:]seconds[.fraction]`` as seconds: '1:02.5' is 62.5, while '-3' and '.5' are null."""
     minutes, seconds = (_part(text, _MINUTES_AND_SECONDS, group).cast("double") for group in (1, 2))
-    return F.coalesce(minutes * 60, F.lit(0.0)) + seconds
+    return _cast_if_ordinary(text, otherwise=F.coalesce(minutes * 60, F.lit(0.0)) + seconds)
 
 
 def round_half_even(value: ColumnOrName, decimals: int) -> Column:

@@ -8,12 +8,16 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import ColumnOrName, as_column, nested_literal
+from stintwise.functions.common import ColumnOrName, any_of, as_column, evaluate_once, nested_literal
 
 # Unicode white space and the four ASCII separators, as characters and as a regular expression class.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
+# A run of white space, unless it is one blank before a visible character. Testing for visible ASCII first
+# and leaving single blanks alone halves the cost on ordinary text.
+_IRREGULAR_SPACE = f"[^!-~](?<=[{WHITE_SPACE_CLASS}])(?!(?<= )[!-~])[{WHITE_SPACE_CLASS}]*+"
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove white space of any kind from both ends; Spark's ``trim`` removes blanks only."""
@@ -22,7 +26,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def collapse_spaces(text: ColumnOrName) -> Column:
     """Strip the text and make each inner run of white space one blank."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}]+", " "))
+    return F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
 
 
 @cache
@@ -90,10 +94,13 @@ def title_case(text: ColumnOrName) -> Column:
 
 def title_with_acronyms(text: ColumnOrName, acronyms: Sequence[str]) -> Column:
     """Title case, with the acronyms in capitals where they stand as whole words."""
-    titled = title_case(text)
-    for acronym in acronyms:
-        titled = F.regexp_replace(titled, rf"\b{re.escape(acronym.title())}\b", acronym)
-    return titled
+    def restore(titled: Column) -> Column:
+        restored = titled
+        for acronym in acronyms:
+            restored = F.regexp_replace(restored, rf"\b{re.escape(acronym.title())}\b", acronym)
+        return F.when(any_of(titled.contains(acronym.title()) for acronym in acronyms), restored).otherwise(titled)
+
+    return evaluate_once(title_case(text), restore)
 
 
 def title_with_fixups(text: ColumnOrName, acronyms: Sequence[str]) -> Column:

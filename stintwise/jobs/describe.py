@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from stintwise import rules
 from stintwise.jobs.cleaning import REPORT_MEASURES, clean_for_analysis
 from stintwise.jobs.strategy import STINT_LENGTHS
 from stintwise.operators import statistics
 from stintwise.operators.columns import columns_of_type, existing, has_columns, round_columns
+from stintwise.operators.correlation import correlation_matrix
+from stintwise.operators.groups import aggregate
 from stintwise.operators.reshape import melt, stack
 from stintwise.session import empty_table, map_concurrently
 from stintwise.sources.files import join_path
@@ -25,6 +28,11 @@ SUMMARY_SCHEMA = "section string, subject string, statistic string, value double
 CHART_SCHEMA = "chart string, label_a string, label_b string, x double, y double, statistic string, value double"
 
 _RANKED_BY = ("track_type", "strategy_type", "opening_compound")
+_STANDOUTS = {
+    "best_track_type": ("track_type", F.desc),
+    "best_strategy_type": ("strategy_type", F.desc),
+    "worst_opening_compound": ("opening_compound", F.asc),
+}
 
 # The name of each statistic in the long form, by its column in a summary table.
 _STATISTIC_NAMES = {
@@ -101,7 +109,7 @@ CHARTS = {
     "air_temp": _median_chart("opening_compound", "air_temp_c"),
     "correlation": Chart(
         lambda df: len(existing(df, REPORT_MEASURES)) >= 2,
-        lambda df: statistics.correlation_matrix(df, existing(df, REPORT_MEASURES)),
+        lambda df: correlation_matrix(df, existing(df, REPORT_MEASURES)),
         {"pearson": "pearson"},
         labels=("column_a", "column_b"),
     ),
@@ -152,6 +160,25 @@ class Report:
         """The table behind each chart. A chart whose columns are absent is skipped."""
         return self._compute({name: chart.build for name, chart in CHARTS.items() if chart.applies(self.rows)})
 
+    def key_findings(self) -> DataFrame:
+        """The study's headline figures: its size, the team's results, and the choices that stand out."""
+        overall = {
+            "rows": F.count("*"),
+            "race_weekends": F.count_distinct(*rules.RACE_NAMES),
+            "mean_finish": F.avg("finish_position"),
+            "podium_rate": F.avg("is_podium"),
+            "scoring_rate": F.avg("is_points_finish"),
+        }
+        standouts = {
+            finding: statistics.group_means(self.rows, label, "race_points")
+            .orderBy(direction("mean"), label)
+            .limit(1)
+            .select(F.col(label).alias("subject"), F.col("mean").alias("value"))
+            for finding, (label, direction) in _STANDOUTS.items()
+        }
+        figures = melt(aggregate(self.rows, [], overall), [], list(overall), "finding")
+        return stack(standouts, "finding").unionByName(figures, allowMissingColumns=True)
+
     def write_summary(self, output_folder: str) -> DataFrame:
         """Write each summary table as CSV, and return all of them, unrounded, as one long table."""
         tables = self.summary_tables()

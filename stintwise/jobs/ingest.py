@@ -30,9 +30,9 @@ def _with_headers(files: DataFrame) -> DataFrame:
 
 def describe_headers(files: DataFrame) -> DataFrame:
     """One row per header of each file, with its standard names and whether it is kept, merged or dropped."""
-    columns = _with_headers(files).select(
-        "file_id", "headers", "snake_names", F.posexplode("snake_names").alias("index", "snake_name")
-    )
+    # Before a plain explode, Spark would parse each header a second time to see whether it is empty.
+    each_header = F.posexplode_outer("snake_names").alias("index", "snake_name")
+    columns = _with_headers(files).select("file_id", "headers", "snake_names", each_header).dropna(subset=["index"])
     column_no, name = F.col("index") + 1, F.col("snake_name")
     treatment = (
         F.when(name.rlike(MERGE_LEFTOVER), "drop")
@@ -59,27 +59,31 @@ def _leftmost_value(positions: str) -> Column:
     return F.get(F.array_compact(F.transform(fields, csv_text.unless_missing)), 0)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One typed row per data record, with ``record_no`` and the columns of ``files`` other than the text.
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per data record, with its ``record_no``, its ``fields``, and where each wanted column stands.
 
     ``overlong_record`` holds the text of a record that has more fields than its header, and is else null.
     """
-    carried = [name for name in files.columns if name != "csv_text"]
     layouts = _with_headers(files).select(
         *files.columns,
         F.size("headers").alias("width"),
-        *[_positions_of(name).alias(name) for name in _DELIVERED_COLUMNS],
+        *[_positions_of(name).alias(f"{name}_positions") for name in _DELIVERED_COLUMNS],
     )
     records = (
         layouts.select("*", F.posexplode(csv_text.split_records("csv_text")).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_text.split_fields("record"))
+        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": csv_text.split_fields("record")})
     )
-    texts = records.select(
-        *carried,
-        F.col("record_no").cast("bigint"),
-        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong_record"),
-        *[_leftmost_value(name).alias(name) for name in _DELIVERED_COLUMNS],
+    return records.withColumn("overlong_record", F.when(F.size("fields") > F.col("width"), F.col("record")))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """One typed row per record of ``split_files``, with the columns of ``files`` other than the text."""
+    texts = split_files(files).select(
+        *[name for name in files.columns if name != "csv_text"],
+        "record_no",
+        "overlong_record",
+        *[_leftmost_value(f"{name}_positions").alias(name) for name in _DELIVERED_COLUMNS],
     )
     return keyed_telemetry(conform(texts, TELEMETRY))
 

@@ -29,11 +29,15 @@ def _drive_strategies(reports: DataFrame) -> DataFrame:
     )
 
 
-def points_by_strategy(sources: Sources, team: str = rules.STUDIED_TEAM) -> DataFrame:
-    """Rank the numbers of stops by the team's mean points. A drive weighs as much as it has stop reports."""
+def points_by_strategy(sources: Sources, team: str = rules.STUDIED_TEAM, per_result: bool = False) -> DataFrame:
+    """Rank the numbers of stops by the team's mean points.
+
+    As in the analysis table, a result weighs as much as its drive has stop reports, unless ``per_result``.
+    """
     results = _with_plausible_points(results_of_team(sources, team))
     drives = attach(results, _drive_strategies(sources["pit_stops"]), rules.DRIVE_IDS, "inner")
-    ranked = ranked_group_mean(drives, "strategy_type", "race_points", weight="n_reports", fixed_labels=True)
+    weight = None if per_result else "n_reports"
+    ranked = ranked_group_mean(drives, "strategy_type", "race_points", weight=weight, fixed_labels=True)
     return ranked.withColumnRenamed("mean", "avg_points")
 
 

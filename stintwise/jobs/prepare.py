@@ -12,7 +12,7 @@ from stintwise.functions.racing import track_type
 from stintwise.jobs.cleaning import clean_records, standardize_records
 from stintwise.jobs.linking import grid_conflicts, grid_lookup, with_grid_position
 from stintwise.jobs.merge import merge_all_teams, merge_sources
-from stintwise.jobs.strategy import derive_features
+from stintwise.jobs.strategy import drive_features, with_drive_features
 from stintwise.operators.columns import pascal_headers, round_columns
 from stintwise.sources.schemas import ANALYSIS, DRIVERS, RACE_RESULTS, RACES, RAW_STOPS
 from stintwise.sources.scratch import materialize
@@ -34,8 +34,9 @@ class PrepareOutput:
 
 def prepare_table(raw: DataFrame, grids: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Clean a raw table, derive its features, and add the grid slot from a ``grid_lookup`` and the track type."""
-    clean = clean_records(standardize_records(raw), scope).drop("fast_lap_attempts", "position_changes")
-    rows = with_grid_position(derive_features(clean, scope), grids).drop("n_grids")
+    clean = materialize(clean_records(standardize_records(raw), scope).drop("fast_lap_attempts", "position_changes"))
+    drives = with_grid_position(drive_features(clean, scope), grids).drop("n_grids")
+    rows = with_drive_features(clean, drives, scope)
     kind = track_type("circuit_name") if "circuit_name" in rows.columns else F.lit(rules.UNKNOWN)
     return rows.withColumn("track_type", kind)
 

@@ -13,8 +13,10 @@ from stintwise.plans.recommender import Recommender
 from stintwise.plans.selection import REPORT_SCHEMA
 from stintwise.plans.spec import PlanSpec
 from stintwise.session import empty_table
+from stintwise.sources.schemas import ANALYSIS
 from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import write_csv
+from stintwise.sources.tables import require_columns
 
 PLAN_FOREST = ForestSpec(trees=200)
 DEFAULT_PLANS = PlanSpec()
@@ -22,6 +24,7 @@ FRONT_ROW = (1, 2)
 
 
 def _train(rows: DataFrame, forest: ForestSpec) -> Recommender | None:
+    require_columns(rows, ANALYSIS.name, (POINTS, "track_type"))
     training = points_task(rows, numeric=rules.PLAN_NUMERIC_FEATURES).training
     if not training.can_regress:
         return None
@@ -54,10 +57,11 @@ def run_prescribe(
 ) -> DataFrame:
     """Recommend a pair of plans for each track type in the history, for cars on the given grid slots."""
     rows = modelling_rows(analysis)
+    recommender = _train(rows, forest)
     contexts = rows.select("track_type").distinct().withColumns(
         {"context_id": F.xxhash64("track_type"), "grid_a": F.lit(grid_slots[0]), "grid_b": F.lit(grid_slots[1])}
     )
-    report = recommend(_train(rows, forest), contexts, spec).drop("context_id")
+    report = recommend(recommender, contexts, spec).drop("context_id")
     return _deliver(report, output_folder, "plans_by_track_type")
 
 

@@ -52,7 +52,12 @@ def _fill_absent_stints(drives: DataFrame) -> DataFrame:
     return ensure_columns(filled, defaults)
 
 
-def _drive_features(clean: DataFrame, drive: Sequence[str]) -> DataFrame:
+def drive_features(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per drive of a stored clean table: its tyres, its stops, and its pit times against the race.
+
+    With ``scope``, such as ``["team"]``, a race's median and mean stop are those of the group's own cars.
+    """
+    race, drive = [*scope, *rules.RACE_NAMES], [*scope, *rules.DRIVE_NAMES]
     aggregates = {name: over(source) for name, (source, over) in _DRIVE_AGGREGATES.items() if source in clean.columns}
     aggregates |= _stint_profile(clean, order=["tire_compound", "stint_length"])
     if has_columns(clean, "stint", "tire_compound"):
@@ -63,15 +68,15 @@ def _drive_features(clean: DataFrame, drive: Sequence[str]) -> DataFrame:
         drives = drives.withColumn("strategy_type", strategy_type("num_stops"))
     if "pit_lap" in clean.columns:
         second_laps = nth_smallest(clean, drive, "pit_lap", 2, "second_pit_lap")
-        drives = drives.join(second_laps, list(drive), "left").fillna({"second_pit_lap": 0})
+        drives = drives.join(second_laps, drive, "left").fillna({"second_pit_lap": 0})
+    if "pit_seconds" in clean.columns:
+        race_mean = repeatable_mean("pit_seconds").alias("_race_mean")
+        races = exact_medians(clean, race, {"race_median_seconds": "pit_seconds"}, also=[race_mean])
+        compared = attach(drives, races, race).selectExpr("*", "_drive_mean - _race_mean AS driver_loss_seconds")
+        drives = compared.drop("_drive_mean", "_race_mean")
     return drives
 
 
-def _race_pit_times(clean: DataFrame, race: Sequence[str]) -> DataFrame:
-    mean = repeatable_mean("pit_seconds").alias("_race_mean")
-    return exact_medians(clean, race, {"_race_median": "pit_seconds"}, also=[mean])
-
-
 def with_weather_flags(df: DataFrame) -> DataFrame:
     """Flag hot and rain-prone running from the unrounded readings, then round the readings."""
     df = rewrite_columns(df, [*rules.WEATHER_DECIMALS, "humidity_pct"], finite)
@@ -84,26 +89,25 @@ def with_weather_flags(df: DataFrame) -> DataFrame:
     return round_columns(df.withColumns(changes), rules.WEATHER_DECIMALS)
 
 
-def derive_features(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each drive's strategy, its pit losses against the race, and the weather flags to clean rows.
+def with_drive_features(clean: DataFrame, drives: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Copy ``drive_features`` to the clean rows, add each stop's loss and the weather flags, and round.
 
-    The features are gathered per drive first, so the wide rows take part in a single join. With ``scope``,
-    such as ``["team"]``, a race's median and mean stop are those of the group's own cars.
+    Everything about a drive is gathered in ``drives`` first, so the wide rows take part in a single join.
     """
-    clean = materialize(clean)
-    race, drive = [*scope, *rules.RACE_NAMES], [*scope, *rules.DRIVE_NAMES]
-    drives = _drive_features(clean, drive)
-    losses = {}
+    rows = attach(clean, drives, [*scope, *rules.DRIVE_NAMES])
     if "pit_seconds" in clean.columns:
-        drives = attach(drives, _race_pit_times(clean, race), race)
-        losses["stop_loss_seconds"] = F.col("pit_seconds") - F.col("_race_median")
-        losses["driver_loss_seconds"] = F.col("_drive_mean") - F.col("_race_mean")
-
-    rows = attach(clean, drives, drive).withColumns(losses).drop("_drive_mean", "_race_mean", "_race_median")
+        stop_loss = F.col("pit_seconds") - F.col("race_median_seconds")
+        rows = rows.withColumn("stop_loss_seconds", stop_loss).drop("race_median_seconds")
     rows = round_columns(with_weather_flags(rows), rules.TIMING_DECIMALS)
     return reorder_columns(rows, last=[name for name in ANALYSIS.columns if name not in clean.columns])
 
 
+def derive_features(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add each drive's strategy, its pit losses against the race, and the weather flags to clean rows."""
+    clean = materialize(clean)
+    return with_drive_features(clean, drive_features(clean, scope), scope)
+
+
 def with_tire_strategy(telemetry: DataFrame) -> DataFrame:
     """Add each stint row's ``compound``, and its drive's opening and last compound and mean stint length."""
     stints = telemetry.withColumn("compound", canonical_compound("tire_compound"))

@@ -26,6 +26,9 @@ _LEADING_FEATURES = 4
 # a prediction; it only selects the solution with the smallest coefficients.
 _TIE_BREAK_PENALTY = 1e-9
 
+# Multiples of this add up exactly in any order, so equally good splits tie the same way on every run.
+_WEIGHT_STEP = 2.0**-22
+
 _LOGISTIC_ITERATIONS = 200
 _LOGISTIC_TOLERANCE = 1e-8
 
@@ -91,8 +94,11 @@ class TrainingSet:
 
     def balanced(self) -> DataFrame:
         """The rows with a ``weight`` that makes both classes count equally."""
-        class_size = F.when(F.col("label") == 1, self.n_positive).otherwise(self.n_rows - self.n_positive)
-        return self.rows.withColumn("weight", self.n_rows / 2 / class_size)
+        positive, negative = (
+            round(self.n_rows / 2 / class_size / _WEIGHT_STEP) * _WEIGHT_STEP
+            for class_size in (self.n_positive, self.n_rows - self.n_positive)
+        )
+        return self.rows.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ _MAX_VECTOR_SLOTS = 10_000
 _SIGNIFICANT_DIGITS = 12
 
 # The share of rows that have a value, and the values' mean and variance. A constant has exactly none.
-_MOMENTS = "struct(try_divide(count({0}), count(*)), avg({0}), IF(min({0}) < max({0}), var_pop({0}), 0))"
+_MOMENTS = "struct(try_divide(count({0}), count(*)), avg({0}), IF(min({0}) < max({0}), var_pop({0}), 0)) AS _m{1}"
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def fit_scales(train: DataFrame, columns: Sequence[str], known_rows: int | None
     """Learn median fills and standard scaling in one aggregation. A column without values gets no scale."""
     if not columns:
         return []
-    moments = [F.expr(_MOMENTS.format(quoted(name))) for name in columns]
+    moments = [F.expr(_MOMENTS.format(quoted(name), position)) for position, name in enumerate(columns)]
     learned = exact_medians(blank_non_finite(train), [], {name: name for name in columns}, moments, known_rows).first()
     return [
         _scale_with_gaps_filled(name, median, *column_moments)

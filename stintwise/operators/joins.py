@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import all_of
-from stintwise.operators.sizing import has_hot_group
+from stintwise.functions.common import all_of, quoted
+from stintwise.operators.sizing import find_hot_groups, group_limit
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Copy the one row that ``per_group`` has for each key to that group's rows. Null is a key like any other.
+    """Join what ``per_group`` knows about each key to that group's rows. Null is a key like any other.
 
     This replaces a window over the keys, which would pass each group through a single task. The
     null-safe condition matters for scale as well: it gives an aggregated side a shuffle of its own,
@@ -50,21 +50,31 @@ def lookup_dimensions(facts: DataFrame, lookups: Sequence[tuple[DataFrame, str]]
     return facts
 
 
+def _salted_left_join(rows: DataFrame, details: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """A left join whose right side has hot keys, which adaptive execution cannot split.
+
+    The details of a hot key are dealt into pieces, and the key's rows meet each piece. The salt mixes a
+    detail's values with its input partition: that spreads exact copies too, and is the same on a retry.
+    """
+    pieces = hot.select(*keys, F.ceil(F.col("group_rows") / group_limit(details)).alias("_pieces"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, details.columns)), "_pieces"))
+    dealt = attach(details, pieces, keys).withColumns({"_salt": salt, "_found": F.lit(True)}).drop("_pieces")
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
+    joined = attach(rows, pieces, keys).withColumn("_salt", every_salt).join(dealt, [*keys, "_salt"], "left")
+    return joined.where(F.isnull("_pieces") | F.col("_found")).drop("_pieces", "_salt", "_found")
+
+
 def enrich(rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail") -> DataFrame:
     """Pair each row with every detail row of its key, keeping a row without details once.
 
     Null keys never match. A detail column whose name is taken, ignoring case, gets the suffix.
-
-    Spark cannot split a hot key on the right side of a left join. If the details have one, the matches
-    come from an inner join, where it can, and the rows without a match are added to them.
     """
     keys = list(keys)
     taken = {name.lower() for name in rows.columns if name not in keys}
     details = details.toDF(*[name + suffix if name.lower() in taken else name for name in details.columns])
-    if not has_hot_group(details, keys):
-        return rows.join(details, keys, "left")
-    unmatched = attach(rows, details.select(*keys).dropna().distinct(), keys, "left_anti")
-    return rows.join(details, keys).unionByName(unmatched, allowMissingColumns=True)
+    details = details.dropna(subset=keys)
+    hot = find_hot_groups(details, keys)
+    return rows.join(details, keys, "left") if hot is None else _salted_left_join(rows, details, keys, hot)
 
 
 def unambiguous_values(lookup: DataFrame, keys: Sequence[str], value: str, count_name: str) -> DataFrame:

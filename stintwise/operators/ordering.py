@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.aggregates import first_by, last_by, nulls_last
 from stintwise.functions.common import ColumnOrName
 from stintwise.operators.joins import attach
-from stintwise.operators.sizing import has_hot_group
+from stintwise.operators.sizing import find_hot_groups
 from stintwise.sources.scratch import checkpoint
 
 _SLICE = "_slice"
@@ -66,7 +66,7 @@ def running_totals(
         so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
-    if not has_hot_group(df, keys):
+    if find_hot_groups(df, keys) is None:
         return within(df, keys)
 
     sliced = _sorted_slices(df, [*keys, *order])

@@ -1,113 +1,77 @@
 """Exact quantiles of groups of any size.
 
-Spark's exact ``percentile`` keeps all distinct values of a group in one task. That is fine for a small
-group. For a large one, a mergeable sketch first finds a *bracket*: two values that are certain to enclose
-the quantile. Moving the values outside the bracket onto its ends changes no rank inside it, so
-``percentile`` still gives the exact answer while it holds few distinct values. Each sketch pass shrinks a
-bracket 200-fold, so three passes serve a group of a trillion rows, and no pass shuffles the rows.
+Spark's exact ``percentile`` gathers all values of a group in one task, which is fine for a small group.
+The rows of a large group are instead reduced to a count per distinct value. Running totals of the counts,
+which are split over many tasks where needed, then show which value stands at the wanted rank.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.common import quoted
 from stintwise.operators.joins import attach
-from stintwise.operators.sizing import fits_in_task, group_limit, hot_groups
+from stintwise.operators.ordering import running_totals
+from stintwise.operators.sizing import find_hot_groups
 from stintwise.sources.scratch import materialize
 
-# A pass cuts a bracket into equally full steps, each cut within a fifth of a step of its true rank.
-# The new bracket spans less than five steps, a step of margin on either side included.
-_STEPS = 1000
-_SKETCH_ACCURACY = 5 * _STEPS
-_SHRINK_PER_PASS = _STEPS // 5
-_CUT_SHARES = f"CAST(split('{' '.join(str(step / _STEPS) for step in range(_STEPS + 1))}', ' ') AS array<double>)"
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """The bracket of one quantile of the SQL expression ``value``, held in the columns ``low`` and ``high``."""
-
-    value: str
-    probability: float
-    low: str
-    high: str
-
-    @property
-    def _inside(self) -> str:
-        return f"IF({self.value} > {self.low} AND {self.value} < {self.high}, {self.value}, NULL)"
-
-    def opened(self) -> list[str]:
-        """The ends before the first pass."""
-        return [f"double('-inf') AS {self.low}", f"double('inf') AS {self.high}"]
-
-    def narrowed(self) -> list[str]:
-        """The aggregates that give the next ends. An end stays where the quantile is too close to it."""
-        cuts = f"percentile_approx({self._inside}, {_CUT_SHARES}, {_SKETCH_ACCURACY})"
-        position = f"(count({self.value}) - 1) * {self.probability}D - count_if({self.value} <= {self.low})"
-        steps_per_value = f"try_divide({_STEPS}, count({self._inside}))"
-        below = f"floor(floor({position}) * {steps_per_value}) - 1"
-        above = f"ceil((ceil({position}) + 1) * {steps_per_value}) + 1"
-        return [
-            f"coalesce(get({cuts}, int(greatest(-1, least({below}, {_STEPS})))), min({self.low})) AS {self.low}",
-            f"coalesce(get({cuts}, int(greatest(0, least({above}, {_STEPS + 1})))), max({self.high})) AS {self.high}",
-        ]
-
-    def values_left(self) -> str:
-        """An aggregate that bounds the distinct values in the narrowed bracket."""
-        return f"least(count({self._inside}) / {_SHRINK_PER_PASS}, approx_count_distinct({self._inside}, 0.15) * 2)"
-
-
-def _narrow(df: DataFrame, keys: Sequence[str], hot: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """One row per hot group, with brackets whose distinct values fit in one task."""
-    aggregates = [end for bracket in brackets for end in bracket.narrowed()]
-    aggregates.append(f"array_max(array({', '.join(bracket.values_left() for bracket in brackets)})) AS _values_left")
-    state = hot.selectExpr(*map(quoted, keys), *[end for bracket in brackets for end in bracket.opened()])
-    while True:
-        measured = materialize(attach(df, state, keys, "inner").groupBy(*keys).agg(*map(F.expr, aggregates)))
-        state = measured.drop("_values_left")
-        if measured.where(F.col("_values_left") > group_limit(df)).isEmpty():
-            return state
-
-
-def _moved_into(brackets: Sequence[_Bracket], value: str) -> str:
-    """The value, moved to an end of one of its brackets unless it lies in one. The order of values is kept."""
-    own = [bracket for bracket in brackets if bracket.value == value]
-    lowest = f"array_min(array({', '.join(bracket.low for bracket in own)}))"
-    reached = ", ".join(f"IF({value} >= {bracket.low}, least({value}, {bracket.high}), NULL)" for bracket in own)
-    return f"IF({value} IS NULL, NULL, coalesce(greatest({lowest}, {reached}), {value}))"
+Wanted = Mapping[str, tuple[str, float]]
+
+
+def _in_one_task(wanted: Wanted) -> list[Column]:
+    """Aggregates for small groups. Those of one column are equal but for an index, so they share a buffer."""
+    aggregates = []
+    for name, (column, probability) in wanted.items():
+        shared = [other for other_column, other in wanted.values() if other_column == column]
+        found = f"percentile({quoted(column)}, array({', '.join(f'{other}D' for other in shared)}))"
+        aggregates.append(F.expr(f"{found}[{shared.index(probability)}] AS {quoted(name)}"))
+    return aggregates
+
+
+def _from_value_counts(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    """The quantiles of each group that has a value, whatever its size."""
+    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
+    numbers = F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})")
+    series = [*keys, "_column"]
+    values = df.select(*keys, F.posexplode(numbers).alias("_column", "_value")).dropna(subset=["_value"])
+    counts = materialize(values.groupBy(*series, "_value").agg(F.count("*").alias("_copies")))
+    sizes = materialize(counts.groupBy(*series).agg(F.sum("_copies").alias("_size")))
+    ranked = attach(running_totals(counts, series, ["_value"], {"_up_to": "_copies"}), sizes, series)
+    near_a_rank = " OR ".join(
+        f"(_size - 1) * {probability}D BETWEEN _up_to - _copies - 1 AND _up_to"
+        for probability in {probability for _, probability in wanted.values()}
+    )
+
+    quantiles = []
+    for name, (column, probability) in wanted.items():
+        position = f"IF(_column = {columns.index(column)}, (_size - 1) * {probability}D, NULL)"
+        below, above = (f"min(_value) FILTER (WHERE _up_to > {end}({position}))" for end in ("floor", "ceil"))
+        fraction = f"max({position} % 1)"
+        between = f"IF({below} = {above}, {below}, (1 - {fraction}) * {below} + {fraction} * {above})"
+        quantiles.append(F.expr(f"{between} AS {quoted(name)}"))
+    return ranked.where(near_a_rank).groupBy(*keys).agg(*quantiles)
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    wanted: Mapping[str, tuple[str, float]],
-    also: Sequence[Column] = (),
-    known_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], wanted: Wanted, also: Sequence[Column] = (), known_rows: int | None = None
 ) -> DataFrame:
     """One row per group with exact, linearly interpolated quantiles. Nulls are skipped; NaN must not occur.
 
     ``wanted`` maps each result column to an input column and a probability. ``also`` holds other
-    aggregates to compute in the same pass. ``known_rows``, an upper bound on the size of any group, saves
-    the size check.
+    aggregates to return after them. ``known_rows``, the table's row count, can save the size check.
     """
-    targets = {name: (f"double({quoted(column)})", probability) for name, (column, probability) in wanted.items()}
-    inputs = {value: value for value, _ in targets.values()}
-    is_small = fits_in_task(df) if known_rows is None else known_rows <= group_limit(df)
-    if not is_small and not (hot := materialize(hot_groups(df, keys))).isEmpty():
-        brackets = [_Bracket(*target, f"_low{no}", f"_high{no}") for no, target in enumerate(targets.values())]
-        df = attach(df, _narrow(df, keys, hot, brackets), keys)
-        inputs = {value: _moved_into(brackets, value) for value in inputs}
-
-    # Quantiles of one column share a buffer, because Spark computes equal aggregates once.
-    quantiles = []
-    for name, (value, probability) in targets.items():
-        shared = [f"{other}D" for other_value, other in targets.values() if other_value == value]
-        found = f"percentile({inputs[value]}, array({', '.join(shared)}))"
-        quantiles.append(F.expr(f"{found}[{shared.index(f'{probability}D')}] AS {quoted(name)}"))
-    return df.groupBy(*keys).agg(*quantiles, *also)
+    hot = find_hot_groups(df, keys, known_rows)
+    if hot is None:
+        return df.groupBy(*keys).agg(*_in_one_task(wanted), *also)
+
+    hot_rows = attach(df, hot, keys, "left_semi") if keys else df
+    hot_groups = hot_rows.groupBy(*keys).agg(*also) if also else hot.select(*keys)
+    large = attach(hot_groups, _from_value_counts(hot_rows, keys, wanted), keys)
+    large = large.selectExpr(*map(quoted, [*keys, *wanted, *hot_groups.columns[len(keys):]]))
+    if not keys:
+        return large
+    return attach(df, hot, keys, "left_anti").groupBy(*keys).agg(*_in_one_task(wanted), *also).union(large)
 
 
 def exact_medians(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.sources.scratch import materialize
+
 GROUP_LIMIT_SETTING = "spark.stintwise.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 250_000
 
@@ -14,17 +16,16 @@ def group_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def fits_in_task(df: DataFrame) -> bool:
-    """Whether the whole table is within the limit. The scan stops at the first row beyond it."""
-    return df.select().offset(group_limit(df)).isEmpty()
-
+def find_hot_groups(df: DataFrame, keys: Sequence[str], known_rows: int | None = None) -> DataFrame | None:
+    """The groups above the limit, as a stored table of their keys and ``group_rows``; None if there are none.
 
-def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups above the limit, with their size in ``group_rows``."""
+    A table within the limit needs no count per group. The scan that tests this stops at the first row
+    beyond the limit, and is skipped if the caller knows the row count.
+    """
+    limit = group_limit(df)
+    within_limit = df.select().offset(limit).isEmpty() if known_rows is None else known_rows <= limit
+    if within_limit:
+        return None
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    return sizes.where(F.col("group_rows") > group_limit(df))
-
-
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is above the limit."""
-    return not fits_in_task(df) and not hot_groups(df, keys).isEmpty()
+    hot = materialize(sizes.where(F.col("group_rows") > limit))
+    return None if hot.isEmpty() else hot

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from stintwise.functions.common import all_of, nested_literal, quoted
-from stintwise.functions.numbers import clamp, round_half_even
+from stintwise.functions.numbers import round_half_even
 from stintwise.operators.columns import columns_of_type
 from stintwise.operators.filters import blank_non_finite
 from stintwise.operators.imputation import commonest_value, value_counts
@@ -72,6 +72,22 @@ def categorical_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def group_means(
+    df: DataFrame, label: str, value: str, within: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """``within``, the label, ``n_rows`` and the ``mean`` value to 2 decimals. Nulls are left out.
+
+    A row counts ``weight`` times, if that column is given.
+    """
+    times = F.col(weight) if weight else F.lit(1)
+    mean = F.sum(F.col(value) * times) / F.sum(times)
+    return (
+        df.dropna(subset=[label, value])
+        .groupBy(*within, label)
+        .agg(F.sum(times).alias("n_rows"), round_half_even(mean, 2).alias("mean"))
+    )
+
+
 def ranked_group_mean(
     df: DataFrame,
     label: str,
@@ -80,18 +96,11 @@ def ranked_group_mean(
     weight: str | None = None,
     fixed_labels: bool = False,
 ) -> DataFrame:
-    """Rank the labels by their mean value, rounded to 2 decimals; ties go by label. Nulls are left out.
+    """``group_means`` with each label's ``place`` by descending mean; ties go by label.
 
-    Returns ``within``, the label, ``n_rows``, ``mean`` and ``place``. A row counts ``weight`` times, if
-    given. Set ``fixed_labels`` where labels come from a fixed vocabulary; it saves checking that they are few.
+    Set ``fixed_labels`` where the labels come from a fixed vocabulary; it saves checking that they are few.
     """
-    times = F.col(weight) if weight else F.lit(1)
-    mean = F.sum(F.col(value) * times) / F.sum(times)
-    means = (
-        df.dropna(subset=[label, value])
-        .groupBy(*within, label)
-        .agg(F.sum(times).alias("n_rows"), round_half_even(mean, 2).alias("mean"))
-    )
+    means = group_means(df, label, value, within, weight)
     order = [F.desc("mean"), label]
     if fixed_labels:
         return means.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
@@ -163,40 +172,3 @@ def box_stats(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame
         )
         .select(*keys, "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
     )
-
-
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of each ordered pair of columns, over the rows where both values are finite.
-
-    ``pearson`` is null where a column is constant on those rows. One scan computes the upper triangle;
-    each task sends on one row per pair of columns.
-    """
-    numbers = blank_non_finite(df.select(*columns))
-    cells = (
-        numbers.select(F.array(*columns).cast("array<double>").alias("numbers"))
-        .select("numbers", F.posexplode_outer("numbers").alias("i", "x"))
-        .select("i", "x", F.posexplode_outer("numbers").alias("j", "y"))
-        .where("i <= j AND x IS NOT NULL AND y IS NOT NULL")
-    )
-    # One empty cell per pair keeps the pairs that have no complete row.
-    size = len(columns)
-    empty_cells = (
-        df.sparkSession.range(size * size, numPartitions=1)
-        .selectExpr(f"int(id DIV {size}) AS i", f"int(id % {size}) AS j")
-        .where("i <= j")
-    )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = clamp(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")), -1.0, 1.0)
-    on_diagonal = F.col("i") == F.col("j")
-    triangle = cells.unionByName(empty_cells, allowMissingColumns=True).groupBy("i", "j").agg(
-        F.count("x").alias("n_pairs"),
-        F.when(both_vary, F.when(on_diagonal, 1.0).otherwise(pearson)).alias("pearson"),
-    )
-    names = nested_literal(list(columns), "array<string>")
-    both_orders = F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))
-    return triangle.withColumn("pair", F.explode(both_orders)).select(
-        F.get(names, F.get("pair", 0)).alias("column_a"),
-        F.get(names, F.get("pair", 1)).alias("column_b"),
-        "n_pairs",
-        "pearson",
-    )

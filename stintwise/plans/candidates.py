@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.common import nested_literal
 from stintwise.functions.draws import random_integer
-from stintwise.functions.numbers import clamp
 from stintwise.functions.racing import strategy_type
+from stintwise.operators.columns import with_costly_columns
 from stintwise.plans.spec import Car, PlanSpec
 
 PLAN_COLUMNS = (
@@ -61,20 +61,19 @@ def candidate_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
     cars = F.array(_entry("A", spec.car_a, F.col("grid_a")), _entry("B", spec.car_b, F.col("grid_b")))
     num_stops = F.col("num_stops")
     two_stops = num_stops == 2
-    drawn = (
+    offered = (
         contexts.dropna(subset=["track_type"])
         .select("context_id", "track_type", F.inline(cars))
         .select("*", F.inline(_templates(spec)))
         .where(num_stops >= F.col("min_stops"))
-        .withColumns(
-            {
-                "opening_laps": clamp(_drawn_laps(spec, 0) + F.col("offset"), low=0),
-                "middle_laps": F.when(two_stops, clamp(_drawn_laps(spec, 1), low=0)),
-            }
-        )
     )
-    opening, middle = F.col("opening_laps"), F.col("middle_laps")
-    rest = clamp(spec.race_laps - opening - F.zeroifnull(middle), low=0)
+    draws = {
+        "opening_laps": _drawn_laps(spec, 0) + F.col("offset"),
+        "middle_laps": F.when(two_stops, _drawn_laps(spec, 1)),
+    }
+    drawn = with_costly_columns(offered, draws)
+    opening, middle = F.greatest("opening_laps", F.lit(0)), F.col("middle_laps")
+    rest = F.greatest(spec.race_laps - opening - F.zeroifnull(middle), F.lit(0))
     feasible = drawn.where(~two_stops | (F.least(opening, middle, rest) > 0))
     return feasible.withColumns(
         {

@@ -34,10 +34,10 @@ class Recommender:
         however many requests share it.
         """
         features = list(dict.fromkeys(self.points_model.space.slot_columns))
-        situations = candidate_plans(contexts, spec).select(*features).distinct()
-        predictions = materialize(self.points_model.predict(situations))
-        plans = attach(candidate_plans(by_request(contexts), spec), predictions, features)
-        return shortlist(plans.withColumn("points", round_to_integer("prediction")), spec.shortlist_size)
+        plans = candidate_plans(by_request(contexts), spec)
+        predictions = materialize(self.points_model.predict(plans.select(*features).distinct()))
+        scored = attach(plans, predictions, features).withColumn("points", round_to_integer("prediction"))
+        return shortlist(scored, spec.shortlist_size)
 
     def recommend(self, contexts: DataFrame, spec: PlanSpec) -> DataFrame:
         """The best pair of plans for each request."""

@@ -20,6 +20,12 @@ def ingest_telemetry_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def quarantined_telemetry_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered records that have more fields than their header, with their text, for the vendor to fix."""
+    records = ingest.split_files(load_table(spark, folder, TELEMETRY_FILES))
+    return records.select("file_id", "record_no", "overlong_record").dropna()
+
+
 def telemetry_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The telemetry as the next stage gets it through CSV: unchanged, but for missing-value marks."""
     path = stints.run_telemetry_export(spread(load_table(spark, folder, TELEMETRY)), scratch_folder(spark))

@@ -2,54 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.jobs.prepare import analysis_table
-from stintwise.jobs.prescribe import train_recommender
-from stintwise.sources import schemas
 from stintwise.sources.scratch import scratch_folder
-from stintwise.sources.tables import load_table, load_tables
-from stintwise.streaming.feeds import read_feed
-from stintwise.streaming.pit_stops import CleanStops, DailyTeamPitTimes, DriveStrategy
-from stintwise.streaming.requests import PlanAnswers
-from stintwise.streaming.telemetry import BY_SEASON, StopTelemetryJoin, TelemetryFileUpserts
-
-# These queries load many seasons at once, so their tables get a partition per year.
-_DAYS_PER_PARTITION = 365
+from stintwise.streaming import catalog
 
 
 def stream_clean_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct plausible stops of the pit stop feed."""
-    return CleanStops(spark, scratch_folder(spark)).catch_up(read_feed(spark, folder, schemas.PIT_STOPS))
+    job, feed = catalog.clean_stops(spark, folder, scratch_folder(spark))
+    return job.catch_up(feed)
 
 
 def stream_drive_strategy(spark: SparkSession, folder: str) -> DataFrame:
     """Each drive's current pit strategy, after all reports and corrections."""
-    return DriveStrategy(spark, scratch_folder(spark)).catch_up(read_feed(spark, folder, schemas.PIT_STOPS))
+    job, feed = catalog.drive_strategy(spark, folder, scratch_folder(spark))
+    return job.catch_up(feed)
 
 
 def stream_daily_team_pit_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's pit stop count and times per day."""
-    results = load_table(spark, folder, schemas.RACE_RESULTS)
-    job = DailyTeamPitTimes(spark, scratch_folder(spark), results, _DAYS_PER_PARTITION)
-    return job.catch_up(read_feed(spark, folder, schemas.PIT_STOPS))
+    job, feed = catalog.daily_team_times(spark, folder, scratch_folder(spark), backfill=True)
+    return job.catch_up(feed)
 
 
 def stream_stop_telemetry_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each stop with the reports of its stint that the telemetry feed issued within the next 24 hours."""
-    events = StopTelemetryJoin.events(
-        read_feed(spark, folder, schemas.PIT_STOPS),
-        read_feed(spark, folder, schemas.TELEMETRY),
-        load_tables(spark, folder, schemas.RACES, schemas.DRIVERS),
-    )
-    return StopTelemetryJoin(spark, scratch_folder(spark), BY_SEASON).catch_up(events)
+    job, feed = catalog.stop_telemetry_join(spark, folder, scratch_folder(spark), backfill=True)
+    return job.catch_up(feed)
 
 
 def stream_telemetry_file_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The newest record of every stint in the delivered files."""
-    job = TelemetryFileUpserts(spark, scratch_folder(spark), BY_SEASON)
-    return job.catch_up(read_feed(spark, folder, schemas.TELEMETRY_FILES))
+    job, feed = catalog.file_upserts(spark, folder, scratch_folder(spark), backfill=True)
+    return job.catch_up(feed)
 
 
 def stream_plan_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The best pair of plans for every request on the feed, from a model trained before the stream starts."""
-    job = PlanAnswers(spark, scratch_folder(spark), lambda: train_recommender(analysis_table(spark, folder)))
-    return job.catch_up(read_feed(spark, folder, schemas.PLAN_CONTEXTS))
+    job, feed = catalog.plan_answers(spark, folder, scratch_folder(spark))
+    return job.catch_up(feed)

@@ -45,6 +45,11 @@ def lookup_grid_positions(spark: SparkSession, folder: str) -> DataFrame:
     return linking.with_grid_position(sources["telemetry"].select(*rules.STINT_NAMES), grids)
 
 
+def grid_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The drives that get no grid slot because results under the same names give them several."""
+    return linking.grid_conflicts(linking.grid_lookup(load_tables(spark, folder, RACE_RESULTS, RACES, DRIVERS)))
+
+
 def stops_matched_to_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Each pit stop with the stint that it ends, so that stops are not multiplied by stints."""
     return linking.stops_matched_to_stints(load_tables(spark, folder, PIT_STOPS, RACES, DRIVERS, TELEMETRY))

@@ -21,6 +21,13 @@ _DESCRIBED_RESULTS = f"""(
     WHERE race_year BETWEEN 2018 AND 2024 AND constructor_ref IS NOT NULL
 )"""
 
+_GRID_SLOTS = f"""(
+    SELECT race_year, {race_key(folded("race_name"))} AS race, {trimmed(folded("driver_name"))} AS who,
+           count(DISTINCT grid) AS n, min(grid) AS grid
+    FROM race_results JOIN races USING (race_id) JOIN {NAMED_DRIVERS} USING (driver_id)
+    GROUP BY 1, 2, 3
+)"""
+
 
 def all_teams_merged(pit_stops: str = "pit_stops", telemetry: str = "telemetry") -> str:
     """The raw table of all teams, from the given stop and stint reports."""
@@ -43,12 +50,7 @@ def with_grid_position(table: str) -> str:
     return f"""
     SELECT drive.*, CASE WHEN slots.n = 1 THEN slots.grid END AS grid_position, coalesce(slots.n, 0) AS n_grids
     FROM {table} drive
-    LEFT JOIN (
-        SELECT race_year, {race_key(folded("race_name"))} AS race, {trimmed(folded("driver_name"))} AS who,
-               count(DISTINCT grid) AS n, min(grid) AS grid
-        FROM race_results JOIN races USING (race_id) JOIN {NAMED_DRIVERS} USING (driver_id)
-        GROUP BY 1, 2, 3
-    ) slots ON slots.race_year = drive.season
+    LEFT JOIN {_GRID_SLOTS} slots ON slots.race_year = drive.season
         AND slots.race = {race_key(folded("drive.race_name"))}
         AND slots.who = {trimmed(folded("drive.driver_name"))}
     """
@@ -87,6 +89,11 @@ FROM marked GROUP BY race_year
 
 LOOKUP_GRID_POSITIONS = with_grid_position("(SELECT season, race_name, driver_name, stint FROM telemetry)")
 
+GRID_SLOT_CONFLICTS = f"""
+SELECT race_year AS season, race AS folded_race_key, who AS folded_driver_name, n AS n_grids
+FROM {_GRID_SLOTS} WHERE n > 1 AND who IS NOT NULL
+"""
+
 STOPS_MATCHED_TO_STINTS = f"""
 WITH stops AS (
     SELECT *, row_number() OVER () AS stop_row

@@ -13,7 +13,7 @@ from stintwise.plans.spec import PlanSpec
 from stintwise.session import empty_table
 from stintwise.sources.schemas import PLAN_CONTEXTS
 from stintwise.sources.scratch import scratch_folder
-from stintwise.sources.tables import load_table
+from stintwise.sources.tables import load_table, spread
 
 # Every compound runs for the middle of its range.
 TYPICAL_STINTS = PlanSpec(stint_laps={"Soft": Range(12, 12), "Medium": Range(21, 21), "Hard": Range(31, 31)})
@@ -26,7 +26,7 @@ _SCORED_PLAN_SCHEMA = (
 
 def candidate_plans(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's one-stop and two-stop plans for both cars."""
-    return candidates.candidate_plans(load_table(spark, folder, PLAN_CONTEXTS), prescribe.DEFAULT_PLANS)
+    return candidates.candidate_plans(spread(load_table(spark, folder, PLAN_CONTEXTS)), prescribe.DEFAULT_PLANS)
 
 
 def score_candidate_plans(spark: SparkSession, folder: str) -> DataFrame:

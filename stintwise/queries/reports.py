@@ -6,15 +6,16 @@ from pyspark.sql.types import NumericType
 
 from stintwise import rules
 from stintwise.jobs import outcomes
+from stintwise.jobs.cleaning import clean_for_analysis
 from stintwise.jobs.describe import Report
 from stintwise.jobs.prepare import analysis_table
 from stintwise.jobs.stops import stop_losses
-from stintwise.operators import statistics
+from stintwise.operators import correlation, statistics
 from stintwise.operators.columns import columns_of_type
 from stintwise.operators.sketches import approx_distinct, approx_quartiles
 from stintwise.sources.schemas import CIRCUITS, CONSTRUCTORS, DRIVERS, PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
 from stintwise.sources.scratch import materialize, scratch_folder
-from stintwise.sources.tables import load_table, load_tables, spread
+from stintwise.sources.tables import load_table, load_tables
 
 CONTINUOUS_MEASUREMENTS = (
     "air_temp_c", "track_temp_c", "humidity_pct", "wind_speed_kmh",
@@ -22,6 +23,10 @@ CONTINUOUS_MEASUREMENTS = (
 )
 
 
+def _pit_losses(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(stop_losses(load_table(spark, folder, PIT_STOPS)).select("stop_loss_seconds"))
+
+
 def descriptive_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """The studied team's five summary tables as one long table; each is also written as CSV."""
     return Report(analysis_table(spark, folder)).write_summary(scratch_folder(spark))
@@ -32,6 +37,17 @@ def descriptive_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     return Report(analysis_table(spark, folder)).write_charts(scratch_folder(spark))
 
 
+def team_key_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The studied team's headline figures, with its best track type and strategy and worst opening tyre."""
+    return Report(analysis_table(spark, folder)).key_findings()
+
+
+def team_points_vs_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The studied team's points against grid slot, each point with its track type, strategy and tyres."""
+    rows = clean_for_analysis(analysis_table(spark, folder))
+    return statistics.scatter_table(rows, ["grid_position", "race_points", *rules.CATEGORICAL_FEATURES])
+
+
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every numeric column of the telemetry."""
     return statistics.numeric_summary(load_table(spark, folder, TELEMETRY))
@@ -44,8 +60,8 @@ def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every numeric column of the telemetry with every other."""
-    telemetry = spread(load_table(spark, folder, TELEMETRY))
-    return statistics.correlation_matrix(telemetry, columns_of_type(telemetry, NumericType))
+    telemetry = load_table(spark, folder, TELEMETRY)
+    return correlation.correlation_matrix(telemetry, columns_of_type(telemetry, NumericType))
 
 
 def points_by_strategy(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +69,12 @@ def points_by_strategy(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.points_by_strategy(load_tables(spark, folder, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS))
 
 
+def points_by_strategy_per_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The lead question with each result counted once, however many stop reports its drive has."""
+    sources = load_tables(spark, folder, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS)
+    return outcomes.points_by_strategy(sources, per_result=True).withColumnRenamed("n_rows", "n_results")
+
+
 def points_by_track_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's track types, ranked by mean points."""
     return outcomes.points_by_track_type(load_tables(spark, folder, RACE_RESULTS, RACES, CIRCUITS))
@@ -85,8 +107,13 @@ def outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pit_loss_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The seconds that stops lost against their race's median, counted in 40 equal bins."""
-    losses = materialize(stop_losses(load_table(spark, folder, PIT_STOPS)).select("stop_loss_seconds"))
-    return statistics.histogram(losses, "stop_loss_seconds").withColumnRenamed("n_values", "n_stops")
+    bins = statistics.histogram(_pit_losses(spark, folder), "stop_loss_seconds")
+    return bins.withColumnRenamed("n_values", "n_stops")
+
+
+def pit_loss_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The box plot that goes with the histogram of pit losses."""
+    return statistics.box_stats(_pit_losses(spark, folder), "stop_loss_seconds")
 
 
 def stint_length_box_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,14 @@ POINTS_BY_STRATEGY = _points_ranking(
     "n_rows",
 )
 
+POINTS_BY_STRATEGY_PER_RESULT = _points_ranking(
+    f"""(FROM race_results JOIN constructors USING (constructor_id)
+         JOIN (SELECT DISTINCT * FROM {_LABELLED_STOPS}) USING (race_id, driver_id)
+         WHERE lower(constructor_ref) = 'corvessa')""",
+    "strategy_type",
+    "n_results",
+)
+
 POINTS_BY_TRACK_TYPE = _points_ranking(_RESULTS_ON_TRACKS, "track_type", "n_results", within="constructor_id")
 
 POINTS_BY_OPENING_COMPOUND = _points_ranking(
@@ -140,6 +148,11 @@ FROM {sql.READ_RESULTS} JOIN races USING (race_id) GROUP BY ALL
 
 PIT_LOSS_HISTOGRAM = _loss_histogram(f"({STOP_LOSS_VS_RACE_MEDIAN})")
 
+PIT_LOSS_BOX_STATS = f"""
+SELECT * EXCLUDE (whole)
+FROM ({_box_stats(f"SELECT 0 AS whole, stop_loss_seconds AS value FROM ({STOP_LOSS_VS_RACE_MEDIAN})", "whole")})
+"""
+
 STINT_LENGTH_BOX_STATS = _box_stats(
     """SELECT constructor_name, stint, stint_length::DOUBLE AS value FROM telemetry
        WHERE stint IN (1, 2, 3) AND constructor_name IS NOT NULL AND stint_length IS NOT NULL""",
@@ -166,6 +179,28 @@ UNION ALL
     " UNION ALL ",
 )
 
+TEAM_POINTS_VS_GRID = f"""
+SELECT grid_position, race_points, track_type, strategy_type, opening_compound, last_compound, count(*) AS n_rows
+FROM ({CLEAN_FOR_ANALYSIS}) GROUP BY ALL
+"""
+
+TEAM_KEY_FINDINGS = f"""
+WITH report AS MATERIALIZED ({CLEAN_FOR_ANALYSIS})
+SELECT 'best_track_type' AS finding, track_type AS subject, avg_points AS value
+FROM ({_points_ranking("report", "track_type", "n_rows")}) WHERE place = 1
+UNION ALL
+SELECT 'best_strategy_type', strategy_type, avg_points
+FROM ({_points_ranking("report", "strategy_type", "n_rows")}) WHERE place = 1
+UNION ALL
+(SELECT 'worst_opening_compound', opening_compound, avg_points
+ FROM ({_points_ranking("report", "opening_compound", "n_rows")}) ORDER BY avg_points, opening_compound LIMIT 1)
+UNION ALL
+SELECT unnest(['rows', 'race_weekends', 'mean_finish', 'podium_rate', 'scoring_rate']), NULL,
+       unnest([count(*), count(DISTINCT (season, race_name)),
+               avg(finish_position), avg(is_podium), avg(is_points_finish)])
+FROM report
+"""
+
 _CORRELATED = (
     "race_points", "finish_position", "second_pit_lap", "lap_time_variation", "grid_position", "num_stops",
     "first_pit_lap", "avg_stint_length", "stint1_length", "stint2_length", "stint3_length", "air_temp_c",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise import rules
 from stintwise.jobs import stops
-from stintwise.jobs.strategy import first_three_stints, with_tire_strategy
+from stintwise.jobs.strategy import STINT_LENGTHS, first_three_stints, with_tire_strategy
 from stintwise.operators.filters import filter_range
 from stintwise.operators.ordering import best_per_group
+from stintwise.operators.reshape import melt
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
 from stintwise.sources.tables import load_table, load_tables
 
@@ -23,6 +24,11 @@ def pivot_first_three_stints(spark: SparkSession, folder: str) -> DataFrame:
     return first_three_stints(load_table(spark, folder, TELEMETRY))
 
 
+def stint_lengths_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drive's first three stint lengths as one row per stint, the form that box plots are drawn from."""
+    return melt(pivot_first_three_stints(spark, folder), rules.DRIVE_NAMES, STINT_LENGTHS, "stint", "length")
+
+
 def pit_strategy_per_drive(spark: SparkSession, folder: str) -> DataFrame:
     """Each drive's number of stops, strategy label and pit laps."""
     return stops.strategy_per_drive(load_table(spark, folder, PIT_STOPS))

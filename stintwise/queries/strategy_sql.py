@@ -33,6 +33,12 @@ SELECT season, race_name, driver_name,
 FROM first_reports GROUP BY ALL
 """
 
+STINT_LENGTHS_LONG = f"""
+SELECT season, race_name, driver_name, unnest([{each("'stint@_length'", (1, 2, 3))}]) AS stint,
+       unnest([{each("stint@_length", (1, 2, 3))}]) AS length
+FROM ({PIVOT_FIRST_THREE_STINTS})
+"""
+
 PIT_STRATEGY_PER_DRIVE = f"""
 SELECT race_id, driver_id, max(stop_no) AS num_stops, {strategy("max(stop_no)")} AS strategy_type,
        min(pit_lap) AS first_pit_lap,
