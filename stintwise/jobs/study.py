@@ -90,7 +90,7 @@ class Study:
         if not exists(self.spark, path):
             publish_text(self.spark, path, settings)
         elif read_text(self.spark, path) != settings:
-            raise ValueError(f"{self.output_folder} holds a study with other settings; choose a new folder")
+            raise FileExistsError(f"{self.output_folder} holds a study with other settings; choose a new folder")
 
     def _run_stage(self, stage: str) -> None:
         if self.is_finished(stage):

@@ -26,6 +26,9 @@ _LEADING_FEATURES = 4
 # a prediction; it only selects the solution with the smallest coefficients.
 _TIE_BREAK_PENALTY = 1e-9
 
+# MLlib's sample of fewer rows than this may come out empty, and a tree without rows predicts 0.
+_MIN_BOOTSTRAP_ROWS = 20
+
 # Multiples of this add up exactly in any order, so equally good splits tie the same way on every run.
 _WEIGHT_STEP = 2.0**-22
 
@@ -42,9 +45,15 @@ class ForestSpec:
     max_bins: int = 32
     seed: int = rules.SEED
 
-    def parameters(self) -> dict[str, int]:
-        """The arguments of MLlib's forests."""
-        return {"numTrees": self.trees, "maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
+    def parameters(self, n_rows: int) -> dict[str, int]:
+        """The arguments of MLlib's forests for a training set of that size."""
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.max_depth,
+            "maxBins": self.max_bins,
+            "seed": self.seed,
+            "bootstrap": n_rows >= _MIN_BOOTSTRAP_ROWS,
+        }
 
 
 def _lay_out(examples: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -156,11 +165,11 @@ def fit_logistic(training: TrainingSet) -> Classifier:
 
 def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor:
     """A forest of regression trees on bootstrap samples, with every feature open to each split."""
-    estimator = ForestRegressor(featureSubsetStrategy="all", **forest.parameters())
+    estimator = ForestRegressor(featureSubsetStrategy="all", **forest.parameters(training.n_rows))
     return Regressor(training.space, estimator.fit(training.rows))
 
 
 def fit_forest_classifier(training: TrainingSet, forest: ForestSpec) -> Classifier:
     """A class-balanced forest of Gini trees, with a random square root of the features open to each split."""
-    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **forest.parameters())
+    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **forest.parameters(training.n_rows))
     return Classifier(training.space, estimator.fit(training.balanced()))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import all_of, quoted
+from stintwise.functions.common import all_of
 from stintwise.operators.sizing import find_hot_groups, group_limit
 
 
@@ -57,11 +57,11 @@ def _salted_left_join(rows: DataFrame, details: DataFrame, keys: list[str], hot:
     detail's values with its input partition: that spreads exact copies too, and is the same on a retry.
     """
     pieces = hot.select(*keys, F.ceil(F.col("group_rows") / group_limit(details)).alias("_pieces"))
-    salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, details.columns)), "_pieces"))
-    dealt = attach(details, pieces, keys).withColumns({"_salt": salt, "_found": F.lit(True)}).drop("_pieces")
+    hashed = details.withColumn("_hash", F.xxhash64(F.spark_partition_id(), "*"))
+    dealt = attach(hashed, pieces, keys).withColumn("_salt", F.zeroifnull(F.pmod("_hash", "_pieces"))).drop("_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
     joined = attach(rows, pieces, keys).withColumn("_salt", every_salt).join(dealt, [*keys, "_salt"], "left")
-    return joined.where(F.isnull("_pieces") | F.col("_found")).drop("_pieces", "_salt", "_found")
+    return joined.where(F.isnull("_pieces") | F.isnotnull("_hash")).drop("_pieces", "_salt", "_hash")
 
 
 def enrich(rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail") -> DataFrame:

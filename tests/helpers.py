@@ -1,5 +1,8 @@
 """Comparing results as multisets of rows, and running the queries' SQL in DuckDB."""
 
+import contextlib
+import csv
+import io
 import os
 from collections import Counter
 from pathlib import Path
@@ -67,3 +70,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     """Assert that a result is what the SQL gives on the folder's tables."""
     assert_same_table(df.toArrow(), run_sql(folder, sql))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after the DataFrame has been collected, the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def read_csv_files(path: str | Path) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, read in name order without Spark."""
+    texts = [file.read_bytes().decode() for file in sorted(Path(path).glob("part-*.csv"))]
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
