@@ -119,16 +119,14 @@ CHARTS = {
 def _long_form(table: DataFrame, ids: Mapping[str, str], names: Mapping[str, str]) -> DataFrame:
     """One row per statistic, with a number in ``value`` or a text in ``text_value``."""
     texts = columns_of_type(table, StringType)
-    no_value = F.lit(None)
     cells = [
-        F.struct(
-            F.lit(statistic).alias("statistic"),
-            (no_value if column in texts else F.col(column)).cast("double").alias("value"),
-            (F.col(column) if column in texts else no_value).cast("string").alias("text_value"),
-        )
+        f"'{statistic}', " + (f"double(NULL), {column}" if column in texts else f"double({column}), string(NULL)")
         for column, statistic in names.items()
     ]
-    return table.select(*[F.col(column).alias(name) for name, column in ids.items()], F.inline(F.array(*cells)))
+    return table.selectExpr(
+        *[f"{column} AS {name}" for name, column in ids.items()],
+        f"stack({len(cells)}, {', '.join(cells)}) AS (statistic, value, text_value)",
+    )
 
 
 class Report:
@@ -176,7 +174,7 @@ class Report:
             .select(F.col(label).alias("subject"), F.col("mean").alias("value"))
             for finding, (label, direction) in _STANDOUTS.items()
         }
-        figures = melt(aggregate(self.rows, [], overall), [], list(overall), "finding")
+        figures = aggregate(self.rows, [], overall).unpivot([], list(overall), "finding", "value")
         return stack(standouts, "finding").unionByName(figures, allowMissingColumns=True)
 
     def write_summary(self, output_folder: str) -> DataFrame:

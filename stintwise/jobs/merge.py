@@ -1,5 +1,6 @@
 """The merge job: eight source tables become one raw table with a row per pit stop and stint of a drive."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import replace_partition, write_csv, write_table
 from stintwise.sources.tables import SourceError, Sources, load_race_sources
 
+logger = logging.getLogger(__name__)
+
 ALL_TEAMS_TABLE = "raw_stops_all_teams"
 EXPORT_ORDER = ("race_year", "race_name", "driver_name", "stop_no")
 
@@ -83,7 +86,9 @@ def run_merge(
     raw = materialize(merge_sources(load_race_sources(spark, input_folder), team, years))
     csv_path = write_csv(sort_rows(raw, EXPORT_ORDER), output_folder, RAW_STOPS.name)
     counts = raw.agg(F.count("*"), F.count_distinct("race_year", "race_name"), F.count_distinct("driver_name"))
-    return MergeOutput(raw, csv_path, *counts.first())
+    n_rows, n_races, n_drivers = counts.first()
+    logger.info("Merged %d rows of %d races and %d drivers into %s", n_rows, n_races, n_drivers, csv_path)
+    return MergeOutput(raw, csv_path, n_rows, n_races, n_drivers)
 
 
 def run_merge_all_teams(sources: Sources, output_folder: str, years: Range = rules.STUDY_YEARS) -> DataFrame:

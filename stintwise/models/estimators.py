@@ -34,6 +34,7 @@ _WEIGHT_STEP = 2.0**-22
 
 _LOGISTIC_ITERATIONS = 200
 _LOGISTIC_TOLERANCE = 1e-8
+_LOGISTIC_TOLERANCE_IN_ROWS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -146,9 +147,15 @@ class Classifier(FittedModel):
         return scored.withColumn("prediction", flag(F.col("probability") >= threshold))
 
 
+def _in_full_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
+    """A linear model does so little per row that small partitions would only add scheduling time."""
+    return rows.coalesce(math.ceil(n_rows / _PARTITION_ROWS))
+
+
 def fit_linear(training: TrainingSet) -> Regressor:
     """Least squares with an intercept, from normal equations gathered in a single pass."""
-    return Regressor(training.space, LinearRegression(regParam=_TIE_BREAK_PENALTY).fit(training.rows))
+    estimator = LinearRegression(regParam=_TIE_BREAK_PENALTY)
+    return Regressor(training.space, estimator.fit(_in_full_partitions(training.rows, training.n_rows)))
 
 
 def fit_logistic(training: TrainingSet) -> Classifier:
@@ -158,9 +165,10 @@ def fit_logistic(training: TrainingSet) -> Classifier:
         regParam=1 / training.n_rows,
         standardization=False,
         maxIter=_LOGISTIC_ITERATIONS,
-        tol=_LOGISTIC_TOLERANCE,
+        # A rare category's share of the mean loss shrinks as rows are added, so the tolerance must too.
+        tol=min(_LOGISTIC_TOLERANCE, _LOGISTIC_TOLERANCE_IN_ROWS / training.n_rows),
     )
-    return Classifier(training.space, estimator.fit(training.balanced()))
+    return Classifier(training.space, estimator.fit(_in_full_partitions(training.balanced(), training.n_rows)))
 
 
 def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor:
@@ -171,5 +179,6 @@ def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor
 
 def fit_forest_classifier(training: TrainingSet, forest: ForestSpec) -> Classifier:
     """A class-balanced forest of Gini trees, with a random square root of the features open to each split."""
-    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **forest.parameters(training.n_rows))
+    parameters = forest.parameters(training.n_rows)
+    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **parameters)
     return Classifier(training.space, estimator.fit(training.balanced()))

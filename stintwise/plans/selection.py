@@ -61,7 +61,7 @@ def best_joint_plan(plans: DataFrame, ceiling: int) -> DataFrame:
         "track_type", "grid_position", "strategy_type", "plan_id", "num_stops", "first_pit_lap", "second_pit_lap",
         "stint1_length", "stint2_length", "stint3_length", "points",
     )
-    best_first = F.struct(F.negative("points"), "plan_id")
+    best_first = F.struct(-F.col("points").cast("double"), "plan_id")
     pairs = cap_second_car(plans, ceiling).groupBy("context_id").agg(
         first_by(plan, best_first, where=F.col("car") == "A").alias("a"),
         first_by(plan, best_first, where=F.col("car") == "B").alias("b"),

@@ -1,10 +1,14 @@
 """DuckDB expressions shared by the SQL statements of the queries.
 
-The SQL is a second, independent statement of each result for tests to compare with. It spells out its own
-constants, and is written to be obviously right rather than to scale.
+The SQL is a second, independent statement of each result for tests to compare with. It shares only the
+vocabularies with the library, and is written to be obviously right rather than to scale.
 """
 
 import unicodedata
+from collections.abc import Iterable, Sequence
+
+from stintwise.functions.labels import Category
+from stintwise.rules import COMPOUNDS, TRACK_TYPES
 
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
@@ -21,7 +25,7 @@ TELEMETRY_TEXTS = (
 )
 
 
-def each(template: str, names, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[object], separator: str = ", ") -> str:
     """The template once per name, with the name in place of every '@'."""
     return separator.join(template.replace("@", str(name)) for name in names)
 
@@ -122,32 +126,28 @@ def strategy(stops: str) -> str:
     return f"(CASE WHEN {stops} = 0 THEN 'NoStop' WHEN {stops} IN (1, 2, 3) THEN {stops} || '-stop' ELSE '3+-stop' END)"
 
 
+def _category_branches(key: str, categories: Iterable[Category]) -> str:
+    branches = []
+    for category in categories:
+        patterns = [*(f"%{keyword}%" for keyword in category.keywords), *category.aliases]
+        matches = each(f"lower({key}) LIKE '@'", patterns, " OR ")
+        branches.append(f"WHEN {matches} THEN '{category.label}'")
+    return " ".join(branches)
+
+
 def compound(text: str) -> str:
     """The standard name of a tyre compound."""
-    return f"""list_transform([{plain(text)}], lambda spelling: CASE
-        WHEN regexp_matches(spelling, 'soft|^(s|c5|c4)$', 'i') THEN 'Soft'
-        WHEN regexp_matches(spelling, 'medium|^(m|c3)$', 'i') THEN 'Medium'
-        WHEN regexp_matches(spelling, 'hard|^(h|c2|c1)$', 'i') THEN 'Hard'
-        WHEN regexp_matches(spelling, 'inter|green', 'i') THEN 'Intermediate'
-        WHEN regexp_matches(spelling, 'wet|blue|full', 'i') THEN 'Wet'
-        ELSE {titled("spelling")} END)[1]"""
+    return f"""list_transform([{plain(text)}], lambda spelling:
+        CASE {_category_branches("spelling", COMPOUNDS)} ELSE {titled("spelling")} END)[1]"""
 
 
 def track_type(text: str) -> str:
     """The track type of a circuit name."""
-    return f"""list_transform([lower({plain(text)})], lambda circuit: CASE
-        WHEN circuit IS NULL THEN 'Unknown'
-        WHEN regexp_matches(circuit, 'baku city circuit|jeddah|marina bay|miami international autodrome|'
-            || 'las vegas strip|circuit gilles villeneuve|albert park|monaco') THEN 'Street/Semi-Street'
-        WHEN regexp_matches(circuit, 'circuit de barcelona|catalunya|bahrain international|silverstone|suzuka|'
-            || 'zandvoort|losail|lusail|circuit of the americas|cota|paul ricard') THEN 'High-Degradation'
-        WHEN regexp_matches(circuit, 'hermanos rodriguez|red bull ring|monza|spa|mexico') THEN 'Power-Sensitive'
-        WHEN regexp_matches(circuit, 'hungaroring|autodromo enzo e dino|imola|sochi autodrom|valencia|'
-            || 'shanghai international|yas marina|interlagos|jose carlos pace') THEN 'Technical/Traction-Limited'
-        ELSE 'Other' END)[1]"""
-
-
-def median_filled(table: str, columns, scope: str = "TRUE") -> str:
+    return f"""list_transform([{plain(text)}], lambda circuit:
+        CASE WHEN circuit IS NULL THEN 'Unknown' {_category_branches("circuit", TRACK_TYPES)} ELSE 'Other' END)[1]"""
+
+
+def median_filled(table: str, columns: Sequence[str], scope: str = "TRUE") -> str:
     """A table's rows with gaps filled by the season's median, then by the median of the filled column."""
     by_season = each("coalesce(@, CASE WHEN season IS NOT NULL THEN median(@::DOUBLE) OVER season END) AS @", columns)
     overall = each("coalesce(@, median(@) OVER whole) AS @", columns)
@@ -162,7 +162,7 @@ def commonest(column: str, rows: str) -> str:
     return f"(SELECT {column} FROM {rows} GROUP BY 1 HAVING {column} IS NOT NULL ORDER BY count(*) DESC, 1 LIMIT 1)"
 
 
-def long_form(table: str, columns, value_type: str) -> str:
+def long_form(table: str, columns: Sequence[str], value_type: str) -> str:
     """The columns as rows of ``column_name`` and ``value``, nulls included."""
     return each(f"SELECT '@' AS column_name, @::{value_type} AS value FROM {table}", columns, " UNION ALL ")
 

@@ -7,7 +7,16 @@ from stintwise import rules
 from stintwise.jobs import linking, merge
 from stintwise.operators.filters import nullify_out_of_range
 from stintwise.operators.pairs import pair_within_group
-from stintwise.sources.schemas import CIRCUITS, CONSTRUCTORS, DRIVERS, PIT_STOPS, RACE_RESULTS, RACES, STATUSES, TELEMETRY
+from stintwise.sources.schemas import (
+    CIRCUITS,
+    CONSTRUCTORS,
+    DRIVERS,
+    PIT_STOPS,
+    RACE_RESULTS,
+    RACES,
+    STATUSES,
+    TELEMETRY,
+)
 from stintwise.sources.scratch import materialize, scratch_folder
 from stintwise.sources.sinks import write_csv
 from stintwise.sources.tables import load_race_sources, load_table, load_tables

@@ -1,5 +1,7 @@
 """The results of ``reports`` in DuckDB SQL, but for the estimates."""
 
+from collections.abc import Sequence
+
 from stintwise.queries import expressions_sql as sql
 from stintwise.queries.cleaning_sql import CLASSIFY_TRACK_TYPES, FINITE_TELEMETRY
 from stintwise.queries.expressions_sql import each, flag
@@ -8,7 +10,7 @@ from stintwise.queries.strategy_sql import STOP_LOSS_VS_RACE_MEDIAN
 from stintwise.sources.schemas import ANALYSIS
 
 
-def _numeric_profile(table: str, columns) -> str:
+def _numeric_profile(table: str, columns: Sequence[str]) -> str:
     return f"""
     SELECT column_name, count(value) AS n_values, avg(value) AS mean_value, median(value) AS median_value,
            stddev_samp(value) AS std_value, min(value) AS min_value, max(value) AS max_value
@@ -16,7 +18,7 @@ def _numeric_profile(table: str, columns) -> str:
     """
 
 
-def _text_profile(table: str, columns) -> str:
+def _text_profile(table: str, columns: Sequence[str]) -> str:
     return f"""
     SELECT column_name, sum(n)::BIGINT AS n_values, count(value) AS n_distinct,
            first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
@@ -34,7 +36,7 @@ def _points_ranking(rows: str, label: str, count_name: str, within: str | None =
     """
 
 
-def _correlations(table: str, columns) -> str:
+def _correlations(table: str, columns: Sequence[str]) -> str:
     return f"""
     WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {table}),
     cells AS ({each("SELECT row_no, '@' AS name, @::DOUBLE AS value FROM numbered", columns, " UNION ALL ")})

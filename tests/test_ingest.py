@@ -9,6 +9,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stintwise.functions.csv_text import MISSING_MARKS
 from stintwise.functions.headers import pascal_name, snake_name
 from stintwise.jobs import ingest
 from stintwise.queries import deliveries, feeds
@@ -28,6 +29,15 @@ def number(field, whole=False):
     return value if math.isfinite(value) and (value.is_integer() or not whole) else None
 
 
+def typed(header, record):
+    filled = [(snake_name(name), field) for name, field in zip(header, record) if field not in MISSING_MARKS]
+    get = dict(reversed(filled)).get
+    race_key = get("race_name") and " ".join(get("race_name").lower().replace("grand prix", "gp").split())
+    season, stint, length, lap = (number(get(name), True) for name in ("season", "stint", "stint_length", "pit_lap"))
+    readings = (number(get(name)) for name in ("air_temp_c", "humidity_pct", "avg_pit_stop_time"))
+    return season, get("race_name"), race_key, get("driver"), stint, get("tire_compound"), length, lap, *readings
+
+
 def read_plainly(files):
     """The typed records and the (file, record number) of the over-long ones."""
     stints, overlong = [], []
@@ -36,17 +46,8 @@ def read_plainly(files):
         for record_no, record in enumerate(records, 1):
             if len(record) > len(header):
                 overlong.append((file_id, record_no))
-                continue
-            filled = [pair for pair in zip(map(snake_name, header), record) if pair[1] not in ("", "NA", "N/A", "NaN", "null")]
-            get = dict(reversed(filled)).get
-            race_key = get("race_name") and " ".join(get("race_name").lower().replace("grand prix", "gp").split())
-            stints.append(
-                (
-                    file_id, record_no, number(get("season"), True), get("race_name"), race_key, get("driver"),
-                    number(get("stint"), True), get("tire_compound"), number(get("stint_length"), True),
-                    number(get("pit_lap"), True), *map(number, map(get, ["air_temp_c", "humidity_pct", "avg_pit_stop_time"])),
-                )
-            )
+            else:
+                stints.append((file_id, record_no, *typed(header, record)))
     return stints, overlong
 
 

@@ -73,7 +73,8 @@ def test_second_smallest_with_and_without_repeats(table):
 
 
 def test_first_last_and_pivot_of_stints(table):
-    rows = [(1, 1, "Soft", 12), (1, 1, "Wet", 1), (1, 2, "Hard", 30), (1, 4, "Wet", 5), (1, 5, None, 2), (1, None, "A", 2)]
+    rows = [(1, 1, "Soft", 12), (1, 1, "Wet", 1), (1, 2, "Hard", 30), (1, 4, "Wet", 5)]
+    rows += [(1, 5, None, 2), (1, None, "A", 2)]
     opening, last = groups.first_last("tyre", "stint")
     slots = pivot_first("stint", [1, 2, 3], ["tyre"], {"tyre{}": "tyre", "laps{}": "laps"})
     stints = table("k int, stint int, tyre string, laps int", rows)

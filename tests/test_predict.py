@@ -114,8 +114,10 @@ def test_the_comparison_of_all_four_models(analysis, tmp_path):
 
     curves = read_csv_files(tmp_path / "roc_curves.csv")
     for model in ("logistic", "forest"):
-        assert value[model, "f_score"] == pytest.approx(2 / (1 / value[model, "precision"] + 1 / value[model, "recall"]))
-        fpr, tpr = zip(*sorted((float(point["fpr"]), float(point["tpr"])) for point in curves if point["model"] == model))
+        precision, recall = value[model, "precision"], value[model, "recall"]
+        assert value[model, "f_score"] == pytest.approx(2 / (1 / precision + 1 / recall))
+        points = [(float(point["fpr"]), float(point["tpr"])) for point in curves if point["model"] == model]
+        fpr, tpr = zip(*sorted(points))
         assert value[model, "roc_auc"] == pytest.approx(np.trapezoid(tpr, fpr))
         assert value[model, "roc_auc"] > 0.75
 

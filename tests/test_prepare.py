@@ -16,7 +16,7 @@ from tests.helpers import read_csv_files, rows_of
 
 
 def test_standardising_accepts_the_sources_headers(table):
-    headers = ["Year", "Driver", "stop", "Stint", "Tire Compound", "tyre_compound", "Humidity_%", "Total Pit Stops", "4"]
+    headers = "Year,Driver,stop,Stint,Tire Compound,tyre_compound,Humidity_%,Total Pit Stops,4".split(",")
     row = ("2021", " Ana  Vél", "2", "NaN", "N/A", "SÖFT", "70.4", "2", "x")
     raw = table(", ".join(f"c{position} string" for position in range(len(row))), [row, row]).toDF(*headers)
     assert [record.asDict() for record in standardize_records(raw).collect()] == [

@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from stintwise.operators.sizing import GROUP_LIMIT_SETTING
 from stintwise.queries.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
@@ -19,5 +20,12 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", ["prepare_all_teams", "rank_stops_by_lap", "stint_length_box_stats", "roc_curve"])
+def test_splitting_groups_does_not_change_a_result(spark, folder, configure, name):
+    configure(GROUP_LIMIT_SETTING, 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -30,7 +30,8 @@ AWKWARD_ROWS = st.lists(
 
 @given(rows=AWKWARD_ROWS)
 def test_a_csv_hand_over_changes_only_missing_marks(spark, table, rows):
-    path = sinks.write_csv(table(NOTES.schema, rows).toDF("note", "Humidity_%", "at"), scratch.scratch_folder(spark), "n")
+    export = table(NOTES.schema, rows).toDF("note", "Humidity_%", "at")
+    path = sinks.write_csv(export, scratch.scratch_folder(spark), NOTES.name)
     expected = [
         (None if note in MISSING_MARKS else note, x if x is not None and math.isfinite(x) else None, at)
         for note, x, at in rows
@@ -56,7 +57,8 @@ def test_repeated_headers_merge_and_optional_columns_may_be_absent(spark, tmp_pa
         "Season,Race Name,Driver,Tire Compound,tire compound,Tyre Compound,5_x\n2020,A GP,Ana,N/A,,HARD,1\n"
     )
     telemetry = load_table(spark, tmp_path, schemas.TELEMETRY)
-    assert telemetry.first().asDict() == {"season": 2020, "race_name": "A GP", "driver_name": "Ana", "tire_compound": "HARD"}
+    assert telemetry.columns == ["season", "race_name", "driver_name", "tire_compound"]
+    assert telemetry.collect() == [(2020, "A GP", "Ana", "HARD")]
 
 
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):

@@ -22,7 +22,7 @@ def test_numeric_summary_skips_what_is_missing(table, both_plans):
 
 
 def test_categorical_summary_lists_empty_columns_too(table):
-    df = table("a string, b string, c int", [("b", None, 1), ("", None, 1), ("b", None, 1), ("", None, 1), ("B", None, 1)])
+    df = table("a string, b string, c int", [(a, None, 1) for a in ("b", "", "b", "", "B")])
     assert rows_of(statistics.categorical_summary(df)) == Counter([("a", 5, 3, "", 2), ("b", 0, 0, None, 0)])
 
 
@@ -34,7 +34,8 @@ def test_table_counts(table):
 
 @pytest.mark.parametrize("fixed_labels", [True, False])
 def test_labels_are_ranked_by_their_rounded_mean(table, fixed_labels):
-    df = table("label string, x double, w int", [("b", 1.004, 1), ("a", 1.0, 1), ("c", 0.0, 1), ("c", 4.0, 3), (None, 9.0, 1)])
+    rows = [("b", 1.004, 1), ("a", 1.0, 1), ("c", 0.0, 1), ("c", 4.0, 3), (None, 9.0, 1)]
+    df = table("label string, x double, w int", rows)
     ranked = statistics.ranked_group_mean(df, "label", "x", weight="w", fixed_labels=fixed_labels)
     assert rows_of(ranked) == Counter([("c", 4, 3.0, 1), ("a", 1, 1.0, 2), ("b", 1, 1.0, 3)])
 
@@ -43,7 +44,8 @@ def test_histogram_edges(table):
     def bins(values):
         return sorted(statistics.histogram(table("x double", values), "x", bins=4).collect())
 
-    assert bins([0.0, 1 - 1e-12, 0.999, 4.0, math.nan, None]) == [(1, 0, 1, 2), (2, 1, 2, 1), (3, 2, 3, 0), (4, 3, 4, 1)]
+    near_an_edge = [0.0, 1 - 1e-12, 0.999, 4.0, math.nan, None]
+    assert bins(near_an_edge) == [(1, 0, 1, 2), (2, 1, 2, 1), (3, 2, 3, 0), (4, 3, 4, 1)]
     assert bins([2.0, 2.0 + 1e-12]) == [(1, 2.0, 2.0, 2)]
     assert bins([None]) == []
 

@@ -112,10 +112,9 @@ def test_the_join_includes_both_ends_of_its_24_hours(spark, table, output):
 def test_an_older_file_that_arrives_later_replaces_nothing(spark, table, tmp_path, output, stop_and_resume):
     # Made-up deliveries in order of arrival; the second was received first.
     header = "Season,Race Name,Driver,Stint,Tire Compound,Stint Length\n"
-    deliveries = [
-        (1, "new.csv", datetime(2025, 3, 2), header + "2025,A GP,Ana,1,SOFT,9\n2025,A GP,Ana,1,,10\n2025,A GP,,1,S,1\n"),
-        (2, "old.csv", datetime(2025, 3, 1), header + "2025,a grand prix,Ana,1,H,30\n2025,A GP,Ana,2,H,20\n,,,,,,x\n"),
-    ]
+    new = header + "2025,A GP,Ana,1,SOFT,9\n2025,A GP,Ana,1,,10\n2025,A GP,,1,S,1\n"
+    old = header + "2025,a grand prix,Ana,1,H,30\n2025,A GP,Ana,2,H,20\n,,,,,,x\n"
+    deliveries = [(1, "new.csv", datetime(2025, 3, 2), new), (2, "old.csv", datetime(2025, 3, 1), old)]
     for delivery in deliveries:
         file = table(schemas.TELEMETRY_FILES.schema, [delivery]).coalesce(1)
         file.write.mode("append").parquet(str(tmp_path / "telemetry_files.parquet"))
