@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import ColumnOrName, as_column
-
-_MEAN_UNITS = 1e12
+from stintwise.functions.common import ColumnOrName
 
 
 def nulls_last(*order: ColumnOrName) -> Column:
@@ -23,11 +21,12 @@ def last_by(value: ColumnOrName, order: Column, where: Column | None = None) ->
     return F.max_by(value, order if where is None else F.when(where, order))
 
 
-def repeatable_mean(value: ColumnOrName) -> Column:
-    """The mean of values below a million, to 12 decimals, with the same bits for any order of the rows.
+def repeatable_mean(value_sql: str, decimals: int = 12) -> Column:
+    """The mean of a SQL expression, with the same bits for any order of the rows.
 
-    A floating-point sum depends on the order of its terms. That noise would reach the row hashes that
-    decide the train/test split, so the values are added as whole numbers.
+    A floating-point sum depends on the order of its terms. That noise would reach the hashes that decide
+    how training rows are split and laid out, so the values are added as whole numbers of the given
+    decimals. Together with those, a value may have 18 digits.
     """
-    units = F.rint(as_column(value) * _MEAN_UNITS).cast("bigint").cast("decimal(20, 0)")
-    return F.try_divide(F.sum(units).cast("double"), F.count(value)) / _MEAN_UNITS
+    units = f"CAST(bigint(rint(({value_sql}) * 1e{decimals})) AS decimal(20, 0))"
+    return F.expr(f"try_divide(double(sum({units})), count({value_sql})) / 1e{decimals}")

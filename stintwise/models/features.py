@@ -6,28 +6,27 @@ scaler divides by the sample deviation.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import nested_literal, quoted
+from stintwise.functions.aggregates import repeatable_mean
+from stintwise.functions.common import nested_literal
 from stintwise.functions.numbers import finite_sql
 from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.filters import blank_non_finite
 from stintwise.operators.imputation import commonest_value, value_counts
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
-from stintwise.operators.quantiles import exact_medians
+from stintwise.operators.quantiles import exact_quantiles
 from stintwise.session import map_concurrently
 from stintwise.sources.scratch import materialize
 
 _MAX_VECTOR_SLOTS = 10_000
-_SIGNIFICANT_DIGITS = 12
-
-# The share of rows that have a value, and the values' mean and variance. A constant has exactly none.
-_MOMENTS = "struct(try_divide(count({0}), count(*)), avg({0}), IF(min({0}) < max({0}), var_pop({0}), 0)) AS _m{1}"
+_RANGE_POINTS = {"min": 0.0, "median": 0.5, "max": 1.0}
 
 
 @dataclass(frozen=True)
@@ -45,27 +44,32 @@ class Scale:
         return f"({filled} - double('{self.mean}')) / double('{self.deviation}')"
 
 
-def _scale_with_gaps_filled(column: str, median: float, present: float, mean: float, variance: float) -> Scale:
-    """Mix the moments of the ``present`` share of the values with those of the median in the gaps."""
-    if variance == 0:
-        return Scale(column, median, median, 1.0)
-    gap = median - mean
-    deviation = math.sqrt(present * variance + present * (1 - present) * gap * gap)
-    # The last digits depend on the order of summation. Dropping them keeps models the same on every run.
-    decimals = _SIGNIFICANT_DIGITS - math.ceil(math.log10(deviation)) if math.isfinite(deviation) else 0
-    return Scale(column, median, round(mean + (1 - present) * gap, decimals), round(deviation, decimals))
-
-
 def fit_scales(train: DataFrame, columns: Sequence[str], known_rows: int | None = None) -> list[Scale]:
-    """Learn median fills and standard scaling in one aggregation. A column without values gets no scale."""
+    """Learn median fills and standard scaling. A column without values gets no scale; a constant one gets 1.
+
+    A first pass finds each median and range. Scaled by those, the values lie between -1 and 1, where the
+    second pass can add them up exactly, so that the result does not depend on the partitioning.
+    """
     if not columns:
         return []
-    moments = [F.expr(_MOMENTS.format(quoted(name), position)) for position, name in enumerate(columns)]
-    learned = exact_medians(blank_non_finite(train), [], {name: name for name in columns}, moments, known_rows).first()
+    wanted = {f"{name}_{point}": (name, p) for name in columns for point, p in _RANGE_POINTS.items()}
+    found = exact_quantiles(blank_non_finite(train), [], wanted, known_rows=known_rows).first()
+    by_range = [
+        Scale(name, median, median, found[f"{name}_max"] - found[f"{name}_min"] or 1.0)
+        for name in columns
+        if (median := found[f"{name}_median"]) is not None
+    ]
+    if not by_range:
+        return []
+    powers = [f"pow({scale.scaled_sql()}, {power})" for scale in by_range for power in (1, 2)]
+    moments = train.agg(*[repeatable_mean(power, decimals=18) for power in powers]).first()
     return [
-        _scale_with_gaps_filled(name, median, *column_moments)
-        for name, median, column_moments in zip(columns, learned, learned[len(columns):])
-        if median is not None
+        replace(
+            scale,
+            mean=scale.mean + mean * scale.deviation,
+            deviation=math.sqrt(mean_square - mean * mean) * scale.deviation or 1.0,
+        )
+        for scale, (mean, mean_square) in zip(by_range, batched(moments, 2))
     ]
 
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.aggregates import first_by, last_by, repeatable_mean
+from stintwise.functions.aggregates import first_by, last_by
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import top_k_per_group
 from stintwise.operators.quantiles import exact_medians
@@ -55,7 +55,7 @@ def subgroup_mean_gap(df: DataFrame, outer: Sequence[str], inner: Sequence[str],
 
     One row per subgroup, with ``n_values``, ``inner_mean``, ``outer_mean`` and their difference ``gap``.
     """
-    mean = repeatable_mean(column)
+    mean = F.avg(column)
     subgroups = aggregate(df, [*outer, *inner], {"n_values": F.count(column), "inner_mean": mean})
     compared = attach(subgroups, aggregate(df, outer, {"outer_mean": mean}), outer)
     return compared.withColumn("gap", F.col("inner_mean") - F.col("outer_mean"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.draws import random_fraction
 from stintwise.models import estimators, metrics, splits
 from stintwise.models.estimators import ForestSpec, TrainingSet
-from stintwise.models.features import FeatureSpace, one_hot_slots, standardize
+from stintwise.models.features import FeatureSpace, fit_scales, one_hot_slots, standardize
 from stintwise.queries import modelling
 from tests.helpers import rows_of, run_sql
 
@@ -73,6 +73,11 @@ def test_scaling_is_learned_from_the_filled_training_values(table):
     assert [row[1:] for row in scaled] == [(2.0, None), (0.0, None)]
 
 
+def test_scales_have_the_same_bits_for_any_partitioning(spark):
+    rows = spark.range(30_000).selectExpr("25 + hash(id) / 1e9 AS x", "id % 7 / 10 AS y")
+    assert len({tuple(fit_scales(rows.repartition(parts), ["x", "y"])) for parts in (1, 3, 7)}) == 1
+
+
 def test_slots_run_through_the_sorted_training_values(table, both_plans):
     schema = "tyre string, blank string, land string"
     train = table(schema, [("b", None, "x"), ("b", None, "y"), ("B", None, None), ("é", None, None)])
