@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import ColumnOrName, all_of, as_column, quoted
+from stintwise.functions.common import ColumnOrName, all_of, as_column, evaluate_once, quoted
 from stintwise.functions.text import WHITE_SPACE_CLASS, strip
 
 # Spark's own casts accept more than this, such as '1d', 'NaN' and '2020-1'.
 _DECIMAL_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
-_DIGITS = r"([+-]?\d++)"
 _MINUTES_AND_SECONDS = r"(?:(\d++):)?(\d++(?:\.\d++)?)"
 _ISO_DATE = r"((?!0000)\d{4}-\d\d-\d\d)"
 
@@ -68,10 +67,13 @@ def coerce_number(text: ColumnOrName) -> Column:
 
 def coerce_integer(text: ColumnOrName) -> Column:
     """Read a number whose value is whole, so '3.0' and '3e1' but not '12.5', as a bigint."""
-    number = _part(text, _DECIMAL_NUMBER).cast("double")
-    whole = F.when((number % 1 == 0) & (F.abs(number) < 2.0**63), number.try_cast("bigint"))
-    # Plain digits do not go through a double, which holds only 15 of them.
-    return F.coalesce(_part(text, _DIGITS).try_cast("bigint"), whole)
+    def whole(number: Column) -> Column:
+        value = number.cast("double")
+        # Plain digits do not go through a double, which holds only 15 of them.
+        exact = F.when(number.rlike(r"^[+-]?\d++\z"), number.try_cast("bigint"))
+        return exact.when(value % 1 == 0, value.try_cast("bigint"))
+
+    return evaluate_once(_part(text, _DECIMAL_NUMBER), whole)
 
 
 def coerce_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:

@@ -22,7 +22,7 @@ from stintwise.operators.filters import (
     nullify_out_of_range,
 )
 from stintwise.operators.imputation import impute_group_median, impute_mode
-from stintwise.sources.schemas import ANALYSIS, BIGINT, RAW_STOPS
+from stintwise.sources.schemas import ANALYSIS, RAW_STOPS
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import conform
 
@@ -92,7 +92,8 @@ def clean_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     With ``scope``, such as ``["team"]``, each group is filled from its own rows only.
     """
-    df = materialize(standardized)
+    # Whole numbers are rounded only at the end, so a stint that is given half a lap does not count as empty.
+    df = rewrite_columns(materialize(standardized), _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
     df = impute_mode(df, existing(df, _MODE_FILLED), scope)
     df = impute_group_median(df, existing(df, _MEDIAN_FILLED), existing(df, ["season"]), scope)
     complete = drop_sentinel_rows(df, ["stint_length"]).dropna()
@@ -109,9 +110,7 @@ def clean_for_analysis(analysis: DataFrame) -> DataFrame:
     df = rewrite_columns(df, _REPORT_LABELS, lambda name: racing.display_label(collapse_spaces(name)))
     df = materialize(nullify_out_of_range(df, REPORT_BOUNDS))
     df = impute_mode(df, existing(df, rules.CATEGORICAL_FEATURES))
-    df = impute_group_median(df, existing(df, REPORT_MEASURES), existing(df, ["season"]))
-    whole_numbers = [name for name in REPORT_MEASURES if ANALYSIS.columns[name] == BIGINT]
-    return rewrite_columns(df.dropna(), whole_numbers, round_to_integer)
+    return impute_group_median(df, existing(df, REPORT_MEASURES), existing(df, ["season"])).dropna()
 
 
 def outcome_flags(race_results: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stintwise.functions.aggregates import first_by
 from stintwise.functions.common import quoted
-from stintwise.functions.numbers import finite_sql
-from stintwise.operators.columns import with_sql_columns
+from stintwise.functions.numbers import finite_sql, round_to_integer
+from stintwise.operators.columns import columns_of_type, rewrite_columns, with_sql_columns
 from stintwise.operators.joins import attach
 from stintwise.operators.quantiles import exact_medians
 from stintwise.operators.reshape import melt
@@ -29,33 +30,27 @@ def _fill(df: DataFrame, fills: DataFrame, keys: Sequence[str], columns: Sequenc
     return with_sql_columns(joined, filled).drop(*map(_fill_name, columns))
 
 
-def _fill_with_medians(
-    df: DataFrame, columns: Sequence[str], scope: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    n_rows, *n_values = df.selectExpr("count(*)", *[f"count({quoted(column)})" for column in columns]).first()
-    with_gaps = [column for column, count in zip(columns, n_values) if count < n_rows]
-    if not with_gaps:
-        return df
-    keys = [*scope, *by]
-    grouped = df.dropna(subset=list(by)) if by else df
-    wanted = {_fill_name(column): column for column in with_gaps}
-    return _fill(df, exact_medians(grouped, keys, wanted, known_rows=n_rows), keys, with_gaps)
-
-
 def impute_group_median(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
     """Fill gaps with their group's exact median, then with the median of the column as filled so far.
 
-    NaN and the infinities are gaps too, and the columns come back as doubles. Rows with a null in ``by``
-    skip the first step. A column without any value stays null.
+    NaN and the infinities are gaps too. Rows with a null in ``by`` skip the first step. A column without
+    any value stays null. An integer column keeps its type, so its fills are rounded half to even at the end.
     """
     if not columns:
         return df
-    df = with_sql_columns(df, {column: f"double({finite_sql(column)})" for column in columns})
-    if by:
-        df = _fill_with_medians(df, columns, scope, by)
-    return _fill_with_medians(df, columns, scope, by=())
+    integers = columns_of_type(df, IntegralType)
+    df = with_sql_columns(df, {column: finite_sql(column) for column in columns if column not in integers})
+    with_gaps = list(columns)
+    for group in [list(by), []] if by else [[]]:
+        n_rows, *n_values = df.selectExpr("count(*)", *[f"count({quoted(name)})" for name in with_gaps]).first()
+        with_gaps = [name for name, count in zip(with_gaps, n_values) if count < n_rows]
+        if not with_gaps:
+            break
+        keys, wanted = [*scope, *group], {_fill_name(name): name for name in with_gaps}
+        df = _fill(df, exact_medians(df.dropna(subset=group), keys, wanted, known_rows=n_rows), keys, with_gaps)
+    return rewrite_columns(df, set(integers) - set(columns_of_type(df, IntegralType)), round_to_integer)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:

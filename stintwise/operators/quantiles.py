@@ -59,7 +59,7 @@ def exact_quantiles(
     """One row per group with exact, linearly interpolated quantiles. Nulls are skipped; NaN must not occur.
 
     ``wanted`` maps each result column to an input column and a probability. ``also`` holds other
-    aggregates to return after them. ``known_rows``, the table's row count, can save the size check.
+    aggregates to return after them. ``known_rows``, a bound on any group's rows, can save the size check.
     """
     hot = find_hot_groups(df, keys, known_rows)
     if hot is None:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import first_by, nulls_last
+from stintwise.functions.common import quoted
 
 
 def melt(
     df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "column_name", value: str = "value"
 ) -> DataFrame:
     """One row per non-null value of the columns, with the column's name beside it."""
-    return df.unpivot(list(ids), list(columns), name, value).where(F.isnotnull(value))
+    return df.unpivot(list(ids), list(map(quoted, columns)), name, value).where(F.isnotnull(value))
 
 
 def pivot_first(

@@ -20,10 +20,10 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], known_rows: int | None =
     """The groups above the limit, as a stored table of their keys and ``group_rows``; None if there are none.
 
     A table within the limit needs no count per group. The scan that tests this stops at the first row
-    beyond the limit, and is skipped if the caller knows the row count.
+    beyond the limit, and is skipped if the caller knows a bound on the rows of any group.
     """
     limit = group_limit(df)
-    within_limit = df.select().offset(limit).isEmpty() if known_rows is None else known_rows <= limit
+    within_limit = not df.select().offset(limit).take(1) if known_rows is None else known_rows <= limit
     if within_limit:
         return None
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_rows"))

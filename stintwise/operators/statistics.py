@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from stintwise.functions.common import all_of, nested_literal, quoted
-from stintwise.functions.numbers import round_half_even
-from stintwise.operators.columns import columns_of_type
+from stintwise.functions.numbers import finite_sql, round_half_even
+from stintwise.operators.columns import columns_of_type, reorder_columns
 from stintwise.operators.filters import blank_non_finite
 from stintwise.operators.imputation import commonest_value, value_counts
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
 from stintwise.operators.quantiles import exact_medians, exact_quantiles
+from stintwise.operators.reshape import melt
+from stintwise.session import literal_table
 from stintwise.sources.scratch import checkpoint, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,10 +24,16 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _EDGE_TOLERANCE = 1e-9
 _FENCE_IN_IQRS = 1.5
 
-_MOMENTS = """struct(
-    count({0}) AS n_values, avg(double({0})) AS mean_value, stddev_samp({0}) AS std_value,
-    double(min({0})) AS min_value, double(max({0})) AS max_value
-) AS _moments{1}"""
+
+def _names_only(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per column without a value, which keeps the columns that are all null in a summary."""
+    return literal_table(df.sparkSession, [{"column_name": name} for name in columns], "column_name string")
+
+
+def _in_column_order(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort a summary, which has one row per column, as the columns stand in their table."""
+    position = F.array_position(nested_literal(list(columns), "array<string>"), F.col("column_name"))
+    return summary.repartition(1).sortWithinPartitions(position)
 
 
 def table_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,33 +51,30 @@ def table_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def numeric_summary(df: DataFrame) -> DataFrame:
     """One row per numeric column: count, mean, exact median, sample deviation and extremes of finite values."""
     columns = columns_of_type(df, NumericType)
-    moments = [F.expr(_MOMENTS.format(quoted(name), position)) for position, name in enumerate(columns)]
-    wide = exact_medians(blank_non_finite(df), [], {name: name for name in columns}, moments)
-    per_column = F.arrays_zip(
-        nested_literal(columns, "array<string>"),
-        F.array(*map(quoted, columns)),
-        F.array(*wide.columns[len(columns):]),
-    )
-    return wide.select(F.inline(per_column).alias("column_name", "median_value", "moments")).select(
-        "column_name", "moments.n_values", "moments.mean_value", "median_value",
-        "moments.std_value", "moments.min_value", "moments.max_value",
-    )
+    numbers = df.selectExpr(*[f"double({finite_sql(name)}) AS {quoted(name)}" for name in columns])
+    values = melt(numbers, [], columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
+    moments = [
+        F.count("value").alias("n_values"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]
+    summary = exact_medians(values, ["column_name"], {"median_value": "value"}, moments, known_rows=df.count())
+    return reorder_columns(_in_column_order(summary, columns), first=["column_name", "n_values", "mean_value"])
 
 
 def categorical_summary(df: DataFrame) -> DataFrame:
     """One row per text column: filled and distinct counts, and the commonest value, the smallest on ties."""
     columns = columns_of_type(df, StringType)
-    # A count of zero for each column keeps the columns that are all null in the result.
-    zero_counts = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(nested_literal(columns, "array<string>")).alias("column_name"), F.lit(0).alias("count")
-    )
-    counts = value_counts(df, columns).unionByName(zero_counts, allowMissingColumns=True)
-    return counts.groupBy("column_name").agg(
+    counts = value_counts(df, columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
+    summary = counts.fillna({"count": 0}).groupBy("column_name").agg(
         F.sum("count").alias("n_values"),
         F.count("value").alias("n_distinct"),
         commonest_value().alias("top_value"),
         F.max("count").alias("top_count"),
     )
+    return _in_column_order(summary, columns)
 
 
 def group_means(

@@ -85,7 +85,8 @@ def first_record_per_stint(spark: SparkSession, folder: str) -> DataFrame:
 def impute_season_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Each stint row with missing measurements filled by the season's median, else the overall one."""
     rows = load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, *MEASUREMENTS)
-    return impute_group_median(rows, MEASUREMENTS, by=["season"])
+    in_fractions = rows.withColumn("stint_length", F.col("stint_length").cast("double"))
+    return impute_group_median(in_fractions, MEASUREMENTS, by=["season"])
 
 
 def impute_category_modes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,16 @@
 """Queries that plan races, and the one that runs the whole study."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stintwise import rules
-from stintwise.functions.numbers import Range, round_to_integer
 from stintwise.jobs import prescribe
 from stintwise.jobs.prepare import analysis_table
 from stintwise.jobs.study import Study
-from stintwise.plans import candidates, selection
-from stintwise.plans.spec import PlanSpec
+from stintwise.plans import candidates
 from stintwise.session import empty_table
 from stintwise.sources.schemas import PLAN_CONTEXTS
 from stintwise.sources.scratch import scratch_folder
 from stintwise.sources.tables import load_table, spread
 
-# Every compound runs for the middle of its range.
-TYPICAL_STINTS = PlanSpec(stint_laps={"Soft": Range(12, 12), "Medium": Range(21, 21), "Hard": Range(31, 31)})
-
 _SCORED_PLAN_SCHEMA = (
     "context_id bigint, car string, plan_id string, track_type string, grid_position bigint, "
     "first_pit_lap bigint, prediction double, points bigint, place int"
@@ -39,21 +32,6 @@ def score_candidate_plans(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*no_plans.columns)
 
 
-def best_joint_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request's best pair of plans under a fixed scoring rule, so the choice can be checked by hand.
-
-    The rule favours a front start, a last stint of 25 laps, and a first stop on a lap that varies with the
-    track type: the length of its name.
-    """
-    requests = load_table(spark, folder, PLAN_CONTEXTS).dropna(subset=["grid_a", "grid_b"])
-    plans = candidates.candidate_plans(selection.by_request(requests), TYPICAL_STINTS)
-    last_stint = F.when(F.col("num_stops") == 2, F.col("stint3_length")).otherwise(F.col("stint2_length"))
-    stop_penalty = F.abs(F.col("first_pit_lap") - F.length("track_type")) / 4
-    points = round_to_integer(30.0 - F.col("grid_position") - stop_penalty - F.abs(last_stint - 25) / 8)
-    shortlists = selection.shortlist(plans.withColumn("points", points), TYPICAL_STINTS.shortlist_size)
-    return selection.best_joint_plan(shortlists, ceiling=rules.REPORTED_POINTS.high)
-
-
 def recommend_plans_by_track_type(spark: SparkSession, folder: str) -> DataFrame:
     """The best pair of plans on each track type for two cars on the front row, as learned from history."""
     return prescribe.run_prescribe(analysis_table(spark, folder), scratch_folder(spark))

@@ -21,6 +21,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The preparation job alone compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a wide stage is faster when generated piece by piece.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Medians and sketches per team and season stay in a hash table rather than sorting their input.

@@ -46,6 +46,12 @@ def test_the_overall_median_counts_what_the_groups_filled(table, both_plans):
     assert rows_of(impute_group_median(df, ["x"], by=["season"])) == expected
 
 
+def test_integer_columns_stay_integers(table):
+    filled = impute_group_median(table("x bigint, full bigint", [(2, 2**60 + 1), (3, 1), (None, 1)]), ["x", "full"])
+    assert filled.dtypes == [("x", "bigint"), ("full", "bigint")]
+    assert rows_of(filled) == Counter([(2, 2**60 + 1), (3, 1), (2, 1)])
+
+
 def test_rows_without_a_group_keep_their_values_and_take_the_overall_median(table):
     rows = [("A", 1.0, None), ("A", math.nan, None), (None, 100.0, None), (None, math.inf, None)]
     filled = impute_group_median(table("season string, x double, y double", rows), ["x", "y"], by=["season"])

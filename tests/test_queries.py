@@ -1,17 +1,26 @@
 """Every query that has a statement in DuckDB SQL gives the same rows as that statement."""
 
-import importlib
-
 import pytest
 
 from stintwise.operators.sizing import GROUP_LIMIT_SETTING
+from stintwise.queries import (
+    cleaning_sql,
+    deliveries_sql,
+    feeds_sql,
+    merging_sql,
+    modelling_sql,
+    preparation_sql,
+    reports_sql,
+    strategy_sql,
+)
 from stintwise.queries.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
+SQL_MODULES = (
+    deliveries_sql, merging_sql, cleaning_sql, preparation_sql, strategy_sql, reports_sql, modelling_sql, feeds_sql,
+)
 STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    name: getattr(module, name.upper()) for module in SQL_MODULES for name in QUERIES if hasattr(module, name.upper())
 }
 
 

@@ -61,7 +61,7 @@ def test_the_merge_pushes_its_filters_and_columns_into_the_scans(spark, folder,
     "name",
     [
         "standardize_stop_records", "telemetry_match_coverage", "stops_matched_to_stints", "teammate_pairs",
-        "source_table_counts", "normalize_file_headers", "fastest_stops_per_team", "best_joint_plan", "roc_curve",
+        "source_table_counts", "normalize_file_headers", "fastest_stops_per_team", "candidate_plans", "roc_curve",
     ],
 )
 def test_plans_have_no_products_and_no_python(spark, folder, name):
