@@ -38,11 +38,13 @@ def _from_value_counts(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
     counts = materialize(values.groupBy(*series, "_value").agg(F.count("*").alias("_copies")))
     sizes = materialize(counts.groupBy(*series).agg(F.sum("_copies").alias("_size")))
     ranked = attach(running_totals(counts, series, ["_value"], {"_up_to": "_copies"}), sizes, series)
+
+    # A value's copies stand at the positions from _up_to - _copies to _up_to - 1, counted from 0. Quantile p
+    # lies at position (_size - 1) * p, so only the values at the two whole positions around it matter.
     near_a_rank = " OR ".join(
         f"(_size - 1) * {probability}D BETWEEN _up_to - _copies - 1 AND _up_to"
-        for probability in {probability for _, probability in wanted.values()}
+        for probability in sorted({probability for _, probability in wanted.values()})
     )
-
     quantiles = []
     for name, (column, probability) in wanted.items():
         position = f"IF(_column = {columns.index(column)}, (_size - 1) * {probability}D, NULL)"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.common import nested_literal
 from stintwise.functions.draws import random_integer
+from stintwise.functions.numbers import clamp
 from stintwise.functions.racing import strategy_type
 from stintwise.operators.columns import with_costly_columns
 from stintwise.plans.spec import Car, PlanSpec
@@ -72,8 +73,8 @@ def candidate_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
         "middle_laps": F.when(two_stops, _drawn_laps(spec, 1)),
     }
     drawn = with_costly_columns(offered, draws)
-    opening, middle = F.greatest("opening_laps", F.lit(0)), F.col("middle_laps")
-    rest = F.greatest(spec.race_laps - opening - F.zeroifnull(middle), F.lit(0))
+    opening, middle = clamp("opening_laps", low=0), F.col("middle_laps")
+    rest = clamp(spec.race_laps - opening - F.zeroifnull(middle), low=0)
     feasible = drawn.where(~two_stops | (F.least(opening, middle, rest) > 0))
     return feasible.withColumns(
         {

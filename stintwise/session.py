@@ -25,6 +25,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows multiply after the merge's joins, so a skewed partition is worth splitting early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Medians and sketches per team and season stay in a hash table rather than sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

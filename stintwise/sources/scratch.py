@@ -9,6 +9,7 @@ from stintwise.sources.files import join_path, locate
 
 # Everything this process writes goes below one folder of its own, which nothing else can have made.
 _RUN_FOLDER_NAME = f"stintwise-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,7 +25,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in this run's scratch space."""
-    return join_path(_shared_folder(spark), _RUN_FOLDER_NAME, uuid.uuid4().hex)
+    run_folder = join_path(_shared_folder(spark), _RUN_FOLDER_NAME)
+    _run_folders.add(run_folder)
+    return join_path(run_folder, uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,5 +52,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. DataFrames that read from it become unusable."""
-    file_system, location = locate(spark, join_path(_shared_folder(spark), _RUN_FOLDER_NAME))
-    file_system.delete(location, True)
+    while _run_folders:
+        file_system, location = locate(spark, _run_folders.pop())
+        file_system.delete(location, True)

@@ -10,6 +10,10 @@ from stintwise.sources.schemas import Table
 from stintwise.sources.stored import Layout, StoredTable
 from stintwise.sources.tables import SourceError
 
+# A backlog is worked off in batches of this size, so that a stop costs the work of one batch at most.
+BATCH_BYTES_SETTING = "spark.stintwise.stream.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 * 2**30
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``folder/NAME.parquet``, a file or a folder that files are added to, with its declared schema."""
@@ -19,6 +23,8 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
     # The file source takes a plain path for a folder. As a pattern, the name may match a single file too.
     return reader.parquet(join_path(folder, f"{{{name}}}"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.csv_text import MISSING_MARKS
 from stintwise.sources import schemas, scratch, sinks
-from stintwise.sources.csv import read_csv, read_own_csv
+from stintwise.sources.csv import LINE_BREAKS_SETTING, read_csv, read_own_csv
 from stintwise.sources.files import publish_text, read_text
 from stintwise.sources.tables import SourceError, load_table, load_tables, spread
 from tests.helpers import rows_of
@@ -61,6 +61,15 @@ def test_repeated_headers_merge_and_optional_columns_may_be_absent(spark, tmp_pa
     assert telemetry.collect() == [(2020, "A GP", "Ana", "HARD")]
 
 
+def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path, configure):
+    (tmp_path / "laps.csv").write_text("Lap,Note\n" + '1,"a, b"\n' * 1000)
+    configure(LINE_BREAKS_SETTING, "false")
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    laps = read_csv(spark, str(tmp_path / "laps.csv"))
+    assert laps.rdd.getNumPartitions() > 1
+    assert rows_of(laps) == {("1", "a, b"): 1000}
+
+
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
@@ -121,6 +130,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_discarding_removes_only_this_runs_scratch_folder(spark, monkeypatch):
+    of_another_run = scratch.materialize(spark.range(3))
+    monkeypatch.setattr(scratch, "_RUN_FOLDER_NAME", "stintwise-second-run")
+    monkeypatch.setattr(scratch, "_run_folders", set())
+    scratch.materialize(spark.range(3))
+    run_folder = Path(spark.conf.get("spark.checkpoint.dir"), "stintwise-second-run")
+
+    assert run_folder.exists()
+    scratch.discard_scratch(spark)
+    assert not run_folder.exists()
+    assert of_another_run.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ import pytest
 
 from stintwise.operators import statistics
 from stintwise.operators.correlation import correlation_matrix
+from stintwise.operators.sketches import approx_distinct, approx_quartiles
 from stintwise.queries.reports import CONTINUOUS_MEASUREMENTS, approx_season_quartiles, approx_team_coverage
 from tests.helpers import rows_of, run_sql
 
@@ -92,6 +93,14 @@ def test_an_empty_table_has_no_correlations(table):
     assert rows_of(matrix) == Counter((a, b, 0, None) for a in "ab" for b in "ab")
 
 
+def test_estimates_skip_what_is_missing_and_keep_a_null_group(table):
+    rows = [*[("a", float(x), "r", "d") for x in (1, 2, 3, 4)], ("a", math.inf, "rd", ""), (None, 7.0, "r", None)]
+    df = table("k string, x double, race string, name string", [*rows, ("blank", math.nan, None, None)])
+    assert rows_of(approx_quartiles(df, ["k"], ["x"])) == Counter([("x", "a", 4, 1, 2, 3), ("x", None, 1, 7, 7, 7)])
+    drives = df.groupBy("k").agg(approx_distinct("race", "name"))
+    assert rows_of(drives) == Counter([("a", 2), (None, 0), ("blank", 0)])
+
+
 def test_estimated_quartiles_are_close_in_rank(spark, folder):
     telemetry = run_sql(folder, "FROM telemetry").to_pandas()
     long = telemetry.melt("season", list(CONTINUOUS_MEASUREMENTS))
