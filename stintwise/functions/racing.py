@@ -47,7 +47,7 @@ def strategy_type(num_stops: ColumnOrName) -> Column:
 
 def timed_seconds(pit_duration: ColumnOrName) -> Column:
     """A stop's seconds. Zero means that the stop was not timed, and is null like an unreadable duration."""
-    return F.nullifzero(duration_seconds(pit_duration))
+    return F.nullif(duration_seconds(pit_duration), F.lit(0.0))
 
 
 def is_podium(finish_position: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Linking the two sources. The championship tables have ids; telemetry has only a season and names.
 
-Keys are computed on the races and the drivers before they are joined, once per name and not once per fact.
+Keys are computed on the dimension tables before they are joined: once per name, and not once per fact.
 """
 
 from pyspark.sql import DataFrame

@@ -1,4 +1,4 @@
-"""Ready-made questions. Each takes a session and the folder of the source tables and returns a DataFrame.
+"""Ready-made questions. Each takes a session and ``sf_dir``, the source files' directory, and returns a DataFrame.
 
 A query whose job stores something gives it a new folder under ``spark.checkpoint.dir``; call the job
 itself to choose the place. Beside a module, ``*_sql.py`` states its exact results in DuckDB SQL.

@@ -19,9 +19,9 @@ MEASUREMENTS = ("air_temp_c", "track_temp_c", "humidity_pct", "wind_speed_kmh",
 CATEGORIES = ("tire_compound", "driver_name", "abbreviation", "locality", "country")
 
 
-def driver_name_keys(spark: SparkSession, folder: str) -> DataFrame:
+def driver_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each driver's full name, that name as plain text, a key to match it by, and a clean code."""
-    drivers = load_table(spark, folder, DRIVERS).withColumn("full_name", text.full_name("forename", "surname"))
+    drivers = load_table(spark, sf_dir, DRIVERS).withColumn("full_name", text.full_name("forename", "surname"))
     return drivers.select(
         "driver_id",
         "full_name",
@@ -31,9 +31,9 @@ def driver_name_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def race_name_keys(spark: SparkSession, folder: str) -> DataFrame:
+def race_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each race's two join keys, its two titles and its date."""
-    return load_table(spark, folder, RACES).select(
+    return load_table(spark, sf_dir, RACES).select(
         "race_id",
         racing.race_key("race_name").alias("race_key"),
         racing.folded_race_key("race_name").alias("folded_key"),
@@ -43,55 +43,55 @@ def race_name_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def canonical_tire_compounds(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_tire_compounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with its tyre compound under one of the five standard names."""
     compound = racing.canonical_compound("tire_compound").alias("compound")
-    return load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, "tire_compound", compound)
+    return load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, "tire_compound", compound)
 
 
-def classify_track_types(spark: SparkSession, folder: str) -> DataFrame:
+def classify_track_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each race's track type, from keywords in its circuit's name."""
-    return race_track_types(load_tables(spark, folder, RACES, CIRCUITS))
+    return race_track_types(load_tables(spark, sf_dir, RACES, CIRCUITS))
 
 
-def result_outcome_flags(spark: SparkSession, folder: str) -> DataFrame:
+def result_outcome_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each result's plausible finish position and points, and whether it was a podium or scored."""
-    flagged = outcome_flags(load_table(spark, folder, RACE_RESULTS))
+    flagged = outcome_flags(load_table(spark, sf_dir, RACE_RESULTS))
     return flagged.select("result_id", "finish_position", "race_points", "is_podium", "is_points_finish")
 
 
-def weather_flags(spark: SparkSession, folder: str) -> DataFrame:
+def weather_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's rounded weather readings, and whether it ran in heat or with a risk of rain."""
     readings = [*rules.WEATHER_DECIMALS, "humidity_pct"]
-    return with_weather_flags(load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, *readings))
+    return with_weather_flags(load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *readings))
 
 
-def validate_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+def validate_pit_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pit stop report with its seconds and verdict, as stored in the clean table or the quarantine."""
-    clean, quarantined = stops.run_validation(load_table(spark, folder, PIT_STOPS), scratch_folder(spark))
+    clean, quarantined = stops.run_validation(load_table(spark, sf_dir, PIT_STOPS), scratch_folder(spark))
     return clean.unionByName(quarantined).drop("pit_time")
 
 
-def distinct_complete_stints(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_complete_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stint reports without repeats, zero-length stints or incomplete rows."""
-    return stints.distinct_complete_stints(load_table(spark, folder, TELEMETRY))
+    return stints.distinct_complete_stints(load_table(spark, sf_dir, TELEMETRY))
 
 
-def first_record_per_stint(spark: SparkSession, folder: str) -> DataFrame:
+def first_record_per_stint(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first reported record of every stint."""
-    return stints.first_reports(load_table(spark, folder, TELEMETRY))
+    return stints.first_reports(load_table(spark, sf_dir, TELEMETRY))
 
 
-def impute_season_medians(spark: SparkSession, folder: str) -> DataFrame:
+def impute_season_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with missing measurements filled by the season's median, else the overall one."""
-    rows = load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, *MEASUREMENTS)
+    rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *MEASUREMENTS)
     in_fractions = rows.withColumn("stint_length", F.col("stint_length").cast("double"))
     return impute_group_median(in_fractions, MEASUREMENTS, by=["season"])
 
 
-def impute_category_modes(spark: SparkSession, folder: str) -> DataFrame:
+def impute_category_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with missing texts filled by the column's commonest value, and how many were filled."""
     n_present = sum(F.isnotnull(name).cast("int") for name in CATEGORIES)
-    rows = load_table(spark, folder, TELEMETRY).select(*rules.RACE_NAMES, "stint", *CATEGORIES)
+    rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.RACE_NAMES, "stint", *CATEGORIES)
     filled = impute_mode(rows.withColumn("n_before", n_present), CATEGORIES)
     return filled.select(*rows.columns, (n_present - F.col("n_before")).alias("n_filled"))

@@ -22,52 +22,52 @@ from stintwise.sources.sinks import write_csv
 from stintwise.sources.tables import load_race_sources, load_table, load_tables
 
 
-def team_results_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+def team_results_with_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's results over the study's years, with driver, race, circuit and status."""
-    sources = load_tables(spark, folder, RACE_RESULTS, CONSTRUCTORS, DRIVERS, RACES, CIRCUITS, STATUSES)
+    sources = load_tables(spark, sf_dir, RACE_RESULTS, CONSTRUCTORS, DRIVERS, RACES, CIRCUITS, STATUSES)
     return merge.describe_results(merge.results_of_team(sources), sources).select(
         "result_id", "race_year", "race_name", "race_date", "circuit_name", "locality", "country",
         "forename", "surname", "driver_code", "grid", "finish_position", "race_points", "status_text",
     )
 
 
-def merge_race_sources(spark: SparkSession, folder: str) -> DataFrame:
+def merge_race_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's raw table, a row per pit stop and stint of a drive, also exported as sorted CSV."""
-    return merge.run_merge(spark, folder, scratch_folder(spark)).rows
+    return merge.run_merge(spark, sf_dir, scratch_folder(spark)).rows
 
 
-def merge_all_teams(spark: SparkSession, folder: str) -> DataFrame:
+def merge_all_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's raw table, stored by year."""
-    return merge.run_merge_all_teams(load_race_sources(spark, folder), scratch_folder(spark))
+    return merge.run_merge_all_teams(load_race_sources(spark, sf_dir), scratch_folder(spark))
 
 
-def telemetry_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_match_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season, how many results the join by name reaches, and how many more a looser key would."""
-    return linking.match_coverage(load_tables(spark, folder, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
+    return linking.match_coverage(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
 
 
-def lookup_grid_positions(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_grid_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The grid slot of each stint row's drive, found by loosely spelled names. Conflicts are written out."""
-    sources = load_tables(spark, folder, RACE_RESULTS, RACES, DRIVERS, TELEMETRY)
+    sources = load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY)
     grids = materialize(linking.grid_lookup(sources))
     write_csv(linking.grid_conflicts(grids), scratch_folder(spark), "grid_conflicts")
     return linking.with_grid_position(sources["telemetry"].select(*rules.STINT_NAMES), grids)
 
 
-def grid_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def grid_slot_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drives that get no grid slot because results under the same names give them several."""
-    return linking.grid_conflicts(linking.grid_lookup(load_tables(spark, folder, RACE_RESULTS, RACES, DRIVERS)))
+    return linking.grid_conflicts(linking.grid_lookup(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS)))
 
 
-def stops_matched_to_stints(spark: SparkSession, folder: str) -> DataFrame:
+def stops_matched_to_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pit stop with the stint that it ends, so that stops are not multiplied by stints."""
-    return linking.stops_matched_to_stints(load_tables(spark, folder, PIT_STOPS, RACES, DRIVERS, TELEMETRY))
+    return linking.stops_matched_to_stints(load_tables(spark, sf_dir, PIT_STOPS, RACES, DRIVERS, TELEMETRY))
 
 
-def teammate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def teammate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each team's cars in each race side by side, with the points that they scored together."""
     team_in_race = ["race_id", "constructor_id"]
-    results = load_table(spark, folder, RACE_RESULTS).drop("status_id", "finish_position")
+    results = load_table(spark, sf_dir, RACE_RESULTS).drop("status_id", "finish_position")
     cars = nullify_out_of_range(results, {"race_points": rules.RECORDED_POINTS})
     return pair_within_group(cars, team_in_race, member="driver_id", row_id="result_id").select(
         F.col("a.result_id").alias("result_id_a"),

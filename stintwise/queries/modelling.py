@@ -23,113 +23,113 @@ SCALED_MEASUREMENTS = (
 PODIUM_SCORES = ("driver_aggression_score", "fast_lap_attempts")
 
 
-def _flagged_results(spark: SparkSession, folder: str) -> DataFrame:
-    return outcome_flags(load_table(spark, folder, RACE_RESULTS))
+def _flagged_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return outcome_flags(load_table(spark, sf_dir, RACE_RESULTS))
 
 
-def _flagged_stints(spark: SparkSession, folder: str) -> DataFrame:
-    return load_table(spark, folder, TELEMETRY).withColumn("is_podium", is_podium("finish_position"))
+def _flagged_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load_table(spark, sf_dir, TELEMETRY).withColumn("is_podium", is_podium("finish_position"))
 
 
 def _training_seasons(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("season") <= LAST_TRAINING_SEASON)
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random fifth of the results that have points, marked as test rows."""
-    results = blank_non_finite(load_table(spark, folder, RACE_RESULTS)).dropna(subset=["race_points"])
+    results = blank_non_finite(load_table(spark, sf_dir, RACE_RESULTS)).dropna(subset=["race_points"])
     return splits.split_train_test(results.select("result_id"), ["result_id"])
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly a fifth of the podium finishes and a fifth of the other results, marked as test rows."""
-    results = _flagged_results(spark, folder).select("result_id", "is_podium")
+    results = _flagged_results(spark, sf_dir).select("result_id", "is_podium")
     return splits.split_stratified(results, ["result_id"], "is_podium")
 
 
-def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+def balanced_class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A weight for each result that makes podium finishes and the others count equally."""
-    return splits.balanced_weights(_flagged_results(spark, folder).select("result_id", "is_podium"), "is_podium")
+    return splits.balanced_weights(_flagged_results(spark, sf_dir).select("result_id", "is_podium"), "is_podium")
 
 
-def fit_numeric_scaler(spark: SparkSession, folder: str) -> DataFrame:
+def fit_numeric_scaler(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's measurements, filled and standardised as learned from the training seasons."""
-    rows = load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, *SCALED_MEASUREMENTS)
+    rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *SCALED_MEASUREMENTS)
     return features.standardize(rows, _training_seasons(rows), SCALED_MEASUREMENTS)
 
 
-def fit_category_encoder(spark: SparkSession, folder: str) -> DataFrame:
+def fit_category_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's one-hot slots for tyre compound and country, as learned from the training seasons."""
     slot_names = {"tire_compound": "compound_slot", "country": "country_slot"}
-    rows = load_table(spark, folder, TELEMETRY).select(*rules.STINT_NAMES, *slot_names)
+    rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *slot_names)
     return features.one_hot_slots(rows, _training_seasons(rows), slot_names).drop(*slot_names)
 
 
-def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def model_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table as the models' feature vectors, prepared as learned from the training seasons."""
-    return predict.feature_matrix(analysis_table(spark, folder), LAST_TRAINING_SEASON)
+    return predict.feature_matrix(analysis_table(spark, sf_dir), LAST_TRAINING_SEASON)
 
 
-def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per team, how well the grid slot forecasts the finish position."""
-    starters = filter_range(_flagged_results(spark, folder), {"grid": rules.GRID_SLOTS})
+    starters = filter_range(_flagged_results(spark, sf_dir), {"grid": rules.GRID_SLOTS})
     return metrics.regression_metrics(starters, "finish_position", "grid", by=["constructor_id"])
 
 
-def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per team, how well a start in the top three forecasts a podium."""
     front_start = flag(F.col("grid").between(1, rules.LAST_PODIUM_PLACE))
-    results = _flagged_results(spark, folder).withColumn("front_start", front_start)
+    results = _flagged_results(spark, sf_dir).withColumn("front_start", front_start)
     return metrics.classification_metrics(results, "is_podium", "front_start", by=["constructor_id"])
 
 
-def roc_auc_by_season(spark: SparkSession, folder: str) -> DataFrame:
+def roc_auc_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season, how well the vendor's aggression score ranks podium finishes above the others."""
-    stints = _flagged_stints(spark, folder).dropna(subset=["season"])
+    stints = _flagged_stints(spark, sf_dir).dropna(subset=["season"])
     return metrics.roc_auc(stints, "is_podium", "driver_aggression_score", by=["season"])
 
 
-def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full ROC curves of two of the vendor's indices as podium scores."""
-    scores = melt(_flagged_stints(spark, folder), ["is_podium"], PODIUM_SCORES, "scorer", "score")
+    scores = melt(_flagged_stints(spark, sf_dir), ["is_podium"], PODIUM_SCORES, "scorer", "score")
     return metrics.roc_curve(scores, "is_podium", "score", by=["scorer"])
 
 
-def linear_points_model(spark: SparkSession, folder: str) -> DataFrame:
+def linear_points_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's points as predicted by least squares."""
-    return predict.predict_points(analysis_table(spark, folder))
+    return predict.predict_points(analysis_table(spark, sf_dir))
 
 
-def forest_points_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_points_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's points as predicted by a forest of 400 trees."""
-    return predict.predict_points(analysis_table(spark, folder), predict.OUTCOME_FOREST)
+    return predict.predict_points(analysis_table(spark, sf_dir), predict.OUTCOME_FOREST)
 
 
-def logistic_podium_model(spark: SparkSession, folder: str) -> DataFrame:
+def logistic_podium_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's chance of a podium by a class-balanced logistic model."""
-    return predict.predict_podiums(analysis_table(spark, folder))
+    return predict.predict_podiums(analysis_table(spark, sf_dir))
 
 
-def forest_podium_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_podium_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's chance of a podium by a class-balanced forest of 400 trees."""
-    return predict.predict_podiums(analysis_table(spark, folder), predict.OUTCOME_FOREST)
+    return predict.predict_podiums(analysis_table(spark, sf_dir), predict.OUTCOME_FOREST)
 
 
-def compare_outcome_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_outcome_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out metrics of all four models. They are written as CSV together with the ROC curves."""
-    return predict.run_predict(analysis_table(spark, folder), scratch_folder(spark)).metrics
+    return predict.run_predict(analysis_table(spark, sf_dir), scratch_folder(spark)).metrics
 
 
-def top_points_predictors(spark: SparkSession, folder: str) -> DataFrame:
+def top_points_predictors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 18 features, ranked by how much the points forest relies on them."""
-    return predict.top_predictors(analysis_table(spark, folder))
+    return predict.top_predictors(analysis_table(spark, sf_dir))
 
 
-def split_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
+def split_leakage_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much a split by row flatters the points forest, next to a split that keeps drives whole."""
-    return predict.leakage_check(analysis_table(spark, folder))
+    return predict.leakage_check(analysis_table(spark, sf_dir))
 
 
-def podium_odds_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+def podium_odds_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What grid slot and pit timing contribute to the odds of a podium, over the whole field."""
-    return predict.podium_odds(load_tables(spark, folder, RACE_RESULTS, PIT_STOPS))
+    return predict.podium_odds(load_tables(spark, sf_dir, RACE_RESULTS, PIT_STOPS))

@@ -17,32 +17,32 @@ _SCORED_PLAN_SCHEMA = (
 )
 
 
-def candidate_plans(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request's one-stop and two-stop plans for both cars."""
-    return candidates.candidate_plans(spread(load_table(spark, folder, PLAN_CONTEXTS)), prescribe.DEFAULT_PLANS)
+    return candidates.candidate_plans(spread(load_table(spark, sf_dir, PLAN_CONTEXTS)), prescribe.DEFAULT_PLANS)
 
 
-def score_candidate_plans(spark: SparkSession, folder: str) -> DataFrame:
+def score_candidate_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request's plans, scored by the learned points model and ranked for each car."""
     no_plans = empty_table(spark, _SCORED_PLAN_SCHEMA)
-    recommender = prescribe.train_recommender(analysis_table(spark, folder))
+    recommender = prescribe.train_recommender(analysis_table(spark, sf_dir))
     if recommender is None:
         return no_plans
-    scored = recommender.score(load_table(spark, folder, PLAN_CONTEXTS), prescribe.DEFAULT_PLANS)
+    scored = recommender.score(load_table(spark, sf_dir, PLAN_CONTEXTS), prescribe.DEFAULT_PLANS)
     return scored.select(*no_plans.columns)
 
 
-def recommend_plans_by_track_type(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_plans_by_track_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best pair of plans on each track type for two cars on the front row, as learned from history."""
-    return prescribe.run_prescribe(analysis_table(spark, folder), scratch_folder(spark))
+    return prescribe.run_prescribe(analysis_table(spark, sf_dir), scratch_folder(spark))
 
 
-def recommend_plans_for_contexts(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_plans_for_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best pair of plans for every planning request, as learned from history."""
-    requests = load_table(spark, folder, PLAN_CONTEXTS)
-    return prescribe.run_prescribe_for_requests(analysis_table(spark, folder), requests, scratch_folder(spark))
+    requests = load_table(spark, sf_dir, PLAN_CONTEXTS)
+    return prescribe.run_prescribe_for_requests(analysis_table(spark, sf_dir), requests, scratch_folder(spark))
 
 
-def run_full_study(spark: SparkSession, folder: str) -> DataFrame:
+def run_full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the study's five stages through stored outputs, and return each output's row count."""
-    return Study(spark, folder, scratch_folder(spark)).run()
+    return Study(spark, sf_dir, scratch_folder(spark)).run()

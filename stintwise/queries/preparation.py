@@ -11,37 +11,37 @@ from stintwise.sources.sinks import write_csv
 from stintwise.sources.tables import load_race_sources
 
 
-def _raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_sources(load_race_sources(spark, folder))
+def _raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return merge_sources(load_race_sources(spark, sf_dir))
 
 
-def standardize_stop_records(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_stop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table with tidy text, typed values and outcome flags, without duplicates or implausible stops."""
-    return cleaning.standardize_records(_raw_table(spark, folder))
+    return cleaning.standardize_records(_raw_table(spark, sf_dir))
 
 
-def clean_stop_records(spark: SparkSession, folder: str) -> DataFrame:
+def clean_stop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardised rows with their gaps filled, as far as they are then complete."""
-    return cleaning.clean_records(standardize_stop_records(spark, folder))
+    return cleaning.clean_records(standardize_stop_records(spark, sf_dir))
 
 
-def derive_strategy_features(spark: SparkSession, folder: str) -> DataFrame:
+def derive_strategy_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean rows with their drive's tyre and pit strategy, relative pit losses and weather flags."""
-    return derive_features(clean_stop_records(spark, folder))
+    return derive_features(clean_stop_records(spark, sf_dir))
 
 
-def prepare_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_analysis_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table, made by the preparation job from the merge's CSV file and exported as CSV."""
     output_folder = scratch_folder(spark)
-    raw_path = write_csv(_raw_table(spark, folder), output_folder, RAW_STOPS.name)
-    return prepare.run_prepare(spark, raw_path, folder, output_folder).rows
+    raw_path = write_csv(_raw_table(spark, sf_dir), output_folder, RAW_STOPS.name)
+    return prepare.run_prepare(spark, raw_path, sf_dir, output_folder).rows
 
 
-def prepare_all_teams(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_all_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's analysis table, each cleaned and measured against its own rows, stored by season."""
-    return prepare.run_prepare_all_teams(load_race_sources(spark, folder), scratch_folder(spark))
+    return prepare.run_prepare_all_teams(load_race_sources(spark, sf_dir), scratch_folder(spark))
 
 
-def clean_for_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def clean_for_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table after the stricter second pass that reports get."""
-    return cleaning.clean_for_analysis(prepare.analysis_table(spark, folder))
+    return cleaning.clean_for_analysis(prepare.analysis_table(spark, sf_dir))

@@ -23,113 +23,113 @@ CONTINUOUS_MEASUREMENTS = (
 )
 
 
-def _pit_losses(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(stop_losses(load_table(spark, folder, PIT_STOPS)).select("stop_loss_seconds"))
+def _pit_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return materialize(stop_losses(load_table(spark, sf_dir, PIT_STOPS)).select("stop_loss_seconds"))
 
 
-def descriptive_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+def descriptive_summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's five summary tables as one long table; each is also written as CSV."""
-    return Report(analysis_table(spark, folder)).write_summary(scratch_folder(spark))
+    return Report(analysis_table(spark, sf_dir)).write_summary(scratch_folder(spark))
 
 
-def descriptive_chart_data(spark: SparkSession, folder: str) -> DataFrame:
+def descriptive_chart_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers behind the studied team's eight charts as one long table; each is also written as CSV."""
-    return Report(analysis_table(spark, folder)).write_charts(scratch_folder(spark))
+    return Report(analysis_table(spark, sf_dir)).write_charts(scratch_folder(spark))
 
 
-def team_key_findings(spark: SparkSession, folder: str) -> DataFrame:
+def team_key_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's headline figures, with its best track type and strategy and worst opening tyre."""
-    return Report(analysis_table(spark, folder)).key_findings()
+    return Report(analysis_table(spark, sf_dir)).key_findings()
 
 
-def team_points_vs_grid(spark: SparkSession, folder: str) -> DataFrame:
+def team_points_vs_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's points against grid slot, each point with its track type, strategy and tyres."""
-    rows = clean_for_analysis(analysis_table(spark, folder))
+    rows = clean_for_analysis(analysis_table(spark, sf_dir))
     return statistics.scatter_table(rows, ["grid_position", "race_points", *rules.CATEGORICAL_FEATURES])
 
 
-def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every numeric column of the telemetry."""
-    return statistics.numeric_summary(load_table(spark, folder, TELEMETRY))
+    return statistics.numeric_summary(load_table(spark, sf_dir, TELEMETRY))
 
 
-def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
+def categorical_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every text column of the telemetry."""
-    return statistics.categorical_summary(load_table(spark, folder, TELEMETRY))
+    return statistics.categorical_summary(load_table(spark, sf_dir, TELEMETRY))
 
 
-def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of every numeric column of the telemetry with every other."""
-    telemetry = load_table(spark, folder, TELEMETRY)
+    telemetry = load_table(spark, sf_dir, TELEMETRY)
     return correlation.correlation_matrix(telemetry, columns_of_type(telemetry, NumericType))
 
 
-def points_by_strategy(spark: SparkSession, folder: str) -> DataFrame:
+def points_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The study's lead question: which number of stops earns the studied team most points?"""
-    return outcomes.points_by_strategy(load_tables(spark, folder, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS))
+    return outcomes.points_by_strategy(load_tables(spark, sf_dir, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS))
 
 
-def points_by_strategy_per_result(spark: SparkSession, folder: str) -> DataFrame:
+def points_by_strategy_per_result(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lead question with each result counted once, however many stop reports its drive has."""
-    sources = load_tables(spark, folder, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS)
+    sources = load_tables(spark, sf_dir, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS)
     return outcomes.points_by_strategy(sources, per_result=True).withColumnRenamed("n_rows", "n_results")
 
 
-def points_by_track_type(spark: SparkSession, folder: str) -> DataFrame:
+def points_by_track_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's track types, ranked by mean points."""
-    return outcomes.points_by_track_type(load_tables(spark, folder, RACE_RESULTS, RACES, CIRCUITS))
+    return outcomes.points_by_track_type(load_tables(spark, sf_dir, RACE_RESULTS, RACES, CIRCUITS))
 
 
-def points_by_opening_compound(spark: SparkSession, folder: str) -> DataFrame:
+def points_by_opening_compound(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every season's opening compounds, ranked by mean points over the whole field."""
-    return outcomes.points_by_opening_compound(load_tables(spark, folder, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
+    return outcomes.points_by_opening_compound(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
 
 
-def temperature_by_strategy(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median track temperature by number of stops, and median air temperature by opening compound."""
-    return outcomes.temperature_by_strategy(load_table(spark, folder, TELEMETRY))
+    return outcomes.temperature_by_strategy(load_table(spark, sf_dir, TELEMETRY))
 
 
-def strategy_mix_by_track(spark: SparkSession, folder: str) -> DataFrame:
+def strategy_mix_by_track(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each pit strategy is used on each track type."""
-    return outcomes.strategy_mix_by_track(load_tables(spark, folder, PIT_STOPS, RACES, CIRCUITS))
+    return outcomes.strategy_mix_by_track(load_tables(spark, sf_dir, PIT_STOPS, RACES, CIRCUITS))
 
 
-def points_vs_grid(spark: SparkSession, folder: str) -> DataFrame:
+def points_vs_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Points against grid slot by track type over the whole field, as distinct points with counts."""
-    return outcomes.points_vs_grid(load_tables(spark, folder, RACE_RESULTS, RACES, CIRCUITS))
+    return outcomes.points_vs_grid(load_tables(spark, sf_dir, RACE_RESULTS, RACES, CIRCUITS))
 
 
-def outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean finish, podium rate and scoring rate of every team in every season."""
-    return outcomes.outcome_rates(load_tables(spark, folder, RACE_RESULTS, RACES))
+    return outcomes.outcome_rates(load_tables(spark, sf_dir, RACE_RESULTS, RACES))
 
 
-def pit_loss_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def pit_loss_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seconds that stops lost against their race's median, counted in 40 equal bins."""
-    bins = statistics.histogram(_pit_losses(spark, folder), "stop_loss_seconds")
+    bins = statistics.histogram(_pit_losses(spark, sf_dir), "stop_loss_seconds")
     return bins.withColumnRenamed("n_values", "n_stops")
 
 
-def pit_loss_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+def pit_loss_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The box plot that goes with the histogram of pit losses."""
-    return statistics.box_stats(_pit_losses(spark, folder), "stop_loss_seconds")
+    return statistics.box_stats(_pit_losses(spark, sf_dir), "stop_loss_seconds")
 
 
-def stint_length_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+def stint_length_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box plot figures of the lengths of every team's first, second and third stints."""
-    stints = load_table(spark, folder, TELEMETRY).where(F.col("stint").isin(*rules.PROFILED_STINTS))
+    stints = load_table(spark, sf_dir, TELEMETRY).where(F.col("stint").isin(*rules.PROFILED_STINTS))
     return statistics.box_stats(stints, "stint_length", ["constructor_name", "stint"])
 
 
-def approx_season_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_season_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of each season's quartiles of the continuous measurements, to 0.1% in rank."""
-    return approx_quartiles(load_table(spark, folder, TELEMETRY), ["season"], CONTINUOUS_MEASUREMENTS)
+    return approx_quartiles(load_table(spark, sf_dir, TELEMETRY), ["season"], CONTINUOUS_MEASUREMENTS)
 
 
-def approx_team_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_team_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of how many races, drivers and drives the telemetry covers for each team."""
-    return load_table(spark, folder, TELEMETRY).groupBy("constructor_name").agg(
+    return load_table(spark, sf_dir, TELEMETRY).groupBy("constructor_name").agg(
         F.count("*").alias("n_rows"),
         approx_distinct(*rules.RACE_NAMES).alias("n_races"),
         approx_distinct("driver_name").alias("n_drivers"),

@@ -12,49 +12,49 @@ from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
 from stintwise.sources.tables import load_table, load_tables
 
 
-def tire_strategy_features(spark: SparkSession, folder: str) -> DataFrame:
+def tire_strategy_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with its drive's opening compound, last compound and mean stint length."""
-    return with_tire_strategy(load_table(spark, folder, TELEMETRY)).select(
+    return with_tire_strategy(load_table(spark, sf_dir, TELEMETRY)).select(
         *rules.STINT_NAMES, "compound", "opening_compound", "last_compound", "avg_stint_length"
     )
 
 
-def pivot_first_three_stints(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_first_three_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per drive with the compounds and lengths of its first three stints."""
-    return first_three_stints(load_table(spark, folder, TELEMETRY))
+    return first_three_stints(load_table(spark, sf_dir, TELEMETRY))
 
 
-def stint_lengths_long(spark: SparkSession, folder: str) -> DataFrame:
+def stint_lengths_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's first three stint lengths as one row per stint, the form that box plots are drawn from."""
-    return melt(pivot_first_three_stints(spark, folder), rules.DRIVE_NAMES, STINT_LENGTHS, "stint", "length")
+    return melt(pivot_first_three_stints(spark, sf_dir), rules.DRIVE_NAMES, STINT_LENGTHS, "stint", "length")
 
 
-def pit_strategy_per_drive(spark: SparkSession, folder: str) -> DataFrame:
+def pit_strategy_per_drive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's number of stops, strategy label and pit laps."""
-    return stops.strategy_per_drive(load_table(spark, folder, PIT_STOPS))
+    return stops.strategy_per_drive(load_table(spark, sf_dir, PIT_STOPS))
 
 
-def rank_stops_by_lap(spark: SparkSession, folder: str) -> DataFrame:
+def rank_stops_by_lap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's pit stop reports, numbered in lap order."""
-    return stops.with_lap_rank(load_table(spark, folder, PIT_STOPS).select(*rules.STOP_IDS, "pit_lap", "recorded_at"))
+    return stops.with_lap_rank(load_table(spark, sf_dir, PIT_STOPS).select(*rules.STOP_IDS, "pit_lap", "recorded_at"))
 
 
-def stop_loss_vs_race_median(spark: SparkSession, folder: str) -> DataFrame:
+def stop_loss_vs_race_median(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much slower each pit stop was than the median stop of its race."""
-    return stops.stop_losses(load_table(spark, folder, PIT_STOPS))
+    return stops.stop_losses(load_table(spark, sf_dir, PIT_STOPS))
 
 
-def driver_loss_vs_race_mean(spark: SparkSession, folder: str) -> DataFrame:
+def driver_loss_vs_race_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much slower each drive's mean stop was than the mean stop of its race."""
-    return stops.driver_losses(load_table(spark, folder, PIT_STOPS))
+    return stops.driver_losses(load_table(spark, sf_dir, PIT_STOPS))
 
 
-def fastest_stops_per_team(spark: SparkSession, folder: str) -> DataFrame:
+def fastest_stops_per_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 fastest pit stops of every team in every season."""
-    return stops.fastest_stops(load_tables(spark, folder, PIT_STOPS, RACE_RESULTS, RACES))
+    return stops.fastest_stops(load_tables(spark, sf_dir, PIT_STOPS, RACE_RESULTS, RACES))
 
 
-def best_result_per_driver(spark: SparkSession, folder: str) -> DataFrame:
+def best_result_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each driver's highest-scoring result; the earliest entered one on ties."""
-    results = filter_range(load_table(spark, folder, RACE_RESULTS), {"race_points": rules.RECORDED_POINTS})
+    results = filter_range(load_table(spark, sf_dir, RACE_RESULTS), {"race_points": rules.RECORDED_POINTS})
     return best_per_group(results.drop("status_id"), ["driver_id"], "race_points", tiebreak=["result_id"])
