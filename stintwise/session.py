@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,8 +61,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action``, which starts Spark jobs, to all items at once, so that small stages overlap.
 
-    The jobs keep the caller's job group and tags. Results come in the order of the items.
+    The jobs keep the caller's job group, tags and context. Results come in the order of the items.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

@@ -2,14 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources.files import join_path, locate
 
+Arguments = ParamSpec("Arguments")
+
 # Everything this process writes goes below one folder of its own, which nothing else can have made.
 _RUN_FOLDER_NAME = f"stintwise-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_paths_of_job: ContextVar[list[str]] = ContextVar("paths_of_job")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,15 +39,62 @@ def scratch_folder(spark: SparkSession) -> str:
     return join_path(run_folder, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, store them as Parquet and return the stored table.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once, store them as Parquet with these writer options, and return the stored table.
 
     Later passes read only the columns they need. Spark also learns the table's true size, so it
     broadcasts the table in a join if it is small and shuffles it otherwise.
     """
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**options).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _table_paths[stored] = path
+    _paths_of_job.get([]).append(path)
+    return stored
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing reads them. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job remove, as it returns, the tables that it materialised and that its result does not scan."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        paths: list[str] = []
+        token = _paths_of_job.set(paths)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _paths_of_job.reset(token)
+        scanned = _scanned_folder_names(result) if paths else set()
+        for path in paths:
+            if path.rpartition("/")[2] in scanned:
+                _paths_of_job.get([]).append(path)
+            else:
+                _remove(result.sparkSession, path)
+        return result
+
+    return run
+
+
+def _scanned_folder_names(df: DataFrame) -> set[str]:
+    """The names of the folders that the plan mentions. ``inputFiles`` would leave out what the optimiser prunes."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    names = set()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation":
+            names.add(leaf.relation().location().rootPaths().head().getName())
+    return names
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -53,5 +109,4 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. DataFrames that read from it become unusable."""
     while _run_folders:
-        file_system, location = locate(spark, _run_folders.pop())
-        file_system.delete(location, True)
+        _remove(spark, _run_folders.pop())
