@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import load, load_documents
 from stintwise.llm.decontamination import find_contamination
+from stintwise.llm.license_templates import KEY_PHRASES, NOTICES
+from stintwise.llm.licenses import scan_licenses
+from stintwise.llm.markov import bootstrap_samples, fit_randomness_model
 from stintwise.llm.mixing import fit_mixture, standard_margins, word_count
 from stintwise.llm.near_duplicates import group_near_duplicates
+from stintwise.llm.quality import fit_rule_ensemble, score_quality
+from stintwise.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, scan_secrets
 from stintwise.llm.sketches import Similarity
 from stintwise.llm.token_store import write_token_store
 from stintwise.llm.tokenizing import Vocabulary
@@ -37,6 +42,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(load_documents(spark, sf_dir), load(spark, sf_dir, "benchmark"))
 
 
+@frees_scratch
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good prose, from rules that never saw the held-out labels."""
+    docs = load_documents(spark, sf_dir)
+    model = fit_rule_ensemble(docs, load(spark, sf_dir, "labels").where(~QUALITY_TEST_FOLD.holds()))
+    return _predictions(score_quality(docs, model), F.col("score"), QUALITY_TEST_FOLD)
+
+
 @frees_scratch
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, from a model that never saw the held-out labels."""
@@ -45,6 +58,25 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(docs, model.score(spark, F.col("text")), TOXICITY_TEST_FOLD)
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many secrets of each kind it holds, a digest of those of known shapes, and all their spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    model = fit_randomness_model(bootstrap_samples(load(spark, sf_dir, "documents")))
+    return scan_secrets(load_documents(spark, sf_dir), model).select(
+        "doc_id",
+        *[count(shape.kind) for shape in KNOWN_SHAPES],
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(RANDOM_KIND),
+    )
+
+
 def stored_token_index(docs: DataFrame, folder: str) -> DataFrame:
     """Write the documents' ids to a token store, and read back each one's place, length and CRC-32."""
     store = write_token_store(docs, folder, standard_vocabulary(), END_OF_DOCUMENT_ID)
@@ -69,3 +101,22 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 85% of their three-word shingles."""
     return group_near_duplicates(load_documents(spark, sf_dir), Similarity(shingle_words=3, percent=85))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the places and labels of the key phrases, the labels of all matches, and the best coverage."""
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licenses(load_documents(spark, sf_dir), KEY_PHRASES + NOTICES)
+    return scanned.withColumn("base", F.filter("matches", lambda match: match.template < len(KEY_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        listed("base.label").alias("base_labels"),
+        listed("matches.label").alias("labels"),
+        F.zeroifnull(F.array_max("matches.coverage")).alias("score"),
+    )
