@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import nested_literal
+from stintwise.functions.common import ColumnOrName, nested_literal
 from stintwise.functions.draws import random_fraction
-from stintwise.llm.corpus import broadcast_if_small, whole_text
+from stintwise.llm.corpus import broadcast_if_small
 from stintwise.operators.joins import attach
 from stintwise.session import map_concurrently
 from stintwise.sources.scratch import materialize, release
@@ -47,17 +47,17 @@ class Margin:
         return F.zeroifnull(F.try_element_at(shares, level))
 
 
-def word_count() -> Column:
+def word_count(text: ColumnOrName = "text") -> Column:
     """The number of words between white space: a stand-in for tokens where the documents carry no count."""
-    return F.regexp_count(whole_text(), F.lit(r"\S+"))
+    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+")))
 
 
-def vocabulary_topic(n_topics: int = 8) -> Column:
+def vocabulary_topic(text: ColumnOrName = "text", n_topics: int = 8) -> Column:
     """A stand-in where the documents carry no topic: the bucket of the MinHash of their long words.
 
     The more vocabulary two documents share, the likelier they get one topic. Without long words it is null.
     """
-    long_words = F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{L}{8,}"), 0)
+    long_words = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{L}{8,}"), 0)
     return F.pmod(F.array_min(F.transform(long_words, lambda word: F.xxhash64(F.lower(word)))), F.lit(n_topics))
 
 
