@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stintwise.llm.batches import Ragged, offsets_of, sliced
 from stintwise.llm.corpus import whole_text
 from stintwise.llm.token_tree import TokenTree
-from stintwise.llm.tokenizing import PieceEncoder, Vocabulary
+from stintwise.llm.tokenizing import EncoderSource, PieceEncoder, Vocabulary, encoder_per_worker
 from stintwise.operators.joins import attach
 
 # Code points from 0, with an exclusive end.
@@ -51,11 +51,9 @@ def _index_columns(doc_ids: pa.Array, texts: pa.Array, trees: list[TokenTree]) -
     }
 
 
-def _index(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _index(encoder: EncoderSource, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
-        encoder = encoder or PieceEncoder(vocabulary)
-        trees = [TokenTree.from_leaves(leaves) for leaves in _leaves(encoder, batch["text"])]
+        trees = [TokenTree.from_leaves(leaves) for leaves in _leaves(encoder(), batch["text"])]
         yield pa.record_batch(_index_columns(batch["doc_id"], batch["text"], trees))
 
 
@@ -65,7 +63,7 @@ def index_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text becomes the empty one, with 0 tokens. Null and repeated ids pass through, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(partial(_index, vocabulary), _INDEX)
+    return texts.mapInArrow(partial(_index, encoder_per_worker(docs.sparkSession, vocabulary)), _INDEX)
 
 
 @dataclass
@@ -127,11 +125,9 @@ def _edit_batch(encoder: PieceEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(_index_columns(batch["doc_id"], new_texts, trees) | changes)
 
 
-def _edit(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _edit(encoder: EncoderSource, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
-        encoder = encoder or PieceEncoder(vocabulary)
-        yield _edit_batch(encoder, batch)
+        yield _edit_batch(encoder(), batch)
 
 
 def attach_edits(indexed: DataFrame, edits: DataFrame) -> DataFrame:
@@ -151,4 +147,5 @@ def apply_edits(indexed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     edit or start is skipped, a null end inserts, and a null replacement deletes. Without edits a row stays as it is.
     """
     rows = indexed.select("doc_id", "text", "tree", "n_tokens", F.col("edits").cast(EDITS))
-    return rows.mapInArrow(partial(_edit, vocabulary), f"{_INDEX}, n_tokens_before long, reencoded_chars long")
+    edit = partial(_edit, encoder_per_worker(indexed.sparkSession, vocabulary))
+    return rows.mapInArrow(edit, f"{_INDEX}, n_tokens_before long, reencoded_chars long")

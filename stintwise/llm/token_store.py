@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.batches import Ragged, offsets_of, sliced
 from stintwise.llm.huffman import HuffmanCode, limited_code_lengths
-from stintwise.llm.tokenizing import PieceEncoder, Vocabulary
+from stintwise.llm.tokenizing import EncoderSource, Vocabulary, encoder_per_worker
 from stintwise.operators.ordering import sort_rows
 from stintwise.sources.files import join_path
 from stintwise.sources.scratch import materialize, release
@@ -36,12 +36,10 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictio
 
 
 def _tokenize(
-    vocabulary: Vocabulary, end_id: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
+    encoder: EncoderSource, end_id: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
-        encoder = encoder or PieceEncoder(vocabulary)
-        ids = encoder.encode(Ragged.from_bytes(batch["text"]))
+        ids = encoder().encode(Ragged.from_bytes(batch["text"]))
         ended = Ragged(np.insert(ids.values.astype(dtype), ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
         yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "ids": ended.to_binary()})
 
@@ -99,7 +97,8 @@ def write_token_store(
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.make_valid_utf8("text").alias("text")
     )
-    tokenized = texts.mapInArrow(partial(_tokenize, vocabulary, end_id, dtype), "doc_id long, text_hash long, ids binary")
+    tokenize = partial(_tokenize, encoder_per_worker(spark, vocabulary), end_id, dtype)
+    tokenized = texts.mapInArrow(tokenize, "doc_id long, text_hash long, ids binary")
     tokens = materialize(tokenized, compression="zstd", **_SMALL_ROW_GROUPS)
     code = HuffmanCode(limited_code_lengths(_global_counts(tokens, n_ids, dtype), max_code_bits))
 

@@ -1,23 +1,25 @@
 """Byte-level BPE encoding inside tasks, with each distinct piece of text encoded once.
 
 BPE never merges across pre-tokens. A text can therefore be cut wherever a pre-token is sure to end, whatever stands
-further left or right, and its ids are those of its pieces. Most pieces are words that the task has met before.
+further left or right, and its ids are those of its pieces. Most pieces are words that the worker has met before.
 """
 
 import json
 import os
 import string
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stintwise.llm.batches import Ragged, offsets_of
 
-_MAX_REMEMBERED_BYTES = 96 << 20
+_MAX_REMEMBERED_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 120
 _PIECES_PER_CALL = 64
 
@@ -54,7 +56,7 @@ def _pair_codes(data: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes batches of texts exactly as its tokenizer does. Make one per task; its memory is bounded."""
+    """Encodes batches of texts exactly as its tokenizer does. Its memory is bounded."""
 
     def __init__(self, vocabulary: Vocabulary):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -129,3 +131,23 @@ class PieceEncoder:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
+
+
+EncoderSource = Callable[[], PieceEncoder]
+
+
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> EncoderSource:
+    """A function for tasks that gives them their worker's encoder, so that later tasks profit from earlier ones.
+
+    A worker keeps its copy of a broadcast for as long as its tasks use it, and the encoder is kept in that copy. It
+    is only a cache: a new worker starts without it and gives the same ids.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> PieceEncoder:
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = PieceEncoder(Vocabulary(*own["vocabulary"]))
+        return own["encoder"]
+
+    return encoder
