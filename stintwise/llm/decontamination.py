@@ -13,14 +13,13 @@ Everything is DataFrame operations. Texts are shuffled only if the candidates ar
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, rows_not_named_in, whole_text
-from stintwise.llm.grams import explode_grams, word_grams
+from stintwise.llm.grams import distinct_grams, explode_grams
 from stintwise.operators.joins import attach
 from stintwise.sources.scratch import frees_scratch, materialize
 
@@ -64,13 +63,8 @@ def _words() -> Column:
 
 def _shingles(widest: int) -> Column:
     """The distinct shingles of the column ``words`` at the row's ``width``, as texts."""
-
-    def at_width(width: int) -> Column:
-        grams = word_grams(F.col("words"), width)
-        return F.transform(grams, lambda gram: F.concat_ws(" ", *[gram[str(place)] for place in range(width)]))
-
-    cases = reduce(lambda so_far, width: so_far.when(F.col("width") == width, at_width(width)), range(1, widest + 1), F)
-    return F.array_distinct(cases)
+    widths = range(1, widest + 1)
+    return F.coalesce(*[F.when(F.col("width") == width, distinct_grams(F.col("words"), width)) for width in widths])
 
 
 def _sign_items(items: DataFrame, containment: Containment) -> DataFrame:

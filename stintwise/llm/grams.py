@@ -1,7 +1,6 @@
 """Rolling word n-grams as column expressions."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +12,26 @@ def word_grams(words: Column, width: int) -> Column:
     return F.arrays_zip(*[F.slice(words, start + 1, count) for start in range(width)])
 
 
+def distinct_grams(words: Column, width: int) -> Column:
+    """The distinct ``word_grams`` as texts, to be compared without any hash."""
+
+    def as_text(gram: Column) -> Column:
+        return F.concat_ws(" ", *[gram[str(place)] for place in range(width)])
+
+    return F.array_distinct(F.transform(word_grams(words, width), as_text))
+
+
 def explode_grams(table: DataFrame, keep: Sequence[str], widths: Iterable[int]) -> DataFrame:
     """One row per gram of the column ``words``: the ``keep`` columns, ``width``, ``position`` and ``gram_hash``.
 
     The words are exploded once, in windows of the largest width, and narrower grams are a window's first words.
-    A hash equals ``xxhash64`` of the gram's struct from ``word_grams``.
+    A hash equals ``xxhash64`` of an array of the gram's words.
     """
     widths = sorted(widths)
     windows = F.arrays_zip(*[F.slice("words", start + 1, F.size("words")) for start in range(widths[-1])])
     exploded = table.select(*keep, F.posexplode(windows).alias("position", "window"))
     words = [F.col("window")[str(place)] for place in range(widths[-1])]
-    gram_hash = reduce(
-        lambda cases, width: cases.when(
-            (F.col("width") == width) & words[width - 1].isNotNull(), F.xxhash64(*words[:width])
-        ),
-        widths,
-        F,
-    )
+    is_whole = {width: (F.col("width") == width) & words[width - 1].isNotNull() for width in widths}
+    gram_hash = F.coalesce(*[F.when(is_whole[width], F.xxhash64(*words[:width])) for width in widths])
     by_width = exploded.withColumn("width", F.explode(F.lit(widths)))
     return by_width.select(*keep, "width", "position", gram_hash.alias("gram_hash")).dropna(subset=["gram_hash"])

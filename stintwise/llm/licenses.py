@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.common import evaluate_once
 from stintwise.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, whole_text
-from stintwise.llm.grams import explode_grams, word_grams
+from stintwise.llm.grams import distinct_grams, explode_grams
 from stintwise.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from stintwise.operators.joins import attach
 from stintwise.session import literal_table
@@ -31,18 +31,13 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), 0)
 
 
-def _distinct_grams(words: Column) -> Column:
-    grams = word_grams(words, _GRAM_WORDS)
-    return F.array_distinct(F.transform(grams, lambda gram: F.concat_ws(" ", *[gram[str(n)] for n in range(_GRAM_WORDS)])))
-
-
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Per template with words: its number, the votes that a span needs, and how far its diagonals may lie apart."""
     rows = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
     size, percent = F.size("words"), F.col("percent")
     exact = (percent >= 100) | (size <= _GRAM_WORDS)
     all_grams = F.greatest(size - _GRAM_WORDS + 1, F.lit(1))
-    some_grams = F.ceil(F.size(_distinct_grams(F.col("words"))) * percent / 100)
+    some_grams = F.ceil(F.size(distinct_grams(F.col("words"), _GRAM_WORDS)) * percent / 100)
     return (
         literal_table(spark, rows, "template int, label string, text string, percent int")
         .withColumn("words", _words())
@@ -99,8 +94,8 @@ def _verified(candidate: Column) -> Column:
     """The candidate as a match if the words of its span bear it out, else null."""
 
     def coverage(passage: Column) -> Column:
-        wanted = _distinct_grams(candidate["words"])
-        share = F.size(F.array_intersect(wanted, _distinct_grams(passage))) / F.size(wanted)
+        wanted = distinct_grams(candidate["words"], _GRAM_WORDS)
+        share = F.size(F.array_intersect(wanted, distinct_grams(passage, _GRAM_WORDS))) / F.size(wanted)
         return F.when(candidate["exact"], (passage == candidate["words"]).cast("double")).otherwise(share)
 
     def match(share: Column) -> Column:

@@ -3,7 +3,7 @@
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
-    FROM (SELECT TRUE, item_id, text FROM benchmark UNION SELECT FALSE, doc_id, text FROM documents) t(is_item, id, text)
+    FROM (SELECT TRUE AS is_item, item_id AS id, text FROM benchmark UNION SELECT FALSE, doc_id, text FROM documents)
 ),
 widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item AND len(words) > 0),
 shingles AS (
@@ -30,7 +30,8 @@ WITH RECURSIVE texts AS (
 ),
 sets AS (
     SELECT doc_id,
-           list_distinct([array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))]) AS members
+           list_distinct([array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))])
+               AS members
     FROM texts WHERE len(words) > 0
 ),
 shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
@@ -45,7 +46,8 @@ reached AS (
     UNION
     SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
 )
-SELECT doc_id, coalesce(any_value(len(members)), 0) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, coalesce(any_value(len(members)), 0) AS n_shingles, min(other) AS component_id,
+       doc_id = min(other) AS kept
 FROM reached LEFT JOIN sets USING (doc_id)
 GROUP BY doc_id
 """

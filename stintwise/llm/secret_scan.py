@@ -51,7 +51,7 @@ def _running_sums(amounts: Column, count: Column) -> Column:
     )
 
 
-def _spans(text: Column, pattern: str, rank: int, kind: str, accepts: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, rank: int, pattern: str, kind: str, accepts: Callable[[Column], Column]) -> Column:
     """The accepted matches with their places, which follow from the lengths of the matches and the gaps before them."""
 
     def span(match: Column, end: Column) -> Column:
@@ -85,8 +85,6 @@ def scan_secrets(
     finders = [(shape.pattern, shape.kind, shape.accepts) for shape in shapes]
     key_characters = rf"[A-Za-z0-9+/_-]{{{min_length},}}"
     finders.append((key_characters, RANDOM_KIND, lambda token: model.log_likelihood_ratio(token) >= min_evidence))
-    found = [_spans(whole_text(), pattern, rank, kind, accepts) for rank, (pattern, kind, accepts) in enumerate(finders)]
-    spans = F.transform(
-        F.sort_array(F.concat(*found)), lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")])
-    )
+    found = F.sort_array(F.concat(*[_spans(whole_text(), rank, *finder) for rank, finder in enumerate(finders)]))
+    spans = F.transform(found, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
     return docs.select("doc_id", spans.alias("spans"))

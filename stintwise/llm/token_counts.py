@@ -22,11 +22,10 @@ from stintwise.llm.tokenizing import EncoderSource, PieceEncoder, Vocabulary, en
 from stintwise.operators.joins import attach
 
 # Code points from 0, with an exclusive end.
-EDITS = "array<struct<start:long,end:long,replacement:string>>"
+EDIT = "struct<start:long,end:long,replacement:string>"
 
 _INDEX = "doc_id long, text string, tree binary, n_tokens long"
 _PIECES_PER_LEAF = 16
-_TEXT_SLICE_BYTES = 2 << 20
 
 Edit = tuple[int, int, str]
 
@@ -52,7 +51,7 @@ def _index_columns(doc_ids: pa.Array, texts: pa.Array, trees: list[TokenTree]) -
 
 
 def _index(encoder: EncoderSource, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
+    for batch in sliced(batches, "text"):
         trees = [TokenTree.from_leaves(leaves) for leaves in _leaves(encoder(), batch["text"])]
         yield pa.record_batch(_index_columns(batch["doc_id"], batch["text"], trees))
 
@@ -68,7 +67,7 @@ def index_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 @dataclass
 class _Region:
-    """The leaves from ``first`` to ``last``, which hold the characters from ``start`` up to ``end``, and their edits."""
+    """The leaves from ``first`` to ``last``, with the characters from ``start`` up to ``end``, and their edits."""
 
     first: int
     last: int
@@ -78,9 +77,10 @@ class _Region:
 
 
 def _disjoint_edits(edits: list[dict | None] | None, n_chars: int) -> list[Edit]:
-    given = [edit for edit in edits or () if edit and edit["start"] is not None]
+    placed = [edit for edit in edits or () if edit and edit["start"] is not None]
+    in_order = sorted((edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in placed)
     disjoint, free = [], 0
-    for start, end, replacement in sorted((edit["start"], edit["end"] or 0, edit["replacement"] or "") for edit in given):
+    for start, end, replacement in in_order:
         start = min(max(start, free), n_chars)
         free = min(max(end, start), n_chars)
         disjoint.append((start, free, replacement))
@@ -126,7 +126,7 @@ def _edit_batch(encoder: PieceEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _edit(encoder: EncoderSource, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, "text", _TEXT_SLICE_BYTES):
+    for batch in sliced(batches, "text"):
         yield _edit_batch(encoder(), batch)
 
 
@@ -140,12 +140,12 @@ def attach_edits(indexed: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def apply_edits(indexed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Apply each row's ``edits`` (see ``EDITS``) to an index that was made with the same vocabulary.
+    """Apply each row's ``edits``, an array of ``EDIT``, to an index that was made with the same vocabulary.
 
     Returns the new index, with ``n_tokens_before`` and ``reencoded_chars``. All places refer to the text as it was.
     Edits apply in order of start, end and replacement, each cut to the text and to what the earlier ones left. A null
     edit or start is skipped, a null end inserts, and a null replacement deletes. Without edits a row stays as it is.
     """
-    rows = indexed.select("doc_id", "text", "tree", "n_tokens", F.col("edits").cast(EDITS))
+    rows = indexed.select("doc_id", "text", "tree", "n_tokens", F.col("edits").cast(f"array<{EDIT}>"))
     edit = partial(_edit, encoder_per_worker(indexed.sparkSession, vocabulary))
     return rows.mapInArrow(edit, f"{_INDEX}, n_tokens_before long, reencoded_chars long")

@@ -191,9 +191,8 @@ def fit_toxicity_model(
     stream = reduce(DataFrame.union, epochs).coalesce(1)
     (fitted,) = stream.mapInArrow(learn, "intercept double, slots array<long>, weights array<double>").collect()
     release(shuffled)
-    return ToxicityModel(
-        features, fitted.intercept + examples.sampling_offset, np.array(fitted.slots, np.int64), np.array(fitted.weights)
-    )
+    intercept = fitted.intercept + examples.sampling_offset
+    return ToxicityModel(features, intercept, np.array(fitted.slots, np.int64), np.array(fitted.weights))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

@@ -29,7 +29,7 @@ ODD_ROWS = [
     (5, prose(3)),
     (5, prose(4)),
     (-6, "x"),
-    (7, "Grüße 😀  中文   it's <|endoftext|>\x00 İK"),
+    (7, "Grüße 😀\u00a0 中文\u2003\u2003 it's <|endoftext|>\x00 İK"),
     (8, prose(5, 30_000)),
     (2**62, "z" * 50_000),
 ]

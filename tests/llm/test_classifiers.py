@@ -129,7 +129,8 @@ def test_the_sample_is_bounded_per_class_and_ignores_odd_labels(table, documents
 def test_without_both_classes_every_text_gets_the_share(spark, table, documents, odd_docs, labelled, share):
     labels = table(LABELS, labelled)
     toxicity, quality = fit_toxicity_model(odd_docs, labels), fit_rule_ensemble(odd_docs, labels)
-    scores = odd_docs.select(toxicity.score(spark, F.col("text"))).union(score_quality(odd_docs, quality).select("score"))
+    toxicity_of_rows = odd_docs.select(toxicity.score(spark, F.col("text")))
+    scores = toxicity_of_rows.union(score_quality(odd_docs, quality).select("score"))
     assert [score for (score,) in scores.collect()] == pytest.approx([share] * 2 * len(ODD_ROWS))
     assert drop_toxic(odd_docs, toxicity).count() == len(ODD_ROWS)
 
@@ -159,5 +160,6 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, folder, corpus_f
     assert np.mean(hits) > accuracy
 
     flipped = labels.withColumn(label, F.when(fold.holds(), 1 - F.col(label)).otherwise(F.col(label)))
-    other = query(spark, corpus_folder(documents=load(spark, folder, "documents").drop("lang", "source"), labels=flipped))
+    texts_alone = load(spark, folder, "documents").select("doc_id", "text")
+    other = query(spark, corpus_folder(documents=texts_alone, labels=flipped))
     assert rows_of(other) == Counter(map(tuple, scored))

@@ -54,9 +54,9 @@ def test_the_difference_is_the_plain_sum_up_to_its_bound(table):
 
 
 def test_likeness_falls_as_more_of_a_text_is_replaced(table):
-    shares = (0, 0.02, 0.25, 1)
+    cuts = (0, 30, 375, 1500)
     texts = [(prose(seed, 300)[:1500], prose(seed + 100, 300)[:1500]) for seed in range(20)]
-    pairs = [(text, other[: int(1500 * share)] + text[int(1500 * share) :]) for text, other in texts for share in shares]
+    pairs = [(text, other[:cut] + text[cut:]) for text, other in texts for cut in cuts]
     digests = table(PAIRS, pairs).select(*[fingerprint(F.col(name)).alias(name) for name in ("one", "other")])
-    scores = np.reshape(digests.select(likeness(F.col("one"), F.col("other"))).collect(), (-1, len(shares)))
+    scores = np.reshape(digests.select(likeness(F.col("one"), F.col("other"))).collect(), (-1, len(cuts)))
     assert (scores[:, 0] == 1).all() and (np.diff(scores) < 0).all() and (scores >= 0).all()

@@ -27,7 +27,7 @@ def scan_plainly(doc_id, text):
 def test_key_phrases_are_found_at_every_place(spark, documents, corpus_folder, both_joins):
     pieces = ["CC", "cc by", "BY", "General public", "license", "LİCENSE", "all", "rights reserved", "é", "7", "😀"]
     draw = random.Random(0)
-    texts = ["".join(piece + draw.choice(" \n-_, ") for piece in draw.choices(pieces, k=40)) for _ in range(60)]
+    texts = ["".join(piece + draw.choice(" \n-_,\u00a0") for piece in draw.choices(pieces, k=40)) for _ in range(60)]
     rows = [*ODD_ROWS, (5, "cc by"), (None, "cc by"), *[(9, "cc by " * 2000)] * 2, *enumerate(texts, 100)]
     findings = license_findings(spark, corpus_folder(documents=documents(rows)))
     found = findings.collect()

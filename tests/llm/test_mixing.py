@@ -62,8 +62,9 @@ def test_a_scarce_level_is_taken_whole_and_an_unlisted_one_not_at_all(table):
 
 
 def test_a_mixture_that_has_not_settled_says_so(table):
+    docs = table(CELLS, [(1, "a", "", "", 1), (2, "b", "", "", 9)])
     with pytest.warns(UserWarning, match="not settled"):
-        fit_mixture(table(CELLS, [(1, "a", "", "", 1), (2, "b", "", "", 9)]), margins({"source": None}), F.col("n"), max_sweeps=1)
+        fit_mixture(docs, margins({"source": None}), F.col("n"), max_sweeps=1)
 
 
 def test_odd_rows_keep_their_columns_and_repeats_share_their_fate(odd_docs, both_joins):

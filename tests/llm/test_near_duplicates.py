@@ -28,8 +28,8 @@ def group_plainly(rows, similarity):
     for a, b in itertools.combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
             group = [group[a] if number == group[b] else number for number in group]
-    ids = {number: [row[0] for row, own in zip(rows, group) if own == number and row[0] is not None] for number in group}
-    smallest = [min(ids[number], default=None) for number in group]
+    named = [(doc_id, own) for (doc_id, _), own in zip(rows, group) if doc_id is not None]
+    smallest = [min((doc_id for doc_id, own in named if own == number), default=None) for number in group]
     return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, smallest))
 
 
@@ -48,7 +48,7 @@ def variants(seed, n_words, count, max_edits):
 def test_groups_are_those_of_comparing_all_pairs(documents, similarity, block_size):
     boilerplate = [f"{prose(10, 50)} {prose(100 + length, length)}" for length in range(30)]
     texts = [*variants(11, 120, 60, 5), *variants(12, 40, 20, 2), *variants(13, 3000, 5, 150), *boilerplate]
-    texts += ["A  b", "a\tB", "a", "É", "é", "a b", "la " * 9, "la la la"]
+    texts += ["A  b", "a\tB", "a", "É", "é", "a\u00a0b", "la " * 9, "la la la"]
     random.Random(0).shuffle(texts)
     rows = [*ODD_ROWS, (9, prose(1)), (None, prose(14)), *enumerate(texts, 10)]
     assert rows_of(group_near_duplicates(documents(rows), similarity, block_size)) == group_plainly(rows, similarity)

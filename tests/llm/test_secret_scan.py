@@ -46,13 +46,13 @@ def known_shapes_of(findings):
 
 def test_known_shapes_are_found_where_a_plain_scan_finds_them(spark, documents, corpus_folder):
     pieces = [
-        "token", "API_Key", "PassWd", "toKen", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀", "é", "AKIA",
+        "token", "API_Key", "PassWd", "to\u212aen", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀", "é", "AKIA",
         "ABCDEFG1", "0123456789ab", "abcde", "x",
     ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=150)) for _ in range(150)]
-    texts += ["token=token: abcdefgh", "f" * 23, "f" * 24, "AKIA" + "7" * 15, "AKIA" + "7" * 16, "😀 secret=123456 " * 5000]
-    rows = [*ODD_ROWS, *enumerate(texts, 100)]
+    texts += ["token=token: abcdefgh", "f" * 23, "f" * 24, "AKIA" + "7" * 15, "AKIA" + "7" * 16]
+    rows = [*ODD_ROWS, (9, "😀 secret=123456 " * 5000), *enumerate(texts, 100)]
     findings = secret_findings(spark, corpus_folder(documents=documents(rows)))
     assert known_shapes_of(findings) == Counter(scan_plainly(*row) for row in rows)
     assert "Python" not in plan_of(findings)
