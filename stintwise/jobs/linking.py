@@ -61,12 +61,18 @@ def _with_folded_driver_name(df: DataFrame) -> DataFrame:
     return with_costly_columns(df, {"folded_driver_name": strip(fold_accents("driver_name"))})
 
 
-def grid_lookup(sources: Sources) -> DataFrame:
-    """Per ``GRID_KEY``: ``n_grids``, the distinct slots that results give it, and ``grid_position`` if one."""
+def grid_lookup(sources: Sources, wanted_by: DataFrame | None = None) -> DataFrame:
+    """Per ``GRID_KEY``: ``n_grids``, the distinct slots that results give it, and ``grid_position`` if one.
+
+    With ``wanted_by``, rows that have a season, race name and driver name, only their keys are worked out.
+    """
     races = _with_folded_race_key(sources["races"].withColumnRenamed("race_year", "season"))
     drivers = _with_folded_driver_name(named_drivers(sources["drivers"]))
     results = sources["race_results"].join(races, "race_id").join(drivers, "driver_id")
     slots = results.withColumnRenamed("grid", "grid_position")
+    if wanted_by is not None:
+        drives = _with_folded_driver_name(_with_folded_race_key(wanted_by.select(*rules.DRIVE_NAMES).distinct()))
+        slots = slots.join(drives, list(GRID_KEY), "left_semi")
     return unambiguous_values(slots, GRID_KEY, "grid_position", "n_grids")
 
 

@@ -15,7 +15,7 @@ from stintwise.jobs.merge import merge_all_teams, merge_sources
 from stintwise.jobs.strategy import drive_features, with_drive_features
 from stintwise.operators.columns import pascal_headers, round_columns
 from stintwise.sources.schemas import ANALYSIS, DRIVERS, RACE_RESULTS, RACES, RAW_STOPS
-from stintwise.sources.scratch import materialize
+from stintwise.sources.scratch import frees_scratch, materialize
 from stintwise.sources.sinks import write_csv_tables, write_table
 from stintwise.sources.tables import Sources, load_race_sources, load_tables, read_table
 
@@ -32,21 +32,26 @@ class PrepareOutput:
     grid_conflicts: DataFrame
 
 
-def prepare_table(raw: DataFrame, grids: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Clean a raw table, derive its features, and add the grid slot from a ``grid_lookup`` and the track type."""
+def prepare_table(raw: DataFrame, grids: DataFrame | Sources, scope: Sequence[str] = ()) -> DataFrame:
+    """Clean a raw table, derive its features, and add the grid slot and the track type.
+
+    ``grids`` is a whole ``grid_lookup``, or the sources from which to look up only this table's drives.
+    """
     clean = materialize(clean_records(standardize_records(raw), scope).drop("fast_lap_attempts", "position_changes"))
-    drives = with_grid_position(drive_features(clean, scope), grids).drop("n_grids")
+    lookup = grids if isinstance(grids, DataFrame) else grid_lookup(grids, wanted_by=clean)
+    drives = with_grid_position(drive_features(clean, scope), lookup).drop("n_grids")
     rows = with_drive_features(clean, drives, scope)
     kind = track_type("circuit_name") if "circuit_name" in rows.columns else F.lit(rules.UNKNOWN)
     return rows.withColumn("track_type", kind)
 
 
+@frees_scratch
 def analysis_table(
     spark: SparkSession, input_folder: str, team: str = rules.STUDIED_TEAM, years: Range = rules.STUDY_YEARS
 ) -> DataFrame:
     """One team's analysis table straight from a folder of sources, with no hand-over file in between."""
     sources = load_race_sources(spark, input_folder)
-    return prepare_table(merge_sources(sources, team, years), grid_lookup(sources))
+    return prepare_table(merge_sources(sources, team, years), sources)
 
 
 def run_prepare(spark: SparkSession, raw_path: str, lookup_folder: str, output_folder: str) -> PrepareOutput:

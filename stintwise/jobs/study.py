@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.numbers import Range
 from stintwise.jobs.describe import run_describe
-from stintwise.jobs.linking import grid_lookup
 from stintwise.jobs.merge import merge_sources
 from stintwise.jobs.predict import OUTCOME_FOREST, run_predict
 from stintwise.jobs.prepare import LOOKUP_SOURCES, prepare_table
@@ -24,7 +23,8 @@ from stintwise.models.estimators import ForestSpec
 from stintwise.operators.reshape import stack
 from stintwise.plans.spec import PlanSpec
 from stintwise.session import map_concurrently
-from stintwise.sources.files import exists, is_complete, join_path, publish_text, read_text
+from stintwise.sources.files import exists, full_name, is_complete, join_path, publish_text, read_text
+from stintwise.sources.scratch import scratch_scope
 from stintwise.sources.sinks import write_table
 from stintwise.sources.tables import SourceError, load_race_sources, load_tables
 
@@ -84,28 +84,30 @@ class Study:
         return join_path(self.output_folder, f"{stage}.parquet")
 
     def _pin_settings(self) -> None:
-        """Refuse to continue a study with other settings, which would mix the outputs of two studies."""
+        """Refuse to continue a study with other input or settings, which would mix the outputs of two studies."""
         path = join_path(self.output_folder, "settings.json")
-        settings = json.dumps(asdict(self.settings))
+        settings = json.dumps({"input_folder": full_name(self.spark, self.input_folder), **asdict(self.settings)})
         if not exists(self.spark, path):
             publish_text(self.spark, path, settings)
         elif read_text(self.spark, path) != settings:
-            raise FileExistsError(f"{self.output_folder} holds a study with other settings; choose a new folder")
+            raise FileExistsError(
+                f"{self.output_folder} holds a study with another input folder or other settings; choose a new folder"
+            )
 
     def _run_stage(self, stage: str) -> None:
         if self.is_finished(stage):
             logger.info("Stage %s is finished already", stage)
             return
         logger.info("Running stage %s", stage)
-        write_table(self._compute(stage), self.output_folder, stage)
+        with scratch_scope(self.spark):
+            write_table(self._compute(stage), self.output_folder, stage)
 
     def _compute(self, stage: str) -> DataFrame:
         settings, reports = self.settings, join_path(self.output_folder, "reports")
         if stage == "merge":
             return merge_sources(load_race_sources(self.spark, self.input_folder), settings.team, settings.years)
         if stage == "prepare":
-            grids = grid_lookup(load_tables(self.spark, self.input_folder, *LOOKUP_SOURCES))
-            return prepare_table(self.output("merge"), grids)
+            return prepare_table(self.output("merge"), load_tables(self.spark, self.input_folder, *LOOKUP_SOURCES))
         analysis = self.output("prepare")
         if stage == "describe":
             return run_describe(analysis, reports)

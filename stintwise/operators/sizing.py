@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.sources.scratch import materialize
+from stintwise.sources.scratch import materialize_if_any
 
 GROUP_LIMIT_SETTING = "spark.stintwise.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 250_000
@@ -27,5 +27,4 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], known_rows: int | None =
     if within_limit:
         return None
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    hot = materialize(sizes.where(F.col("group_rows") > limit))
-    return None if hot.isEmpty() else hot
+    return materialize_if_any(sizes.where(F.col("group_rows") > limit))

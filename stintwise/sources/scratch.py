@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -18,7 +19,7 @@ Arguments = ParamSpec("Arguments")
 _RUN_FOLDER_NAME = f"stintwise-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_paths_of_job: ContextVar[list[str]] = ContextVar("paths_of_job")
+_paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -49,10 +50,19 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     df.write.options(**options).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _table_paths[stored] = path
-    _paths_of_job.get([]).append(path)
+    _paths_in_scope.get([]).append(path)
     return stored
 
 
+def materialize_if_any(df: DataFrame) -> DataFrame | None:
+    """``materialize``, or None if there are no rows."""
+    stored = materialize(df)
+    if not stored.isEmpty():
+        return stored
+    release(stored)
+    return None
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.delete(location, True)
@@ -65,24 +75,32 @@ def release(*tables: DataFrame) -> None:
             _remove(table.sparkSession, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Remove what is materialised inside the block, but for what the DataFrames added to the given list scan."""
+    paths: list[str] = []
+    results: list[DataFrame] = []
+    token = _paths_in_scope.set(paths)
+    try:
+        yield results
+    finally:
+        _paths_in_scope.reset(token)
+        needed = set().union(*map(_scanned_folder_names, results)) if paths else set()
+        for path in paths:
+            if path.rpartition("/")[2] in needed:
+                _paths_in_scope.get([]).append(path)
+            else:
+                _remove(spark, path)
+
+
 def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Make a job remove, as it returns, the tables that it materialised and that its result does not scan."""
+    """Run a job in a ``scratch_scope`` that keeps only what its result scans."""
 
     @wraps(job)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        paths: list[str] = []
-        token = _paths_of_job.set(paths)
-        try:
-            result = job(*args, **kwargs)
-        finally:
-            _paths_of_job.reset(token)
-        scanned = _scanned_folder_names(result) if paths else set()
-        for path in paths:
-            if path.rpartition("/")[2] in scanned:
-                _paths_of_job.get([]).append(path)
-            else:
-                _remove(result.sparkSession, path)
-        return result
+        with scratch_scope(SparkSession.active()) as results:
+            results.append(job(*args, **kwargs))
+        return results[0]
 
     return run
 
