@@ -5,11 +5,11 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from stintwise.functions.common import quoted
 from stintwise.functions.headers import PASCAL_EXCEPTIONS, pascal_name, snake_name
-from stintwise.functions.numbers import round_half_even
+from stintwise.functions.numbers import coerce_number, round_half_even
 
 
 def existing(df: DataFrame, names: Iterable[str]) -> list[str]:
@@ -102,7 +102,7 @@ def by_position(df: DataFrame) -> DataFrame:
 def coalesce_duplicate_columns(df: DataFrame, largest: Collection[str] = ()) -> DataFrame:
     """Merge columns of the same name into one, placed last.
 
-    It holds the leftmost non-null value, or the largest value for the names in ``largest``.
+    It holds the leftmost non-null value, or the largest number for the names in ``largest``.
     """
     if len(set(df.columns)) == len(df.columns):
         return df
@@ -111,8 +111,13 @@ def coalesce_duplicate_columns(df: DataFrame, largest: Collection[str] = ()) ->
     for name, position in zip(df.columns, numbered.columns):
         sources.setdefault(name, []).append(position)
     single = [F.col(copies[0]).alias(name) for name, copies in sources.items() if len(copies) == 1]
+    texts = columns_of_type(numbered, StringType)
+
+    def as_number(copy: str) -> Column:
+        return coerce_number(copy) if copy in texts else F.col(copy)
+
     merged = [
-        (F.greatest if name in largest else F.coalesce)(*copies).alias(name)
+        (F.greatest(*map(as_number, copies)) if name in largest else F.coalesce(*copies)).alias(name)
         for name, copies in sources.items()
         if len(copies) > 1
     ]

@@ -4,10 +4,17 @@ Quoted fields may hold line breaks, so Spark reads each file in one task. Large
 folder of files; those that this library writes are cut into files of bounded size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+import csv
+import io
+import re
+from collections import Counter
+from functools import reduce
+from urllib.parse import unquote
 
-from stintwise.functions.csv_text import BYTE_ORDER_MARK
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stintwise.functions.csv_text import BYTE_ORDER_MARK, split_fields
 from stintwise.operators.filters import blank_missing_marks
 from stintwise.sources.schemas import Table
 
@@ -24,23 +31,90 @@ DIALECT = {
 LINE_BREAKS_SETTING = "spark.stintwise.csv.lineBreaksInFields"
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns with missing marks as null.
+def _literal_path(uri: str) -> str:
+    """A listed file's URI as a path that a reader does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below a path, grouped by their first line. Spark's own listing of them bounds the result."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) <= 1:
+        return [[path]]
+    openings = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    first_lines = openings.groupBy("_metadata.file_path").agg(F.first(F.xxhash64("value")))
+    groups: dict[int, list[str]] = {}
+    for uri, line_hash in sorted(first_lines.collect()):
+        groups.setdefault(line_hash, []).append(_literal_path(uri))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def _records(spark: SparkSession, paths: list[str], names: list[str], header: bool = True) -> DataFrame:
+    """The records' fields by position, and in ``_ragged`` the whole text of those with more or fewer fields."""
+    options = {**DIALECT, "header": header, "multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
+    # Spark notices a record of the wrong length only if it splits all of its fields.
+    reader = spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_ragged")
+    return reader.schema(", ".join(f"{name} string" for name in [*names, "_ragged"])).csv(paths)
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> list[str]:
+    opening = _records(spark, paths, ["only_field"], header=False).first()
+    if opening is None:
+        raise ValueError(f"{paths[0]} has no header")
+    only_field, record = ((text or "").lstrip(BYTE_ORDER_MARK) for text in opening)
+    return next(filter(None, csv.reader(io.StringIO(record, newline=""))), [only_field])
+
+
+class CsvFiles:
+    """A CSV file, or a folder of them, each read by its own header, as text columns with missing marks as null.
 
-    The columns carry the file's own headers, even repeated ones, which Spark's reader would rename.
+    The columns carry the files' own headers, even repeated ones, which Spark's reader would rename. A file that
+    lacks a column has nulls in it, and so has a record with fewer fields than its header.
     """
-    options = {**DIALECT, "multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
-    first_record = spark.read.options(**{**options, "header": False}).csv(path).first()
-    if first_record is None:
-        raise ValueError(f"{path} has no header")
-    headers = [header or "" for header in first_record]
-
-    # Given the real headers, Spark checks every file of a folder against them. It cannot take repeats.
-    checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
-    names = headers if checkable else first_record.__fields__
-    schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.options(**options, enforceSchema=not checkable).schema(schema).csv(path)
-    return blank_missing_marks(rows.toDF(*[header.lstrip(BYTE_ORDER_MARK) for header in headers]))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._names: dict[tuple[str, int], str] = {}
+        parts = [self._read_group(paths) for paths in _files_by_header(spark, path)]
+        self._records = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+    def _name_columns(self, headers: list[str]) -> list[str]:
+        """Working names, which are the same in all files for the n-th column under one header."""
+        seen, names = Counter(), []
+        for header in headers:
+            seen[header] += 1
+            names.append(self._names.setdefault((header, seen[header]), f"_c{len(self._names)}"))
+        return names
+
+    def _read_group(self, paths: list[str]) -> DataFrame:
+        names = self._name_columns(_headers(self._spark, paths))
+        records = _records(self._spark, paths, names)
+        is_overlong = F.size(split_fields("_ragged")) > len(names)
+        # Spark refuses a scan of the ragged records alone, so the first field is asked for with them.
+        overlong = F.when(is_overlong, F.coalesce("_ragged", names[0]))
+        return records.select(*names, overlong.alias("overlong_record"), F.col("_metadata.file_name"))
+
+    def _under_headers(self, condition: Column) -> DataFrame:
+        rows = self._records.where(condition).select(*self._names.values())
+        return blank_missing_marks(rows.toDF(*[header for header, _ in self._names]))
+
+    def rows(self) -> DataFrame:
+        """All records. One with more fields than its header fails the job that reads it, as its values are shifted."""
+        complaint = F.concat("file_name", F.lit(" has a record with more fields than its header: "), "overlong_record")
+        return self._under_headers(F.isnull(F.assert_true(F.isnull("overlong_record"), complaint)))
+
+    def fitting_rows(self) -> DataFrame:
+        """The records that ``overlong_records`` leaves."""
+        return self._under_headers(F.isnull("overlong_record"))
+
+    def overlong_records(self) -> DataFrame:
+        """The ``file_name`` and text of each record with more fields than its header, for a quarantine."""
+        return self._records.select("file_name", "overlong_record").dropna()
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``CsvFiles.rows`` of a file or folder."""
+    return CsvFiles(spark, path).rows()
 
 
 def read_own_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -13,7 +13,8 @@ class Table:
     """A declared table.
 
     ``headers`` gives a column's header in CSV files, where that differs from its name. ``required`` lists
-    the columns that must be there; by default all must. ``other_name`` is a second accepted file name.
+    the columns that must be there; by default all must. ``other_name`` is a second accepted file name. A table
+    that ``takes_other_columns`` keeps those that it does not declare.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     headers: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] | None = None
     other_name: str | None = None
+    takes_other_columns: bool = False
 
     @property
     def schema(self) -> str:
@@ -195,4 +197,5 @@ ANALYSIS = Table(
     _ANALYSIS_COLUMNS,
     headers={name: pascal_name(name, _ANALYSIS_HEADERS) for name in _ANALYSIS_COLUMNS},
     required=(),
+    takes_other_columns=True,
 )

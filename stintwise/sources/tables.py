@@ -1,6 +1,9 @@
 """Loading declared tables from Parquet or CSV."""
 
-from collections.abc import Mapping
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +22,13 @@ from stintwise.sources.csv import read_csv
 from stintwise.sources.files import exists, join_path
 from stintwise.sources.schemas import BIGINT, DOUBLE, INT, RACE_SOURCES, STRING, Table
 
+logger = logging.getLogger(__name__)
+
 Sources = Mapping[str, DataFrame]
 
+# A flag is set if any of its copies is.
+_MERGED_TO_LARGEST = ("is_pit_stop",)
+
 
 class SourceError(Exception):
     """A source table, or a column that it must have, is missing."""
@@ -37,17 +45,32 @@ def _convert(name: str, actual: str, declared: str) -> Column:
 def conform(df: DataFrame, table: Table) -> DataFrame:
     """Give a table's columns their declared names and types, however its headers are spelled.
 
-    Repeated columns merge to their leftmost non-null value, numbered merge leftovers go, and a value that
-    cannot be read becomes null. Undeclared columns stay, and absent ones stay absent.
+    Repeated columns merge to their leftmost non-null value, and the pit stop flag to its largest. Numbered merge
+    leftovers go, and a value that cannot be read becomes null. Undeclared columns stay, and absent ones stay absent.
     """
     if set(df.dtypes) <= set(table.columns.items()) and len(set(df.columns)) == len(df.columns):
         return df
-    df = drop_matching_columns(coalesce_duplicate_columns(normalize_headers(df, table.aliases)), MERGE_LEFTOVER)
+    df = normalize_headers(df, table.aliases)
+    df = df.toDF(*[re.sub(r"\W", "_", name) or "unnamed" for name in df.columns])
+    df = drop_matching_columns(coalesce_duplicate_columns(df, _MERGED_TO_LARGEST), MERGE_LEFTOVER)
     actual = dict(df.dtypes)
     mistyped = [name for name, declared in table.columns.items() if actual.get(name, declared) != declared]
     return rewrite_columns(df, mistyped, lambda name: _convert(name, actual[name], table.columns[name]))
 
 
+def infer_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make each of these text columns a bigint, or else a double, if every one of its values can be read so."""
+    if not names:
+        return df
+    counts = df.agg(*[F.count(read(name)) for name in names for read in (F.col, coerce_integer, coerce_number)]).first()
+    types = {
+        name: BIGINT if n_integers == n_values else DOUBLE
+        for name, (n_values, n_integers, n_numbers) in zip(names, batched(counts, 3))
+        if n_numbers == n_values
+    }
+    return rewrite_columns(df, types, lambda name: _convert(name, STRING, types[name]))
+
+
 def require_columns(df: DataFrame, table_name: str, names: tuple[str, ...]) -> None:
     """Raise a ``SourceError`` that names those of the columns that the table lacks."""
     if absent := [name for name in names if name not in df.columns]:
@@ -55,12 +78,21 @@ def require_columns(df: DataFrame, table_name: str, names: tuple[str, ...]) -> N
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a declared table from a file or folder: as CSV if its name ends in '.csv', else as Parquet."""
+    """Read a declared table from a file or folder: as CSV if its name ends in '.csv', else as Parquet.
+
+    If the table takes other columns, they follow the declared ones, and those of a CSV file get inferred types.
+    """
     path = join_path(path)
     if not exists(spark, path):
         raise SourceError(f"Table {table.name} is missing: there is no {path}")
-    df = conform(read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path), table)
+    is_csv = path.endswith(".csv")
+    df = conform(read_csv(spark, path) if is_csv else spark.read.parquet(path), table)
     require_columns(df, table.name, tuple(table.columns) if table.required is None else table.required)
+    others = [name for name in df.columns if name not in table.columns]
+    if table.takes_other_columns:
+        return select_existing(infer_types(df, others) if is_csv else df, [*table.columns, *others])
+    if others:
+        logger.info("Table %s has no use for the column(s) %s", table.name, ", ".join(others))
     return df if df.columns == list(table.columns) else select_existing(df, table.columns)
 
 

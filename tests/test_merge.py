@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 
 import pytest
@@ -29,6 +30,25 @@ def test_the_merge_job_on_csv_sources(spark, csv_sources, tmp_path):
     assert [record["driver_name"] for record in read_csv_files(other.csv_path)] == ["Cy Tor"]
 
 
+def test_the_merge_reads_each_delivered_file_by_its_own_header(spark, csv_sources, tmp_path):
+    sources = shutil.copytree(csv_sources, tmp_path / "sources", ignore=shutil.ignore_patterns("telemetry.csv"))
+    (sources / "telemetry.csv").mkdir()
+    (sources / "telemetry.csv" / "a.csv").write_text(
+        "Season,Race Name,Driver,Stint,Stint Length,Stint Length\n2021,ESKAR GP,Ana Vél,1,,15\n"
+    )
+    (sources / "telemetry.csv" / "b.csv").write_text(
+        "Driver,Stint Length,Stint,Race Name,Season\nBo Kar,30,2,Eskar GP,2021\n"
+    )
+    merged = merge.run_merge(spark, str(sources), tmp_path / "out").rows.where("race_year = 2021")
+    stints = rows_of(merged.select("driver_name", "stint", "stint_length"))
+    assert stints == Counter([("Ana Vél", 1, 15), ("Ana Vél", 1, 15), ("Bo Kar", 2, 30)])
+
+    with (sources / "pit_stops.csv").open("a") as stops:
+        stops.write("1,1,3,50,15:20:00,23,456\n")
+    with pytest.raises(Exception, match="pit_stops.csv has a record with more fields than its header"):
+        merge.run_merge(spark, str(sources), tmp_path / "out")
+
+
 def test_a_refresh_rebuilds_one_season_only(spark, csv_sources, tmp_path):
     sources = load_race_sources(spark, csv_sources)
     with pytest.raises(SourceError, match="to refresh"):

@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
@@ -10,8 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stintwise.functions.csv_text import MISSING_MARKS
+from stintwise.jobs.describe import Report
+from stintwise.session import map_concurrently
 from stintwise.sources import schemas, scratch, sinks
-from stintwise.sources.csv import LINE_BREAKS_SETTING, read_csv, read_own_csv
+from stintwise.sources.csv import LINE_BREAKS_SETTING, CsvFiles, read_csv, read_own_csv
 from stintwise.sources.files import publish_text, read_text
 from stintwise.sources.tables import SourceError, load_table, load_tables, spread
 from tests.helpers import rows_of
@@ -70,11 +73,47 @@ def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path, conf
     assert rows_of(laps) == {("1", "a, b"): 1000}
 
 
-def test_files_of_one_table_must_share_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("line_breaks", ["true", "false"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, configure, line_breaks):
+    configure(LINE_BREAKS_SETTING, line_breaks)
+    (tmp_path / "a.csv").write_text("x,y,x,\n1,2,3,4\n")
+    (tmp_path / "b [1] %20.csv").write_text("\ny,x\n6,5\n8\n")
+    (tmp_path / "c.csv").write_text("\ufeffz,x\r\n9,0\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.columns == ["x", "y", "x", "", "z"]
+    assert rows_of(rows) == Counter(
+        [("1", "2", "3", "4", None), ("5", "6", *[None] * 3), (None, "8", *[None] * 3), ("0", *[None] * 3, "9")]
+    )
+
+
+@pytest.mark.parametrize("line_breaks", ["true", "false"])
+def test_an_overlong_record_fails_or_is_quarantined(spark, tmp_path, configure, line_breaks):
+    configure(LINE_BREAKS_SETTING, line_breaks)
+    (tmp_path / "stops.csv").write_text('stop,duration\n1,"22,5"\n2,23,456\n"3,,"\n4,24.0,\n')
+    files = CsvFiles(spark, str(tmp_path))
+    for action in (files.rows().select("stop").collect, files.rows().count):
+        with pytest.raises(Exception, match="stops.csv has a record with more fields than its header: 2,23,456"):
+            action()
+    assert rows_of(files.fitting_rows()) == Counter([("1", "22,5"), ("3,,", None)])
+    assert files.fitting_rows().count() == 2
+    assert rows_of(files.overlong_records()) == Counter([("stops.csv", "2,23,456"), ("stops.csv", "4,24.0,")])
+
+
+def test_a_repeated_pit_stop_flag_takes_its_largest_value(spark, tmp_path):
+    (tmp_path / "analysis.csv").write_text("IsPitStop,PitLap,IsPitStop,PitLap\n0,5,1,9\n1,,0,7\n0,3,,2\nNA,,1.0,\n")
+    rows = load_table(spark, tmp_path, schemas.ANALYSIS)
+    assert rows.dtypes == [("pit_lap", "bigint"), ("is_pit_stop", "int")]
+    assert rows_of(rows) == Counter([(5, 1), (7, 1), (3, 0), (None, 1)])
+
+
+def test_undeclared_columns_get_their_types_from_all_rows(spark, tmp_path):
+    lines = ["RacePoints,PitTimeSeconds,Crew No.,Note", *["10,22,4,1"] * 3000, "8,22.5,5.0,late"]
+    (tmp_path / "analysis.csv").write_text("\n".join(lines))
+    rows = load_table(spark, tmp_path, schemas.ANALYSIS)
+    assert rows.dtypes[1:] == [("pittimeseconds", "double"), ("crew_no_", "bigint"), ("note", "string")]
+    numeric = Report(rows).summary_tables()["numeric"].select("column_name", "max_value")
+    assert numeric.collect() == [("race_points", 10), ("pittimeseconds", 22.5), ("crew_no_", 5)]
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
@@ -143,6 +182,33 @@ def test_discarding_removes_only_this_runs_scratch_folder(spark, monkeypatch):
     assert of_another_run.count() == 3
 
 
+def test_a_job_frees_the_tables_that_its_result_does_not_scan(spark):
+    def is_there(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).exists()
+
+    given, made = scratch.materialize(spark.range(3)), []
+
+    @scratch.frees_scratch
+    def inner():
+        made.extend(map_concurrently(spark, scratch.materialize, [given, given]))
+        return made[0]
+
+    @scratch.frees_scratch
+    def outer():
+        inner()
+        assert list(map(is_there, made)) == [True, False]
+        return scratch.materialize(made[0])
+
+    assert outer().count() == 3
+    assert list(map(is_there, [given, *made])) == [True, False, False]
+
+
+def test_only_a_materialised_table_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    scratch.release(own := spark.read.parquet(str(tmp_path / "own")))
+    assert own.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
