@@ -55,6 +55,7 @@ def describe_results(results: DataFrame, sources: Sources, years: Range = rules.
 
 def _merge(results: DataFrame, sources: Sources, years: Range) -> DataFrame:
     stops = describe_results(results, sources, years).join(sources["pit_stops"], list(rules.DRIVE_IDS))
+    stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
     stints = keyed_telemetry(filter_range(sources["telemetry"], {"season": years}))
     merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY)
     return select_existing(merged, ["team", *RAW_STOPS.columns])

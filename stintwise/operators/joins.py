@@ -3,13 +3,20 @@
 None of them forces a broadcast: Spark broadcasts a side that it has measured as small.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.common import all_of
-from stintwise.operators.sizing import find_hot_groups, group_limit
+from stintwise.operators.sizing import group_limit
+from stintwise.session import shuffle_partitions
+from stintwise.sources.scratch import materialize, materialize_if_any
+
+_CELL = ("_left_piece", "_right_piece")
+# Cells go to tasks by a hash, which is even only if a task has room for many.
+_CELLS_PER_TASK = 16
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -50,31 +57,61 @@ def lookup_dimensions(facts: DataFrame, lookups: Sequence[tuple[DataFrame, str]]
     return facts
 
 
-def _salted_left_join(rows: DataFrame, details: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """A left join whose right side has hot keys, which adaptive execution cannot split.
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many pairs for one task, and into how many pieces to cut each of their sides."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    is_left, n_left, n_right = map(F.col, ("_is_left", "_n_left", "_n_right"))
+    sizes = sides.dropna().groupBy(*keys).agg(
+        F.count_if(is_left).cast("double").alias("_n_left"), F.count_if(~is_left).cast("double").alias("_n_right")
+    )
+    cell_pairs = max(group_limit(left) / _CELLS_PER_TASK, 1)
+    right_rows = F.least(n_right, F.greatest(F.lit(math.sqrt(cell_pairs)), cell_pairs / n_left))
+    return sizes.where(n_left * n_right > group_limit(left)).select(
+        *keys,
+        F.ceil(n_left * right_rows / cell_pairs).alias("_left_pieces"),
+        F.ceil(n_right / right_rows).alias("_right_pieces"),
+    )
+
+
+def _dealt_into_cells(rows: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """One side's rows of the hot keys: each is dealt to one of its side's pieces and copied for all of the other's.
+
+    Rows are dealt in turn, which also separates exact copies. They are stored at once, so that no retry deals anew.
+    """
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = materialize(rows.join(grids, keys).withColumn(f"_{own}_piece", F.pmod(turn, f"_{own}_pieces")))
+    copied = dealt.withColumn(f"_{other}_piece", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1)))
+    cells = copied.drop("_left_pieces", "_right_pieces")
+    return cells.repartition(shuffle_partitions(rows.sparkSession), *keys, *_CELL)
+
 
-    The details of a hot key are dealt into pieces, and the key's rows meet each piece. The salt mixes a
-    detail's values with its input partition: that spreads exact copies too, and is the same on a retry.
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which a key may be frequent on either side, or on both.
+
+    Adaptive execution sizes a key by its input, not by its product, and never splits the right of a left join. So
+    the pairs per key are counted first, and a key with too many is cut into a grid of cells that are joined apart.
     """
-    pieces = hot.select(*keys, F.ceil(F.col("group_rows") / group_limit(details)).alias("_pieces"))
-    hashed = details.withColumn("_hash", F.xxhash64(F.spark_partition_id(), "*"))
-    dealt = attach(hashed, pieces, keys).withColumn("_salt", F.zeroifnull(F.pmod("_hash", "_pieces"))).drop("_pieces")
-    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
-    joined = attach(rows, pieces, keys).withColumn("_salt", every_salt).join(dealt, [*keys, "_salt"], "left")
-    return joined.where(F.isnull("_pieces") | F.isnotnull("_hash")).drop("_pieces", "_salt", "_hash")
+    keys = list(keys)
+    grids = materialize_if_any(_hot_key_grids(left, right, keys))
+    if grids is None:
+        return left.join(right, keys, how)
+    cold = left.join(grids, keys, "left_anti").join(right.join(grids, keys, "left_anti"), keys, how)
+    hot_left = _dealt_into_cells(left, grids, keys, "left", "right")
+    hot_right = _dealt_into_cells(right, grids, keys, "right", "left")
+    return cold.unionByName(hot_left.join(hot_right.hint("merge"), [*keys, *_CELL]).drop(*_CELL))
 
 
 def enrich(rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail") -> DataFrame:
     """Pair each row with every detail row of its key, keeping a row without details once.
 
-    Null keys never match. A detail column whose name is taken, ignoring case, gets the suffix.
+    Null keys never match. A detail column whose name is taken, ignoring case, gets the suffix. Only the details
+    of the rows' keys are counted and shuffled. ``rows`` is read several times, so it should be a stored table.
     """
     keys = list(keys)
     taken = {name.lower() for name in rows.columns if name not in keys}
     details = details.toDF(*[name + suffix if name.lower() in taken else name for name in details.columns])
-    details = details.dropna(subset=keys)
-    hot = find_hot_groups(details, keys)
-    return rows.join(details, keys, "left") if hot is None else _salted_left_join(rows, details, keys, hot)
+    wanted = details.join(rows.select(*keys).distinct(), keys, "left_semi")
+    return join_many_to_many(rows, materialize(wanted), keys, "left")
 
 
 def unambiguous_values(lookup: DataFrame, keys: Sequence[str], value: str, count_name: str) -> DataFrame:

@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stintwise.jobs.merge import merge_sources
+from stintwise.jobs import merge
+from stintwise.jobs.linking import NAME_KEY
+from stintwise.operators import joins
 from stintwise.operators.groups import deviation_from_median, group_stats
 from stintwise.operators.joins import enrich
 from stintwise.operators.ordering import ordinal_rank
 from stintwise.operators.sizing import GROUP_LIMIT_SETTING
 from stintwise.queries.catalog import QUERIES
+from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import load_race_sources
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 
 ROWS = 60_000
 
@@ -49,12 +52,30 @@ def test_no_task_gets_a_hot_group_whole(like_a_cluster, skewed, name):
     assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 5
 
 
-def test_the_merge_pushes_its_filters_and_columns_into_the_scans(spark, folder, configure):
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "exact copies"])
+def test_a_key_that_is_hot_on_both_sides_is_split(spark, configure, value):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    side = spark.range(4000, numPartitions=1).selectExpr("IF(id < 2000, -1, id) AS k", f"{value} AS x")
+    tasks = enrich(side, side, ["k"]).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(tasks) == 2000 * 2000 + 2000
+    assert max(tasks) < sum(tasks) / 5
+
+
+def test_the_merge_reads_and_stores_only_what_its_team_needs(spark, folder, configure, monkeypatch):
+    def spy(df):
+        steps.append(df)
+        return materialize(df)
+
+    steps = []
+    monkeypatch.setattr(merge, "materialize", spy)
+    monkeypatch.setattr(joins, "materialize", spy)
     configure("spark.sql.maxMetadataStringLength", 2000)
-    plan = plan_of(merge_sources(load_race_sources(spark, folder)))
-    assert "GreaterThanOrEqual(race_year,2018)" in plan
-    assert "LessThanOrEqual(season,2024)" in plan
-    assert "time_of_race" not in plan
+    merge.merge_sources(load_race_sources(spark, folder))
+    stops, stints = steps
+    assert "GreaterThanOrEqual(race_year,2018)" in plan_of(stops)
+    assert "LessThanOrEqual(season,2024)" in plan_of(stints)
+    assert "time_of_race" not in plan_of(stints)
+    assert set(rows_of(stints.select(*NAME_KEY))) <= set(rows_of(stops.select(*NAME_KEY)))
 
 
 @pytest.mark.parametrize(
