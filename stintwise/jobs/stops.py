@@ -24,7 +24,7 @@ from stintwise.sources.tables import Sources
 ACCEPTED = "ok"
 
 # Reports that arrive together concern recent races, whose ids are close to one another.
-BY_RACE_BLOCK = Layout("race_id DIV 1024")
+BY_RACE_BLOCK = Layout.by_ids("race_id", 64)
 
 
 def with_verdict(reports: DataFrame) -> DataFrame:

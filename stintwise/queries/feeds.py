@@ -2,40 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.streaming import catalog
 
 
+@frees_scratch
 def stream_clean_pit_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct plausible stops of the pit stop feed."""
     job, feed = catalog.clean_stops(spark, sf_dir, scratch_folder(spark))
     return job.catch_up(feed)
 
 
+@frees_scratch
 def stream_drive_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's current pit strategy, after all reports and corrections."""
     job, feed = catalog.drive_strategy(spark, sf_dir, scratch_folder(spark))
     return job.catch_up(feed)
 
 
+@frees_scratch
 def stream_daily_team_pit_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's pit stop count and times per day."""
-    job, feed = catalog.daily_team_times(spark, sf_dir, scratch_folder(spark), backfill=True)
+    job, feed = catalog.daily_team_times(spark, sf_dir, scratch_folder(spark))
     return job.catch_up(feed)
 
 
+@frees_scratch
 def stream_stop_telemetry_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stop with the reports of its stint that the telemetry feed issued within the next 24 hours."""
-    job, feed = catalog.stop_telemetry_join(spark, sf_dir, scratch_folder(spark), backfill=True)
+    job, feed = catalog.stop_telemetry_join(spark, sf_dir, scratch_folder(spark))
     return job.catch_up(feed)
 
 
+@frees_scratch
 def stream_telemetry_file_upserts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest record of every stint in the delivered files."""
-    job, feed = catalog.file_upserts(spark, sf_dir, scratch_folder(spark), backfill=True)
+    job, feed = catalog.file_upserts(spark, sf_dir, scratch_folder(spark))
     return job.catch_up(feed)
 
 
+@frees_scratch
 def stream_plan_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best pair of plans for every request on the feed, from a model trained before the stream starts."""
     job, feed = catalog.plan_answers(spark, sf_dir, scratch_folder(spark))

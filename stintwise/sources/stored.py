@@ -7,38 +7,53 @@ a stopped change leaves the table as it was. There is one writer at a time. Noth
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.session import empty_table
 from stintwise.sources.files import exists, join_path, list_names, publish_text, read_text
 
-# An append rewrites a partition that has this many folders, which keeps small files from piling up.
+# An append joins a partition's newer folders once there are so many, which keeps small files from piling up. What has
+# been joined is left alone from then on, so no row is written more than twice.
 _MAX_FOLDERS_PER_PARTITION = 16
+_JOINED = "joined-"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows map to partitions: ``locality``, an integer SQL expression of the key, modulo ``partitions``.
+    """How rows map to partitions: by ranges of ``column``, which the integer SQL expression ``partition`` numbers.
 
-    Rows that arrive together should have the same locality, so that a change touches few partitions.
+    Rows that arrive together should lie close in that column, so that a change touches few partitions.
     """
 
-    locality: str
-    partitions: int = 4096
+    column: str
+    partition: str
+
+    @classmethod
+    def by_ids(cls, column: str, ids_per_partition: int) -> "Layout":
+        return cls(column, f"{column} DIV {ids_per_partition:d}")
+
+    @classmethod
+    def by_days(cls, column: str, days_per_partition: int) -> "Layout":
+        return cls(column, f"unix_date(date({column})) DIV {days_per_partition:d}")
 
 
 @dataclass(frozen=True)
 class _Manifest:
     schema: str
-    partition: str | None
+    column: str | None = None
+    partition: str | None = None
     version: int = 0
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def partition_number(self) -> Column:
+        return F.zeroifnull(F.expr(self.partition or "0"))
+
 
 def _manifest_path(folder: str, version: int) -> str:
     return join_path(folder, "manifests", f"{version:010d}.json")
@@ -59,11 +74,11 @@ class StoredTable:
     def open_or_create(cls, spark: SparkSession, folder: str, schema: str, layout: Layout | None) -> "StoredTable":
         """Open the table, creating it empty if there is none. An existing table keeps its schema and layout.
 
-        A table without a layout is a log: it is partitioned by order of arrival and takes only appends.
+        A table without a layout is a log, which takes only appends.
         """
         if not exists(spark, _manifest_path(folder, 0)):
-            partition = f"pmod(zeroifnull({layout.locality}), {layout.partitions})" if layout else None
-            publish_text(spark, _manifest_path(folder, 0), json.dumps(asdict(_Manifest(schema, partition))))
+            manifest = _Manifest(schema, **(asdict(layout) if layout else {}))
+            publish_text(spark, _manifest_path(folder, 0), json.dumps(asdict(manifest)))
         return cls(spark, folder)
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -72,19 +87,21 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows as of now. Later changes do not affect the returned DataFrame."""
-        return self._read(self._current().folders)
+        return self._read([path for paths in self._current().folders.values() for path in paths])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions that ``rows`` fall in."""
-        return self._read(self._touched(rows))
+        """The stored rows that lie in the partitions of ``rows``, and within their range of the layout's column."""
+        paths, in_range = self._touched(rows)
+        return self._read(paths).where(in_range)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add the rows, unless this micro-batch has been applied."""
         if self.has_batch(batch_id):
             return
-        folders = self._current().folders
-        crowded = [partition for partition in folders if len(folders[partition]) >= _MAX_FOLDERS_PER_PARTITION]
-        self._commit(self._read(crowded).unionByName(rows), crowded, batch_id)
+        newer = ([path for path in paths if not path.startswith(_JOINED)] for paths in self._current().folders.values())
+        crowded = [path for paths in newer if len(paths) >= _MAX_FOLDERS_PER_PARTITION for path in paths]
+        joined = [self._write(self._read(crowded), _JOINED)] if crowded else []
+        self._commit([*joined, self._write(rows)], crowded, batch_id)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert the rows, unless this micro-batch has been applied.
@@ -93,8 +110,9 @@ class StoredTable:
         """
         if self.has_batch(batch_id):
             return
-        touched = self._touched(rows)
-        self._commit(combine(self._read(touched).unionByName(rows, allowMissingColumns=True)), touched, batch_id)
+        touched, _ = self._touched(rows)
+        combined = combine(self._read(touched).unionByName(rows, allowMissingColumns=True))
+        self._commit([self._write(combined)], touched, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention job to remove while no writer runs."""
@@ -118,35 +136,42 @@ class StoredTable:
             self._manifest = self._load(self._manifest.version + 1)
         return self._manifest
 
-    def _touched(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that the rows fall in. The layout bounds their number."""
+    def _touched(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The folders of the partitions that the rows fall in, and a test for their range. A row per partition is
+        collected, which is no more than the manifest lists once the rows are stored."""
         manifest = self._current()
-        if manifest.partition is None:
+        if manifest.column is None:
             raise ValueError(f"{self._folder} is a log and cannot be searched by key")
         if not manifest.folders:
-            return []
-        names = [f"part={number}" for (number,) in rows.selectExpr(manifest.partition).distinct().collect()]
-        return [name for name in names if name in manifest.folders]
-
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
-        paths = [self._data_path(path) for partition in partitions for path in self._manifest.folders[partition]]
+            return [], F.lit(True)
+        key = F.col(manifest.column)
+        # As text, a time comes back as it was, whatever the time zones of Python and of the session.
+        ends = [F.struct(end(key), end(key).cast("string")) for end in (F.min, F.max)]
+        found = rows.groupBy(manifest.partition_number).agg(*ends).collect()
+        paths = [path for number, _, _ in found for path in manifest.folders.get(f"part={number}", [])]
+        bounds = sorted(end for _, *both in found for end in both if end[0] is not None)
+        return paths, key.isNull() | (key.between(bounds[0][1], bounds[-1][1]) if bounds else F.lit(False))
+
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self._spark, self._manifest.schema)
-        return self._spark.read.schema(self._manifest.schema).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, replaced: list[str], batch_id: int | None) -> None:
-        before = self._manifest
-        if before.partition:
-            partitioned = rows.withColumn("part", F.expr(before.partition)).hint("rebalance", "part")
-        else:
-            # A log starts a new partition after each rewrite, so that no row is rewritten twice.
-            partitioned = rows.withColumn("part", F.lit(before.version // (_MAX_FOLDERS_PER_PARTITION + 1)))
-        change = uuid.uuid4().hex
+        return self._spark.read.schema(self._manifest.schema).parquet(*map(self._data_path, paths))
+
+    def _write(self, rows: DataFrame, prefix: str = "") -> str:
+        """Write the rows as a new change, which is no part of the table yet, and return its name."""
+        change = prefix + uuid.uuid4().hex
+        partitioned = rows.withColumn("part", self._manifest.partition_number)
+        if self._manifest.partition:
+            partitioned = partitioned.hint("rebalance", "part")
         partitioned.write.partitionBy("part").parquet(self._data_path(change))
-
-        folders = {name: paths for name, paths in before.folders.items() if name not in replaced}
-        for name, path in self._partitions_of(change).items():
-            folders[name] = [*folders.get(name, []), path]
+        return change
+
+    def _commit(self, changes: list[str], replaced: list[str], batch_id: int | None) -> None:
+        before, gone = self._manifest, set(replaced)
+        folders = {name: [path for path in paths if path not in gone] for name, paths in before.folders.items()}
+        for change in changes:
+            for name, path in self._partitions_of(change).items():
+                folders.setdefault(name, []).append(path)
         last_batch = before.last_batch if batch_id is None else batch_id
         after = replace(before, version=before.version + 1, last_batch=last_batch, folders=folders)
         publish_text(self._spark, _manifest_path(self._folder, after.version), json.dumps(asdict(after)))

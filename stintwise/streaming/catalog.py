@@ -1,8 +1,4 @@
-"""Each streaming job wired to its feed: from a source folder and an output folder to the job and its input.
-
-``backfill`` is for loading many seasons at once. It partitions the job's tables by year, where the finer
-partitions of live operation would each get a tiny file.
-"""
+"""Each streaming job wired to its feed: from a source folder and an output folder to the job and its input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +9,7 @@ from stintwise.sources.tables import load_table, load_tables
 from stintwise.streaming.feeds import FeedJob, read_feed
 from stintwise.streaming.pit_stops import CleanStops, DailyTeamPitTimes, DriveStrategy
 from stintwise.streaming.requests import PlanAnswers
-from stintwise.streaming.telemetry import BY_RACE_NAME, BY_SEASON, StopTelemetryJoin, TelemetryFileUpserts
+from stintwise.streaming.telemetry import StopTelemetryJoin, TelemetryFileUpserts
 
 Wired = tuple[FeedJob, DataFrame]
 
@@ -28,27 +24,26 @@ def drive_strategy(spark: SparkSession, sources: str, output: str) -> Wired:
     return DriveStrategy(spark, output), read_feed(spark, sources, schemas.PIT_STOPS)
 
 
-def daily_team_times(spark: SparkSession, sources: str, output: str, backfill: bool = False) -> Wired:
+def daily_team_times(spark: SparkSession, sources: str, output: str) -> Wired:
     """Each team's daily pit times from the pit stop feed and the stored results."""
     results = load_table(spark, sources, schemas.RACE_RESULTS)
-    job = DailyTeamPitTimes(spark, output, results, days_per_partition=365 if backfill else 7)
+    job = DailyTeamPitTimes(spark, output, results)
     return job, read_feed(spark, sources, schemas.PIT_STOPS)
 
 
-def stop_telemetry_join(spark: SparkSession, sources: str, output: str, backfill: bool = False) -> Wired:
+def stop_telemetry_join(spark: SparkSession, sources: str, output: str) -> Wired:
     """The join of the pit stop feed and the telemetry feed, through the stored races and drivers."""
     events = StopTelemetryJoin.events(
         read_feed(spark, sources, schemas.PIT_STOPS),
         read_feed(spark, sources, schemas.TELEMETRY),
         load_tables(spark, sources, schemas.RACES, schemas.DRIVERS),
     )
-    return StopTelemetryJoin(spark, output, BY_SEASON if backfill else BY_RACE_NAME), events
+    return StopTelemetryJoin(spark, output), events
 
 
-def file_upserts(spark: SparkSession, sources: str, output: str, backfill: bool = False) -> Wired:
+def file_upserts(spark: SparkSession, sources: str, output: str) -> Wired:
     """The newest record of each stint from the feed of delivered files."""
-    job = TelemetryFileUpserts(spark, output, BY_SEASON if backfill else BY_RACE_NAME)
-    return job, read_feed(spark, sources, schemas.TELEMETRY_FILES)
+    return TelemetryFileUpserts(spark, output), read_feed(spark, sources, schemas.TELEMETRY_FILES)
 
 
 def plan_answers(spark: SparkSession, sources: str, output: str) -> Wired:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stintwise.sources.files import exists, join_path
 from stintwise.sources.schemas import Table
+from stintwise.sources.scratch import scratch_scope
 from stintwise.sources.stored import Layout, StoredTable
 from stintwise.sources.tables import SourceError
 
@@ -14,6 +15,9 @@ from stintwise.sources.tables import SourceError
 BATCH_BYTES_SETTING = "spark.stintwise.stream.maxBatchBytes"
 _DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# For tables that are laid out by time. A batch reads the partitions that its times fall in, however many there are.
+DAYS_PER_PARTITION = 32
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``folder/NAME.parquet``, a file or a folder that files are added to, with its declared schema."""
@@ -74,6 +78,7 @@ class FeedJob(ABC):
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.process(batch, batch_id)
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
         finally:
             batch.unpersist()

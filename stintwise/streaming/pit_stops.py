@@ -10,7 +10,7 @@ from stintwise.jobs.stops import ACCEPTED, BY_RACE_BLOCK, located_stops, timed_s
 from stintwise.operators.joins import attach, within_range_of
 from stintwise.sources.schemas import PIT_STOPS
 from stintwise.sources.stored import Layout, StoredTable
-from stintwise.streaming.feeds import FeedJob
+from stintwise.streaming.feeds import DAYS_PER_PARTITION, FeedJob
 
 _STOP_NUMBERS = range(rules.STOP_NUMBERS.low, rules.STOP_NUMBERS.high + 1)
 
@@ -101,14 +101,14 @@ class DailyTeamPitTimes(FeedJob):
         "min_seconds double, max_seconds double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, race_results: DataFrame, days_per_partition: int = 7):
-        def by_days(time: str) -> Layout:
-            return Layout(f"unix_date(date({time})) DIV {days_per_partition}")
-
+    def __init__(
+        self, spark: SparkSession, folder: str, race_results: DataFrame, days_per_partition: int = DAYS_PER_PARTITION
+    ):
         super().__init__(spark, folder)
         self._race_results = race_results
-        self.days = self._table("team_days", self._DAY, by_days("day_start"))
-        self.reports = self._table("seen_reports", f"{PIT_STOPS.schema}, pit_seconds double", by_days("recorded_at"))
+        self.days = self._table("team_days", self._DAY, Layout.by_days("day_start", days_per_partition))
+        report = f"{PIT_STOPS.schema}, pit_seconds double"
+        self.reports = self._table("seen_reports", report, Layout.by_days("recorded_at", days_per_partition))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return timed_stops(feed)

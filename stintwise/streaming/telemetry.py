@@ -8,18 +8,15 @@ from stintwise.functions.common import any_of
 from stintwise.functions.labels import first_label
 from stintwise.jobs.ingest import parse_files
 from stintwise.jobs.linking import NAME_KEY, keyed_telemetry, with_name_key
+from stintwise.operators.joins import join_many_to_many
 from stintwise.operators.ordering import last_per_key
 from stintwise.sources.stored import Layout
 from stintwise.sources.tables import Sources
-from stintwise.streaming.feeds import FeedJob
+from stintwise.streaming.feeds import DAYS_PER_PARTITION, FeedJob
 
 _STINT_KEY = [*NAME_KEY, "stint"]
 _STINT_KEY_SCHEMA = "season bigint, race_key string, driver_name string, stint bigint"
-
-# A batch concerns a few races, and so a few partitions.
-BY_RACE_NAME = Layout("xxhash64(season, race_key)", partitions=1024)
-# For loading whole seasons at once, which would give every race partition a tiny file.
-BY_SEASON = Layout("season")
+_MAX_DELAY = "INTERVAL 24 HOURS"
 
 
 class StopTelemetryJoin(FeedJob):
@@ -27,15 +24,17 @@ class StopTelemetryJoin(FeedJob):
 
     Either side may arrive first, and any time later, so both are kept in ``history``. A batch joins its
     stops to all stints so far, and the earlier stops to its own stints: each pair is found exactly once.
+    Only the history within 24 hours of the batch's own times is read.
     """
 
     _STOP = "race_id bigint, driver_id bigint, stop_no bigint, pit_lap bigint, stop_recorded_at timestamp_ntz"
     _STINT = "tire_compound string, stint_length bigint, stint_recorded_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_RACE_NAME):
+    def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = DAYS_PER_PARTITION):
         super().__init__(spark, folder)
-        event = f"{_STINT_KEY_SCHEMA}, stop struct<{self._STOP}>, report struct<{self._STINT}>"
-        self.history = self._table("history", event, layout)
+        sides = f"stop struct<{self._STOP}>, report struct<{self._STINT}>"
+        event = f"{_STINT_KEY_SCHEMA}, recorded_at timestamp_ntz, {sides}"
+        self.history = self._table("history", event, Layout.by_days("recorded_at", days_per_partition))
         self.pairs = self._table("pairs", f"{self._STOP}, {self._STINT}")
 
     @staticmethod
@@ -44,8 +43,9 @@ class StopTelemetryJoin(FeedJob):
         recorded_at = F.col("recorded_at")
         stop = F.struct(*rules.STOP_IDS, "pit_lap", recorded_at.alias("stop_recorded_at")).alias("stop")
         report = F.struct("tire_compound", "stint_length", recorded_at.alias("stint_recorded_at")).alias("report")
-        stop_events = with_name_key(stops, dimensions).withColumn("stint", F.col("stop_no")).select(*_STINT_KEY, stop)
-        report_events = keyed_telemetry(telemetry).select(*_STINT_KEY, report)
+        keyed_stops = with_name_key(stops, dimensions).withColumn("stint", F.col("stop_no"))
+        stop_events = keyed_stops.select(*_STINT_KEY, recorded_at, stop)
+        report_events = keyed_telemetry(telemetry).select(*_STINT_KEY, recorded_at, report)
         return stop_events.unionByName(report_events, allowMissingColumns=True).dropna(subset=_STINT_KEY)
 
     @staticmethod
@@ -62,11 +62,12 @@ class StopTelemetryJoin(FeedJob):
             .select(*_STINT_KEY, "report.*")
             .withColumn("day", F.col("stint_recorded_at").cast("date"))
         )
-        in_time = "stint_recorded_at BETWEEN stop_recorded_at AND stop_recorded_at + INTERVAL 24 HOURS"
-        return stops.join(reports, [*_STINT_KEY, "day"]).where(in_time).drop(*_STINT_KEY, "day")
+        in_time = f"stint_recorded_at BETWEEN stop_recorded_at AND stop_recorded_at + {_MAX_DELAY}"
+        return join_many_to_many(stops, reports, [*_STINT_KEY, "day"]).where(in_time).drop(*_STINT_KEY, "day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.history.read_near(batch)
+        reach = f"explode(array(recorded_at - {_MAX_DELAY}, recorded_at, recorded_at + {_MAX_DELAY})) AS recorded_at"
+        earlier = self.history.read_near(batch.selectExpr(reach))
         pairs = self._pair(batch, earlier.unionByName(batch)).unionByName(self._pair(earlier, batch))
         # The pairs come first: they must be worked out from a history that lacks this batch.
         self.pairs.append(pairs, batch_id)
@@ -79,7 +80,9 @@ class StopTelemetryJoin(FeedJob):
 class TelemetryFileUpserts(FeedJob):
     """Loads delivered CSV files and keeps each stint's newest record, whatever order the files come in.
 
-    Over-long records and records without a full key go to ``quarantine``.
+    Names put the stints in no order of arrival, so a rewrite would touch all of a season. Each batch therefore
+    stores only its own newest records, and they take the place of older ones when the table is read. Over-long
+    records and records without a full key go to ``quarantine``.
     """
 
     _STINT = (
@@ -89,9 +92,9 @@ class TelemetryFileUpserts(FeedJob):
     _VALUES = ("tire_compound", "stint_length", "pit_lap")
     _NEWNESS = ("received_at", "file_id", "record_no")
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_RACE_NAME):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.stints = self._table("stints", self._STINT, layout)
+        self.stints = self._table("stints", self._STINT)
         self.quarantine = self._table("quarantine", "file_id bigint, record_no bigint, reason string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -104,8 +107,8 @@ class TelemetryFileUpserts(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sound = batch.where(F.isnull("reason")).drop("reason")
-        self.stints.merge(sound, lambda versions: last_per_key(versions, _STINT_KEY, self._NEWNESS), batch_id)
+        self.stints.append(last_per_key(sound, _STINT_KEY, self._NEWNESS), batch_id)
         self.quarantine.append(batch.dropna(subset=["reason"]).select("file_id", "record_no", "reason"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.stints.read().drop("record_no")
+        return last_per_key(self.stints.read(), _STINT_KEY, self._NEWNESS).drop("record_no")

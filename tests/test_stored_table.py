@@ -19,7 +19,7 @@ def add_up(rows):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return StoredTable.open_or_create(spark, str(tmp_path), SCHEMA, Layout("k DIV 10"))
+    return StoredTable.open_or_create(spark, str(tmp_path), SCHEMA, Layout.by_ids("k", 10))
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, totals, tmp_path):
@@ -31,7 +31,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, totals, t
     assert rows_of(snapshot) == Counter([(1, 1), (11, 1), (None, 1)])
     assert ["part=0" in path for path in set(snapshot.inputFiles()) & set(totals.read().inputFiles())] == [True]
     assert [path.endswith("part=1") for path in totals.unused_folders()] == [True]
-    assert rows_of(totals.read_near(table(SCHEMA, [(19, 0)]))) == Counter([(11, 6), (12, 1)])
+    assert rows_of(totals.read_near(table(SCHEMA, [(10, 0), (19, 0)]))) == Counter([(11, 6), (12, 1)])
+    assert rows_of(totals.read_near(table(SCHEMA, [(12, 0), (19, 0)]))) == Counter([(12, 1)])
+    assert rows_of(totals.read_near(table(SCHEMA, [(None, 0)]))) == Counter([(None, 1)])
+
+
+def test_far_keys_never_share_a_partition(table, totals):
+    totals.merge(table(SCHEMA, [(1, 1)]), add_up)
+    totals.merge(table(SCHEMA, [(1 + 10 * 2**power, 1) for power in (10, 12, 40)]), add_up)
+    assert totals.unused_folders() == []
 
 
 def test_a_repeated_batch_is_taken_once(table, totals):
@@ -54,7 +62,7 @@ def test_a_change_that_stops_before_its_manifest_leaves_the_table_as_it_was(tabl
     assert totals.read().collect() == [(1, 6)]
 
 
-@pytest.mark.parametrize("layout", [Layout("k DIV 10"), None], ids=["keyed", "log"])
+@pytest.mark.parametrize("layout", [Layout.by_ids("k", 10), None], ids=["keyed", "log"])
 def test_many_appends_are_compacted(spark, table, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(stored, "_MAX_FOLDERS_PER_PARTITION", 2)
     rows = StoredTable.open_or_create(spark, str(tmp_path), SCHEMA, layout)
@@ -62,6 +70,7 @@ def test_many_appends_are_compacted(spark, table, tmp_path, monkeypatch, layout)
         rows.append(table(SCHEMA, [(1, number)]))
     assert rows_of(rows.read()) == Counter((1, number) for number in range(5))
     assert len({path.rsplit("/", 1)[0] for path in rows.read().inputFiles()}) <= 3
+    assert len(rows.unused_folders()) == 4
 
 
 def test_opening_a_missing_table_fails(spark, tmp_path):

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,10 +18,19 @@ from stintwise.sources.tables import SourceError, load_table, load_tables
 from stintwise.streaming.feeds import read_feed
 from stintwise.streaming.pit_stops import CleanStops, DailyTeamPitTimes, DriveStrategy
 from stintwise.streaming.requests import PlanAnswers
-from stintwise.streaming.telemetry import BY_RACE_NAME, StopTelemetryJoin, TelemetryFileUpserts
+from stintwise.streaming.telemetry import StopTelemetryJoin, TelemetryFileUpserts
 from tests.helpers import assert_matches_sql, rows_of
 
-SMALL_RACE_BLOCKS = Layout("race_id DIV 150")
+SMALL_RACE_BLOCKS = Layout.by_ids("race_id", 150)
+N_WEEKS = 20
+# After those weeks, the row that the late stop gives; for the files, which have no stops, the very first row.
+OLD_ROW_OF_JOB = {
+    CleanStops: "stop_no = 2",
+    DriveStrategy: "num_stops = 2",
+    DailyTeamPitTimes: "max_seconds = 24",
+    StopTelemetryJoin: "stop_no = 2",
+    TelemetryFileUpserts: "race_key = 'r0'",
+}
 
 
 @pytest.fixture
@@ -87,7 +97,7 @@ def test_daily_team_times(spark, folder, output, shuffled_feed, stop_and_resume)
 def test_the_join_of_two_feeds(spark, folder, output, shuffled_feed, stop_and_resume):
     dimensions = load_tables(spark, folder, schemas.RACES, schemas.DRIVERS)
     events = StopTelemetryJoin.events(shuffled_feed(schemas.PIT_STOPS), shuffled_feed(schemas.TELEMETRY), dimensions)
-    job = stop_and_resume(lambda: StopTelemetryJoin(spark, output, Layout(BY_RACE_NAME.locality, 3)), events, 4)
+    job = stop_and_resume(lambda: StopTelemetryJoin(spark, output, 1500), events, 4)
     assert_matches_sql(job.result(), folder, feeds_sql.STREAM_STOP_TELEMETRY_JOIN)
 
 
@@ -133,6 +143,81 @@ def test_plan_answers_come_from_one_model(spark, folder, output, recommender, sh
     assert rows_of(job.result()) == rows_of(in_one_batch)
 
 
+def deliveries_of_week(week):
+    """Made-up stops, stints and a file for 32 races. The last week also has a stop that is 40 days late."""
+    when = datetime(2024, 1, 1) + timedelta(weeks=week)
+    races = range(32 * week, 32 * week + 32)
+    stops = [(race, 7, 1, 15, None, "22", when) for race in races]
+    first_stint = {"season": 2024, "driver_name": "Ana Vel", "stint": 1, "recorded_at": when}
+    stints = [{**first_stint, "race_name": f"r{race}"} for race in races]
+    stints.append({**stints[0], "stint": 2, "recorded_at": when + timedelta(days=2)})
+    if week == N_WEEKS - 1:
+        stops.append((races[0] - 6 * 32, 7, 2, 30, None, "24", when - timedelta(days=40)))
+    text = "Season,Race Name,Driver,Stint\n" + "".join(f"2024,r{race},Ana Vel,1\n" for race in races)
+    return stops, stints, [(week, "week.csv", when, text)]
+
+
+@pytest.fixture
+def table_traffic(monkeypatch):
+    """Adds up the rows in the files that stored tables open or write.
+
+    Small folders are joined after every eighth batch, so that both halves of a run include that work.
+    """
+    monkeypatch.setattr(stored, "_MAX_FOLDERS_PER_PARTITION", 8)
+    traffic = [0]
+    read, write = stored.StoredTable._read, stored.StoredTable._write
+
+    def note(table, paths):
+        files = (file for path in paths for file in Path(table._data_path(path)).rglob("*.parquet"))
+        traffic[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return paths
+
+    monkeypatch.setattr(stored.StoredTable, "_read", lambda table, paths: read(table, note(table, paths)))
+    monkeypatch.setattr(stored.StoredTable, "_write", lambda table, *rows: note(table, [write(table, *rows)])[0])
+    return traffic
+
+
+@pytest.mark.parametrize("kind", OLD_ROW_OF_JOB)
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, table, output, configure, table_traffic, kind):
+    configure("spark.sql.shuffle.partitions", 1)
+    n_races = 32 * N_WEEKS
+    dimensions = {
+        "races": table(schemas.RACES.schema, [(race, 2024, f"r{race}") for race in range(n_races)]),
+        "drivers": table(schemas.DRIVERS.schema, [(7, "Ana", "Vel")]),
+    }
+    results = table(schemas.RACE_RESULTS.schema, [(race, race, 7, 1) for race in range(n_races)])
+    job = kind(spark, output, results) if kind is DailyTeamPitTimes else kind(spark, output)
+    for week in range(N_WEEKS):
+        stops, stints, files = deliveries_of_week(week)
+        batch = table(schemas.PIT_STOPS.schema, stops)
+        if kind is StopTelemetryJoin:
+            batch = kind.events(batch, table(schemas.TELEMETRY.schema, stints), dimensions)
+        elif kind is TelemetryFileUpserts:
+            batch = table(schemas.TELEMETRY_FILES.schema, files)
+        job.process(job.prepare(batch).coalesce(1), week)
+        table_traffic.append(0)
+
+    assert 0 < max(table_traffic[10 : N_WEEKS - 1]) <= max(table_traffic[:10])
+    assert job.result().where(OLD_ROW_OF_JOB[kind]).count() == 1
+
+
+def test_the_join_splits_a_stint_that_is_reported_very_often(spark, table, output, both_plans):
+    when = datetime(2021, 5, 2)
+    report = {"season": 2021, "race_name": "A", "driver_name": "Ana Vel", "stint": 1, "recorded_at": when}
+    events = StopTelemetryJoin.events(
+        table(schemas.PIT_STOPS.schema, [(1, 7, 1, 15, None, None, when)] * 3),
+        table(schemas.TELEMETRY.schema, [report] * 4),
+        {
+            "races": table(schemas.RACES.schema, [(1, 2021, "A")]),
+            "drivers": table(schemas.DRIVERS.schema, [(7, "Ana", "Vel")]),
+        },
+    )
+    job = StopTelemetryJoin(spark, output)
+    for batch_id in range(2):
+        job.process(events, batch_id)
+    assert job.result().count() == 6 * 8
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="pit_stops"):
         read_feed(spark, tmp_path, schemas.PIT_STOPS)
