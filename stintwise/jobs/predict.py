@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,17 +79,17 @@ class Comparison:
         """The outcome of a task that was skipped."""
         return cls(
             empty_table(spark, "task string, model string, metric string, value double, n_train bigint, n_test bigint"),
-            empty_table(spark, "model string, point_no bigint, threshold double, fpr double, tpr double"),
+            empty_table(spark, f"model string, {metrics.CURVE_SCHEMA}"),
         )
 
 
-def _model_inputs(analysis: DataFrame) -> DataFrame:
-    return materialize(blank_non_finite(select_existing(analysis, [*_ROW_LABELS, POINTS, PODIUM, *FEATURES])))
+def _model_inputs(analysis: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    return blank_non_finite(select_existing(analysis, [*_ROW_LABELS, POINTS, PODIUM, *features]))
 
 
-def modelling_rows(analysis: DataFrame) -> DataFrame:
+def modelling_rows(analysis: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The labels, targets and features of the analysis table, stored with a repeatable key per row."""
-    return materialize(with_row_key(_model_inputs(analysis), _ROW_KEY))
+    return materialize(with_row_key(_model_inputs(analysis, features), _ROW_KEY))
 
 
 def points_task(
@@ -105,11 +106,12 @@ def podium_task(rows: DataFrame) -> Task:
 
 def feature_matrix(analysis: DataFrame, last_training_season: int) -> DataFrame:
     """Each row's labels, targets and ``features``, prepared as learned from the seasons up to the given one."""
-    rows = _model_inputs(analysis)
+    rows = materialize(_model_inputs(analysis))
     train = rows.where(F.col("season") <= last_training_season)
     space = FeatureSpace.fit(train, existing(rows, rules.NUMERIC_FEATURES), existing(rows, rules.CATEGORICAL_FEATURES))
-    matrix = rows.withColumn("features", space.vector()).drop(*FEATURES)
-    return matrix if space.size else matrix.limit(0)
+    if not space.size:
+        return rows.limit(0).withColumn("features", F.array().cast("array<double>")).drop(*FEATURES)
+    return space.with_features(rows).withColumn("features", vector_to_array(F.col("features"))).drop(*FEATURES)
 
 
 def predict_points(analysis: DataFrame, forest: ForestSpec | None = None) -> DataFrame:
@@ -156,15 +158,14 @@ def compare_classifiers(rows: DataFrame, forest: ForestSpec = OUTCOME_FOREST) ->
     if PODIUM not in rows.columns or not (task := podium_task(rows)).training.can_classify:
         return Comparison.empty(rows.sparkSession)
     scores = task.held_out({"logistic": fit_logistic, "forest": partial(fit_forest_classifier, forest=forest)})
+    roc = metrics.Roc(scores, PODIUM, "probability", ["model"])
     measured = (
         metrics.classification_metrics(scores, PODIUM, "prediction", ["model"])
-        .join(metrics.roc_auc(scores, PODIUM, "probability", ["model"]), "model")
+        .join(roc.area(), "model")
         .withColumn("n_test", F.col("n_positive") + F.col("n_negative"))
     )
-    return Comparison(
-        _metric_rows("classification", task, measured, [*metrics.CLASSIFICATION_METRICS, "roc_auc"]),
-        metrics.roc_curve(scores, PODIUM, "probability", ["model"]),
-    )
+    names = [*metrics.CLASSIFICATION_METRICS, "roc_auc"]
+    return Comparison(_metric_rows("classification", task, measured, names), roc.curve())
 
 
 def compare_models(analysis: DataFrame, forest: ForestSpec = OUTCOME_FOREST) -> Comparison:

@@ -22,6 +22,8 @@ PLAN_FOREST = ForestSpec(trees=200)
 DEFAULT_PLANS = PlanSpec()
 FRONT_ROW = (1, 2)
 
+_PLAN_FEATURES = (*rules.PLAN_NUMERIC_FEATURES, *rules.CATEGORICAL_FEATURES)
+
 
 def _train(rows: DataFrame, forest: ForestSpec) -> Recommender | None:
     require_columns(rows, ANALYSIS.name, (POINTS, "track_type"))
@@ -34,7 +36,7 @@ def _train(rows: DataFrame, forest: ForestSpec) -> Recommender | None:
 
 def train_recommender(analysis: DataFrame, forest: ForestSpec = PLAN_FOREST) -> Recommender | None:
     """Learn points from what is known when a race is planned; None if there is no history to learn from."""
-    return _train(modelling_rows(analysis), forest)
+    return _train(modelling_rows(analysis, _PLAN_FEATURES), forest)
 
 
 def recommend(recommender: Recommender | None, contexts: DataFrame, spec: PlanSpec = DEFAULT_PLANS) -> DataFrame:
@@ -56,7 +58,7 @@ def run_prescribe(
     forest: ForestSpec = PLAN_FOREST,
 ) -> DataFrame:
     """Recommend a pair of plans for each track type in the history, for cars on the given grid slots."""
-    rows = modelling_rows(analysis)
+    rows = modelling_rows(analysis, _PLAN_FEATURES)
     recommender = _train(rows, forest)
     contexts = rows.select("track_type").distinct().withColumns(
         {"context_id": F.xxhash64("track_type"), "grid_a": F.lit(grid_slots[0]), "grid_b": F.lit(grid_slots[1])}

@@ -1,21 +1,26 @@
 """Fitting linear models and random forests with MLlib, and scoring rows with them."""
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import Self
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.models.features import FeatureSpace
 from stintwise.models.forests import ForestClassifier, ForestRegressor
+from stintwise.sources.files import join_path, publish_text, read_text
+from stintwise.sources.scratch import checkpoint
 
 _SMALL_PARTITION_ROWS = 3_000
 _MAX_SMALL_PARTITIONS = 8
@@ -26,9 +31,6 @@ _LEADING_FEATURES = 4
 # a prediction; it only selects the solution with the smallest coefficients.
 _TIE_BREAK_PENALTY = 1e-9
 
-# MLlib's sample of fewer rows than this may come out empty, and a tree without rows predicts 0.
-_MIN_BOOTSTRAP_ROWS = 20
-
 # Multiples of this add up exactly in any order, so equally good splits tie the same way on every run.
 _WEIGHT_STEP = 2.0**-22
 
@@ -36,25 +38,26 @@ _LOGISTIC_ITERATIONS = 200
 _LOGISTIC_TOLERANCE = 1e-8
 _LOGISTIC_TOLERANCE_IN_ROWS = 1e-3
 
+_MODEL_KINDS = {
+    "linear": LinearRegressionModel,
+    "logistic": LogisticRegressionModel,
+    "regression forest": RandomForestRegressionModel,
+    "classification forest": RandomForestClassificationModel,
+}
+
 
 @dataclass(frozen=True)
 class ForestSpec:
     """The size of a random forest. Each further level of depth about doubles the training time."""
 
     trees: int = 400
-    max_depth: int = 6
+    max_depth: int = 10
     max_bins: int = 32
     seed: int = rules.SEED
 
-    def parameters(self, n_rows: int) -> dict[str, int]:
-        """The arguments of MLlib's forests for a training set of that size."""
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-            "bootstrap": n_rows >= _MIN_BOOTSTRAP_ROWS,
-        }
+    def parameters(self) -> dict[str, int]:
+        """The arguments of MLlib's forests."""
+        return {"numTrees": self.trees, "maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
 
 
 def _lay_out(examples: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -73,24 +76,26 @@ def _lay_out(examples: DataFrame, key: str, n_rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as ``features`` and ``label`` in a repeatable layout, which several models can share."""
+    """Training rows as ``features`` and ``label``, stored once in a repeatable layout for several models to share."""
 
     space: FeatureSpace
     rows: DataFrame
     n_rows: int
     n_positive: int
+    mid_range: float
 
     @classmethod
     def build(
         cls, train: DataFrame, key: str, target: str, numeric: Sequence[str], categorical: Sequence[str] = ()
     ) -> "TrainingSet":
         """Learn the feature space from the rows, which have a unique integer ``key``, and lay them out."""
-        n_rows, n_positive = train.agg(F.count("*"), F.count_if(F.col(target) == 1)).first()
+        label = F.col(target).cast("double")
+        mid_range = F.zeroifnull(F.min(label) / 2 + F.max(label) / 2)
+        n_rows, n_positive, mid_range = train.agg(F.count("*"), F.count_if(label == 1), mid_range).first()
         space = FeatureSpace.fit(train, numeric, categorical, known_rows=n_rows)
-        examples = train.select(key, space.vector().alias("values"), F.col(target).cast("double").alias("label"))
-        features = array_to_vector(F.col("values")).alias("features", metadata={"ml_attr": {"num_attrs": space.size}})
-        rows = _lay_out(examples, key, n_rows).select(features, "label")
-        return cls(space, rows, n_rows, n_positive)
+        examples = space.with_values(train).select(key, "values", label.alias("label"))
+        rows = space.expand(checkpoint(_lay_out(examples, key, n_rows).drop(key))) if space.size else examples
+        return cls(space, rows, n_rows, n_positive, mid_range)
 
     @property
     def can_regress(self) -> bool:
@@ -113,20 +118,33 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """An MLlib model together with the feature space that it was trained in."""
+    """An MLlib model, the feature space that it was trained in, and the ``offset`` that was taken off its labels."""
 
     space: FeatureSpace
     model: Model
+    offset: float = 0.0
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(df.withColumn("features", array_to_vector(self.space.vector())))
+        return self.model.transform(self.space.with_features(df))
 
     def importances(self) -> defaultdict[str, float]:
         """For a forest, each feature's share of the impurity reduction, a category's slots added up."""
-        shares = defaultdict(float)
-        for column, share in zip(self.space.slot_columns, self.model.featureImportances.toArray()):
-            shares[column] += float(share)
-        return shares
+        shares = iter(self.model.featureImportances.toArray().tolist())
+        return defaultdict(float, {column: sum(islice(shares, width)) for column, width in self.space.widths.items()})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model with its fills, scaling and categories in a new folder."""
+        self.space.save(folder)
+        self.model.save(join_path(folder, "model"))
+        kind = next(name for name, model_class in _MODEL_KINDS.items() if isinstance(self.model, model_class))
+        publish_text(spark, join_path(folder, "model.json"), json.dumps({"kind": kind, "offset": self.offset}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` stored."""
+        settings = json.loads(read_text(spark, join_path(folder, "model.json")))
+        model = _MODEL_KINDS[settings["kind"]].load(join_path(folder, "model"))
+        return cls(FeatureSpace.load(spark, folder), model, settings["offset"])
 
 
 class Regressor(FittedModel):
@@ -134,7 +152,7 @@ class Regressor(FittedModel):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the model's value as ``prediction``."""
-        return self._transform(df).select(*df.columns, "prediction")
+        return self._transform(df).select(*df.columns, (F.col("prediction") + self.offset).alias("prediction"))
 
 
 class Classifier(FittedModel):
@@ -172,13 +190,17 @@ def fit_logistic(training: TrainingSet) -> Classifier:
 
 
 def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor:
-    """A forest of regression trees on bootstrap samples, with every feature open to each split."""
-    estimator = ForestRegressor(featureSubsetStrategy="all", **forest.parameters(training.n_rows))
-    return Regressor(training.space, estimator.fit(training.rows))
+    """A forest of regression trees on bootstrap samples, with every feature open to each split.
+
+    MLlib's sample of very few rows can be empty, and such a tree predicts 0. Labels are therefore counted from the
+    middle of their range, so that every tree predicts within it.
+    """
+    estimator = ForestRegressor(featureSubsetStrategy="all", **forest.parameters())
+    centred = training.rows.withColumn("label", F.col("label") - training.mid_range)
+    return Regressor(training.space, estimator.fit(centred), training.mid_range)
 
 
 def fit_forest_classifier(training: TrainingSet, forest: ForestSpec) -> Classifier:
     """A class-balanced forest of Gini trees, with a random square root of the features open to each split."""
-    parameters = forest.parameters(training.n_rows)
-    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **parameters)
+    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **forest.parameters())
     return Classifier(training.space, estimator.fit(training.balanced()))

@@ -4,17 +4,20 @@ MLlib's own stages would give other numbers: its imputer takes an approximate me
 scaler divides by the sample deviation.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import repeatable_mean
-from stintwise.functions.common import nested_literal
+from stintwise.functions.common import quoted
 from stintwise.functions.numbers import finite_sql
 from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.filters import blank_non_finite
@@ -22,10 +25,11 @@ from stintwise.operators.imputation import commonest_value, value_counts
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
 from stintwise.operators.quantiles import exact_quantiles
-from stintwise.session import map_concurrently
-from stintwise.sources.scratch import materialize
+from stintwise.session import empty_table, map_concurrently
+from stintwise.sources.files import join_path, publish_text, read_text
+from stintwise.sources.scratch import materialize, release
 
-_MAX_VECTOR_SLOTS = 10_000
+_SLOTS = "_entry string, number int"
 _RANGE_POINTS = {"min": 0.0, "median": 0.5, "max": 1.0}
 
 
@@ -79,60 +83,74 @@ def standardize(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> Data
     return with_sql_columns(df, {name: scaled.get(name, "double(NULL)") for name in columns})
 
 
-def one_hot_slots(df: DataFrame, train: DataFrame, slot_names: Mapping[str, str]) -> DataFrame:
-    """Add, for each text column, the slot that is 1 in the row's one-hot vector, and the total ``n_slots``.
+@dataclass(frozen=True)
+class Category:
+    """A categorical feature: its commonest training value, and where its slots lie among those of all features."""
 
-    Slots run through each column's sorted training values in turn. A null takes the commonest training
-    value; an unseen value gets no slot. The vocabulary stays a table, so it can be of any size.
-    """
-    counts = materialize(value_counts(train, list(slot_names)))
-    per_column = counts.groupBy("column_name").agg(F.count("*"), commonest_value())
-    learned = {name: (size, fill) for name, size, fill in per_column.collect()}
-    numbered = ordinal_rank(counts, ["column_name"], ["value"], "number")
-
-    n_slots = 0
-    for column, slot_name in slot_names.items():
-        size, fill = learned.get(column, (0, None))
-        slots = numbered.where(F.col("column_name") == column).select(
-            F.col("value").alias("_category"), (F.col("number") + (n_slots - 1)).cast("int").alias(slot_name)
-        )
-        filled = df.withColumn("_category", F.coalesce(column, F.lit(fill)))
-        df = attach(filled, slots, ["_category"]).drop("_category")
-        n_slots += size
-    return df.withColumn("n_slots", F.lit(n_slots))
+    column: str
+    fill: str
+    first_slot: int
+    size: int
+
+
+def _entry(column: Column, value: Column) -> Column:
+    return F.concat(column, F.lit("="), value)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted training values of one categorical feature, and the commonest of them."""
+    """One slot per distinct training value. The slots stay a table, so there can be any number of them."""
 
-    column: str
-    fill: str
-    values: list[str]
+    categories: list[Category]
+    slots: DataFrame
 
-    def one_hot(self) -> Column:
-        """An array with 1 at the row's value, which is all zeros for an unseen value."""
-        category = F.coalesce(self.column, F.lit(self.fill))
-        number = F.array_position(nested_literal(self.values, "array<string>"), category)
-        # Each such array is a window onto one constant array with a single 1 in its middle.
-        size = len(self.values)
-        ruler = nested_literal([0] * (size - 1) + [1] + [0] * size, "array<double>")
-        return F.slice(ruler, size + 1 - number, size)
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Slots run through each column's sorted values in turn. A column without values is left out."""
+        no_slots = cls([], empty_table(train.sparkSession, _SLOTS))
+        if not columns:
+            return no_slots
+        counts = materialize(value_counts(train, columns))
+        per_column = counts.groupBy("column_name").agg(commonest_value(), F.count("*"))
+        learned = {name: (fill, size) for name, fill, size in per_column.collect()}
+        categories, n_slots = [], 0
+        for column in filter(learned.__contains__, columns):
+            fill, size = learned[column]
+            categories.append(Category(column, fill, n_slots, size))
+            n_slots += size
+        if not categories:
+            return no_slots
+        numbered = ordinal_rank(counts, ["column_name"], ["value"], "number", known_rows=n_slots)
+        entry = _entry(F.col("column_name"), F.col("value"))
+        slots = materialize(numbered.select(entry.alias("_entry"), (F.col("number") - 1).cast("int").alias("number")))
+        release(counts)
+        return cls(categories, slots)
 
+    @property
+    def size(self) -> int:
+        return sum(category.size for category in self.categories)
 
-def fit_vocabularies(train: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
-    """Learn the categories of a dense feature vector. A column without values gets no vocabulary."""
-    if not columns:
-        return []
-    counts = value_counts(train, columns).take(_MAX_VECTOR_SLOTS + 1)
-    if len(counts) > _MAX_VECTOR_SLOTS:
-        raise ValueError(f"{', '.join(columns)} have over {_MAX_VECTOR_SLOTS} categories; use one_hot_slots")
-    vocabularies = []
-    for column in columns:
-        frequency = {value: count for name, value, count in counts if name == column}
-        if values := sorted(frequency):
-            vocabularies.append(Vocabulary(column, max(values, key=frequency.get), values))
-    return vocabularies
+    def with_numbers(self, df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """Add, under ``names[column]``, the number of each row's value within its column; null if it is unseen."""
+        for category in self.categories:
+            entry = _entry(F.lit(category.column), F.coalesce(category.column, F.lit(category.fill)))
+            numbers = self.slots.withColumnRenamed("number", names[category.column])
+            df = attach(df.withColumn("_entry", entry), numbers, ["_entry"]).drop("_entry")
+        return df
+
+
+def one_hot_slots(df: DataFrame, train: DataFrame, slot_names: Mapping[str, str]) -> DataFrame:
+    """Add, for each text column, the slot that is 1 in the row's one-hot vector, and the total ``n_slots``.
+
+    A null takes the commonest training value; an unseen value gets no slot.
+    """
+    vocabulary = Vocabulary.fit(train, list(slot_names))
+    slots = {name: F.lit(None).cast("int") for name in slot_names.values()}
+    for category in vocabulary.categories:
+        slots[slot_names[category.column]] = F.col(slot_names[category.column]) + category.first_slot
+    return vocabulary.with_numbers(df, slot_names).select(
+        *df.columns, *[slot.alias(name) for name, slot in slots.items()], F.lit(vocabulary.size).alias("n_slots")
+    )
 
 
 @dataclass(frozen=True)
@@ -140,36 +158,70 @@ class FeatureSpace:
     """How rows become vectors: the scaled numeric features, then the slots of each categorical one."""
 
     scales: list[Scale]
-    vocabularies: list[Vocabulary]
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(
         cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], known_rows: int | None = None
     ) -> "FeatureSpace":
         """Learn fills, scaling and categories from the training rows."""
-        fits = [partial(fit_scales, train, numeric, known_rows), partial(fit_vocabularies, train, categorical)]
+        fits = [partial(fit_scales, train, numeric, known_rows), partial(Vocabulary.fit, train, categorical)]
         return cls(*map_concurrently(train.sparkSession, lambda fit: fit(), fits))
 
+    def save(self, folder: str) -> None:
+        """Store what was learned in a new folder."""
+        slots, categories = self.vocabulary.slots, self.vocabulary.categories
+        slots.write.parquet(join_path(folder, "slots"))
+        learned = {"scales": list(map(asdict, self.scales)), "categories": list(map(asdict, categories))}
+        publish_text(slots.sparkSession, join_path(folder, "features.json"), json.dumps(learned))
+
     @classmethod
-    def from_dict(cls, learned: Mapping[str, list[dict]]) -> "FeatureSpace":
-        """The inverse of ``dataclasses.asdict``, for loading a stored feature space."""
-        return cls(
-            [Scale(**scale) for scale in learned["scales"]],
-            [Vocabulary(**vocabulary) for vocabulary in learned["vocabularies"]],
-        )
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureSpace":
+        """The feature space that ``save`` stored."""
+        learned = json.loads(read_text(spark, join_path(folder, "features.json")))
+        slots = spark.read.schema(_SLOTS).parquet(join_path(folder, "slots"))
+        categories = [Category(**category) for category in learned["categories"]]
+        return cls([Scale(**scale) for scale in learned["scales"]], Vocabulary(categories, slots))
 
     @property
-    def slot_columns(self) -> list[str]:
-        """The column that each position of the vector comes from."""
-        categorical = [vocabulary.column for vocabulary in self.vocabularies for _ in vocabulary.values]
-        return [scale.column for scale in self.scales] + categorical
+    def widths(self) -> dict[str, int]:
+        """The columns that the vector comes from, in order, with the number of positions of each."""
+        categorical = {category.column: category.size for category in self.vocabulary.categories}
+        return {scale.column: 1 for scale in self.scales} | categorical
 
     @property
     def size(self) -> int:
         """The length of the vector."""
-        return len(self.slot_columns)
-
-    def vector(self) -> Column:
-        """The row's features as an array of doubles."""
-        numeric = F.expr(f"CAST(array({', '.join(scale.scaled_sql() for scale in self.scales)}) AS array<double>)")
-        return F.concat(numeric, *[vocabulary.one_hot() for vocabulary in self.vocabularies])
+        return len(self.scales) + self.vocabulary.size
+
+    def with_values(self, df: DataFrame) -> DataFrame:
+        """Add the vector's short form ``values``: the scaled numbers, then each category's number.
+
+        An unseen value has the number after its column's last.
+        """
+        names = {category.column: f"_number_of_{category.column}" for category in self.vocabulary.categories}
+        numbers = [f"coalesce({quoted(names[each.column])}, {each.size})" for each in self.vocabulary.categories]
+        values = ", ".join([*(scale.scaled_sql() for scale in self.scales), *numbers])
+        numbered = self.vocabulary.with_numbers(df, names)
+        return numbered.withColumn("values", F.expr(f"CAST(array({values}) AS array<double>)")).drop(*names.values())
+
+    def expand(self, df: DataFrame) -> DataFrame:
+        """Turn ``values`` into the MLlib vector ``features``, which is sparse where that is shorter."""
+        categories = dict(enumerate(self.vocabulary.categories, len(self.scales)))
+        numbers, one_hots = ([f"_{part}{place}" for place in categories] for part in ("number", "one_hot"))
+        # Told how many values there are, the encoder needs no pass over the rows. It drops the last: unseen.
+        sized = [
+            F.get("values", place).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": category.size + 1}})
+            for name, (place, category) in zip(numbers, categories.items())
+        ]
+        scaled = array_to_vector(F.slice("values", 1, len(self.scales)))
+        parts = df.select("*", *sized, scaled.alias("_scaled", metadata={"ml_attr": {"num_attrs": len(self.scales)}}))
+        if categories:
+            parts = OneHotEncoder(inputCols=numbers, outputCols=one_hots).fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=["_scaled", *one_hots] if self.scales else one_hots, outputCol="features")
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.size}})
+        return assembler.transform(parts).select(*[name for name in df.columns if name != "values"], features)
+
+    def with_features(self, df: DataFrame) -> DataFrame:
+        """Add the row's vector as ``features``. The space must have a size."""
+        return self.expand(self.with_values(df))

@@ -12,6 +12,7 @@ from stintwise.sources.scratch import materialize
 
 REGRESSION_METRICS = ("rmse", "mae", "r2")
 CLASSIFICATION_METRICS = ("accuracy", "precision", "recall", "f_score")
+CURVE_SCHEMA = "point_no bigint, threshold double, fpr double, tpr double, n_positive bigint, n_negative bigint"
 
 
 def regression_metrics(df: DataFrame, truth: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
@@ -57,53 +58,64 @@ def classification_metrics(df: DataFrame, label: str, forecast: str, by: Sequenc
     )
 
 
-def _classes_per_score(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    """The positives and negatives at each distinct finite score, stored because it is read several times."""
-    scored = df.select(*by, label, finite(score).alias("threshold")).dropna(subset=[label, "threshold"])
-    positive = F.col(label) == 1
-    return materialize(
-        scored.groupBy(*by, "threshold").agg(
-            F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+class Roc:
+    """How well a score ranks class 1 above class 0. The rows are reduced once, for both the curve and its area."""
+
+    def __init__(self, df: DataFrame, label: str, score: str, by: Sequence[str] = (), known_rows: int | None = None):
+        scored = df.select(*by, label, finite(score).alias("threshold")).dropna(subset=[label, "threshold"])
+        positive = F.col(label) == 1
+        self._by = list(by)
+        self._counts = materialize(
+            scored.groupBy(*by, "threshold").agg(
+                F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+            )
+        )
+        amounts = {"point_no": F.lit(1), "true_positives": "positives", "false_positives": "negatives"}
+        self._steps = running_totals(self._counts, by, [F.desc("threshold")], amounts, known_rows)
+
+    def area(self) -> DataFrame:
+        """``n_positive``, ``n_negative`` and the exact ``roc_auc``, which is null unless both classes occur.
+
+        It is the share of (positive, negative) pairs that the score orders rightly, ties counting one half,
+        and comes from running totals over the distinct scores without forming any pair.
+        """
+        pairs_won = F.sum(F.col("negatives") * (F.col("true_positives") - F.col("positives") / 2))
+        positives, negatives = F.sum("positives"), F.sum("negatives")
+        return self._steps.groupBy(*self._by).agg(
+            positives.alias("n_positive"),
+            negatives.alias("n_negative"),
+            F.try_divide(pairs_won, positives.cast("double") * negatives).alias("roc_auc"),
         )
-    )
 
+    def curve(self) -> DataFrame:
+        """The origin as ``point_no`` 0, then one point per distinct score, highest first, with the class sizes.
+
+        A group that lacks either class has no curve.
+        """
+        sizes = [F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative")]
+        totals = materialize(self._counts.groupBy(*self._by).agg(*sizes))
+        origins = totals.withColumns(dict.fromkeys(("point_no", "true_positives", "false_positives"), F.lit(0)))
+        return (
+            attach(self._steps, totals, self._by)
+            .unionByName(origins, allowMissingColumns=True)
+            .where(F.least("n_positive", "n_negative") > 0)
+            .select(
+                *self._by,
+                "point_no",
+                "threshold",
+                F.try_divide("false_positives", "n_negative").alias("fpr"),
+                F.try_divide("true_positives", "n_positive").alias("tpr"),
+                "n_positive",
+                "n_negative",
+            )
+        )
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_positive``, ``n_negative`` and the exact ``roc_auc``, which is null unless both classes occur.
 
-    It is the share of (positive, negative) pairs that the score orders rightly, ties counting one half,
-    and comes from running totals over the distinct scores without forming any pair.
-    """
-    steps = running_totals(_classes_per_score(df, label, score, by), by, ["threshold"], {"not_above": "negatives"})
-    pairs_won = F.sum(F.col("positives") * (F.col("not_above") - F.col("negatives") / 2))
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.groupBy(*by).agg(
-        positives.alias("n_positive"),
-        negatives.alias("n_negative"),
-        F.try_divide(pairs_won, positives.cast("double") * negatives).alias("roc_auc"),
-    )
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """``Roc.area`` of the rows."""
+    return Roc(df, label, score, by).area()
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The full ROC curve: the origin as ``point_no`` 0, then one point per distinct score, highest first.
-
-    A group that lacks either class has no curve.
-    """
-    counts = _classes_per_score(df, label, score, by)
-    totals = materialize(
-        counts.groupBy(*by).agg(F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative"))
-    )
-    amounts = {"point_no": F.lit(1), "true_positives": "positives", "false_positives": "negatives"}
-    points = attach(running_totals(counts, by, [F.desc("threshold")], amounts), totals, by)
-    origins = totals.withColumns(dict.fromkeys(amounts, F.lit(0)))
-    return (
-        points.unionByName(origins, allowMissingColumns=True)
-        .where(F.least("n_positive", "n_negative") > 0)
-        .select(
-            *by,
-            "point_no",
-            "threshold",
-            F.try_divide("false_positives", "n_negative").alias("fpr"),
-            F.try_divide("true_positives", "n_positive").alias("tpr"),
-        )
-    )
+    """The points of ``Roc.curve`` of the rows."""
+    return Roc(df, label, score, by).curve().drop("n_positive", "n_negative")

@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise import rules
+from stintwise.functions.common import quoted
 from stintwise.functions.draws import random_fraction
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
+from stintwise.operators.sizing import group_limit
 from stintwise.sources.scratch import materialize
 
 _DRAW_BUCKETS = 4096
 
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
-    """Give a table without ids a repeatable key: a hash of each row and of its number among equal rows."""
-    hashed = df.withColumn("_content", F.xxhash64("*"))
-    numbered = ordinal_rank(hashed, ["_content"], df.columns, "_copy")
-    return numbered.withColumn(name, F.xxhash64("_content", "_copy")).drop("_content", "_copy")
+    """Give a table without ids a repeatable key: a hash of each row and of its number among equal rows.
+
+    Equal rows are counted and then written out again, which takes one pass however many there are. A row with more
+    copies than one task should make is dealt out in pieces.
+    """
+    limit = group_limit(df)
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    pieces = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(limit)))).hint("rebalance")
+    copy = F.explode(F.sequence("_first", F.least(F.col("_first") + (limit - 1), "_copies")))
+    # A hash skips nulls, so it must be told where they are.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, df.columns))
+    return pieces.withColumn("_copy", copy).select(*df.columns, F.expr(f"xxhash64({content}, _copy)").alias(name))
 
 
 def split_train_test(

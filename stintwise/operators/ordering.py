@@ -55,18 +55,23 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
 
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amounts: Mapping[str, ColumnOrName],
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows up to and including this one.
 
     Amounts must not be null. If a group is too large for one task, the table is cut into sorted slices.
-    Each slice is summed on its own, and adds what the group carries over from earlier slices.
+    Each slice is summed on its own, and adds what the group carries over from earlier slices. ``known_rows``,
+    a bound on any group's rows, can save the size check.
     """
     def within(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
-    if find_hot_groups(df, keys) is None:
+    if find_hot_groups(df, keys, known_rows) is None:
         return within(df, keys)
 
     sliced = _sorted_slices(df, [*keys, *order])
@@ -85,9 +90,11 @@ def running_totals(
     )
 
 
-def ordinal_rank(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def ordinal_rank(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, known_rows: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 1, as a bigint. Tied rows take consecutive numbers."""
-    return running_totals(df, keys, order, {name: F.lit(1)})
+    return running_totals(df, keys, order, {name: F.lit(1)}, known_rows)
 
 
 def top_k_per_group(

@@ -2,14 +2,12 @@
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.functions.numbers import round_to_integer
 from stintwise.models.estimators import Regressor
-from stintwise.models.features import FeatureSpace
 from stintwise.operators.joins import attach
 from stintwise.plans.candidates import candidate_plans
 from stintwise.plans.selection import best_joint_plan, by_request, shortlist
@@ -33,7 +31,7 @@ class Recommender:
         Plans differ in few features with few values, so the forest scores each distinct combination once,
         however many requests share it.
         """
-        features = list(dict.fromkeys(self.points_model.space.slot_columns))
+        features = list(self.points_model.space.widths)
         plans = candidate_plans(by_request(contexts), spec)
         predictions = materialize(self.points_model.predict(plans.select(*features).distinct()))
         scored = attach(plans, predictions, features).withColumn("points", round_to_integer("prediction"))
@@ -46,9 +44,8 @@ class Recommender:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the recommender. Its settings are written last, so a stopped save does not count as one."""
         forest = f"forest-{uuid.uuid4().hex}"
-        self.points_model.model.save(join_path(folder, forest))
-        settings = {"forest": forest, "ceiling": self.ceiling, "features": asdict(self.points_model.space)}
-        publish_text(spark, join_path(folder, _SETTINGS_FILE), json.dumps(settings))
+        self.points_model.save(spark, join_path(folder, forest))
+        publish_text(spark, join_path(folder, _SETTINGS_FILE), json.dumps({"forest": forest, "ceiling": self.ceiling}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Recommender | None":
@@ -56,5 +53,4 @@ class Recommender:
         if not exists(spark, join_path(folder, _SETTINGS_FILE)):
             return None
         settings = json.loads(read_text(spark, join_path(folder, _SETTINGS_FILE)))
-        forest = RandomForestRegressionModel.load(join_path(folder, settings["forest"]))
-        return cls(Regressor(FeatureSpace.from_dict(settings["features"]), forest), settings["ceiling"])
+        return cls(Regressor.load(spark, join_path(folder, settings["forest"])), settings["ceiling"])

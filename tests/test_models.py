@@ -1,8 +1,6 @@
 import itertools
-import json
 import math
 from collections import Counter
-from dataclasses import asdict
 
 import numpy as np
 import pytest
@@ -86,13 +84,35 @@ def test_slots_run_through_the_sorted_training_values(table, both_plans):
     assert rows_of(slots) == Counter([(2, None, 4, 5), (1, None, 3, 5), (None, None, None, 5)])
 
 
-def test_a_feature_space_survives_being_stored(table):
+def test_a_feature_space_survives_being_stored(spark, table, tmp_path):
     schema = "x bigint, blank bigint, tyre string"
-    space = FeatureSpace.fit(table(schema, [(1, None, "b'\""), (3, None, "a")]), ["x", "blank"], ["tyre"])
-    restored = FeatureSpace.from_dict(json.loads(json.dumps(asdict(space))))
-    vectors = table(schema, [(5, 1, "b'\""), (None, 1, None), (1, 1, "z")]).select(restored.vector()).collect()
-    assert restored.slot_columns == ["x", "tyre", "tyre"]
-    assert [vector for (vector,) in vectors] == [[3, 0, 1], [0, 1, 0], [-1, 0, 0]]
+    FeatureSpace.fit(table(schema, [(1, None, "b'\""), (3, None, "a")]), ["x", "blank"], ["tyre"]).save(str(tmp_path))
+    restored = FeatureSpace.load(spark, str(tmp_path))
+    rows = restored.with_features(table(schema, [(5, 1, "b'\""), (None, 1, None), (1, 1, "z")])).collect()
+    assert restored.widths == {"x": 1, "tyre": 2}
+    assert {row.x: row.features.toArray().tolist() for row in rows} == {5: [3, 0, 1], None: [0, 1, 0], 1: [-1, 0, 0]}
+
+
+def test_a_model_gives_each_of_very_many_categories_its_own_slot(spark):
+    rows = spark.range(10_001).selectExpr("id", "string(id) AS tyre", "double(id % 7) AS y")
+    training = TrainingSet.build(rows, "id", "y", [], ["tyre"])
+    assert training.space.size == 10_001
+    (worst,) = estimators.fit_linear(training).predict(rows).selectExpr("max(abs(prediction - y))").first()
+    assert worst < 1e-3
+
+
+def test_trees_are_grown_on_bootstrap_samples_however_few_the_rows(spark):
+    rows = spark.range(10).selectExpr("id", "id AS x", "double(id * id) AS y")
+    forest = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["x"]), ForestSpec(trees=20))
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.model.trees}) > 10
+
+
+def test_a_forest_of_two_rows_predicts_within_their_range(table):
+    rows = table("id bigint, y double, podium int", [(1, 18.0, 0), (2, 25.0, 1)])
+    points = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["id"]), ForestSpec(trees=50))
+    assert all(18 <= row.prediction <= 25 for row in points.predict(rows).collect())
+    podiums = estimators.fit_forest_classifier(TrainingSet.build(rows, "id", "podium", ["id"]), ForestSpec(trees=50))
+    assert all(0 <= row.probability <= 1 for row in podiums.predict(rows).collect())
 
 
 def test_a_linear_model_recovers_planted_effects(spark):

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from stintwise.jobs import predict
@@ -36,7 +37,8 @@ def solve_logistic(x, y):
 
 
 def scored_with_vectors(task, model):
-    return model.predict(task.rows).withColumn("vector", task.training.space.vector()).toArrow().to_pandas()
+    scored = task.training.space.with_features(model.predict(task.rows))
+    return scored.withColumn("vector", vector_to_array(F.col("features"))).drop("features").toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +122,9 @@ def test_the_comparison_of_all_four_models(analysis, tmp_path):
         fpr, tpr = zip(*sorted(points))
         assert value[model, "roc_auc"] == pytest.approx(np.trapezoid(tpr, fpr))
         assert value[model, "roc_auc"] > 0.75
+    podiums = analysis.where("is_podium = 1").count()
+    sizes = {(int(point["n_positive"]), int(point["n_negative"])) for point in curves}
+    assert sizes == {(math.ceil(podiums / 5), math.ceil((analysis.count() - podiums) / 5))}
 
 
 def test_a_task_without_its_target_is_skipped(analysis):
