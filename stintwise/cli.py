@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise import rules
 from stintwise.functions.numbers import Range
-from stintwise.jobs import describe, ingest, merge, predict, prepare, prescribe, stops, study
+from stintwise.jobs import describe, forecast, ingest, merge, predict, prepare, prescribe, profile, stops, study
 from stintwise.models.estimators import ForestSpec
 from stintwise.plans.spec import PlanSpec
 from stintwise.queries.catalog import QUERIES
@@ -29,6 +29,8 @@ _ARGUMENTS = {
     "output": {"help": "folder that receives the job's tables"},
     "raw": {"help": "the raw table that the merge wrote"},
     "analysis": {"help": "the analysis table that the preparation wrote"},
+    "csv": {"help": "any CSV file with a header, or a folder of them"},
+    "models": {"help": "folder of the trained models"},
     "season": {"type": int, "help": "the season to rebuild"},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
@@ -44,6 +46,7 @@ _ARGUMENTS = {
         "type": int, "nargs": 2, "metavar": ("A", "B"),
         "default": prescribe.FRONT_ROW, "help": "the two cars' grid slots (default: %(default)s)",
     },
+    "--new-season": {"type": int, "help": "the first season not to train on (default: the table's newest)"},
     "--requests": {"help": "a table of planning requests to answer in place of one per track type"},
     "--stage": {"action": "append", "choices": study.STAGES, "help": "run only this stage; may be repeated"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
@@ -78,6 +81,19 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return predict.run_predict(analysis, args.output, _forest(args, predict.OUTCOME_FOREST)).metrics
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and store the four models on past seasons."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    new_season = args.new_season or forecast.newest_season(analysis)
+    forecast.train_models(analysis, args.models, new_season, _forest(args, predict.OUTCOME_FOREST))
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast the drives of later seasons with stored models."""
+    forecasts = forecast.forecast_drives(read_table(spark, args.analysis, schemas.ANALYSIS), args.models)
+    return write_table(forecasts, args.output, "forecasts")
+
+
 def _prescribe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recommend tyre and pit plans for both cars."""
     analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
@@ -121,6 +137,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.run_ingest(load_table(spark, args.sources, schemas.TELEMETRY_FILES), args.output)
 
 
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile every column of CSV files that have no declared schema."""
+    return profile.run_profile(spark, args.csv, args.output)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Separate plausible pit stop reports from the others."""
     stops.run_validation(load_table(spark, args.sources, schemas.PIT_STOPS), args.output)
@@ -149,12 +170,15 @@ _COMMANDS = {
     "prepare": (_prepare, "raw sources output"),
     "describe": (_describe, "analysis output"),
     "predict": (_predict, "analysis output --trees --depth"),
+    "train": (_train, "analysis models --new-season --trees --depth"),
+    "forecast": (_forecast, "analysis models output"),
     "prescribe": (_prescribe, "analysis output --race-laps --grid --requests --trees --depth"),
     "study": (_study, "sources output --stage --team --years --race-laps --grid --trees --depth"),
     "merge-all": (_merge_all, "sources output --years"),
     "refresh": (_refresh, "sources output season"),
     "prepare-all": (_prepare_all, "sources output --years"),
     "ingest": (_ingest, "sources output"),
+    "profile": (_profile, "csv output"),
     "validate": (_validate, "sources output"),
     "correct": (_correct, "sources output"),
     "stream": (_stream, "job sources output --interval"),

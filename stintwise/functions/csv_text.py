@@ -12,6 +12,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Texts that stand for a missing value in a CSV hand-over.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
+# One more such text, where it is not known whether a column holds numbers.
+NOT_A_NUMBER = "nan"
 
 # A quote opens a field only as its first character; a doubled quote closes and reopens it.
 _QUOTED = r'(?:"[^"]*+")++'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions import racing
+from stintwise.functions.common import quoted
 from stintwise.functions.labels import flag
 from stintwise.functions.numbers import coerce_number, coerce_timestamp, round_to_integer
 from stintwise.functions.text import collapse_spaces, plain_text, upper_code
@@ -87,17 +88,40 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     return reorder_columns(nullify_out_of_range(plausible, RESULT_BOUNDS), first=["team", "season"])
 
 
+def _filled_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of real stints, with gaps filled by season medians and commonest values."""
+    # Whole numbers are rounded only at the end, so a stint that is given half a lap does not count as empty.
+    df = rewrite_columns(materialize(standardized), _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
+    df = impute_mode(df, existing(df, _MODE_FILLED), scope)
+    df = impute_group_median(df, existing(df, _MEDIAN_FILLED), existing(df, ["season"]), scope)
+    return drop_sentinel_rows(df, ["stint_length"])
+
+
 def clean_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Fill gaps with season medians and commonest values, then keep the complete rows of real stints.
 
     With ``scope``, such as ``["team"]``, each group is filled from its own rows only.
     """
-    # Whole numbers are rounded only at the end, so a stint that is given half a lap does not count as empty.
-    df = rewrite_columns(materialize(standardized), _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
-    df = impute_mode(df, existing(df, _MODE_FILLED), scope)
-    df = impute_group_median(df, existing(df, _MEDIAN_FILLED), existing(df, ["season"]), scope)
-    complete = drop_sentinel_rows(df, ["stint_length"]).dropna()
-    return rewrite_columns(complete, _WHOLE_NUMBERS, round_to_integer)
+    return rewrite_columns(_filled_records(standardized, scope).dropna(), _WHOLE_NUMBERS, round_to_integer)
+
+
+def incomplete_rows_by_column(standardized: DataFrame) -> DataFrame:
+    """What the drop of incomplete rows in ``clean_records`` costs, per column.
+
+    ``n_null`` counts the rows that lack the column, and ``n_only`` those that lack nothing else. ``n_rows`` and
+    ``n_dropped`` are the totals.
+    """
+    names = standardized.columns
+    gaps = ", ".join(f"{quoted(name)} IS NULL" for name in names)
+    marked = _filled_records(standardized).selectExpr(f"array({gaps}) AS gaps", "size(array_remove(gaps, false)) AS n")
+    per_column = [
+        F.struct(F.lit(name), F.expr(f"count_if(gaps[{place}])"), F.expr(f"count_if(gaps[{place}] AND n = 1)"))
+        for place, name in enumerate(names)
+    ]
+    totals = marked.agg(
+        F.array(*per_column).alias("columns"), F.count("*").alias("n_rows"), F.expr("count_if(n > 0) AS n_dropped")
+    )
+    return totals.select(F.inline("columns").alias("column_name", "n_null", "n_only"), "n_rows", "n_dropped")
 
 
 def clean_for_analysis(analysis: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ A delivery is a row with a ``file_id`` and the whole file in ``csv_text``. A fil
 to the positions of the wanted columns, and its records are then read by position. Nothing is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions import csv_text
+from stintwise.functions.common import ColumnOrName
 from stintwise.functions.headers import MERGE_LEFTOVER, pascal_name_of, snake_name, snake_name_of
 from stintwise.jobs.linking import keyed_telemetry
 from stintwise.session import map_concurrently
@@ -49,26 +52,21 @@ def describe_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _positions_of(column: str) -> Column:
-    wanted = snake_name(TELEMETRY.header(column))
+def _positions_of(wanted: Column | str) -> Column:
     return F.array_compact(F.transform("snake_names", lambda name, index: F.when(name == wanted, index)))
 
 
-def _leftmost_value(positions: str) -> Column:
+def _values_at(positions: ColumnOrName) -> Column:
     fields = F.transform(positions, lambda index: csv_text.unquote(F.get("fields", index)))
-    return F.get(F.array_compact(F.transform(fields, csv_text.unless_missing)), 0)
+    return F.array_compact(F.transform(fields, csv_text.unless_missing))
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per data record, with its ``record_no``, its ``fields``, and where each wanted column stands.
+def split_files(files: DataFrame, layout: Sequence[Column] = ()) -> DataFrame:
+    """One row per data record, with its ``record_no``, its ``fields``, and what ``layout`` made of its header.
 
     ``overlong_record`` holds the text of a record that has more fields than its header, and is else null.
     """
-    layouts = _with_headers(files).select(
-        *files.columns,
-        F.size("headers").alias("width"),
-        *[_positions_of(name).alias(f"{name}_positions") for name in _DELIVERED_COLUMNS],
-    )
+    layouts = _with_headers(files).select(*files.columns, F.size("headers").alias("width"), *layout)
     records = (
         layouts.select("*", F.posexplode(csv_text.split_records("csv_text")).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
@@ -77,13 +75,29 @@ def split_files(files: DataFrame) -> DataFrame:
     return records.withColumn("overlong_record", F.when(F.size("fields") > F.col("width"), F.col("record")))
 
 
+def delivered_cells(files: DataFrame) -> DataFrame:
+    """Each value of the records that fit their header, under its standard ``column_name``, whatever the columns."""
+    columns = F.transform(
+        F.array_distinct("snake_names"), lambda name: F.struct(name.alias("title"), _positions_of(name).alias("places"))
+    )
+    records = split_files(files, [columns.alias("columns")]).where(F.isnull("overlong_record"))
+
+    def cell(column: Column) -> Column:
+        return F.struct(column.title, F.get(F.array_remove(_values_at(column.places), csv_text.NOT_A_NUMBER), 0))
+
+    return records.select(F.inline(F.transform("columns", cell)).alias("column_name", "value")).dropna()
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One typed row per record of ``split_files``, with the columns of ``files`` other than the text."""
-    texts = split_files(files).select(
+    positions = [
+        _positions_of(snake_name(TELEMETRY.header(name))).alias(f"{name}_positions") for name in _DELIVERED_COLUMNS
+    ]
+    texts = split_files(files, positions).select(
         *[name for name in files.columns if name != "csv_text"],
         "record_no",
         "overlong_record",
-        *[_leftmost_value(f"{name}_positions").alias(name) for name in _DELIVERED_COLUMNS],
+        *[F.get(_values_at(f"{name}_positions"), 0).alias(name) for name in _DELIVERED_COLUMNS],
     )
     return keyed_telemetry(conform(texts, TELEMETRY))
 

@@ -9,8 +9,9 @@ from stintwise.jobs.cleaning import outcome_flags
 from stintwise.jobs.linking import NAME_KEY, keyed_telemetry, race_track_types, with_name_key
 from stintwise.jobs.merge import results_of_team
 from stintwise.jobs.stops import numbered_stops
-from stintwise.operators.filters import filter_range
+from stintwise.operators.filters import filter_range, nullify_out_of_range
 from stintwise.operators.joins import attach
+from stintwise.operators.ordering import best_per_group, top_k_per_group
 from stintwise.operators.reshape import stack
 from stintwise.operators.statistics import category_mix, group_median, ranked_group_mean, scatter_table
 from stintwise.sources.scratch import materialize
@@ -98,3 +99,26 @@ def outcome_rates(sources: Sources) -> DataFrame:
         F.avg("is_podium").alias("podium_rate"),
         F.avg("is_points_finish").alias("scoring_rate"),
     )
+
+
+def team_race_results(race_results: DataFrame) -> DataFrame:
+    """One row per race and team: ``n_cars``, the results of its best (a) and second driver (b), and their points.
+
+    More points are better, then the smaller result id; implausible points are null and come last. A drive entered
+    twice counts once, with its better result. ``team_points`` adds up those of the two that are known.
+    """
+    team = ["race_id", "constructor_id"]
+    results = nullify_out_of_range(race_results, {"race_points": rules.RECORDED_POINTS})
+    results = results.select(*team, "driver_id", "result_id", "grid", F.col("race_points").alias("points"))
+    cars = best_per_group(results, [*team, "driver_id"], "points", ["result_id"])
+    sides = [
+        F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{name}_{side}")
+        for name in ("result_id", "grid", "points")
+        for place, side in enumerate("ab", 1)
+    ]
+    best_two = (
+        top_k_per_group(cars, team, [F.desc_nulls_last("points"), "result_id"], 2)
+        .groupBy(*team)
+        .agg(*sides, F.sum("points").alias("team_points"))
+    )
+    return results.groupBy(*team).agg(F.count_distinct("driver_id").alias("n_cars")).join(best_two, team)

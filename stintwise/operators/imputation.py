@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ def _fill(df: DataFrame, fills: DataFrame, keys: Sequence[str], columns: Sequenc
     return with_sql_columns(joined, filled).drop(*map(_fill_name, columns))
 
 
+def _survey_gaps(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], scope: Sequence[str]
+) -> tuple[int, int, list[str], list[str]]:
+    """From one pass: the rows, those of the largest group, the columns with gaps, and those with gaps in a group
+    that has no median to give."""
+    counts = [F.expr(f"count({quoted(name)}) AS _values{number}") for number, name in enumerate(columns)]
+    groups = df.groupBy(*scope, *by).agg(F.count("*").alias("_rows"), *counts)
+    unnamed = "".join(f" OR {quoted(name)} IS NULL" for name in by)
+    n_rows, largest_group, *flags = groups.selectExpr(
+        "sum(_rows)",
+        "max(_rows)",
+        *[f"any(_values{number} < _rows)" for number in range(len(columns))],
+        *[f"any(_values{number} < _rows AND (_values{number} = 0{unnamed}))" for number in range(len(columns))],
+    ).first()
+    return n_rows, largest_group, list(compress(columns, flags)), list(compress(columns, flags[len(columns) :]))
+
+
 def impute_group_median(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,14 +60,12 @@ def impute_group_median(
         return df
     integers = columns_of_type(df, IntegralType)
     df = with_sql_columns(df, {column: finite_sql(column) for column in columns if column not in integers})
-    with_gaps = list(columns)
-    for group in [list(by), []] if by else [[]]:
-        n_rows, *n_values = df.selectExpr("count(*)", *[f"count({quoted(name)})" for name in with_gaps]).first()
-        with_gaps = [name for name, count in zip(with_gaps, n_values) if count < n_rows]
-        if not with_gaps:
-            break
-        keys, wanted = [*scope, *group], {_fill_name(name): name for name in with_gaps}
-        df = _fill(df, exact_medians(df.dropna(subset=group), keys, wanted, known_rows=n_rows), keys, with_gaps)
+    n_rows, largest_group, gaps, lasting_gaps = _survey_gaps(df, columns, by, scope)
+    steps = [(list(by), gaps, largest_group), ([], lasting_gaps, n_rows)] if by else [([], gaps, largest_group)]
+    for group, with_gaps, known_rows in steps:
+        if with_gaps:
+            keys, wanted = [*scope, *group], {_fill_name(name): name for name in with_gaps}
+            df = _fill(df, exact_medians(df.dropna(subset=group), keys, wanted, known_rows=known_rows), keys, with_gaps)
     return rewrite_columns(df, set(integers) - set(columns_of_type(df, IntegralType)), round_to_integer)
 
 

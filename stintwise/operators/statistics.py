@@ -48,11 +48,8 @@ def table_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame) -> DataFrame:
-    """One row per numeric column: count, mean, exact median, sample deviation and extremes of finite values."""
-    columns = columns_of_type(df, NumericType)
-    numbers = df.selectExpr(*[f"double({finite_sql(name)}) AS {quoted(name)}" for name in columns])
-    values = melt(numbers, [], columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
+def numeric_profile(values: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """Per ``column_name``: count, mean, exact median, sample deviation and extremes of the finite ``value``."""
     moments = [
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
@@ -60,21 +57,33 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]
-    summary = exact_medians(values, ["column_name"], {"median_value": "value"}, moments, known_rows=df.count())
-    return reorder_columns(_in_column_order(summary, columns), first=["column_name", "n_values", "mean_value"])
+    summary = exact_medians(values, ["column_name"], {"median_value": "value"}, moments, known_rows)
+    return reorder_columns(summary, first=["column_name", "n_values", "mean_value"])
 
 
-def categorical_summary(df: DataFrame) -> DataFrame:
-    """One row per text column: filled and distinct counts, and the commonest value, the smallest on ties."""
-    columns = columns_of_type(df, StringType)
-    counts = value_counts(df, columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
-    summary = counts.fillna({"count": 0}).groupBy("column_name").agg(
+def numeric_summary(df: DataFrame) -> DataFrame:
+    """The ``numeric_profile`` of each numeric column."""
+    columns = columns_of_type(df, NumericType)
+    numbers = df.selectExpr(*[f"double({finite_sql(name)}) AS {quoted(name)}" for name in columns])
+    values = melt(numbers, [], columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
+    return _in_column_order(numeric_profile(values, known_rows=df.count()), columns)
+
+
+def text_profile(counts: DataFrame) -> DataFrame:
+    """From ``value_counts``, per column: filled and distinct counts, and the commonest value, the smallest on ties."""
+    return counts.fillna({"count": 0}).groupBy("column_name").agg(
         F.sum("count").alias("n_values"),
         F.count("value").alias("n_distinct"),
         commonest_value().alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return _in_column_order(summary, columns)
+
+
+def categorical_summary(df: DataFrame) -> DataFrame:
+    """The ``text_profile`` of each text column."""
+    columns = columns_of_type(df, StringType)
+    counts = value_counts(df, columns).unionByName(_names_only(df, columns), allowMissingColumns=True)
+    return _in_column_order(text_profile(counts), columns)
 
 
 def group_means(

@@ -12,13 +12,14 @@ from stintwise.jobs.linking import race_track_types
 from stintwise.jobs.strategy import with_weather_flags
 from stintwise.operators.imputation import impute_group_median, impute_mode
 from stintwise.sources.schemas import CIRCUITS, DRIVERS, PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.sources.tables import load_table, load_tables
 
 MEASUREMENTS = ("air_temp_c", "track_temp_c", "humidity_pct", "wind_speed_kmh", "avg_pit_stop_time", "stint_length")
 CATEGORIES = ("tire_compound", "driver_name", "abbreviation", "locality", "country")
 
 
+@frees_scratch
 def driver_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each driver's full name, that name as plain text, a key to match it by, and a clean code."""
     drivers = load_table(spark, sf_dir, DRIVERS).withColumn("full_name", text.full_name("forename", "surname"))
@@ -31,6 +32,7 @@ def driver_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def race_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each race's two join keys, its two titles and its date."""
     return load_table(spark, sf_dir, RACES).select(
@@ -43,45 +45,53 @@ def race_name_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def canonical_tire_compounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with its tyre compound under one of the five standard names."""
     compound = racing.canonical_compound("tire_compound").alias("compound")
     return load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, "tire_compound", compound)
 
 
+@frees_scratch
 def classify_track_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each race's track type, from keywords in its circuit's name."""
     return race_track_types(load_tables(spark, sf_dir, RACES, CIRCUITS))
 
 
+@frees_scratch
 def result_outcome_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each result's plausible finish position and points, and whether it was a podium or scored."""
     flagged = outcome_flags(load_table(spark, sf_dir, RACE_RESULTS))
     return flagged.select("result_id", "finish_position", "race_points", "is_podium", "is_points_finish")
 
 
+@frees_scratch
 def weather_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's rounded weather readings, and whether it ran in heat or with a risk of rain."""
     readings = [*rules.WEATHER_DECIMALS, "humidity_pct"]
     return with_weather_flags(load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *readings))
 
 
+@frees_scratch
 def validate_pit_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pit stop report with its seconds and verdict, as stored in the clean table or the quarantine."""
     clean, quarantined = stops.run_validation(load_table(spark, sf_dir, PIT_STOPS), scratch_folder(spark))
     return clean.unionByName(quarantined).drop("pit_time")
 
 
+@frees_scratch
 def distinct_complete_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stint reports without repeats, zero-length stints or incomplete rows."""
     return stints.distinct_complete_stints(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def first_record_per_stint(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first reported record of every stint."""
     return stints.first_reports(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def impute_season_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with missing measurements filled by the season's median, else the overall one."""
     rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *MEASUREMENTS)
@@ -89,6 +99,7 @@ def impute_season_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     return impute_group_median(in_fractions, MEASUREMENTS, by=["season"])
 
 
+@frees_scratch
 def impute_category_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with missing texts filled by the column's commonest value, and how many were filled."""
     n_present = sum(F.isnotnull(name).cast("int") for name in CATEGORIES)

@@ -2,46 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.jobs import audit, ingest, stints
+from stintwise.jobs import audit, ingest, profile, stints
 from stintwise.sources.csv import read_own_csv
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, RACE_SOURCES, TELEMETRY, TELEMETRY_FILES
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.sources.tables import load_table, load_tables, spread
 
 
+@frees_scratch
 def normalize_file_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered file's headers with their standard names, marking repeats and merge leftovers."""
     return ingest.describe_headers(load_table(spark, sf_dir, TELEMETRY_FILES))
 
 
+@frees_scratch
 def ingest_telemetry_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all delivered files as one stored, typed table. Over-long records are quarantined."""
     stored, _ = ingest.run_ingest(spread(load_table(spark, sf_dir, TELEMETRY_FILES)), scratch_folder(spark))
     return stored
 
 
+@frees_scratch
 def quarantined_telemetry_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered records that have more fields than their header, with their text, for the vendor to fix."""
     records = ingest.split_files(load_table(spark, sf_dir, TELEMETRY_FILES))
     return records.select("file_id", "record_no", "overlong_record").dropna()
 
 
+@frees_scratch
+def profile_delivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column of the delivered files, with its kind as inferred from all records and its statistics."""
+    return profile.run_profile_of_deliveries(spread(load_table(spark, sf_dir, TELEMETRY_FILES)), scratch_folder(spark))
+
+
+@frees_scratch
 def telemetry_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The telemetry as the next stage gets it through CSV: unchanged, but for missing-value marks."""
     path = stints.run_telemetry_export(spread(load_table(spark, sf_dir, TELEMETRY)), scratch_folder(spark))
     return read_own_csv(spark, path, TELEMETRY)
 
 
+@frees_scratch
 def sort_stint_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stint reports numbered in export order, and written as CSV files that follow that order."""
     return stints.run_sorted_export(load_table(spark, sf_dir, TELEMETRY), scratch_folder(spark))
 
 
+@frees_scratch
 def source_table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source table's size, duplicates, distinct keys and rows with an unknown id."""
     return audit.source_counts(load_tables(spark, sf_dir, *RACE_SOURCES))
 
 
+@frees_scratch
 def cleaning_rule_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many source rows each plausibility rule would drop or blank."""
     return audit.rule_audit(load_tables(spark, sf_dir, PIT_STOPS, RACE_RESULTS, TELEMETRY))

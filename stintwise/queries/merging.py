@@ -17,11 +17,12 @@ from stintwise.sources.schemas import (
     STATUSES,
     TELEMETRY,
 )
-from stintwise.sources.scratch import materialize, scratch_folder
+from stintwise.sources.scratch import frees_scratch, materialize, scratch_folder
 from stintwise.sources.sinks import write_csv
 from stintwise.sources.tables import load_race_sources, load_table, load_tables
 
 
+@frees_scratch
 def team_results_with_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's results over the study's years, with driver, race, circuit and status."""
     sources = load_tables(spark, sf_dir, RACE_RESULTS, CONSTRUCTORS, DRIVERS, RACES, CIRCUITS, STATUSES)
@@ -31,21 +32,25 @@ def team_results_with_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def merge_race_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's raw table, a row per pit stop and stint of a drive, also exported as sorted CSV."""
     return merge.run_merge(spark, sf_dir, scratch_folder(spark)).rows
 
 
+@frees_scratch
 def merge_all_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's raw table, stored by year."""
     return merge.run_merge_all_teams(load_race_sources(spark, sf_dir), scratch_folder(spark))
 
 
+@frees_scratch
 def telemetry_match_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season, how many results the join by name reaches, and how many more a looser key would."""
     return linking.match_coverage(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
 
 
+@frees_scratch
 def lookup_grid_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The grid slot of each stint row's drive, found by loosely spelled names. Conflicts are written out."""
     sources = load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY)
@@ -54,16 +59,19 @@ def lookup_grid_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linking.with_grid_position(sources["telemetry"].select(*rules.STINT_NAMES), grids)
 
 
+@frees_scratch
 def grid_slot_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drives that get no grid slot because results under the same names give them several."""
     return linking.grid_conflicts(linking.grid_lookup(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS)))
 
 
+@frees_scratch
 def stops_matched_to_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pit stop with the stint that it ends, so that stops are not multiplied by stints."""
     return linking.stops_matched_to_stints(load_tables(spark, sf_dir, PIT_STOPS, RACES, DRIVERS, TELEMETRY))
 
 
+@frees_scratch
 def teammate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each team's cars in each race side by side, with the points that they scored together."""
     team_in_race = ["race_id", "constructor_id"]

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.functions.racing import is_podium
-from stintwise.jobs import predict
+from stintwise.jobs import forecast, predict
 from stintwise.jobs.cleaning import outcome_flags
 from stintwise.jobs.prepare import analysis_table
 from stintwise.models import features, metrics, splits
 from stintwise.operators.filters import blank_non_finite, filter_range
 from stintwise.operators.reshape import melt
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, TELEMETRY
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, materialize, scratch_folder
 from stintwise.sources.tables import load_table, load_tables
 
 LAST_TRAINING_SEASON = 2022
@@ -35,29 +35,34 @@ def _training_seasons(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("season") <= LAST_TRAINING_SEASON)
 
 
+@frees_scratch
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random fifth of the results that have points, marked as test rows."""
     results = blank_non_finite(load_table(spark, sf_dir, RACE_RESULTS)).dropna(subset=["race_points"])
     return splits.split_train_test(results.select("result_id"), ["result_id"])
 
 
+@frees_scratch
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly a fifth of the podium finishes and a fifth of the other results, marked as test rows."""
     results = _flagged_results(spark, sf_dir).select("result_id", "is_podium")
     return splits.split_stratified(results, ["result_id"], "is_podium")
 
 
+@frees_scratch
 def balanced_class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A weight for each result that makes podium finishes and the others count equally."""
     return splits.balanced_weights(_flagged_results(spark, sf_dir).select("result_id", "is_podium"), "is_podium")
 
 
+@frees_scratch
 def fit_numeric_scaler(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's measurements, filled and standardised as learned from the training seasons."""
     rows = load_table(spark, sf_dir, TELEMETRY).select(*rules.STINT_NAMES, *SCALED_MEASUREMENTS)
     return features.standardize(rows, _training_seasons(rows), SCALED_MEASUREMENTS)
 
 
+@frees_scratch
 def fit_category_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row's one-hot slots for tyre compound and country, as learned from the training seasons."""
     slot_names = {"tire_compound": "compound_slot", "country": "country_slot"}
@@ -65,17 +70,20 @@ def fit_category_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.one_hot_slots(rows, _training_seasons(rows), slot_names).drop(*slot_names)
 
 
+@frees_scratch
 def model_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table as the models' feature vectors, prepared as learned from the training seasons."""
     return predict.feature_matrix(analysis_table(spark, sf_dir), LAST_TRAINING_SEASON)
 
 
+@frees_scratch
 def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per team, how well the grid slot forecasts the finish position."""
     starters = filter_range(_flagged_results(spark, sf_dir), {"grid": rules.GRID_SLOTS})
     return metrics.regression_metrics(starters, "finish_position", "grid", by=["constructor_id"])
 
 
+@frees_scratch
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per team, how well a start in the top three forecasts a podium."""
     front_start = flag(F.col("grid").between(1, rules.LAST_PODIUM_PLACE))
@@ -83,53 +91,77 @@ def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.classification_metrics(results, "is_podium", "front_start", by=["constructor_id"])
 
 
+@frees_scratch
 def roc_auc_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season, how well the vendor's aggression score ranks podium finishes above the others."""
     stints = _flagged_stints(spark, sf_dir).dropna(subset=["season"])
     return metrics.roc_auc(stints, "is_podium", "driver_aggression_score", by=["season"])
 
 
+@frees_scratch
 def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full ROC curves of two of the vendor's indices as podium scores."""
     scores = melt(_flagged_stints(spark, sf_dir), ["is_podium"], PODIUM_SCORES, "scorer", "score")
     return metrics.roc_curve(scores, "is_podium", "score", by=["scorer"])
 
 
+@frees_scratch
 def linear_points_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's points as predicted by least squares."""
     return predict.predict_points(analysis_table(spark, sf_dir))
 
 
+@frees_scratch
 def forest_points_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's points as predicted by a forest of 400 trees."""
     return predict.predict_points(analysis_table(spark, sf_dir), predict.OUTCOME_FOREST)
 
 
+@frees_scratch
 def logistic_podium_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's chance of a podium by a class-balanced logistic model."""
     return predict.predict_podiums(analysis_table(spark, sf_dir))
 
 
+@frees_scratch
 def forest_podium_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each analysis row's chance of a podium by a class-balanced forest of 400 trees."""
     return predict.predict_podiums(analysis_table(spark, sf_dir), predict.OUTCOME_FOREST)
 
 
+@frees_scratch
 def compare_outcome_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out metrics of all four models. They are written as CSV together with the ROC curves."""
     return predict.run_predict(analysis_table(spark, sf_dir), scratch_folder(spark)).metrics
 
 
+@frees_scratch
 def top_points_predictors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 18 features, ranked by how much the points forest relies on them."""
     return predict.top_predictors(analysis_table(spark, sf_dir))
 
 
+@frees_scratch
 def split_leakage_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much a split by row flatters the points forest, next to a split that keeps drives whole."""
     return predict.leakage_check(analysis_table(spark, sf_dir))
 
 
+@frees_scratch
 def podium_odds_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What grid slot and pit timing contribute to the odds of a podium, over the whole field."""
     return predict.podium_odds(load_tables(spark, sf_dir, RACE_RESULTS, PIT_STOPS))
+
+
+@frees_scratch
+def podium_roc_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The full ROC curves of both podium classifiers on their held-out rows."""
+    return predict.compare_classifiers(predict.modelling_rows(analysis_table(spark, sf_dir))).roc_curves
+
+
+@frees_scratch
+def forecast_new_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Points and podium chances of the newest season's drives, from stored models of the seasons before it."""
+    analysis, folder = materialize(analysis_table(spark, sf_dir)), scratch_folder(spark)
+    forecast.train_models(analysis, folder, forecast.newest_season(analysis))
+    return forecast.forecast_drives(analysis, folder)

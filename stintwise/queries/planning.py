@@ -8,7 +8,7 @@ from stintwise.jobs.study import Study
 from stintwise.plans import candidates
 from stintwise.session import empty_table
 from stintwise.sources.schemas import PLAN_CONTEXTS
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.sources.tables import load_table, spread
 
 _SCORED_PLAN_SCHEMA = (
@@ -17,11 +17,13 @@ _SCORED_PLAN_SCHEMA = (
 )
 
 
+@frees_scratch
 def candidate_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request's one-stop and two-stop plans for both cars."""
     return candidates.candidate_plans(spread(load_table(spark, sf_dir, PLAN_CONTEXTS)), prescribe.DEFAULT_PLANS)
 
 
+@frees_scratch
 def score_candidate_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request's plans, scored by the learned points model and ranked for each car."""
     no_plans = empty_table(spark, _SCORED_PLAN_SCHEMA)
@@ -32,17 +34,20 @@ def score_candidate_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*no_plans.columns)
 
 
+@frees_scratch
 def recommend_plans_by_track_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best pair of plans on each track type for two cars on the front row, as learned from history."""
     return prescribe.run_prescribe(analysis_table(spark, sf_dir), scratch_folder(spark))
 
 
+@frees_scratch
 def recommend_plans_for_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best pair of plans for every planning request, as learned from history."""
     requests = load_table(spark, sf_dir, PLAN_CONTEXTS)
     return prescribe.run_prescribe_for_requests(analysis_table(spark, sf_dir), requests, scratch_folder(spark))
 
 
+@frees_scratch
 def run_full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the study's five stages through stored outputs, and return each output's row count."""
     return Study(spark, sf_dir, scratch_folder(spark)).run()

@@ -6,7 +6,7 @@ from stintwise.jobs import cleaning, prepare
 from stintwise.jobs.merge import merge_sources
 from stintwise.jobs.strategy import derive_features
 from stintwise.sources.schemas import RAW_STOPS
-from stintwise.sources.scratch import scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.sources.sinks import write_csv
 from stintwise.sources.tables import load_race_sources
 
@@ -15,21 +15,31 @@ def _raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge_sources(load_race_sources(spark, sf_dir))
 
 
+@frees_scratch
 def standardize_stop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table with tidy text, typed values and outcome flags, without duplicates or implausible stops."""
     return cleaning.standardize_records(_raw_table(spark, sf_dir))
 
 
+@frees_scratch
 def clean_stop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standardised rows with their gaps filled, as far as they are then complete."""
     return cleaning.clean_records(standardize_stop_records(spark, sf_dir))
 
 
+@frees_scratch
+def incomplete_rows_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per column, how many of the filled rows the drop of incomplete rows removes."""
+    return cleaning.incomplete_rows_by_column(standardize_stop_records(spark, sf_dir))
+
+
+@frees_scratch
 def derive_strategy_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean rows with their drive's tyre and pit strategy, relative pit losses and weather flags."""
     return derive_features(clean_stop_records(spark, sf_dir))
 
 
+@frees_scratch
 def prepare_analysis_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table, made by the preparation job from the merge's CSV file and exported as CSV."""
     output_folder = scratch_folder(spark)
@@ -37,11 +47,13 @@ def prepare_analysis_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prepare.run_prepare(spark, raw_path, sf_dir, output_folder).rows
 
 
+@frees_scratch
 def prepare_all_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's analysis table, each cleaned and measured against its own rows, stored by season."""
     return prepare.run_prepare_all_teams(load_race_sources(spark, sf_dir), scratch_folder(spark))
 
 
+@frees_scratch
 def clean_for_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table after the stricter second pass that reports get."""
     return cleaning.clean_for_analysis(prepare.analysis_table(spark, sf_dir))

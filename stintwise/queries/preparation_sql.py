@@ -110,6 +110,21 @@ DERIVE_STRATEGY_FEATURES = _studied_team("derived")
 PREPARE_ANALYSIS_TABLE = _studied_team("analysis")
 PREPARE_ALL_TEAMS = _stages("TRUE") + "SELECT * FROM analysis"
 
+INCOMPLETE_ROWS_BY_COLUMN = f"""
+{_stages("team = 'corvessa'")},
+reached AS (SELECT * EXCLUDE (team) FROM filled WHERE stint_length IS DISTINCT FROM 0),
+cells AS (
+    SELECT *, count_if(is_gap) OVER (PARTITION BY row_no) AS n_gaps
+    FROM (
+        UNPIVOT (SELECT row_number() OVER () AS row_no, COLUMNS('(.*)') IS NULL AS '\\1' FROM reached)
+        ON COLUMNS(* EXCLUDE (row_no)) INTO NAME column_name VALUE is_gap
+    )
+)
+SELECT column_name, count(*) FILTER (is_gap) AS n_null, count(*) FILTER (is_gap AND n_gaps = 1) AS n_only,
+       count(*) AS n_rows, count(*) FILTER (n_gaps > 0) AS n_dropped
+FROM cells GROUP BY column_name
+"""
+
 _LABELS = (
     "track_type", "strategy_type", "opening_compound", "last_compound",
     "race_name", "circuit_name", "driver_name", "driver_code",

@@ -14,7 +14,7 @@ from stintwise.operators import correlation, statistics
 from stintwise.operators.columns import columns_of_type
 from stintwise.operators.sketches import approx_distinct, approx_quartiles
 from stintwise.sources.schemas import CIRCUITS, CONSTRUCTORS, DRIVERS, PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
-from stintwise.sources.scratch import materialize, scratch_folder
+from stintwise.sources.scratch import frees_scratch, materialize, scratch_folder
 from stintwise.sources.tables import load_table, load_tables
 
 CONTINUOUS_MEASUREMENTS = (
@@ -27,106 +27,132 @@ def _pit_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize(stop_losses(load_table(spark, sf_dir, PIT_STOPS)).select("stop_loss_seconds"))
 
 
+@frees_scratch
 def descriptive_summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's five summary tables as one long table; each is also written as CSV."""
     return Report(analysis_table(spark, sf_dir)).write_summary(scratch_folder(spark))
 
 
+@frees_scratch
 def descriptive_chart_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers behind the studied team's eight charts as one long table; each is also written as CSV."""
     return Report(analysis_table(spark, sf_dir)).write_charts(scratch_folder(spark))
 
 
+@frees_scratch
 def team_key_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's headline figures, with its best track type and strategy and worst opening tyre."""
     return Report(analysis_table(spark, sf_dir)).key_findings()
 
 
+@frees_scratch
 def team_points_vs_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The studied team's points against grid slot, each point with its track type, strategy and tyres."""
     rows = clean_for_analysis(analysis_table(spark, sf_dir))
     return statistics.scatter_table(rows, ["grid_position", "race_points", *rules.CATEGORICAL_FEATURES])
 
 
+@frees_scratch
 def numeric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every numeric column of the telemetry."""
     return statistics.numeric_summary(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def categorical_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every text column of the telemetry."""
     return statistics.categorical_summary(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of every numeric column of the telemetry with every other."""
     telemetry = load_table(spark, sf_dir, TELEMETRY)
     return correlation.correlation_matrix(telemetry, columns_of_type(telemetry, NumericType))
 
 
+@frees_scratch
 def points_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The study's lead question: which number of stops earns the studied team most points?"""
     return outcomes.points_by_strategy(load_tables(spark, sf_dir, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS))
 
 
+@frees_scratch
 def points_by_strategy_per_result(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lead question with each result counted once, however many stop reports its drive has."""
     sources = load_tables(spark, sf_dir, CONSTRUCTORS, RACE_RESULTS, PIT_STOPS)
     return outcomes.points_by_strategy(sources, per_result=True).withColumnRenamed("n_rows", "n_results")
 
 
+@frees_scratch
 def points_by_track_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every team's track types, ranked by mean points."""
     return outcomes.points_by_track_type(load_tables(spark, sf_dir, RACE_RESULTS, RACES, CIRCUITS))
 
 
+@frees_scratch
 def points_by_opening_compound(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every season's opening compounds, ranked by mean points over the whole field."""
     return outcomes.points_by_opening_compound(load_tables(spark, sf_dir, RACE_RESULTS, RACES, DRIVERS, TELEMETRY))
 
 
+@frees_scratch
 def temperature_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median track temperature by number of stops, and median air temperature by opening compound."""
     return outcomes.temperature_by_strategy(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def strategy_mix_by_track(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each pit strategy is used on each track type."""
     return outcomes.strategy_mix_by_track(load_tables(spark, sf_dir, PIT_STOPS, RACES, CIRCUITS))
 
 
+@frees_scratch
 def points_vs_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Points against grid slot by track type over the whole field, as distinct points with counts."""
     return outcomes.points_vs_grid(load_tables(spark, sf_dir, RACE_RESULTS, RACES, CIRCUITS))
 
 
+@frees_scratch
 def outcome_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean finish, podium rate and scoring rate of every team in every season."""
     return outcomes.outcome_rates(load_tables(spark, sf_dir, RACE_RESULTS, RACES))
 
 
+@frees_scratch
+def team_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each team's race on one row: its cars, the results of its best two drivers, and their points together."""
+    return outcomes.team_race_results(load_table(spark, sf_dir, RACE_RESULTS))
+
+
+@frees_scratch
 def pit_loss_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seconds that stops lost against their race's median, counted in 40 equal bins."""
     bins = statistics.histogram(_pit_losses(spark, sf_dir), "stop_loss_seconds")
     return bins.withColumnRenamed("n_values", "n_stops")
 
 
+@frees_scratch
 def pit_loss_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The box plot that goes with the histogram of pit losses."""
     return statistics.box_stats(_pit_losses(spark, sf_dir), "stop_loss_seconds")
 
 
+@frees_scratch
 def stint_length_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box plot figures of the lengths of every team's first, second and third stints."""
     stints = load_table(spark, sf_dir, TELEMETRY).where(F.col("stint").isin(*rules.PROFILED_STINTS))
     return statistics.box_stats(stints, "stint_length", ["constructor_name", "stint"])
 
 
+@frees_scratch
 def approx_season_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of each season's quartiles of the continuous measurements, to 0.1% in rank."""
     return approx_quartiles(load_table(spark, sf_dir, TELEMETRY), ["season"], CONTINUOUS_MEASUREMENTS)
 
 
+@frees_scratch
 def approx_team_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass estimates of how many races, drivers and drives the telemetry covers for each team."""
     return load_table(spark, sf_dir, TELEMETRY).groupBy("constructor_name").agg(

@@ -237,3 +237,23 @@ FROM report GROUP BY opening_compound
 UNION ALL
 SELECT 'correlation', column_a, column_b, NULL, NULL, 'pearson', pearson FROM ({_correlations("report", _CORRELATED)})
 """
+
+TEAM_RACE_RESULTS = """
+WITH cars AS (
+    SELECT race_id, constructor_id, result_id, grid,
+           CASE WHEN race_points BETWEEN 0 AND 30 THEN race_points END AS points
+    FROM race_results
+    QUALIFY row_number() OVER (
+        PARTITION BY race_id, constructor_id, driver_id ORDER BY points DESC NULLS LAST, result_id
+    ) = 1
+),
+teams AS (
+    SELECT race_id, constructor_id, list(cars ORDER BY points DESC NULLS LAST, result_id) AS ranked
+    FROM cars GROUP BY ALL
+)
+SELECT race_id, constructor_id, len(ranked) AS n_cars,
+       ranked[1].result_id AS result_id_a, ranked[2].result_id AS result_id_b,
+       ranked[1].grid AS grid_a, ranked[2].grid AS grid_b, ranked[1].points AS points_a, ranked[2].points AS points_b,
+       points_a + coalesce(points_b, 0) AS team_points
+FROM teams
+"""

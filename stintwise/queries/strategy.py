@@ -9,9 +9,11 @@ from stintwise.operators.filters import filter_range
 from stintwise.operators.ordering import best_per_group
 from stintwise.operators.reshape import melt
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, RACES, TELEMETRY
+from stintwise.sources.scratch import frees_scratch
 from stintwise.sources.tables import load_table, load_tables
 
 
+@frees_scratch
 def tire_strategy_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stint row with its drive's opening compound, last compound and mean stint length."""
     return with_tire_strategy(load_table(spark, sf_dir, TELEMETRY)).select(
@@ -19,41 +21,49 @@ def tire_strategy_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def pivot_first_three_stints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per drive with the compounds and lengths of its first three stints."""
     return first_three_stints(load_table(spark, sf_dir, TELEMETRY))
 
 
+@frees_scratch
 def stint_lengths_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's first three stint lengths as one row per stint, the form that box plots are drawn from."""
     return melt(pivot_first_three_stints(spark, sf_dir), rules.DRIVE_NAMES, STINT_LENGTHS, "stint", "length")
 
 
+@frees_scratch
 def pit_strategy_per_drive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's number of stops, strategy label and pit laps."""
     return stops.strategy_per_drive(load_table(spark, sf_dir, PIT_STOPS))
 
 
+@frees_scratch
 def rank_stops_by_lap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each drive's pit stop reports, numbered in lap order."""
     return stops.with_lap_rank(load_table(spark, sf_dir, PIT_STOPS).select(*rules.STOP_IDS, "pit_lap", "recorded_at"))
 
 
+@frees_scratch
 def stop_loss_vs_race_median(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much slower each pit stop was than the median stop of its race."""
     return stops.stop_losses(load_table(spark, sf_dir, PIT_STOPS))
 
 
+@frees_scratch
 def driver_loss_vs_race_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much slower each drive's mean stop was than the mean stop of its race."""
     return stops.driver_losses(load_table(spark, sf_dir, PIT_STOPS))
 
 
+@frees_scratch
 def fastest_stops_per_team(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 fastest pit stops of every team in every season."""
     return stops.fastest_stops(load_tables(spark, sf_dir, PIT_STOPS, RACE_RESULTS, RACES))
 
 
+@frees_scratch
 def best_result_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each driver's highest-scoring result; the earliest entered one on ties."""
     results = filter_range(load_table(spark, sf_dir, RACE_RESULTS), {"race_points": rules.RECORDED_POINTS})

@@ -24,6 +24,9 @@ def test_the_stages_hand_over_through_csv(run, csv_sources, tmp_path):
     assert "Power-Sensitive" in run("prescribe", analysis, tmp_path, "--trees", 3, "--grid", 4, 9)
     assert "numeric" in run("describe", analysis, tmp_path)
     assert "metric" in run("predict", analysis, tmp_path, "--trees", 3)
+    assert "column_kind" in run("profile", analysis, tmp_path)
+    assert run("train", analysis, tmp_path / "models", "--trees", 3, "--new-season", 2022) == ""
+    assert "forest_points" in run("forecast", analysis, tmp_path / "models", tmp_path)
 
 
 def test_a_query_can_be_saved(run, csv_sources, tmp_path):
