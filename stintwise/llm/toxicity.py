@@ -25,9 +25,13 @@ _PUNCTUATION_TO_BLANK = np.array([byte if byte > 127 or chr(byte).isalnum() else
 
 @dataclass(frozen=True)
 class GramFeatures:
-    """Which word patterns are hashed into how many slots. ``(0, 1)`` is a bigram; ``(0, 2)`` skips a word."""
+    """Which word patterns are hashed into how many slots. ``(0, 1)`` is a bigram; ``(0, 2)`` skips a word.
+
+    Each word also counts cut to ``stem_letters``, so that what is learned of one form carries over to the others.
+    """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
+    stem_letters: int = 4
     slot_bits: int = 22
 
     @property
@@ -36,11 +40,13 @@ class GramFeatures:
 
     def slots(self, texts: pa.Array, wanted: np.ndarray | None = None) -> Ragged:
         """The distinct slots that each text fills, or those of them that are flagged in ``wanted``."""
-        words = _hashed_words(texts)
+        split = _split_words(texts)
+        words = hash_strings(split, _bare)
+        stems = hash_strings(split, lambda each: pc.utf8_slice_codeunits(_bare(each), 0, self.stem_letters))
         row_bits = words.owners() << self.slot_bits
         found = []
-        for pattern in self.patterns:
-            slots = (hash_grams(words, pattern).values >> np.uint64(64 - self.slot_bits)).view(np.int64)
+        for grams in [stems, *[hash_grams(words, pattern) for pattern in self.patterns]]:
+            slots = (grams.values >> np.uint64(64 - self.slot_bits)).view(np.int64)
             chosen = slice(None) if wanted is None else np.flatnonzero(wanted[slots])
             found.append(row_bits[chosen] | slots[chosen])
         distinct = sorted_distinct(np.concatenate(found))
@@ -48,13 +54,15 @@ class GramFeatures:
         return Ragged((distinct & (self.n_slots - 1)).astype(np.int32), offsets_of(lengths))
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
-    """Words in lower case, cut at white space and ASCII punctuation and stripped of other punctuation."""
+def _split_words(texts: pa.Array) -> pa.Array:
+    """Each text cut at white space and at ASCII punctuation."""
     raw = Ragged.from_bytes(texts)
-    spaced = Ragged(_PUNCTUATION_TO_BLANK[raw.values], raw.offsets).to_binary().view(pa.string())
-    return hash_strings(
-        pc.utf8_split_whitespace(spaced), lambda words: pc.replace_substring_regex(pc.utf8_lower(words), r"\pP", "")
-    )
+    spaced = Ragged(_PUNCTUATION_TO_BLANK[raw.values], raw.offsets)
+    return pc.utf8_split_whitespace(spaced.to_binary().view(pa.string()))
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(words), r"\pP", "")
 
 
 @dataclass(frozen=True)
