@@ -24,7 +24,7 @@ def distinct_grams(words: Column, width: int) -> Column:
 def explode_grams(table: DataFrame, keep: Sequence[str], widths: Iterable[int]) -> DataFrame:
     """One row per gram of the column ``words``: the ``keep`` columns, ``width``, ``position`` and ``gram_hash``.
 
-    The words are exploded once, in windows of the largest width, and narrower grams are a window's first words.
+    The words are exploded once, in structs of the largest width, and a gram is the first words of its ``window``.
     A hash equals ``xxhash64`` of an array of the gram's words.
     """
     widths = sorted(widths)
@@ -34,4 +34,4 @@ def explode_grams(table: DataFrame, keep: Sequence[str], widths: Iterable[int])
     is_whole = {width: (F.col("width") == width) & words[width - 1].isNotNull() for width in widths}
     gram_hash = F.coalesce(*[F.when(is_whole[width], F.xxhash64(*words[:width])) for width in widths])
     by_width = exploded.withColumn("width", F.explode(F.lit(widths)))
-    return by_width.select(*keep, "width", "position", gram_hash.alias("gram_hash")).dropna(subset=["gram_hash"])
+    return by_width.withColumn("gram_hash", gram_hash).dropna(subset=["gram_hash"])

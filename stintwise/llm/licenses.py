@@ -5,124 +5,106 @@ diagonal: its place in the document minus its place in the template. A copy pile
 added or dropped word moves the rest to a neighbouring one, so those are merged. A band with enough votes is a span,
 which is then verified on the words themselves.
 
-Everything is DataFrame operations. Texts are shuffled only if the spans are too many to broadcast.
+Everything is DataFrame operations. Only votes are shuffled, never the texts.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import evaluate_once
 from stintwise.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, whole_text
-from stintwise.llm.grams import distinct_grams, explode_grams
+from stintwise.llm.grams import explode_grams
 from stintwise.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from stintwise.operators.joins import attach
 from stintwise.session import literal_table
-from stintwise.sources.scratch import frees_scratch, materialize
+from stintwise.sources.scratch import materialize
 
 # A template with fewer words is one gram.
 _GRAM_WORDS = 3
+# What a vote carries of its template.
+_TEMPLATE = ("template", "needed", "max_shift")
+_WORD = r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def _words() -> Column:
     """Runs of digits, ASCII letters in lower case, and anything beyond ASCII as it is."""
-    lowered = F.translate(whole_text(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lowered, F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), 0)
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Per template with words: its number, the votes that a span needs, and how far its diagonals may lie apart."""
     rows = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
-    size, percent = F.size("words"), F.col("percent")
-    exact = (percent >= 100) | (size <= _GRAM_WORDS)
-    all_grams = F.greatest(size - _GRAM_WORDS + 1, F.lit(1))
-    some_grams = F.ceil(F.size(distinct_grams(F.col("words"), _GRAM_WORDS)) * percent / 100)
+    size = F.size("words")
+    n_grams = F.greatest(size - _GRAM_WORDS + 1, F.lit(1))
+    needed = F.ceil(n_grams * F.col("percent") / 100)
     return (
         literal_table(spark, rows, "template int, label string, text string, percent int")
         .withColumn("words", _words())
         .where(size > 0)
-        .select(
-            "template",
-            "label",
-            "words",
-            "percent",
-            exact.alias("exact"),
-            F.least(size, F.lit(_GRAM_WORDS)).alias("gram_words"),
-            F.when(exact, all_grams).otherwise(some_grams).alias("needed"),
-            F.when(exact, 0).otherwise(F.ceil(size * (100 - percent) / 100)).alias("max_shift"),
-        )
+        .select("template", "label", "words", n_grams.alias("n_grams"), needed.alias("needed"))
+        .withColumn("max_shift", F.col("n_grams") - F.col("needed"))
     )
 
 
-def _voted_spans(texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per row key, the ``candidates``: spans whose band of diagonals has the votes that its template needs."""
-    widths, n_words = templates.agg(F.collect_set("gram_words"), F.zeroifnull(F.sum(F.size("words")))).first()
-    widths = widths or [_GRAM_WORDS]
-    positions = (
-        explode_grams(templates, ["template", "gram_words", "max_shift", "needed"], widths)
-        .where("width = gram_words")
-        .select("gram_hash", "template", "max_shift", "needed", "width", F.col("position").alias("template_position"))
+def _votes(texts: DataFrame, templates: DataFrame, widths: list[int], n_template_words: int) -> DataFrame:
+    """One row per gram of a text and place in a template that have the same hash."""
+    sized = templates.withColumn("own_width", F.least(F.size("words"), F.lit(_GRAM_WORDS)))
+    places = (
+        explode_grams(sized, [*_TEMPLATE, "own_width"], widths)
+        .where("width = own_width")
+        .select(*_TEMPLATE, "gram_hash", F.col("position").alias("place"))
     )
-    grams = explode_grams(texts.select(*ROW_KEY, _words().alias("words")), ROW_KEY, widths).drop("width")
-    pair = [*ROW_KEY, "template", "max_shift", "needed"]
-    diagonals = (
-        grams.join(broadcast_if_small(positions, n_words), "gram_hash")
-        .groupBy(*pair, (F.col("position") - F.col("template_position")).alias("diagonal"))
-        .agg(
-            F.count("*").alias("votes"),
-            F.min("position").alias("start"),
-            F.max(F.col("position") + F.col("width")).alias("end"),
-        )
+    grams = explode_grams(texts.select(*ROW_KEY, _words().alias("words")), ROW_KEY, widths)
+    return grams.join(broadcast_if_small(places, n_template_words), "gram_hash")
+
+
+def _bands(votes: DataFrame) -> DataFrame:
+    """Sum the votes by diagonal, merge neighbouring diagonals, and keep the spans that have enough of them."""
+    pair = [*ROW_KEY, *_TEMPLATE]
+    vote = F.struct("place", F.slice(F.array("window.*"), 1, F.col("width")).alias("gram"))
+    diagonals = votes.groupBy(*pair, (F.col("position") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set(vote).alias("votes"),
+        F.min("position").alias("start"),
+        F.max(F.col("position") + F.col("width")).alias("end"),
     )
     # A window holds the diagonals of one text and one template, so the text's length bounds it.
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
-    opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_shift")
-    spans = (
-        diagonals.withColumn("opens_band", opens_band)
+    return (
+        diagonals.withColumn("opens_band", F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_shift"))
         .withColumn("band", F.count_if("opens_band").over(in_order))
         .groupBy(*pair, "band")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .where("votes >= needed")
-        .join(broadcast_if_small(templates.drop("max_shift", "needed"), n_words), "template")
+        .agg(F.expr("flatten(collect_list(votes)) AS votes"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .where("size(votes) >= needed")
     )
-    candidate = F.struct("start", "template", "end", "label", "words", "percent", "exact")
-    return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-
-
-def _verified(candidate: Column) -> Column:
-    """The candidate as a match if the words of its span bear it out, else null."""
-
-    def coverage(passage: Column) -> Column:
-        wanted = distinct_grams(candidate["words"], _GRAM_WORDS)
-        share = F.size(F.array_intersect(wanted, distinct_grams(passage, _GRAM_WORDS))) / F.size(wanted)
-        return F.when(candidate["exact"], (passage == candidate["words"]).cast("double")).otherwise(share)
 
-    def match(share: Column) -> Column:
-        fields = [candidate[name].alias(name) for name in ("template", "label", "start", "end")]
-        enough = share >= F.least(candidate["percent"], F.lit(100)) / 100
-        return F.when(enough, F.struct(*fields, share.alias("coverage")))
 
-    passage = F.slice("words", candidate["start"] + 1, candidate["end"] - candidate["start"])
-    return evaluate_once(evaluate_once(passage, coverage), match)
+def _verified(spans: DataFrame) -> DataFrame:
+    """The spans whose words, not only their hashes, match enough different places of their template."""
+    true_votes = F.filter("votes", lambda vote: vote.gram == F.slice("words", vote.place + 1, F.size(vote.gram)))
+    measured = spans.withColumn("n_found", F.size(F.array_distinct(true_votes["place"])))
+    return measured.where("n_found >= needed").withColumn("coverage", F.col("n_found") / F.col("n_grams"))
 
 
-@frees_scratch
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = KEY_PHRASES + NOTICES) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, and the ``matches`` in its whole text, by start and then by template.
 
-    A match has the number of its ``template``, its ``label``, a ``start`` and an exclusive ``end`` in words from 0, and
+    A match has a ``start`` in words from 0, the number of its ``template``, an exclusive ``end``, its ``label``, and
     the ``coverage`` of the template's grams. Exact wordings are found at every place, overlapping ones too.
 
     A null text counts as empty, and a template without words matches nothing. Null and repeated ids pass through,
     each row with the matches of its own text. Other columns are ignored, and an empty table gives an empty one.
     """
-    texts = keyed_texts(docs)
-    voted = materialize(_voted_spans(texts, materialize(_template_table(docs.sparkSession, templates))))
-    (n_words,) = voted.agg(F.zeroifnull(F.sum(F.size(F.flatten("candidates.words"))))).first()
-    matches = F.array_compact(F.transform(F.coalesce("candidates", F.array()), _verified))
-    return (
-        attach(texts, broadcast_if_small(voted, n_words), ROW_KEY)
-        .withColumn("words", _words())
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
-    )
+    texts, known = keyed_texts(docs), materialize(_template_table(docs.sparkSession, templates))
+    size = F.size("words")
+    widths, n_template_words = known.agg(F.collect_set(F.least(size, F.lit(_GRAM_WORDS))), F.sum(size)).first()
+    spans = _bands(_votes(texts, known, widths or [_GRAM_WORDS], n_template_words or 0))
+    wordings = broadcast_if_small(known.select("template", "label", "words", "n_grams"), n_template_words or 0)
+    listed = F.sort_array(F.collect_list(F.struct("start", "template", "end", "label", "coverage")))
+    matches = _verified(spans.join(wordings, "template")).groupBy(*ROW_KEY).agg(listed.alias("matches"))
+
+    counted = texts.select(*ROW_KEY, F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"))
+    found = attach(counted, matches, ROW_KEY)
+    return found.select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))

@@ -54,7 +54,7 @@ def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(documents):
     }
     docs = documents([(doc_id, " ".join([prose(43, 10), *passage, prose(44)])) for doc_id, passage in passages.items()])
     scanned = scan_licenses(docs, [Template("blank", "?"), Template("own", " ".join(notice), 70)])
-    assert {row.doc_id: [match[2:] for match in row.matches] for row in scanned.collect()} == {
+    assert {row.doc_id: [(one.start, one.end, one.coverage) for one in row.matches] for row in scanned.collect()} == {
         1: [(10, 62, 1.0)],
         2: [(10, 63, 44 / 50)],
         3: [],
@@ -70,7 +70,7 @@ def test_repeated_rows_do_not_add_up_to_a_match(documents):
 
 def test_every_notice_finds_itself(documents):
     scanned = scan_licenses(documents([(number, notice.text) for number, notice in enumerate(NOTICES)]), NOTICES)
-    assert all((row.doc_id, NOTICES[row.doc_id].label, 0, row.n_words, 1.0) in row.matches for row in scanned.collect())
+    assert all((0, row.doc_id, row.n_words, NOTICES[row.doc_id].label, 1.0) in row.matches for row in scanned.collect())
 
 
 def test_no_documents_or_no_templates_give_no_matches(documents):
