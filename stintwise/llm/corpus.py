@@ -12,15 +12,30 @@ ROW_KEY = ("doc_id", "text_hash")
 BROADCAST_LIMIT_SETTING = "spark.stintwise.llm.maxBroadcastRows"
 _DEFAULT_BROADCAST_LIMIT = 250_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``folder/name.parquet``."""
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def sized_for_tasks(docs: DataFrame) -> DataFrame:
+    """The documents in at least as many partitions as there are cores.
+
+    Unless the session has a limit of its own, this also makes its Arrow batches smaller. With long texts, Spark's
+    default costs every task a few hundred MB outside the JVM's heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return spread(docs)
+
+
 def load_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents, in at least as many partitions as there are cores."""
-    return spread(load(spark, folder, "documents"))
+    """The folder's documents, ``sized_for_tasks``."""
+    return sized_for_tasks(load(spark, folder, "documents"))
 
 
 def whole_text() -> Column:

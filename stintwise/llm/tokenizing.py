@@ -13,14 +13,12 @@ from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stintwise.llm.batches import Ragged, offsets_of
+from stintwise.llm.piece_cache import PieceCache, keys_of
 
-_MAX_REMEMBERED_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 120
 _PIECES_PER_CALL = 64
 
 
@@ -42,7 +40,9 @@ class Vocabulary:
         settings = json.loads(definition)
         split = settings.get("pre_tokenizer") or {}
         if (
-            (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) != ("ByteLevel", True, False)
+            split.get("type") != "ByteLevel"
+            or split.get("add_prefix_space")
+            or not split.get("use_regex", True)
             or any(settings.get(name) for name in ("normalizer", "truncation", "padding"))
             or any(token[name] for token in settings["added_tokens"] for name in ("lstrip", "rstrip", "single_word"))
         ):
@@ -56,17 +56,16 @@ def _pair_codes(data: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes batches of texts exactly as its tokenizer does. Its memory is bounded."""
+    """Encodes batches of texts exactly as its tokenizer does. Its cache takes about 40 bytes per slot."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, cache_slot_bits: int = 21):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cache = PieceCache(np.min_scalar_type(vocabulary.n_ids - 1), cache_slot_bits)
 
         tokens = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(vocabulary.n_ids, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
 
         # A pre-token ends where white space begins, and where punctuation follows a letter or digit.
@@ -102,19 +101,22 @@ class PieceEncoder:
 
     def encode_pieces(self, pieces: Ragged) -> Ragged:
         """The ids of each piece."""
-        encoded = pieces.to_binary().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(~ids.astype(bool))
-        if len(new):
-            texts = Ragged.from_bytes(encoded.dictionary).take(new)
-            fresh = self._run_tokenizer(texts)
-            ids[new] = fresh.to_binary().to_numpy(zero_copy_only=False)
-            self._known.update(zip(distinct[new], ids[new]))
-            self._known_bytes += texts.values.nbytes + fresh.values.nbytes + _BYTES_PER_ENTRY * len(new)
-        return Ragged.from_bytes(pa.array(ids, pa.binary()), np.uint32).take(encoded.indices.to_numpy())
+        keys = keys_of(pieces)
+        known = self._cache.get(keys)
+        lengths = known.lengths
+        is_new = lengths == 0
+        new = np.flatnonzero(is_new)
+        encoded = pieces.take(new).to_binary().dictionary_encode()
+        distinct = Ragged.from_bytes(encoded.dictionary)
+        distinct_ids = self._run_tokenizer(distinct)
+        self._cache.put(keys_of(distinct), distinct_ids)
+
+        fresh = distinct_ids.take(encoded.indices.to_numpy())
+        lengths[new] = fresh.lengths
+        is_fresh = np.repeat(is_new, lengths)
+        ids = np.empty(len(is_fresh), known.values.dtype)
+        ids[is_fresh], ids[~is_fresh] = fresh.values, known.values
+        return Ragged(ids, offsets_of(lengths))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each whole text, given as UTF-8 bytes, without special tokens around it."""

@@ -14,7 +14,6 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from stintwise.llm import tokenizing
 from stintwise.llm.batches import Ragged
 from stintwise.llm.corpus import load
 from stintwise.llm.huffman import HuffmanCode, limited_code_lengths
@@ -30,7 +29,7 @@ from tests.llm.samples import ODD_ROWS, prose
 EDIT_ROWS = "doc_id bigint, start bigint, end bigint, replacement string"
 # Whatever can move the end of a pre-token.
 TRICKY = [
-    *"ab1 \n\t\r\x0b\x1c\x85  ᠎  　﻿.'<|éà中😀́",
+    *"ab1 \n\t\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u2028\u3000\ufeff.'<|éà中😀\u0301",
     " ", "  ", "'s", "'ll", "the", "<|endoftext|>",
 ]
 
@@ -50,9 +49,12 @@ def test_pieces_encode_as_the_whole_text(encoder, encode, texts):
     assert ids_of(encoder, texts) == list(map(encode, texts))
 
 
-def test_forgetting_pieces_changes_nothing(encoder, encode, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 1)
-    assert ids_of(encoder, [prose(1)]) == ids_of(encoder, [prose(1)]) == [encode(prose(1))]
+@pytest.mark.parametrize("slot_bits", [1, 12])
+def test_pieces_that_share_a_slot_or_a_beginning_are_told_apart(vocabulary, encode, slot_bits):
+    texts = [prose(1), "\0", "\0\0", "中" * 7, *["a" * length + end for length in range(20, 26) for end in "ab"]]
+    crowded = PieceEncoder(vocabulary, slot_bits)
+    for _ in range(2):
+        assert [ids_of(crowded, [text])[0] for text in texts] == ids_of(crowded, texts) == list(map(encode, texts))
 
 
 def test_special_tokens_can_be_read_as_text(vocabulary, encoder):
@@ -92,7 +94,7 @@ def test_codes_are_canonical():
 
 
 @settings(max_examples=60)
-@given(n_symbols=st.integers(1, 30), max_bits=st.integers(5, 20), n_ids=st.integers(1, 700), block_ids=st.integers(1, 40))
+@given(st.integers(1, 30), st.integers(5, 20), st.integers(1, 700), st.integers(1, 40))
 def test_every_block_decodes_on_its_own(n_symbols, max_bits, n_ids, block_ids):
     code = HuffmanCode(limited_code_lengths(2 ** np.arange(n_symbols), max_bits))
     ids = np.random.default_rng(n_ids).integers(0, n_symbols, n_ids)
@@ -118,7 +120,8 @@ def test_a_store_gives_back_every_document_in_order(spark, documents, vocabulary
 
     stream = b"".join(row.ids for row in read)
     for start, stop in ((0, 1), (49, 51), (1234, 300_000), (len(stream) // 4 - 3, 10**9), (7, 7)):
-        assert b"".join(piece.ids for piece in sorted(store.token_range(start, stop).collect())) == stream[4 * start : 4 * stop]
+        pieces = sorted(store.token_range(start, stop).collect())
+        assert b"".join(piece.ids for piece in pieces) == stream[4 * start : 4 * stop]
 
 
 def test_an_empty_store_can_be_read_and_is_not_replaced(documents, vocabulary, tmp_path):
@@ -170,7 +173,8 @@ def test_odd_edits_of_odd_rows_touch_little_text(table, odd_docs, vocabulary, en
     ]
     long = prose(5, 30_000)
     changed = {1: "new", 3: "", 4: "A " + prose(2), -6: "ab", 8: f"{long[:9000]}!{long[9001:]}"}
-    edited = apply_edits(attach_edits(index_documents(odd_docs, vocabulary), table(EDIT_ROWS, edits)), vocabulary).collect()
+    indexed = index_documents(odd_docs, vocabulary)
+    edited = apply_edits(attach_edits(indexed, table(EDIT_ROWS, edits)), vocabulary).collect()
     expected = [(doc_id, text, changed.get(doc_id, text or "")) for doc_id, text in ODD_ROWS]
     assert Counter((row.doc_id, row.n_tokens_before, row.text, row.n_tokens) for row in edited) == Counter(
         (doc_id, len(encode(before)), after, len(encode(after))) for doc_id, before, after in expected
