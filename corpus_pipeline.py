@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.llm.corpus import load
+from stintwise.llm.corpus import load, sized_for_tasks
 from stintwise.llm.decontamination import drop_contaminated
 from stintwise.llm.mixing import fit_mixture, standard_margins, word_count
 from stintwise.llm.near_duplicates import drop_near_duplicates
@@ -20,34 +20,33 @@ from stintwise.llm.queries import DECISION_THRESHOLD, stored_token_index
 from stintwise.llm.toxicity import drop_toxic, fit_toxicity_model
 from stintwise.session import build_session
 from stintwise.sources.scratch import discard_scratch, frees_scratch, materialize, release, scratch_folder
-from stintwise.sources.tables import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
-    docs = spread(docs)
+    docs = sized_for_tasks(docs)
     return drop_toxic(docs, fit_toxicity_model(docs, load(spark, sf_dir, "labels")), DECISION_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by 80% of its five-word shingles."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(sized_for_tasks(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the benchmark."""
-    return drop_contaminated(spread(docs), load(spark, sf_dir, "benchmark"))
+    return drop_contaminated(sized_for_tasks(docs), load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the words so that sources, languages and topics come closer to equal shares."""
-    docs = spread(docs)
+    docs = sized_for_tasks(docs)
     return fit_mixture(docs, standard_margins(docs), word_count()).sample(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write the token store, by default to scratch space, and return its index as read back from the files."""
-    return stored_token_index(spread(docs), store or scratch_folder(spark))
+    return stored_token_index(sized_for_tasks(docs), store or scratch_folder(spark))
 
 
 STAGES = [
