@@ -100,6 +100,11 @@ def by_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Ar
     return pa.concat_arrays([compute(texts[run]) for run in _byte_runs(texts, _SLICE_BYTES)] or [compute(texts)])
 
 
+def split_at_blanks(texts: pa.Array) -> pa.Array:
+    """Each text cut at Unicode white space. Arrow's own function for that can miss a blank at the end of a batch."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"[^\PZ ]", " "))
+
+
 def hash_strings(lists: pa.Array, normalize: Callable[[pa.Array], pa.Array] | None = None) -> Ragged:
     """64-bit hashes of the non-empty strings in each list. A distinct string is normalised and hashed once."""
     encoded = pc.list_flatten(lists).dictionary_encode()

@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import Ragged, by_slices, hash_grams, hash_strings, sorted_distinct
+from stintwise.llm.batches import Ragged, by_slices, hash_grams, hash_strings, sorted_distinct, split_at_blanks
 
 STATISTICS = (
     "n_words",
@@ -46,8 +46,8 @@ def _distinct_share(hashes: Ragged) -> np.ndarray:
 
 def _measure(texts: pa.Array) -> pa.Array:
     raw = Ragged.from_bytes(texts)
-    words = hash_strings(pc.utf8_split_whitespace(texts), pc.utf8_lower)
-    lines = hash_strings(pc.split_pattern(texts, "\n"), pc.utf8_trim_whitespace)
+    words = hash_strings(split_at_blanks(texts), pc.utf8_lower)
+    lines = hash_strings(pc.split_pattern(texts, "\n"), pc.ascii_trim_whitespace)
     byte_counts = np.array([np.bincount(row, minlength=256) for row in raw.rows()]).reshape(-1, 256)
     word_counts = [np.unique(row, return_counts=True)[1] for row in words.rows()]
     compressor = zstandard.ZstdCompressor(level=1)

@@ -8,7 +8,7 @@ neither does a long text pile up noise nor can harmless padding wash out an insu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import Ragged, by_slices, hash_grams, hash_strings, offsets_of, sorted_distinct
+from stintwise.llm.batches import (
+    Ragged,
+    by_slices,
+    hash_grams,
+    hash_strings,
+    offsets_of,
+    sorted_distinct,
+    split_at_blanks,
+)
 from stintwise.llm.training import probability, sample_examples
-from stintwise.sources.scratch import materialize, release
 
 _PUNCTUATION_TO_BLANK = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
@@ -58,7 +65,7 @@ def _split_words(texts: pa.Array) -> pa.Array:
     """Each text cut at white space and at ASCII punctuation."""
     raw = Ragged.from_bytes(texts)
     spaced = Ragged(_PUNCTUATION_TO_BLANK[raw.values], raw.offsets)
-    return pc.utf8_split_whitespace(spaced.to_binary().view(pa.string()))
+    return split_at_blanks(spaced.to_binary().view(pa.string()))
 
 
 def _bare(words: pa.Array) -> pa.Array:
@@ -193,12 +200,10 @@ def fit_toxicity_model(
         return by_slices(lambda some: features.slots(some).to_binary(), texts)
 
     hashed = examples.rows.select("draw", "label", slots_of("text").alias("slots"))
-    shuffled = materialize(hashed.repartition(1).sortWithinPartitions("draw").drop("draw"))
-    epochs = [shuffled.coalesce(1).withColumn("epoch", F.lit(epoch)) for epoch in range(settings.epochs + 1)]
+    epochs = F.explode(F.sequence(F.lit(0), F.lit(settings.epochs)))
+    stream = hashed.repartition(1).withColumn("epoch", epochs).sortWithinPartitions("epoch", "draw")
     learn = partial(_learn, features.n_slots, settings, smoothing, examples.prior_log_odds - examples.sampling_offset)
-    stream = reduce(DataFrame.union, epochs).coalesce(1)
     (fitted,) = stream.mapInArrow(learn, "intercept double, slots array<long>, weights array<double>").collect()
-    release(shuffled)
     intercept = fitted.intercept + examples.sampling_offset
     return ToxicityModel(features, intercept, np.array(fitted.slots, np.int64), np.array(fitted.weights))
 

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from stintwise.llm.corpus import load
 from stintwise.llm.quality import Condition, Rule, fit_rule_ensemble, lasso_logistic, score_quality
 from stintwise.llm.queries import quality_scores, toxicity_scores
 from stintwise.llm.text_statistics import text_statistics
-from stintwise.llm.toxicity import Ftrl, FtrlSettings, drop_toxic, fit_toxicity_model
+from stintwise.llm.toxicity import Ftrl, FtrlSettings, GramFeatures, drop_toxic, fit_toxicity_model
 from stintwise.llm.training import Fold, sample_examples
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_ROWS, prose, words
@@ -40,6 +41,13 @@ def test_toxicity_is_learned_from_words_and_skip_grams(spark, table, documents):
     assert len(model.slots) < 300
 
 
+def test_features_do_not_depend_on_a_texts_place_in_its_batch():
+    texts = [f"{prose(number, 8)}{ending}" for number in range(100) for ending in (".", "\u00a0", "")]
+    together = [row.tolist() for row in GramFeatures().slots(pa.array(texts)).rows()]
+    assert together == [GramFeatures().slots(pa.array([text])).values.tolist() for text in texts]
+    assert together[0::3] == together[1::3] == together[2::3]
+
+
 def test_ftrl_takes_the_published_steps():
     settings, draw = FtrlSettings(l1=0.5), random.Random(0)
     learner, z, n = Ftrl(6, settings), [0.0] * 6, [0.0] * 6

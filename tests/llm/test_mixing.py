@@ -88,4 +88,5 @@ def test_the_query_evens_out_the_languages(spark, folder):
     assert len(drawn) == load(spark, folder, "documents").count()
     available = drawn.groupby("lang", dropna=False).n_tokens.sum()
     expected = (drawn.n_tokens * drawn.probability).groupby(drawn.lang, dropna=False).sum()
-    np.testing.assert_allclose(expected, 0.5 * available.sum() * available**0.7 / (available**0.7).sum(), rtol=0.01)
+    targets = 0.5 * available.sum() * available**0.7 / (available**0.7).sum()
+    np.testing.assert_allclose(expected, np.minimum(targets, available), rtol=0.01)
