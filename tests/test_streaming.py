@@ -15,15 +15,15 @@ from stintwise.queries import cleaning_sql, feeds_sql
 from stintwise.sources import schemas, stored
 from stintwise.sources.stored import Layout
 from stintwise.sources.tables import SourceError, load_table, load_tables
-from stintwise.streaming.feeds import read_feed
+from stintwise.streaming.feeds import DAYS_PER_PARTITION, read_feed
 from stintwise.streaming.pit_stops import CleanStops, DailyTeamPitTimes, DriveStrategy
 from stintwise.streaming.requests import PlanAnswers
 from stintwise.streaming.telemetry import StopTelemetryJoin, TelemetryFileUpserts
 from tests.helpers import assert_matches_sql, rows_of
 
 SMALL_RACE_BLOCKS = Layout.by_ids("race_id", 150)
-N_WEEKS = 20
-# After those weeks, the row that the late stop gives; for the files, which have no stops, the very first row.
+N_BATCHES = 20
+# After those batches, the row that the late stop gives; for the files, which have no stops, the very first row.
 OLD_ROW_OF_JOB = {
     CleanStops: "stop_no = 2",
     DriveStrategy: "num_stops = 2",
@@ -143,25 +143,26 @@ def test_plan_answers_come_from_one_model(spark, folder, output, recommender, sh
     assert rows_of(job.result()) == rows_of(in_one_batch)
 
 
-def deliveries_of_week(week):
-    """Made-up stops, stints and a file for 32 races. The last week also has a stop that is 40 days late."""
-    when = datetime(2024, 1, 1) + timedelta(weeks=week)
-    races = range(32 * week, 32 * week + 32)
+def delivery_number(number):
+    """Made-up stops, stints and a file for 32 races, every four days. The last has a stop that is 40 days late."""
+    when = datetime(1970, 1, 1) + timedelta(days=617 * DAYS_PER_PARTITION + 4 * number)
+    races = range(32 * number, 32 * number + 32)
     stops = [(race, 7, 1, 15, None, "22", when) for race in races]
     first_stint = {"season": 2024, "driver_name": "Ana Vel", "stint": 1, "recorded_at": when}
     stints = [{**first_stint, "race_name": f"r{race}"} for race in races]
-    stints.append({**stints[0], "stint": 2, "recorded_at": when + timedelta(days=2)})
-    if week == N_WEEKS - 1:
-        stops.append((races[0] - 6 * 32, 7, 2, 30, None, "24", when - timedelta(days=40)))
+    stints.append({**stints[0], "stint": 2})
+    if number == N_BATCHES - 1:
+        stops.append((races[0] - 10 * 32, 7, 2, 30, None, "24", when - timedelta(days=40)))
     text = "Season,Race Name,Driver,Stint\n" + "".join(f"2024,r{race},Ana Vel,1\n" for race in races)
-    return stops, stints, [(week, "week.csv", when, text)]
+    return stops, stints, [(number, "stints.csv", when, text)]
 
 
 @pytest.fixture
 def table_traffic(monkeypatch):
     """Adds up the rows in the files that stored tables open or write.
 
-    Small folders are joined after every eighth batch, so that both halves of a run include that work.
+    Small folders are joined every eighth batch, as often as a partition by time fills, so both halves of a run have a
+    whole cycle of that work.
     """
     monkeypatch.setattr(stored, "_MAX_FOLDERS_PER_PARTITION", 8)
     traffic = [0]
@@ -180,24 +181,24 @@ def table_traffic(monkeypatch):
 @pytest.mark.parametrize("kind", OLD_ROW_OF_JOB)
 def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, table, output, configure, table_traffic, kind):
     configure("spark.sql.shuffle.partitions", 1)
-    n_races = 32 * N_WEEKS
+    n_races = 32 * N_BATCHES
     dimensions = {
         "races": table(schemas.RACES.schema, [(race, 2024, f"r{race}") for race in range(n_races)]),
         "drivers": table(schemas.DRIVERS.schema, [(7, "Ana", "Vel")]),
     }
     results = table(schemas.RACE_RESULTS.schema, [(race, race, 7, 1) for race in range(n_races)])
     job = kind(spark, output, results) if kind is DailyTeamPitTimes else kind(spark, output)
-    for week in range(N_WEEKS):
-        stops, stints, files = deliveries_of_week(week)
+    for number in range(N_BATCHES):
+        stops, stints, files = delivery_number(number)
         batch = table(schemas.PIT_STOPS.schema, stops)
         if kind is StopTelemetryJoin:
             batch = kind.events(batch, table(schemas.TELEMETRY.schema, stints), dimensions)
         elif kind is TelemetryFileUpserts:
             batch = table(schemas.TELEMETRY_FILES.schema, files)
-        job.process(job.prepare(batch).coalesce(1), week)
+        job.process(job.prepare(batch).coalesce(1), number)
         table_traffic.append(0)
 
-    assert 0 < max(table_traffic[10 : N_WEEKS - 1]) <= max(table_traffic[:10])
+    assert 0 < max(table_traffic[10 : N_BATCHES - 1]) <= max(table_traffic[:10])
     assert job.result().where(OLD_ROW_OF_JOB[kind]).count() == 1
 
 
