@@ -134,15 +134,27 @@ def _first_tiles(postings: DataFrame, long_lists: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(postings: DataFrame, long_lists: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
-    """For the long lists, every block of nodes outside the leader's component against every block of the list."""
-    leaders = long_lists.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-    leaders = leaders.select("value", F.coalesce("root", "leader").alias("core"))
-    marked = materialize(
-        postings.join(leaders, "value")
+def _lists_by_leader(index: DataFrame, long_lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Postings of the long lists, with all that share a leader made one, since they hold much the same nodes.
+
+    The ``value`` is the leader, and a node is ``outside`` unless it is connected to it already.
+    """
+    leaders_of_nodes = (
+        index.select("node", F.explode("indexed").alias("value"))
+        .join(long_lists, "value")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("leader")).alias("indexed"))
+    )
+    return (
+        _postings(index.drop("indexed").join(leaders_of_nodes, "node"))
         .join(components, "node", "left")
-        .select("value", "node", "places", "member", (F.coalesce("root", "node") != F.col("core")).alias("outside"))
+        .join(components.toDF("value", "core"), "value", "left")
+        .withColumn("outside", F.coalesce("root", "node") != F.coalesce("core", "value"))
     )
+
+
+def _remaining_tiles(marked: DataFrame, block_size: int) -> DataFrame:
+    """For stored ``_lists_by_leader``, every block of outside nodes against every block of its list."""
     outside = F.col("outside")
     sizes = marked.groupBy("value").agg(
         _block_count(block_size, outside).alias("n_outside"), _block_count(block_size, ~outside).alias("n_core")
@@ -160,7 +172,7 @@ def _remaining_tiles(postings: DataFrame, long_lists: DataFrame, components: Dat
     )
     is_left = F.col("block") == F.col("low")
     return (
-        sides.repartition(shuffle_partitions(postings.sparkSession), "value", "low", "high")
+        sides.repartition(shuffle_partitions(marked.sparkSession), "value", "low", "high")
         .groupBy("value", "low", "high")
         .agg(
             F.first(F.when(is_left, F.col("members")), ignorenulls=True).alias("left"),
@@ -238,7 +250,7 @@ def _links(docs: DataFrame, index: DataFrame, tiles: DataFrame, similarity: Simi
     texts = attach(keyed_texts(docs), broadcast_if_small(wanted), ROW_KEY, "inner").dropDuplicates(["node"])
     sets = texts.select("node", shingles_of("text").alias("shingles"))
     return (
-        members.join(sets, "node")
+        sets.join(broadcast_if_small(members), "node")
         .repartition(shuffle_partitions(docs.sparkSession), "group")
         .groupBy("group")
         .agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
@@ -253,7 +265,8 @@ def _node_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
     components = connected_components(_links(docs, index, _first_tiles(postings, long_lists), similarity))
     if long_lists.isEmpty():
         return components
-    tiles = _remaining_tiles(postings, long_lists, components, block_size)
+    marked = materialize(_lists_by_leader(index, long_lists, broadcast_if_small(components)))
+    tiles = _remaining_tiles(marked, block_size)
     return connected_components(components.union(_links(docs, index, tiles, similarity)))
 
 
@@ -278,9 +291,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     bounds a task's memory and does not change the result.
     """
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    return _group_rows(docs, similarity, block_size).select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    groups = _group_rows(docs, similarity, block_size).select("doc_id", "n_shingles", component.alias("component_id"))
+    return materialize(groups.withColumn("kept", F.equal_null("doc_id", "component_id")))
 
 
 @frees_scratch
@@ -301,6 +313,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     repeated = surplus.where("is_first")
     if repeated.isEmpty():
         return unique
-    copies = rows_named_in(docs, repeated).select("doc_id", F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
-    chosen = copies.groupBy("doc_id", "hash").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    copies = rows_named_in(docs, repeated).select("doc_id", F.xxhash64("text"), F.struct("*")).toDF(*ROW_KEY, "row")
+    chosen = copies.groupBy(*ROW_KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return unique.union(chosen.select("row.*"))
