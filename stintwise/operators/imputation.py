@@ -31,11 +31,13 @@ def _fill(df: DataFrame, fills: DataFrame, keys: Sequence[str], columns: Sequenc
     return with_sql_columns(joined, filled).drop(*map(_fill_name, columns))
 
 
-def _survey_gaps(
+def _find_gaps(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], scope: Sequence[str]
 ) -> tuple[int, int, list[str], list[str]]:
-    """From one pass: the rows, those of the largest group, the columns with gaps, and those with gaps in a group
-    that has no median to give."""
+    """One pass for both steps of the fill.
+
+    It gives the rows, those of the largest group, the columns with gaps, and those whose gaps no group can all fill.
+    """
     counts = [F.expr(f"count({quoted(name)}) AS _values{number}") for number, name in enumerate(columns)]
     groups = df.groupBy(*scope, *by).agg(F.count("*").alias("_rows"), *counts)
     unnamed = "".join(f" OR {quoted(name)} IS NULL" for name in by)
@@ -60,7 +62,7 @@ def impute_group_median(
         return df
     integers = columns_of_type(df, IntegralType)
     df = with_sql_columns(df, {column: finite_sql(column) for column in columns if column not in integers})
-    n_rows, largest_group, gaps, lasting_gaps = _survey_gaps(df, columns, by, scope)
+    n_rows, largest_group, gaps, lasting_gaps = _find_gaps(df, columns, by, scope)
     steps = [(list(by), gaps, largest_group), ([], lasting_gaps, n_rows)] if by else [([], gaps, largest_group)]
     for group, with_gaps, known_rows in steps:
         if with_gaps:

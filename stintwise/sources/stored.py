@@ -137,8 +137,10 @@ class StoredTable:
         return self._manifest
 
     def _touched(self, rows: DataFrame) -> tuple[list[str], Column]:
-        """The folders of the partitions that the rows fall in, and a test for their range. A row per partition is
-        collected, which is no more than the manifest lists once the rows are stored."""
+        """The folders of the partitions that the rows fall in, and a test for their range.
+
+        A row per partition is collected, which is no more than the manifest lists once the rows are stored.
+        """
         manifest = self._current()
         if manifest.column is None:
             raise ValueError(f"{self._folder} is a log and cannot be searched by key")
