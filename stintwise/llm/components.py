@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The input has the columns of ``EDGES``. Small-star and large-star steps alternate (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014). Each is a minimum per node joined back, so a hub is split like any
-    skewed key, and each round is stored, so a lost executor costs one round at most.
+    skewed key, and each pair of steps is stored, so a lost executor costs no more than that.
     """
     edges = materialize(edges.distinct())
     while not _is_forest_of_stars(edges):

@@ -31,7 +31,7 @@ def test_probabilities_are_those_of_plain_raking_and_a_sample_meets_the_targets(
         others = tuple({0, 1, 2} - {axis})
         wanted = 0.2 * counts.sum() * np.array([*shares.values()]) / sum(shares.values())
         raked *= np.expand_dims(wanted / raked.sum(others), others)
-    assert (raked < counts).all(), "plain raking is the reference only while no cell is full"
+    assert (raked < counts).all(), "plain raking applies only while no cell is full"
     drawn = mixture.draw(docs, key=["doc_id"])
     found = drawn.collect()
     assert {row.document[1:4]: row.probability for row in found} == pytest.approx(

@@ -148,7 +148,7 @@ def test_a_tree_keeps_its_sums_as_leaves_are_replaced():
     assert (tree.n_chars, tree.n_tokens, TokenTree.from_bytes(tree.to_bytes()).locate(7)) == (8, 13, (7, 7, 8))
 
 
-def test_counts_stay_exact_through_rounds_of_edits(table, documents, vocabulary, encode):
+def test_counts_stay_exact_through_edits_upon_edits(table, documents, vocabulary, encode):
     draw = random.Random(0)
     texts = {number: "".join(draw.choices(TRICKY, k=draw.choice([0, 1, 5, 300, 900]))) for number in range(200)}
     indexed = index_documents(documents(texts.items()), vocabulary)
