@@ -58,7 +58,7 @@ def _pair_codes(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes batches of texts exactly as its tokenizer does. Its cache takes about 40 bytes per slot."""
 
-    def __init__(self, vocabulary: Vocabulary, cache_slot_bits: int = 21):
+    def __init__(self, vocabulary: Vocabulary, cache_slot_bits: int = 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
