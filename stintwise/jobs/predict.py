@@ -244,7 +244,7 @@ def podium_odds(sources: Sources) -> DataFrame:
     training = TrainingSet.build(rows, "result_id", PODIUM, features)
     terms = []
     if training.can_classify:
-        model = fit_logistic(training).model
+        (model,) = fit_logistic(training).parts
         terms = [
             {"term": term, "coefficient": float(value), "n_rows": training.n_rows}
             for term, value in zip(["intercept", *features], [model.intercept, *model.coefficients.toArray()])

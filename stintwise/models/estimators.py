@@ -2,30 +2,34 @@
 
 import json
 import math
+import random
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import Self
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.models.features import FeatureSpace
 from stintwise.models.forests import ForestClassifier, ForestRegressor
+from stintwise.session import map_concurrently
 from stintwise.sources.files import join_path, publish_text, read_text
 from stintwise.sources.scratch import checkpoint
 
-_SMALL_PARTITION_ROWS = 3_000
-_MAX_SMALL_PARTITIONS = 8
-_PARTITION_ROWS = 100_000
-_LEADING_FEATURES = 4
+# For every partition, however few its rows, MLlib fills and shuffles a histogram of every tree node.
+_PARTITION_ROWS = 250_000
+
+_MIN_GROVE_TREES = 25
+_MAX_GROVES = 8
 
 # One-hot slots are collinear, so least squares has many solutions. This penalty is far too small to move
 # a prediction; it only selects the solution with the smallest coefficients.
@@ -55,23 +59,29 @@ class ForestSpec:
     max_bins: int = 32
     seed: int = rules.SEED
 
-    def parameters(self) -> dict[str, int]:
-        """The arguments of MLlib's forests."""
-        return {"numTrees": self.trees, "maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
+    def groves(self) -> list[dict[str, int]]:
+        """MLlib's arguments for each grove: an even share of the trees, with a seed of its own.
+
+        Trees are independent, so groves grow side by side. That keeps the cores busy without cutting the rows
+        into more partitions, each of which would multiply the histograms.
+        """
+        n_groves = min(max(self.trees // _MIN_GROVE_TREES, 1), _MAX_GROVES)
+        # MLlib adds the partition's number to the seed, so neighbouring seeds would share their draws.
+        seeds = random.Random(self.seed)
+        shape = {"maxDepth": self.max_depth, "maxBins": self.max_bins}
+        return [
+            shape | {"numTrees": len(range(grove, self.trees, n_groves)), "seed": seeds.getrandbits(62)}
+            for grove in range(n_groves)
+        ]
 
 
 def _lay_out(examples: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Partition and sort training rows by their content and count alone.
+    """Partition and sort training rows by their key, content and count alone.
 
     MLlib draws its bootstrap samples per partition, so this makes the same rows grow the same forest on
-    any cluster. Similar rows end up next to each other and pass through the same tree nodes, which halves
-    the training time. The salt spreads equal rows over an eighth of the partitions.
+    any cluster. Similar rows end up next to each other and pass through the same tree nodes, which is faster.
     """
-    partitions = min(n_rows // _SMALL_PARTITION_ROWS + 1, _MAX_SMALL_PARTITIONS)
-    partitions = max(partitions, math.ceil(n_rows / _PARTITION_ROWS))
-    salt = F.pmod(key, math.ceil(partitions / _MAX_SMALL_PARTITIONS))
-    similar = F.slice("values", 1, _LEADING_FEATURES)
-    return examples.repartition(partitions, similar, salt).sortWithinPartitions("values", "label")
+    return examples.repartition(math.ceil(n_rows / _PARTITION_ROWS), key).sortWithinPartitions("values", "label")
 
 
 @dataclass(frozen=True)
@@ -118,33 +128,60 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """An MLlib model, the feature space that it was trained in, and the ``offset`` that was taken off its labels."""
+    """MLlib models whose scores are averaged, their feature space, and the ``offset`` that was taken off the labels.
+
+    The ``parts`` are a single linear model or the groves of a forest.
+    """
 
     space: FeatureSpace
-    model: Model
+    parts: list[Model]
     offset: float = 0.0
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(self.space.with_features(df))
+    @property
+    def _is_forest(self) -> bool:
+        return self.parts[0].hasParam("numTrees")
+
+    @property
+    def _shares(self) -> list[float]:
+        sizes = [part.getNumTrees if self._is_forest else 1 for part in self.parts]
+        return [size / sum(sizes) for size in sizes]
+
+    def _with_mean(self, df: DataFrame, score: Column, name: str) -> DataFrame:
+        """Add the parts' weighted mean of a score, which rounding never takes outside their own range."""
+        rows = self.space.with_values(df)
+        if self._is_forest:
+            # Similar rows take the same paths through the trees, which then stay in the processor's cache.
+            rows = rows.sortWithinPartitions("values")
+        scored, scores = self.space.expand(rows), []
+        for number, part in enumerate(self.parts):
+            scored = part.transform(scored).select(*scored.columns, score.alias(f"_score{number}"))
+            scores.append(F.col(f"_score{number}"))
+        mean = sum(each * share for each, share in zip(scores, self._shares))
+        lowest, highest = F.array_min(F.array(scores)), F.array_max(F.array(scores))
+        return scored.select(*df.columns, F.least(F.greatest(mean, lowest), highest).alias(name))
 
     def importances(self) -> defaultdict[str, float]:
         """For a forest, each feature's share of the impurity reduction, a category's slots added up."""
-        shares = iter(self.model.featureImportances.toArray().tolist())
+        gains = sum(part.featureImportances.toArray() * share for part, share in zip(self.parts, self._shares))
+        shares = iter((gains / (gains.sum() or 1.0)).tolist())
         return defaultdict(float, {column: sum(islice(shares, width)) for column, width in self.space.widths.items()})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its fills, scaling and categories in a new folder."""
         self.space.save(folder)
-        self.model.save(join_path(folder, "model"))
-        kind = next(name for name, model_class in _MODEL_KINDS.items() if isinstance(self.model, model_class))
-        publish_text(spark, join_path(folder, "model.json"), json.dumps({"kind": kind, "offset": self.offset}))
+        named = {f"part-{number}": part for number, part in enumerate(self.parts)}
+        map_concurrently(spark, lambda name: named[name].save(join_path(folder, name)), named)
+        kind = next(name for name, model_class in _MODEL_KINDS.items() if isinstance(self.parts[0], model_class))
+        settings = {"kind": kind, "parts": list(named), "offset": self.offset}
+        publish_text(spark, join_path(folder, "model.json"), json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that ``save`` stored."""
         settings = json.loads(read_text(spark, join_path(folder, "model.json")))
-        model = _MODEL_KINDS[settings["kind"]].load(join_path(folder, "model"))
-        return cls(FeatureSpace.load(spark, folder), model, settings["offset"])
+        paths = [join_path(folder, name) for name in settings["parts"]]
+        parts = map_concurrently(spark, _MODEL_KINDS[settings["kind"]].load, paths)
+        return cls(FeatureSpace.load(spark, folder), parts, settings["offset"])
 
 
 class Regressor(FittedModel):
@@ -152,7 +189,7 @@ class Regressor(FittedModel):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the model's value as ``prediction``."""
-        return self._transform(df).select(*df.columns, (F.col("prediction") + self.offset).alias("prediction"))
+        return self._with_mean(df, F.col("prediction") + self.offset, "prediction")
 
 
 class Classifier(FittedModel):
@@ -160,20 +197,13 @@ class Classifier(FittedModel):
 
     def predict(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the ``probability`` of 1, and a ``prediction`` of 1 where that is at least the threshold."""
-        chance = F.get(vector_to_array(F.col("probability")), 1)
-        scored = self._transform(df).select(*df.columns, chance.alias("probability"))
+        scored = self._with_mean(df, F.get(vector_to_array(F.col("probability")), 1), "probability")
         return scored.withColumn("prediction", flag(F.col("probability") >= threshold))
 
 
-def _in_full_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
-    """A linear model does so little per row that small partitions would only add scheduling time."""
-    return rows.coalesce(math.ceil(n_rows / _PARTITION_ROWS))
-
-
 def fit_linear(training: TrainingSet) -> Regressor:
     """Least squares with an intercept, from normal equations gathered in a single pass."""
-    estimator = LinearRegression(regParam=_TIE_BREAK_PENALTY)
-    return Regressor(training.space, estimator.fit(_in_full_partitions(training.rows, training.n_rows)))
+    return Regressor(training.space, [LinearRegression(regParam=_TIE_BREAK_PENALTY).fit(training.rows)])
 
 
 def fit_logistic(training: TrainingSet) -> Classifier:
@@ -186,7 +216,11 @@ def fit_logistic(training: TrainingSet) -> Classifier:
         # A rare category's share of the mean loss shrinks as rows are added, so the tolerance must too.
         tol=min(_LOGISTIC_TOLERANCE, _LOGISTIC_TOLERANCE_IN_ROWS / training.n_rows),
     )
-    return Classifier(training.space, estimator.fit(_in_full_partitions(training.balanced(), training.n_rows)))
+    return Classifier(training.space, [estimator.fit(training.balanced())])
+
+
+def _grow(estimator: Callable[..., Estimator], rows: DataFrame, forest: ForestSpec) -> list[Model]:
+    return map_concurrently(rows.sparkSession, lambda grove: grove.fit(rows), [estimator(**g) for g in forest.groves()])
 
 
 def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor:
@@ -195,12 +229,12 @@ def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor
     MLlib's sample of very few rows can be empty, and such a tree predicts 0. Labels are therefore counted from the
     middle of their range, so that every tree predicts within it.
     """
-    estimator = ForestRegressor(featureSubsetStrategy="all", **forest.parameters())
+    estimator = partial(ForestRegressor, featureSubsetStrategy="all")
     centred = training.rows.withColumn("label", F.col("label") - training.mid_range)
-    return Regressor(training.space, estimator.fit(centred), training.mid_range)
+    return Regressor(training.space, _grow(estimator, centred, forest), training.mid_range)
 
 
 def fit_forest_classifier(training: TrainingSet, forest: ForestSpec) -> Classifier:
     """A class-balanced forest of Gini trees, with a random square root of the features open to each split."""
-    estimator = ForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **forest.parameters())
-    return Classifier(training.space, estimator.fit(training.balanced()))
+    estimator = partial(ForestClassifier, featureSubsetStrategy="sqrt", weightCol="weight")
+    return Classifier(training.space, _grow(estimator, training.balanced(), forest))

@@ -18,6 +18,10 @@ def chosen(split):
     return {row[0] for row in split.where("is_test").collect()}
 
 
+def trees_of(forest):
+    return [tree for grove in forest.parts for tree in grove.trees]
+
+
 def test_the_random_split_is_even_and_repeatable(spark, folder):
     split = modelling.train_test_split(spark, folder)
     ids = sorted(run_sql(folder, "SELECT result_id FROM race_results WHERE isfinite(race_points)")[0].to_pylist())
@@ -104,7 +108,29 @@ def test_a_model_gives_each_of_very_many_categories_its_own_slot(spark):
 def test_trees_are_grown_on_bootstrap_samples_however_few_the_rows(spark):
     rows = spark.range(10).selectExpr("id", "id AS x", "double(id * id) AS y")
     forest = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["x"]), ForestSpec(trees=20))
-    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.model.trees}) > 10
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees_of(forest)}) > 10
+
+
+@pytest.mark.parametrize("trees", [1, 24, 77, 200, 400, 1003])
+def test_groves_share_out_all_trees_under_distant_seeds(trees):
+    groves = ForestSpec(trees=trees).groves()
+    sizes, seeds = ([grove[name] for grove in groves] for name in ("numTrees", "seed"))
+    assert sum(sizes) == trees and max(sizes) - min(sizes) <= 1
+    assert all(high - low > 2**31 for low, high in itertools.pairwise(sorted(seeds)))
+
+
+def test_a_stored_forest_of_uneven_groves_predicts_the_mean_of_its_trees(spark, tmp_path):
+    rows = spark.range(30).selectExpr("id", "id AS x", "double(id * id % 17) AS y")
+    forest = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["x"]), ForestSpec(51, max_depth=3))
+    forest.save(spark, str(tmp_path))
+    row = rows.where("id = 7")
+    features = forest.space.with_features(row).first().features
+    by_tree = [tree.predict(features) + forest.offset for tree in trees_of(forest)]
+
+    assert (len(forest.parts), len(by_tree)) == (2, 51)
+    assert forest.importances() == {"x": pytest.approx(1)}
+    for model in (forest, estimators.Regressor.load(spark, str(tmp_path))):
+        assert model.predict(row).first().prediction == pytest.approx(np.mean(by_tree), rel=1e-12)
 
 
 def test_a_forest_of_two_rows_predicts_within_their_range(table):
@@ -122,13 +148,15 @@ def test_a_linear_model_recovers_planted_effects(spark):
     assert metrics.regression_metrics(model.predict(rows), "y", "prediction").first().rmse < 1e-7
 
 
-def test_the_same_rows_grow_the_same_forest(spark):
+def test_the_same_rows_grow_the_same_forest(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "_PARTITION_ROWS", 3000)
+
     def scores(partitions):
         rows = spark.range(7000).repartition(partitions).selectExpr("id", "id % 101 / 7 AS x", "id % 13 AS z")
         rows = rows.withColumn("y", F.expr("int(x + pmod(hash(id), 5) > 12)"))
         training = TrainingSet.build(rows, "id", "y", ["x", "z"])
         fitted = estimators.fit_forest_classifier(training, ForestSpec(trees=5))
-        assert len(fitted.model.trees) == 5
+        assert len(trees_of(fitted)) == 5
         return rows_of(fitted.predict(rows))
 
     assert scores(2) == scores(7)
