@@ -133,6 +133,15 @@ def test_a_stored_forest_of_uneven_groves_predicts_the_mean_of_its_trees(spark,
         assert model.predict(row).first().prediction == pytest.approx(np.mean(by_tree), rel=1e-12)
 
 
+def test_the_groves_of_a_classifier_give_the_mean_chance_of_their_trees(spark):
+    rows = spark.range(30).selectExpr("id", "id AS x", "int(id * id % 17 > 8) AS y")
+    forest = estimators.fit_forest_classifier(TrainingSet.build(rows, "id", "y", ["x"]), ForestSpec(51, max_depth=3))
+    row = rows.where("id = 7")
+    features = forest.space.with_features(row).first().features
+    by_tree = [tree.predictProbability(features)[1] for tree in trees_of(forest)]
+    assert forest.predict(row).first().probability == pytest.approx(np.mean(by_tree), rel=1e-12)
+
+
 def test_a_forest_of_two_rows_predicts_within_their_range(table):
     rows = table("id bigint, y double, podium int", [(1, 18.0, 0), (2, 25.0, 1)])
     points = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["id"]), ForestSpec(trees=50))
