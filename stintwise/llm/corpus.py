@@ -15,6 +15,9 @@ _DEFAULT_BROADCAST_LIMIT = 250_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "4m"
 
+# Writer options for tables of long binary values, since readers hold a whole row group in memory.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``folder/name.parquet``."""

@@ -12,6 +12,7 @@ from stintwise.llm.licenses import scan_licenses
 from stintwise.llm.markov import bootstrap_samples, fit_randomness_model
 from stintwise.llm.mixing import fit_mixture, standard_margins, word_count
 from stintwise.llm.near_duplicates import group_near_duplicates
+from stintwise.llm.packing import pack_documents
 from stintwise.llm.quality import fit_rule_ensemble, score_quality
 from stintwise.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, scan_secrets
 from stintwise.llm.sketches import Similarity
@@ -25,6 +26,7 @@ QUALITY_TEST_FOLD = Fold(modulus=5, remainder=0)
 TOXICITY_TEST_FOLD = Fold(modulus=4, remainder=2)
 DECISION_THRESHOLD = 0.3
 END_OF_DOCUMENT_ID = 2
+SEPARATOR_ID = 1
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -120,3 +122,9 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed("matches.label").alias("labels"),
         F.zeroifnull(F.array_max("matches.coverage")).alias("score"),
     )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with the CRC-32 of its ids."""
+    pieces = pack_documents(load_documents(spark, sf_dir), standard_vocabulary(), SEPARATOR_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

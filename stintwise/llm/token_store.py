@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import Ragged, offsets_of, sliced
+from stintwise.llm.corpus import SMALL_ROW_GROUPS
 from stintwise.llm.huffman import HuffmanCode, limited_code_lengths
 from stintwise.llm.tokenizing import EncoderSource, Vocabulary, encoder_per_worker
 from stintwise.operators.ordering import sort_rows
@@ -30,8 +31,6 @@ _CHUNKS = (
 )
 _CHUNK_TOKENS = 1 << 16
 _DECODE_SLICE_BYTES = 512 << 10
-# Readers hold a row group in memory, and its rows are long.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
 
 
 def _tokenize(
@@ -98,12 +97,12 @@ def write_token_store(
     )
     tokenize = partial(_tokenize, encoder_per_worker(spark, vocabulary), end_id, dtype)
     tokenized = texts.mapInArrow(tokenize, "doc_id long, text_hash long, ids binary")
-    tokens = materialize(tokenized, compression="zstd", **_SMALL_ROW_GROUPS)
+    tokens = materialize(tokenized, compression="zstd", **SMALL_ROW_GROUPS)
     code = HuffmanCode(limited_code_lengths(_global_counts(tokens, n_ids, dtype), max_code_bits))
 
     ordered = sort_rows(tokens, ["doc_id", "text_hash"])
     chunks = ordered.mapInArrow(partial(_encode_shard, code, block_ids, dtype), _CHUNKS)
-    chunks.write.options(**_SMALL_ROW_GROUPS).parquet(join_path(folder, "chunks"))
+    chunks.write.options(**SMALL_ROW_GROUPS).parquet(join_path(folder, "chunks"))
     release(tokens)
 
     # One row per shuffle partition, which bounds this window and the readers' broadcast.
