@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column, where Spark's file reader cannot reach it.
+"""Splitting CSV text that is held in a column into records and fields.
 
 All repetitions are possessive, so matching takes linear time and no stack, however long the text is.
 """
@@ -19,6 +19,8 @@ NOT_A_NUMBER = "nan"
 _QUOTED = r'(?:"[^"]*+")++'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_CLOSED_FIELD = rf'(?:{_QUOTED})?+(?!")[^,]*+'
+_CLOSED_LINE = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
 def split_records(text: ColumnOrName) -> Column:
@@ -31,20 +33,25 @@ def first_record(text: ColumnOrName) -> Column:
     return F.regexp_substr(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD))
 
 
-def split_fields(record: ColumnOrName) -> Column:
-    """The fields of one record, still in their quotes."""
-    record = as_column(record)
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line, given whether one was at its start."""
+    line = as_column(line)
+    from_field_start = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), ~from_field_start.rlike(_CLOSED_LINE)).otherwise(starts_inside)
 
 
-def unquote(field: ColumnOrName) -> Column:
-    """The text of a field: without its enclosing quotes, and with doubled quotes made single."""
-    field = as_column(field)
+def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, r'^"|"\z', "")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def field_values(record: ColumnOrName) -> Column:
+    """The fields of one record, without their enclosing quotes and with doubled quotes made single."""
+    record = as_column(record)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(record, ","))
+
+
 def unless_missing(text: ColumnOrName) -> Column:
     """The text, or null if it is exactly one of the missing-value marks."""
     text = as_column(text)

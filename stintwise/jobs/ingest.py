@@ -1,19 +1,15 @@
 """Loading delivered telemetry files, each of which has its own spelling and order of headers.
 
-A delivery is a row with a ``file_id`` and the whole file in ``csv_text``. A file's header is resolved once,
-to the positions of the wanted columns, and its records are then read by position. Nothing is shuffled.
+A delivery is a row with a ``file_id`` and the whole file in ``csv_text``.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions import csv_text
-from stintwise.functions.common import ColumnOrName
-from stintwise.functions.headers import MERGE_LEFTOVER, pascal_name_of, snake_name, snake_name_of
+from stintwise.functions.headers import MERGE_LEFTOVER, pascal_name_of, snake_name
 from stintwise.jobs.linking import keyed_telemetry
 from stintwise.session import map_concurrently
+from stintwise.sources.csv import CsvTexts, positions_of, values_at
 from stintwise.sources.schemas import TELEMETRY
 from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import write_table
@@ -26,16 +22,11 @@ STINT_COLUMNS = (
 _DELIVERED_COLUMNS = [name for name in STINT_COLUMNS if name in TELEMETRY.columns]
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
-    headers = F.transform(csv_text.split_fields(csv_text.first_record("csv_text")), csv_text.unquote)
-    return files.withColumn("headers", headers).withColumn("snake_names", F.transform("headers", snake_name_of))
-
-
 def describe_headers(files: DataFrame) -> DataFrame:
     """One row per header of each file, with its standard names and whether it is kept, merged or dropped."""
     # Before a plain explode, Spark would parse each header a second time to see whether it is empty.
     each_header = F.posexplode_outer("snake_names").alias("index", "snake_name")
-    columns = _with_headers(files).select("file_id", "headers", "snake_names", each_header).dropna(subset=["index"])
+    columns = CsvTexts(files).headers().select("*", each_header).dropna(subset=["index"])
     column_no, name = F.col("index") + 1, F.col("snake_name")
     treatment = (
         F.when(name.rlike(MERGE_LEFTOVER), "drop")
@@ -52,52 +43,16 @@ def describe_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _positions_of(wanted: Column | str) -> Column:
-    return F.array_compact(F.transform("snake_names", lambda name, index: F.when(name == wanted, index)))
-
-
-def _values_at(positions: ColumnOrName) -> Column:
-    fields = F.transform(positions, lambda index: csv_text.unquote(F.get("fields", index)))
-    return F.array_compact(F.transform(fields, csv_text.unless_missing))
-
-
-def split_files(files: DataFrame, layout: Sequence[Column] = ()) -> DataFrame:
-    """One row per data record, with its ``record_no``, its ``fields``, and what ``layout`` made of its header.
-
-    ``overlong_record`` holds the text of a record that has more fields than its header, and is else null.
-    """
-    layouts = _with_headers(files).select(*files.columns, F.size("headers").alias("width"), *layout)
-    records = (
-        layouts.select("*", F.posexplode(csv_text.split_records("csv_text")).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": csv_text.split_fields("record")})
-    )
-    return records.withColumn("overlong_record", F.when(F.size("fields") > F.col("width"), F.col("record")))
-
-
-def delivered_cells(files: DataFrame) -> DataFrame:
-    """Each value of the records that fit their header, under its standard ``column_name``, whatever the columns."""
-    columns = F.transform(
-        F.array_distinct("snake_names"), lambda name: F.struct(name.alias("title"), _positions_of(name).alias("places"))
-    )
-    records = split_files(files, [columns.alias("columns")]).where(F.isnull("overlong_record"))
-
-    def cell(column: Column) -> Column:
-        return F.struct(column.title, F.get(F.array_remove(_values_at(column.places), csv_text.NOT_A_NUMBER), 0))
-
-    return records.select(F.inline(F.transform("columns", cell)).alias("column_name", "value")).dropna()
-
-
 def parse_files(files: DataFrame) -> DataFrame:
-    """One typed row per record of ``split_files``, with the columns of ``files`` other than the text."""
+    """One typed row per data record, with the columns of ``files`` other than the text."""
     positions = [
-        _positions_of(snake_name(TELEMETRY.header(name))).alias(f"{name}_positions") for name in _DELIVERED_COLUMNS
+        positions_of(snake_name(TELEMETRY.header(name))).alias(f"{name}_positions") for name in _DELIVERED_COLUMNS
     ]
-    texts = split_files(files, positions).select(
+    texts = CsvTexts(files).records(positions).select(
         *[name for name in files.columns if name != "csv_text"],
         "record_no",
         "overlong_record",
-        *[F.get(_values_at(f"{name}_positions"), 0).alias(name) for name in _DELIVERED_COLUMNS],
+        *[F.get(values_at(f"{name}_positions"), 0).alias(name) for name in _DELIVERED_COLUMNS],
     )
     return keyed_telemetry(conform(texts, TELEMETRY))
 

@@ -2,17 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import nested_literal
 from stintwise.functions.csv_text import NOT_A_NUMBER
 from stintwise.functions.numbers import coerce_number
-from stintwise.jobs.ingest import delivered_cells, describe_headers, split_files
-from stintwise.operators.columns import by_position, coalesce_duplicate_columns, normalize_headers, with_costly_columns
+from stintwise.operators.columns import with_costly_columns
 from stintwise.operators.statistics import numeric_profile, text_profile
-from stintwise.session import literal_table
-from stintwise.sources.csv import CsvFiles
+from stintwise.sources.csv import CsvFiles, CsvSource, CsvTexts, positions_of, values_at
 from stintwise.sources.scratch import materialize
 from stintwise.sources.sinks import write_csv, write_table
 
@@ -43,29 +40,35 @@ def profile_cells(cells: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _deliver(profile: DataFrame, quarantine: DataFrame, n_rows: int, output_folder: str) -> DataFrame:
-    profile = materialize(profile)
+def _cells(files: CsvSource) -> DataFrame:
+    """Each value of the records that fit their header, under its standard ``column_name``, whatever the columns."""
+    columns = F.transform(
+        F.array_distinct("snake_names"), lambda name: F.struct(name.alias("title"), positions_of(name).alias("places"))
+    )
+    records = files.records([columns.alias("columns")]).where(F.isnull("overlong_record"))
+
+    def cell(column: Column) -> Column:
+        return F.struct(column.title, F.get(F.array_remove(values_at(column.places), NOT_A_NUMBER), 0))
+
+    return records.select(F.inline(F.transform("columns", cell)).alias("column_name", "value")).dropna()
+
+
+def _run(files: CsvSource, output_folder: str) -> DataFrame:
+    records = materialize(files.records().select(*files.file_key, "record_no", "overlong_record"))
+    names = materialize(files.headers().select(F.explode("snake_names").alias("column_name")).distinct())
+    profile = materialize(profile_cells(_cells(files), names))
+    fits = F.isnull("overlong_record")
     write_csv(profile, output_folder, "column_profile")
-    write_table(quarantine, output_folder, "quarantined_records")
-    logger.info("Profiled %d rows and %d columns", n_rows, profile.count())
+    write_table(records.where(~fits), output_folder, "quarantined_records")
+    logger.info("Profiled %d rows and %d columns", records.where(fits).count(), profile.count())
     return profile
 
 
 def run_profile(spark: SparkSession, path: str, output_folder: str) -> DataFrame:
     """Profile any headed CSV file or folder under standard column names, and quarantine its over-long records."""
-    files = CsvFiles(spark, path)
-    as_read = files.fitting_rows()
-    blanked = by_position(as_read).replace(NOT_A_NUMBER, None).toDF(*as_read.columns)
-    rows = coalesce_duplicate_columns(normalize_headers(blanked))
-    values = by_position(rows).select(F.posexplode(F.array("*")).alias("place", "value")).dropna()
-    cells = values.select(F.get(nested_literal(rows.columns, "array<string>"), "place").alias("column_name"), "value")
-    names = literal_table(spark, [{"column_name": column} for column in rows.columns], "column_name string")
-    return _deliver(profile_cells(cells, names), files.overlong_records(), rows.count(), output_folder)
+    return _run(CsvFiles(spark, path), output_folder)
 
 
 def run_profile_of_deliveries(files: DataFrame, output_folder: str) -> DataFrame:
     """``run_profile`` for files that were delivered as rows with their text in ``csv_text``."""
-    records = materialize(split_files(files).select("file_id", "record_no", "overlong_record"))
-    names = describe_headers(files).select(F.col("snake_name").alias("column_name")).distinct()
-    n_rows = records.where(F.isnull("overlong_record")).count()
-    return _deliver(profile_cells(delivered_cells(files), materialize(names)), records.dropna(), n_rows, output_folder)
+    return _run(CsvTexts(files), output_folder)

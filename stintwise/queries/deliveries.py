@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.jobs import audit, ingest, profile, stints
-from stintwise.sources.csv import read_own_csv
+from stintwise.sources.csv import CsvTexts, read_own_csv
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, RACE_SOURCES, TELEMETRY, TELEMETRY_FILES
 from stintwise.sources.scratch import frees_scratch, scratch_folder
 from stintwise.sources.tables import load_table, load_tables, spread
@@ -25,8 +25,7 @@ def ingest_telemetry_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 @frees_scratch
 def quarantined_telemetry_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered records that have more fields than their header, with their text, for the vendor to fix."""
-    records = ingest.split_files(load_table(spark, sf_dir, TELEMETRY_FILES))
-    return records.select("file_id", "record_no", "overlong_record").dropna()
+    return CsvTexts(load_table(spark, sf_dir, TELEMETRY_FILES)).overlong_records()
 
 
 @frees_scratch

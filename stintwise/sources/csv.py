@@ -1,21 +1,23 @@
-"""Reading headed CSV.
+"""Reading headed CSV, each file by its own header.
 
-Quoted fields may hold line breaks, so Spark reads each file in one task. Large tables should come as a
-folder of files; those that this library writes are cut into files of bounded size.
+A header is data here, not schema. It is resolved once per file, to the positions of the wanted columns, and the file's
+records are then read by position. So neither the plan nor the number of jobs depends on how many headers there are.
 """
 
-import csv
-import io
-import re
-from collections import Counter
-from functools import reduce
-from urllib.parse import unquote
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.functions.csv_text import BYTE_ORDER_MARK, split_fields
+from stintwise.functions import csv_text
+from stintwise.functions.common import ColumnOrName, evaluate_once, nested_literal
+from stintwise.functions.headers import snake_name_of
+from stintwise.operators.columns import with_costly_columns
 from stintwise.operators.filters import blank_missing_marks
+from stintwise.sources.csv_splits import scan_lines, scan_records
 from stintwise.sources.schemas import Table
 
 # RFC 4180 quoting, with white space and the microseconds of a time left as they are.
@@ -27,89 +29,148 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Set to "false" where no field holds a line break: Spark can then split one large file over many tasks.
-LINE_BREAKS_SETTING = "spark.stintwise.csv.lineBreaksInFields"
+# More distinct headers than this mean that some files start with data.
+MAX_COLUMNS = 10_000
 
 
-def _literal_path(uri: str) -> str:
-    """A listed file's URI as a path that a reader does not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def positions_of(snake_name: Column | str) -> Column:
+    """For a layout: where the columns with this standard name stand in the file."""
+    return F.array_compact(F.transform("snake_names", lambda name, position: F.when(name == snake_name, position)))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files below a path, grouped by their first line. Spark's own listing of them bounds the result."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) <= 1:
-        return [[path]]
-    openings = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-    first_lines = openings.groupBy("_metadata.file_path").agg(F.first(F.xxhash64("value")))
-    groups: dict[int, list[str]] = {}
-    for uri, line_hash in sorted(first_lines.collect()):
-        groups.setdefault(line_hash, []).append(_literal_path(uri))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+def values_at(positions: ColumnOrName) -> Column:
+    """For a record: its fields at the positions, from left to right, without the missing ones."""
+    return F.array_compact(F.transform(positions, lambda position: csv_text.unless_missing(F.get("fields", position))))
 
 
-def _records(spark: SparkSession, paths: list[str], names: list[str], header: bool = True) -> DataFrame:
-    """The records' fields by position, and in ``_ragged`` the whole text of those with more or fewer fields."""
-    options = {**DIALECT, "header": header, "multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
-    # Spark notices a record of the wrong length only if it splits all of its fields.
-    reader = spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_ragged")
-    return reader.schema(", ".join(f"{name} string" for name in [*names, "_ragged"])).csv(paths)
+class CsvSource(ABC):
+    """Headed CSV files, wherever their text lies. The columns ``file_key`` tell them apart."""
 
+    file_key: tuple[str, ...]
 
-def _headers(spark: SparkSession, paths: list[str]) -> list[str]:
-    opening = _records(spark, paths, ["only_field"], header=False).first()
-    if opening is None:
-        raise ValueError(f"{paths[0]} has no header")
-    only_field, record = ((text or "").lstrip(BYTE_ORDER_MARK) for text in opening)
-    return next(filter(None, csv.reader(io.StringIO(record, newline=""))), [only_field])
+    def __init__(self, files: DataFrame, header: Column):
+        self._file_columns = files.columns
+        headed = files.withColumn("headers", csv_text.field_values(header))
+        self._files = headed.withColumn("snake_names", F.transform("headers", snake_name_of))
 
+    @abstractmethod
+    def _with_records(self, files: DataFrame) -> DataFrame:
+        """Each of these rows once per data record of its file, with ``record_no``, ``record`` and ``is_unclosed``."""
 
-class CsvFiles:
-    """A CSV file, or a folder of them, each read by its own header, as text columns with missing marks as null.
+    def headers(self) -> DataFrame:
+        """Per file that has a header: its ``headers`` as they are written, and their standard ``snake_names``."""
+        return self._files.select(*self.file_key, "headers", "snake_names")
 
-    The columns carry the files' own headers, even repeated ones, which Spark's reader would rename. A file that
-    lacks a column has nulls in it, and so has a record with fewer fields than its header.
+    def records(self, layout: Sequence[Column] = ()) -> DataFrame:
+        """One row per data record, with its ``record_no``, its ``fields``, and what ``layout`` made of its header.
+
+        ``width`` counts the header's fields. ``overlong_record`` is null, or the text of a record that does not end
+        where it should: it has more fields than its header, or a quote that is never closed.
+        """
+        layouts = self._files.select(*self._file_columns, F.array_size("headers").alias("width"), *layout)
+        records = with_costly_columns(self._with_records(layouts), {"fields": csv_text.field_values("record")})
+        is_overlong = F.col("is_unclosed") | (F.size("fields") > F.col("width"))
+        return records.withColumn("overlong_record", F.when(is_overlong, F.col("record")))
+
+    def overlong_records(self) -> DataFrame:
+        """The file, number and text of each over-long record, for a quarantine."""
+        return self.records().select(*self.file_key, "record_no", "overlong_record").dropna(subset=["overlong_record"])
+
+    def distinct_over_files(self, per_column: Column) -> list:
+        """The distinct entries of an array that is made from each header, in the order of their first appearance."""
+        entries = self.headers().select(*self.file_key, F.posexplode(per_column).alias("position", "entry"))
+        firsts = entries.groupBy("entry").agg(F.min(F.struct(*self.file_key, "position")).alias("first"))
+        found = firsts.orderBy("first").limit(MAX_COLUMNS + 1).collect()
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"The files have over {MAX_COLUMNS} different columns; do they all start with a header?")
+        return [entry for entry, _ in found]
+
+
+class CsvTexts(CsvSource):
+    """Files that were delivered as rows, with a ``file_id`` and the whole text in ``csv_text``. Nothing is shuffled.
+
+    The records keep their file's other columns. A quote that is never closed counts as an ordinary character.
     """
 
+    file_key = ("file_id",)
+
+    def __init__(self, files: DataFrame):
+        super().__init__(files, csv_text.first_record("csv_text"))
+
+    def _with_records(self, files: DataFrame) -> DataFrame:
+        records = files.select("*", F.posexplode(csv_text.split_records("csv_text")).alias("record_no", "record"))
+        data = records.drop("csv_text").where(F.col("record_no") > 0)
+        return data.withColumns({"record_no": F.col("record_no").cast("bigint"), "is_unclosed": F.lit(False)})
+
+
+def _file_name(path: str) -> Column:
+    # A path is a URI, in which a plus sign stands for itself.
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+class CsvFiles(CsvSource):
+    """A CSV file, or a folder of them, read in one scan. Large files are shared among tasks, whatever they quote."""
+
+    file_key = ("file_path",)
+
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._names: dict[tuple[str, int], str] = {}
-        parts = [self._read_group(paths) for paths in _files_by_header(spark, path)]
-        self._records = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-
-    def _name_columns(self, headers: list[str]) -> list[str]:
-        """Working names, which are the same in all files for the n-th column under one header."""
-        seen, names = Counter(), []
-        for header in headers:
-            seen[header] += 1
-            names.append(self._names.setdefault((header, seen[header]), f"_c{len(self._names)}"))
-        return names
-
-    def _read_group(self, paths: list[str]) -> DataFrame:
-        names = self._name_columns(_headers(self._spark, paths))
-        records = _records(self._spark, paths, names)
-        is_overlong = F.size(split_fields("_ragged")) > len(names)
-        # Spark refuses a scan of the ragged records alone, so the first field is asked for with them.
-        overlong = F.when(is_overlong, F.coalesce("_ragged", names[0]))
-        return records.select(*names, overlong.alias("overlong_record"), F.col("_metadata.file_name"))
-
-    def _under_headers(self, condition: Column) -> DataFrame:
-        rows = self._records.where(condition).select(*self._names.values())
-        return blank_missing_marks(rows.toDF(*[header for header, _ in self._names]))
-
-    def rows(self) -> DataFrame:
-        """All records. One with more fields than its header fails the job that reads it, as its values are shifted."""
-        complaint = F.concat("file_name", F.lit(" has a record with more fields than its header: "), "overlong_record")
-        return self._under_headers(F.isnull(F.assert_true(F.isnull("overlong_record"), complaint)))
+        self._path = path
+        self._lines = scan_lines(spark, path)
+        self._scanned = scan_records(self._lines)
+        super().__init__(self._scanned.headers.withColumnRenamed("record", "header_record"), F.col("header_record"))
+
+    def _with_records(self, files: DataFrame) -> DataFrame:
+        return self._scanned.data.join(files.drop("header_record"), "file_path", "left")
+
+    def listing(self) -> DataFrame:
+        """The ``file_path`` and ``file_name`` of all files. Only Spark's listing, and no scan, has the empty ones."""
+        paths = pa.table({"file_path": pa.array(self._lines.inputFiles(), pa.string())})
+        # A scan writes a URI without a host with one slash, the listing with three.
+        as_scanned = F.regexp_replace("file_path", "^([^:/]+):///", "$1:/").alias("file_path")
+        listed = self._lines.sparkSession.createDataFrame(paths)
+        return listed.select(as_scanned, _file_name("file_path").alias("file_name"))
+
+    @staticmethod
+    def _column_keys() -> Column:
+        """What makes a column the same in two files: its header, and how many columns before it have that header."""
+
+        def key(header: Column, position: Column) -> Column:
+            repeats = position - F.size(F.array_remove(F.slice("headers", 1, position), header))
+            return F.struct(header.alias("header"), repeats.alias("repeats"))
+
+        return F.transform("headers", key)
+
+    @cached_property
+    def _columns(self) -> list[Row]:
+        if columns := self.distinct_over_files(self._column_keys()):
+            return columns
+        raise ValueError(f"{self._path} has no header")
+
+    def _under_headers(self, condition: Column, number_as: str | None) -> DataFrame:
+        wanted = nested_literal([key.asDict() for key in self._columns], "array<struct<header: string, repeats: int>>")
+        places = evaluate_once(
+            self._column_keys(), lambda keys: F.transform(wanted, lambda key: F.array_position(keys, key) - 1)
+        )
+        records = self.records([places.cast("array<int>").alias("places")]).where(condition)
+        columns = {f"get(fields, places[{number}])": key.header for number, key in enumerate(self._columns)}
+        if number_as:
+            columns = {"record_no": number_as} | columns
+        return blank_missing_marks(records.selectExpr(*columns).toDF(*columns.values()))
+
+    def rows(self, number_as: str | None = None) -> DataFrame:
+        """All records as text columns with missing marks as null, after their number in the file if that is named.
+
+        The columns carry the files' own headers, even repeated ones, which Spark's reader would rename. A file that
+        lacks a column has nulls in it, and so has a short record. An over-long one fails the job that reads it, as its
+        values are shifted.
+        """
+        fault = F.expr("IF(is_unclosed, 'a quote that is never closed', 'a record with more fields than its header')")
+        complaint = F.concat(_file_name("file_path"), F.lit(" has "), fault, F.lit(": "), "overlong_record")
+        return self._under_headers(F.isnull(F.assert_true(F.isnull("overlong_record"), complaint)), number_as)
 
     def fitting_rows(self) -> DataFrame:
-        """The records that ``overlong_records`` leaves."""
-        return self._under_headers(F.isnull("overlong_record"))
-
-    def overlong_records(self) -> DataFrame:
-        """The ``file_name`` and text of each record with more fields than its header, for a quarantine."""
-        return self._records.select("file_name", "overlong_record").dropna()
+        """The ``rows`` that ``overlong_records`` leaves."""
+        return self._under_headers(F.isnull("overlong_record"), None)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +179,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_own_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read back a table that was written under its CSV headers. A wrong header or value is an error."""
+    """Read back a table that ``write_csv`` cut into files of bounded size. A wrong header or value is an error."""
     schema = ", ".join(f"`{table.header(name)}` {data_type}" for name, data_type in table.columns.items())
     reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
     return blank_missing_marks(reader.schema(schema).csv(path).toDF(*table.columns))

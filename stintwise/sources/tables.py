@@ -34,7 +34,8 @@ class SourceError(Exception):
     """A source table, or a column that it must have, is missing."""
 
 
-def _convert(name: str, actual: str, declared: str) -> Column:
+def convert(name: str, actual: str, declared: str) -> Column:
+    """A column as the declared type, with null for a value that cannot be read as one."""
     if actual == STRING and declared == DOUBLE:
         return coerce_number(name)
     if actual == STRING and declared in (BIGINT, INT):
@@ -55,7 +56,7 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     df = drop_matching_columns(coalesce_duplicate_columns(df, _MERGED_TO_LARGEST), MERGE_LEFTOVER)
     actual = dict(df.dtypes)
     mistyped = [name for name, declared in table.columns.items() if actual.get(name, declared) != declared]
-    return rewrite_columns(df, mistyped, lambda name: _convert(name, actual[name], table.columns[name]))
+    return rewrite_columns(df, mistyped, lambda name: convert(name, actual[name], table.columns[name]))
 
 
 def infer_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,7 +69,7 @@ def infer_types(df: DataFrame, names: Sequence[str]) -> DataFrame:
         for name, (n_values, n_integers, n_numbers) in zip(names, batched(counts, 3))
         if n_numbers == n_values
     }
-    return rewrite_columns(df, types, lambda name: _convert(name, STRING, types[name]))
+    return rewrite_columns(df, types, lambda name: convert(name, STRING, types[name]))
 
 
 def require_columns(df: DataFrame, table_name: str, names: tuple[str, ...]) -> None:
@@ -121,7 +122,7 @@ def load_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, folder: str, *tables: Table) -> dict[str, DataFrame]:
-    """Load several declared tables, keyed by name. Only their headers are read now."""
+    """Load several declared tables side by side, keyed by name."""
     loaded = map_concurrently(spark, lambda table: load_table(spark, folder, table), tables)
     return {table.name: df for table, df in zip(tables, loaded)}
 

@@ -4,14 +4,16 @@ import contextlib
 import csv
 import io
 import os
+import uuid
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(name: str) -> str:
@@ -79,6 +81,18 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextlib.contextmanager
+def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the ids of the Spark jobs that the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def read_csv_files(path: str | Path) -> list[dict[str, str]]:
     """The records of a folder of CSV files, read in name order without Spark."""
     texts = [file.read_bytes().decode() for file in sorted(Path(path).glob("part-*.csv"))]
