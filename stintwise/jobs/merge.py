@@ -11,7 +11,7 @@ from stintwise.functions.numbers import Range
 from stintwise.jobs.linking import NAME_KEY, keyed_races, keyed_telemetry, named_drivers
 from stintwise.operators.columns import select_existing
 from stintwise.operators.filters import filter_equals_ci, filter_range
-from stintwise.operators.joins import enrich, lookup_dimensions, restrict_by_dimension
+from stintwise.operators.joins import enrich, join_many_to_many, lookup_dimensions, restrict_by_dimension
 from stintwise.operators.ordering import sort_rows
 from stintwise.sources.files import exists, join_path
 from stintwise.sources.schemas import RAW_STOPS, TELEMETRY_MEASURES
@@ -54,7 +54,8 @@ def describe_results(results: DataFrame, sources: Sources, years: Range = rules.
 
 
 def _merge(results: DataFrame, sources: Sources, years: Range) -> DataFrame:
-    stops = describe_results(results, sources, years).join(sources["pit_stops"], list(rules.DRIVE_IDS))
+    described = describe_results(results, sources, years)
+    stops = join_many_to_many(described, sources["pit_stops"], rules.DRIVE_IDS, left_keys=results)
     stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
     stints = keyed_telemetry(filter_range(sources["telemetry"], {"season": years}))
     merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY)

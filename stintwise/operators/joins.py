@@ -1,6 +1,6 @@
 """Joins, written so that adaptive execution can split a hot key over many tasks.
 
-None of them forces a broadcast: Spark broadcasts a side that it has measured as small.
+Spark broadcasts a side that it has measured as small. Only a short, counted list of hot keys is broadcast by force.
 """
 
 import math
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from stintwise.functions.common import all_of
 from stintwise.operators.sizing import group_limit
 from stintwise.session import shuffle_partitions
-from stintwise.sources.scratch import materialize, materialize_if_any
+from stintwise.sources.scratch import materialize
 
 _CELL = ("_left_piece", "_right_piece")
 # Cells go to tasks by a hash, which is even only if a task has room for many.
 _CELLS_PER_TASK = 16
+_MAX_BROADCAST_KEYS = 100_000
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,20 +58,28 @@ def lookup_dimensions(facts: DataFrame, lookups: Sequence[tuple[DataFrame, str]]
     return facts
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many pairs for one task, and into how many pieces to cut each of their sides."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that give too many rows for one task, and into how many pieces to cut each side; None if there are none.
+
+    A key without a partner, which includes one with a null, has no pieces on the right.
+    """
+    limit = group_limit(left)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)).dropna())
     is_left, n_left, n_right = map(F.col, ("_is_left", "_n_left", "_n_right"))
-    sizes = sides.dropna().groupBy(*keys).agg(
+    sizes = sides.groupBy(*keys).agg(
         F.count_if(is_left).cast("double").alias("_n_left"), F.count_if(~is_left).cast("double").alias("_n_right")
     )
-    cell_pairs = max(group_limit(left) / _CELLS_PER_TASK, 1)
+    hot = sizes.where(n_left * F.greatest(n_right, F.lit(1)) > limit)
+    if not (n_hot := hot.count()):
+        return None
+    cell_pairs = max(limit / _CELLS_PER_TASK, 1)
     right_rows = F.least(n_right, F.greatest(F.lit(math.sqrt(cell_pairs)), cell_pairs / n_left))
-    return sizes.where(n_left * n_right > group_limit(left)).select(
-        *keys,
+    pieces = [
         F.ceil(n_left * right_rows / cell_pairs).alias("_left_pieces"),
-        F.ceil(n_right / right_rows).alias("_right_pieces"),
-    )
+        F.ceil(F.try_divide(n_right, right_rows)).alias("_right_pieces"),
+    ]
+    grids = materialize(hot.select(*keys, *pieces))
+    return F.broadcast(grids) if n_hot <= _MAX_BROADCAST_KEYS else grids
 
 
 def _dealt_into_cells(rows: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
@@ -85,20 +94,28 @@ def _dealt_into_cells(rows: DataFrame, grids: DataFrame, keys: list[str], own: s
     return cells.repartition(shuffle_partitions(rows.sparkSession), *keys, *_CELL)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", left_keys: DataFrame | None = None
+) -> DataFrame:
     """An inner or left equi-join in which a key may be frequent on either side, or on both.
 
     Adaptive execution sizes a key by its input, not by its product, and never splits the right of a left join. So
     the pairs per key are counted first, and a key with too many is cut into a grid of cells that are joined apart.
+    ``left_keys`` may name a table that has the left side's keys as often, but is cheaper to read.
     """
     keys = list(keys)
-    grids = materialize_if_any(_hot_key_grids(left, right, keys))
+    grids = _hot_key_grids(left if left_keys is None else left_keys, right, keys)
     if grids is None:
         return left.join(right, keys, how)
-    cold = left.join(grids, keys, "left_anti").join(right.join(grids, keys, "left_anti"), keys, how)
-    hot_left = _dealt_into_cells(left, grids, keys, "left", "right")
+    cold = attach(left, grids, keys, "left_anti").join(right.join(grids, keys, "left_anti"), keys, how)
+    has_partners = F.isnotnull("_right_pieces")
+    hot_left = _dealt_into_cells(left, grids.where(has_partners), keys, "left", "right")
     hot_right = _dealt_into_cells(right, grids, keys, "right", "left")
-    return cold.unionByName(hot_left.join(hot_right.hint("merge"), [*keys, *_CELL]).drop(*_CELL))
+    joined = cold.unionByName(hot_left.join(hot_right.hint("merge"), [*keys, *_CELL]).drop(*_CELL))
+    if how == "inner":
+        return joined
+    alone = attach(left, grids.where(~has_partners), keys, "left_semi")
+    return joined.unionByName(alone, allowMissingColumns=True)
 
 
 def enrich(rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail") -> DataFrame:

@@ -11,6 +11,7 @@ from stintwise.operators.joins import enrich
 from stintwise.operators.ordering import ordinal_rank
 from stintwise.operators.sizing import GROUP_LIMIT_SETTING
 from stintwise.queries.catalog import QUERIES
+from stintwise.sources import schemas
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import load_race_sources
 from tests.helpers import plan_of, rows_of
@@ -61,6 +62,26 @@ def test_a_key_that_is_hot_on_both_sides_is_split(spark, configure, value):
     assert max(tasks) < sum(tasks) / 5
 
 
+@pytest.mark.parametrize("driver_id", [7, 99], ids=["with telemetry", "without a name to find telemetry by"])
+def test_the_merge_splits_a_drive_that_is_entered_and_reported_very_often(spark, table, configure, driver_id):
+    configure("spark.sql.files.minPartitionNum", 32)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [
+        (schemas.CONSTRUCTORS, [(1, "corvessa")]),
+        (schemas.CIRCUITS, [(1, "Monza")]),
+        (schemas.STATUSES, [(1, "Finished")]),
+        (schemas.DRIVERS, [(7, "Ana", "Vel")]),
+        (schemas.RACES, [(1, 2021, "A", 1), (2, 2021, "B", 1)]),
+        (schemas.RACE_RESULTS, [(number, 1 + number // 1000, driver_id, 1, 1) for number in range(1001)]),
+        (schemas.PIT_STOPS, [(1 + lap // 1000, driver_id, 1, lap) for lap in range(1001)]),
+        (schemas.TELEMETRY, [(2021, "A", "Ana Vel")]),
+    ]
+    merged = merge.merge_sources({declared.name: table(declared.schema, own) for declared, own in rows})
+    tasks = merged.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(tasks) == 1000 * 1000 + 1
+    assert max(tasks) < sum(tasks) / 5
+
+
 def test_the_merge_reads_and_stores_only_what_its_team_needs(spark, folder, configure, monkeypatch):
     def spy(df):
         steps.append(df)
