@@ -60,11 +60,11 @@ REPORT_BOUNDS = {
     "grid_position": rules.GRID_SLOTS,
 }
 
-_MEDIAN_FILLED = (
+MEDIAN_FILLED = (
     "race_points", "finish_position", "pit_seconds", "air_temp_c", "track_temp_c", "humidity_pct",
     "wind_speed_kmh", "avg_pit_stop_time", "stint_length", "total_pit_stops",
 )
-_MODE_FILLED = ("tire_compound", "driver_name", "driver_code", "locality", "country", "status_text")
+MODE_FILLED = ("tire_compound", "driver_name", "driver_code", "locality", "country", "status_text")
 _WHOLE_NUMBERS = ("finish_position", "stint_length", "total_pit_stops")
 
 REPORT_MEASURES = (
@@ -89,12 +89,20 @@ def standardize_records(raw: DataFrame) -> DataFrame:
 
 
 def _filled_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows of real stints, with gaps filled by season medians and commonest values."""
+    """The rows with gaps filled by season medians and commonest values."""
     # Whole numbers are rounded only at the end, so a stint that is given half a lap does not count as empty.
     df = rewrite_columns(materialize(standardized), _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
-    df = impute_mode(df, existing(df, _MODE_FILLED), scope)
-    df = impute_group_median(df, existing(df, _MEDIAN_FILLED), existing(df, ["season"]), scope)
-    return drop_sentinel_rows(df, ["stint_length"])
+    df = impute_mode(df, existing(df, MODE_FILLED), scope)
+    return impute_group_median(df, existing(df, MEDIAN_FILLED), existing(df, ["season"]), scope)
+
+
+def _real_stints(filled: DataFrame) -> DataFrame:
+    return drop_sentinel_rows(filled, ["stint_length"])
+
+
+def complete_records(filled: DataFrame) -> DataFrame:
+    """Of rows whose gaps have been filled, the complete ones of real stints, with their whole numbers rounded."""
+    return rewrite_columns(_real_stints(filled).dropna(), _WHOLE_NUMBERS, round_to_integer)
 
 
 def clean_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +110,7 @@ def clean_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     With ``scope``, such as ``["team"]``, each group is filled from its own rows only.
     """
-    return rewrite_columns(_filled_records(standardized, scope).dropna(), _WHOLE_NUMBERS, round_to_integer)
+    return complete_records(_filled_records(standardized, scope))
 
 
 def incomplete_rows_by_column(standardized: DataFrame) -> DataFrame:
@@ -113,7 +121,8 @@ def incomplete_rows_by_column(standardized: DataFrame) -> DataFrame:
     """
     names = standardized.columns
     gaps = ", ".join(f"{quoted(name)} IS NULL" for name in names)
-    marked = _filled_records(standardized).selectExpr(f"array({gaps}) AS gaps", "size(array_remove(gaps, false)) AS n")
+    reached = _real_stints(_filled_records(standardized))
+    marked = reached.selectExpr(f"array({gaps}) AS gaps", "size(array_remove(gaps, false)) AS n")
     per_column = [
         F.struct(F.lit(name), F.expr(f"count_if(gaps[{place}])"), F.expr(f"count_if(gaps[{place}] AND n = 1)"))
         for place, name in enumerate(names)

@@ -1,7 +1,7 @@
 """The predictive job: models of race points and podium finishes, measured on held-out rows."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.ml.functions import vector_to_array
@@ -36,8 +36,8 @@ from stintwise.sources.tables import Sources
 POINTS, PODIUM = "race_points", "is_podium"
 FEATURES = (*rules.NUMERIC_FEATURES, *rules.CATEGORICAL_FEATURES)
 OUTCOME_FOREST = ForestSpec(trees=400)
+ROW_LABELS = (*rules.DRIVE_NAMES, "stop_no", "stint")
 
-_ROW_LABELS = (*rules.DRIVE_NAMES, "stop_no", "stint")
 _ROW_KEY = "row_key"
 
 
@@ -59,7 +59,7 @@ class Task:
     def held_out(self, fitters: Mapping[str, Callable[[TrainingSet], Regressor | Classifier]]) -> DataFrame:
         """Fit the models side by side, and return their scores of the test rows, told apart by ``model``."""
         test_rows = self.rows.where(F.col("is_test"))
-        inputs = [name for name in test_rows.columns if name != self.target]
+        inputs = [name for name in test_rows.columns if name not in (self.target, *rules.DRIVE_NAMES)]
 
         def score(name: str) -> DataFrame:
             return materialize(fitters[name](self.training).predict(test_rows).drop(*inputs))
@@ -69,10 +69,11 @@ class Task:
 
 @dataclass(frozen=True)
 class Comparison:
-    """Each model's metrics on the test rows, and the classifiers' ROC curves."""
+    """Each model's metrics on the test rows, the classifiers' ROC curves, and by task the scored test rows."""
 
     metrics: DataFrame
     roc_curves: DataFrame
+    held_out: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Comparison":
@@ -84,7 +85,7 @@ class Comparison:
 
 
 def _model_inputs(analysis: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    return blank_non_finite(select_existing(analysis, [*_ROW_LABELS, POINTS, PODIUM, *features]))
+    return blank_non_finite(select_existing(analysis, [*ROW_LABELS, POINTS, PODIUM, *features]))
 
 
 def modelling_rows(analysis: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -150,7 +151,8 @@ def compare_regressors(rows: DataFrame, forest: ForestSpec = OUTCOME_FOREST) ->
         return skipped
     scores = task.held_out({"linear": fit_linear, "forest": partial(fit_forest_regressor, forest=forest)})
     measured = metrics.regression_metrics(scores, POINTS, "prediction", ["model"]).withColumnRenamed("n_rows", "n_test")
-    return replace(skipped, metrics=_metric_rows("regression", task, measured, metrics.REGRESSION_METRICS))
+    listed = _metric_rows("regression", task, measured, metrics.REGRESSION_METRICS)
+    return replace(skipped, metrics=listed, held_out={"regression": scores})
 
 
 def compare_classifiers(rows: DataFrame, forest: ForestSpec = OUTCOME_FOREST) -> Comparison:
@@ -165,7 +167,7 @@ def compare_classifiers(rows: DataFrame, forest: ForestSpec = OUTCOME_FOREST) ->
         .withColumn("n_test", F.col("n_positive") + F.col("n_negative"))
     )
     names = [*metrics.CLASSIFICATION_METRICS, "roc_auc"]
-    return Comparison(_metric_rows("classification", task, measured, names), roc.curve())
+    return Comparison(_metric_rows("classification", task, measured, names), roc.curve(), {"classification": scores})
 
 
 def compare_models(analysis: DataFrame, forest: ForestSpec = OUTCOME_FOREST) -> Comparison:
@@ -177,7 +179,8 @@ def compare_models(analysis: DataFrame, forest: ForestSpec = OUTCOME_FOREST) ->
     points, podiums = map_concurrently(
         rows.sparkSession, lambda compare: compare(rows, forest), [compare_regressors, compare_classifiers]
     )
-    return Comparison(checkpoint(points.metrics.unionByName(podiums.metrics)), podiums.roc_curves)
+    measured = checkpoint(points.metrics.unionByName(podiums.metrics))
+    return Comparison(measured, podiums.roc_curves, points.held_out | podiums.held_out)
 
 
 def run_predict(analysis: DataFrame, output_folder: str, forest: ForestSpec = OUTCOME_FOREST) -> Comparison:

@@ -32,12 +32,12 @@ class PrepareOutput:
     grid_conflicts: DataFrame
 
 
-def prepare_table(raw: DataFrame, grids: DataFrame | Sources, scope: Sequence[str] = ()) -> DataFrame:
-    """Clean a raw table, derive its features, and add the grid slot and the track type.
+def finish_table(clean: DataFrame, grids: DataFrame | Sources, scope: Sequence[str] = ()) -> DataFrame:
+    """Derive the features of clean rows, which must hold whole races, and add the grid slot and the track type.
 
     ``grids`` is a whole ``grid_lookup``, or the sources from which to look up only this table's drives.
     """
-    clean = materialize(clean_records(standardize_records(raw), scope).drop("fast_lap_attempts", "position_changes"))
+    clean = materialize(clean.drop("fast_lap_attempts", "position_changes"))
     lookup = grids if isinstance(grids, DataFrame) else grid_lookup(grids, wanted_by=clean)
     drives = with_grid_position(drive_features(clean, scope), lookup).drop("n_grids")
     rows = with_drive_features(clean, drives, scope)
@@ -45,6 +45,11 @@ def prepare_table(raw: DataFrame, grids: DataFrame | Sources, scope: Sequence[st
     return rows.withColumn("track_type", kind)
 
 
+def prepare_table(raw: DataFrame, grids: DataFrame | Sources, scope: Sequence[str] = ()) -> DataFrame:
+    """The analysis table of a raw table: its rows standardised, cleaned and given to ``finish_table``."""
+    return finish_table(clean_records(standardize_records(raw), scope), grids, scope)
+
+
 @frees_scratch
 def analysis_table(
     spark: SparkSession, input_folder: str, team: str = rules.STUDIED_TEAM, years: Range = rules.STUDY_YEARS
@@ -64,7 +69,11 @@ def run_prepare(spark: SparkSession, raw_path: str, lookup_folder: str, output_f
     return output
 
 
+def all_teams_table(sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
+    """Every team's analysis table, each cleaned and measured against its own rows, with its handle in ``team``."""
+    return prepare_table(merge_all_teams(sources, years), grid_lookup(sources), scope=["team"])
+
+
 def run_prepare_all_teams(sources: Sources, output_folder: str, years: Range = rules.STUDY_YEARS) -> DataFrame:
-    """Store every team's analysis table, each cleaned and measured against its own rows, by season."""
-    analysis = prepare_table(merge_all_teams(sources, years), grid_lookup(sources), scope=["team"])
-    return write_table(analysis, output_folder, ALL_TEAMS_TABLE, partition_by="season")
+    """Store ``all_teams_table`` by season."""
+    return write_table(all_teams_table(sources, years), output_folder, ALL_TEAMS_TABLE, partition_by="season")

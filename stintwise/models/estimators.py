@@ -6,14 +6,14 @@ import random
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.models.features import FeatureSpace
 from stintwise.models.forests import ForestClassifier, ForestRegressor
+from stintwise.models.least_squares import fit_least_squares
 from stintwise.session import map_concurrently
 from stintwise.sources.files import join_path, publish_text, read_text
 from stintwise.sources.scratch import checkpoint
@@ -31,10 +32,6 @@ _PARTITION_ROWS = 250_000
 _MIN_GROVE_TREES = 25
 _MAX_GROVES = 8
 
-# One-hot slots are collinear, so least squares has many solutions. This penalty is far too small to move
-# a prediction; it only selects the solution with the smallest coefficients.
-_TIE_BREAK_PENALTY = 1e-9
-
 # Multiples of this add up exactly in any order, so equally good splits tie the same way on every run.
 _WEIGHT_STEP = 2.0**-22
 
@@ -86,10 +83,10 @@ def _lay_out(examples: DataFrame, key: str, n_rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as ``features`` and ``label``, stored once in a repeatable layout for several models to share."""
+    """Training rows as ``values`` and ``label``, stored once in a repeatable layout for several models to share."""
 
     space: FeatureSpace
-    rows: DataFrame
+    examples: DataFrame
     n_rows: int
     n_positive: int
     mid_range: float
@@ -104,8 +101,13 @@ class TrainingSet:
         n_rows, n_positive, mid_range = train.agg(F.count("*"), F.count_if(label == 1), mid_range).first()
         space = FeatureSpace.fit(train, numeric, categorical, known_rows=n_rows)
         examples = space.with_values(train).select(key, "values", label.alias("label"))
-        rows = space.expand(checkpoint(_lay_out(examples, key, n_rows).drop(key))) if space.size else examples
-        return cls(space, rows, n_rows, n_positive, mid_range)
+        stored = checkpoint(_lay_out(examples, key, n_rows).drop(key)) if space.size else examples
+        return cls(space, stored, n_rows, n_positive, mid_range)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The examples as MLlib takes them, with ``features`` and ``label``."""
+        return self.space.expand(self.examples)
 
     @property
     def can_regress(self) -> bool:
@@ -126,6 +128,12 @@ class TrainingSet:
         return self.rows.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
 
 
+def mean_within_range(scores: list[Column], shares: Sequence[float]) -> Column:
+    """The weighted mean of the scores, which rounding never takes outside their own range."""
+    mean = sum(score * share for score, share in zip(scores, shares))
+    return F.least(F.greatest(mean, F.array_min(F.array(scores))), F.array_max(F.array(scores)))
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """MLlib models whose scores are averaged, their feature space, and the ``offset`` that was taken off the labels.
@@ -142,12 +150,13 @@ class FittedModel:
         return self.parts[0].hasParam("numTrees")
 
     @property
-    def _shares(self) -> list[float]:
+    def shares(self) -> list[float]:
+        """The weight of each part in the mean."""
         sizes = [part.getNumTrees if self._is_forest else 1 for part in self.parts]
         return [size / sum(sizes) for size in sizes]
 
     def _with_mean(self, df: DataFrame, score: Column, name: str) -> DataFrame:
-        """Add the parts' weighted mean of a score, which rounding never takes outside their own range."""
+        """Add the parts' weighted mean of a score."""
         rows = self.space.with_values(df)
         if self._is_forest:
             # Similar rows take the same paths through the trees, which then stay in the processor's cache.
@@ -156,13 +165,11 @@ class FittedModel:
         for number, part in enumerate(self.parts):
             scored = part.transform(scored).select(*scored.columns, score.alias(f"_score{number}"))
             scores.append(F.col(f"_score{number}"))
-        mean = sum(each * share for each, share in zip(scores, self._shares))
-        lowest, highest = F.array_min(F.array(scores)), F.array_max(F.array(scores))
-        return scored.select(*df.columns, F.least(F.greatest(mean, lowest), highest).alias(name))
+        return scored.select(*df.columns, mean_within_range(scores, self.shares).alias(name))
 
     def importances(self) -> defaultdict[str, float]:
         """For a forest, each feature's share of the impurity reduction, a category's slots added up."""
-        gains = sum(part.featureImportances.toArray() * share for part, share in zip(self.parts, self._shares))
+        gains = sum(part.featureImportances.toArray() * share for part, share in zip(self.parts, self.shares))
         shares = iter((gains / (gains.sum() or 1.0)).tolist())
         return defaultdict(float, {column: sum(islice(shares, width)) for column, width in self.space.widths.items()})
 
@@ -203,7 +210,9 @@ class Classifier(FittedModel):
 
 def fit_linear(training: TrainingSet) -> Regressor:
     """Least squares with an intercept, from normal equations gathered in a single pass."""
-    return Regressor(training.space, [LinearRegression(regParam=_TIE_BREAK_PENALTY).fit(training.rows)])
+    space, centred = training.space, F.col("label") - training.mid_range
+    model = fit_least_squares(training.examples, space.entries(), space.size, centred)
+    return Regressor(space, [model], training.mid_range)
 
 
 def fit_logistic(training: TrainingSet) -> Classifier:

@@ -8,7 +8,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import repeatable_mean
-from stintwise.functions.common import quoted
+from stintwise.functions.common import nested_literal, quoted
 from stintwise.functions.numbers import finite_sql
 from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.filters import blank_non_finite
@@ -30,6 +30,8 @@ from stintwise.sources.files import join_path, publish_text, read_text
 from stintwise.sources.scratch import materialize, release
 
 _SLOTS = "_entry string, number int"
+# A constant map is searched from end to end, which up to this size is cheaper than a join.
+_MAX_INLINED_SLOTS = 128
 _RANGE_POINTS = {"min": 0.0, "median": 0.5, "max": 1.0}
 
 
@@ -130,14 +132,54 @@ class Vocabulary:
     def size(self) -> int:
         return sum(category.size for category in self.categories)
 
+    def save_slots(self, folder: str) -> None:
+        self.slots.write.parquet(join_path(folder, "slots"))
+
+    @staticmethod
+    def load_slots(spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.schema(_SLOTS).parquet(join_path(folder, "slots"))
+
+    def listing(self) -> DataFrame:
+        """Each slot's ``slot_no`` among those of all columns, its column as ``feature``, and its ``category``."""
+        starts = [{"feature": each.column, "first_slot": each.first_slot} for each in self.categories]
+        slots = self.slots.select("*", F.inline(nested_literal(starts, "array<struct<feature: string, first_slot: int>>")))
+        prefix = _entry(F.col("feature"), F.lit(""))
+        category = F.substr("_entry", F.length(prefix) + 1).alias("category")
+        own = slots.where(F.startswith("_entry", prefix))
+        return own.select((F.col("first_slot") + F.col("number")).alias("slot_no"), "feature", category)
+
+    @cached_property
+    def _inlined(self) -> Column | None:
+        """The slots as a constant map if they are few."""
+        is_small = 0 < self.size <= _MAX_INLINED_SLOTS
+        return nested_literal(dict(self.slots.collect()), "map<string, int>") if is_small else None
+
     def with_numbers(self, df: DataFrame, names: Mapping[str, str]) -> DataFrame:
         """Add, under ``names[column]``, the number of each row's value within its column; null if it is unseen."""
-        for category in self.categories:
-            entry = _entry(F.lit(category.column), F.coalesce(category.column, F.lit(category.fill)))
-            numbers = self.slots.withColumnRenamed("number", names[category.column])
+        entries = {
+            names[each.column]: _entry(F.lit(each.column), F.coalesce(each.column, F.lit(each.fill)))
+            for each in self.categories
+        }
+        if self._inlined is not None:
+            return df.withColumns({name: F.try_element_at(self._inlined, entry) for name, entry in entries.items()})
+        for name, entry in entries.items():
+            numbers = self.slots.withColumnRenamed("number", name)
             df = attach(df.withColumn("_entry", entry), numbers, ["_entry"]).drop("_entry")
         return df
 
+    def with_one_hots(self, df: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+        """Add a one-hot vector per column, given its name and the value's number. An unseen value gives zeros."""
+        if not numbers:
+            return df
+        inputs = [f"_index{place}" for place in range(len(numbers))]
+        # Told how many values there are, the encoder needs no pass over the rows. It drops the last: unseen.
+        sized = [
+            F.coalesce(number, F.lit(size)).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            for name, number, size in zip(inputs, numbers.values(), (each.size for each in self.categories))
+        ]
+        indexed = df.select("*", *sized)
+        return OneHotEncoder(inputCols=inputs, outputCols=list(numbers)).fit(indexed).transform(indexed).drop(*inputs)
+
 
 def one_hot_slots(df: DataFrame, train: DataFrame, slot_names: Mapping[str, str]) -> DataFrame:
     """Add, for each text column, the slot that is 1 in the row's one-hot vector, and the total ``n_slots``.
@@ -171,7 +213,7 @@ class FeatureSpace:
     def save(self, folder: str) -> None:
         """Store what was learned in a new folder."""
         slots, categories = self.vocabulary.slots, self.vocabulary.categories
-        slots.write.parquet(join_path(folder, "slots"))
+        self.vocabulary.save_slots(folder)
         learned = {"scales": list(map(asdict, self.scales)), "categories": list(map(asdict, categories))}
         publish_text(slots.sparkSession, join_path(folder, "features.json"), json.dumps(learned))
 
@@ -179,7 +221,7 @@ class FeatureSpace:
     def load(cls, spark: SparkSession, folder: str) -> "FeatureSpace":
         """The feature space that ``save`` stored."""
         learned = json.loads(read_text(spark, join_path(folder, "features.json")))
-        slots = spark.read.schema(_SLOTS).parquet(join_path(folder, "slots"))
+        slots = Vocabulary.load_slots(spark, folder)
         categories = [Category(**category) for category in learned["categories"]]
         return cls([Scale(**scale) for scale in learned["scales"]], Vocabulary(categories, slots))
 
@@ -205,19 +247,21 @@ class FeatureSpace:
         numbered = self.vocabulary.with_numbers(df, names)
         return numbered.withColumn("values", F.expr(f"CAST(array({values}) AS array<double>)")).drop(*names.values())
 
+    def entries(self) -> Column:
+        """For training rows with ``values``: the positions in the vector that are not sure to be 0, and their values."""
+        n_scales = len(self.scales)
+        entries = [f"{place}, values[{place}]" for place in range(n_scales)] + [
+            f"int(values[{place}]) + {n_scales + category.first_slot}, 1D"
+            for place, category in enumerate(self.vocabulary.categories, n_scales)
+        ]
+        return F.array(*[F.expr(f"struct({entry})") for entry in entries])
+
     def expand(self, df: DataFrame) -> DataFrame:
         """Turn ``values`` into the MLlib vector ``features``, which is sparse where that is shorter."""
-        categories = dict(enumerate(self.vocabulary.categories, len(self.scales)))
-        numbers, one_hots = ([f"_{part}{place}" for place in categories] for part in ("number", "one_hot"))
-        # Told how many values there are, the encoder needs no pass over the rows. It drops the last: unseen.
-        sized = [
-            F.get("values", place).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": category.size + 1}})
-            for name, (place, category) in zip(numbers, categories.items())
-        ]
-        scaled = array_to_vector(F.slice("values", 1, len(self.scales)))
-        parts = df.select("*", *sized, scaled.alias("_scaled", metadata={"ml_attr": {"num_attrs": len(self.scales)}}))
-        if categories:
-            parts = OneHotEncoder(inputCols=numbers, outputCols=one_hots).fit(parts).transform(parts)
+        numbers = {f"_one_hot{place}": F.get("values", place) for place in range(len(self.scales), len(self.widths))}
+        one_hots, scaled = list(numbers), array_to_vector(F.slice("values", 1, len(self.scales)))
+        parts = df.select("*", scaled.alias("_scaled", metadata={"ml_attr": {"num_attrs": len(self.scales)}}))
+        parts = self.vocabulary.with_one_hots(parts, numbers)
         assembler = VectorAssembler(inputCols=["_scaled", *one_hots] if self.scales else one_hots, outputCol="features")
         features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.size}})
         return assembler.transform(parts).select(*[name for name in df.columns if name != "values"], features)

@@ -38,15 +38,14 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.zeroifnull(F.try_divide(part, whole))
 
 
-def classification_metrics(df: DataFrame, label: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, accuracy, and precision, recall and F-score of class 1. A zero denominator gives 0."""
+def confusion_cells(label: str, forecast: str) -> dict[str, Column]:
+    """The tests for a true and a false positive, and a false and a true negative."""
     actual, predicted = F.col(label) == 1, F.col(forecast) == 1
-    cells = df.groupBy(*by).agg(
-        F.count_if(actual & predicted).alias("tp"),
-        F.count_if(~actual & predicted).alias("fp"),
-        F.count_if(actual & ~predicted).alias("fn"),
-        F.count_if(~actual & ~predicted).alias("tn"),
-    )
+    return {"tp": actual & predicted, "fp": ~actual & predicted, "fn": actual & ~predicted, "tn": ~actual & ~predicted}
+
+
+def with_rates(cells: DataFrame) -> DataFrame:
+    """Add to confusion counts the accuracy, and precision, recall and F-score of class 1; 0 for a zero denominator."""
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     return cells.withColumns(
         {
@@ -58,6 +57,12 @@ def classification_metrics(df: DataFrame, label: str, forecast: str, by: Sequenc
     )
 
 
+def classification_metrics(df: DataFrame, label: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
+    """The confusion counts ``with_rates``."""
+    counts = [F.count_if(test).alias(name) for name, test in confusion_cells(label, forecast).items()]
+    return with_rates(df.groupBy(*by).agg(*counts))
+
+
 class Roc:
     """How well a score ranks class 1 above class 0. The rows are reduced once, for both the curve and its area."""
 

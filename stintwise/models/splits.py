@@ -9,7 +9,7 @@ from stintwise import rules
 from stintwise.functions.common import quoted
 from stintwise.functions.draws import random_fraction
 from stintwise.operators.joins import attach
-from stintwise.operators.ordering import ordinal_rank
+from stintwise.operators.ordering import number_rows, ordinal_rank
 from stintwise.operators.sizing import group_limit
 from stintwise.sources.scratch import materialize
 
@@ -70,6 +70,12 @@ def split_stratified(
     return attach(drawn, materialize(last_draws), [label]).select(*df.columns, is_test.alias("is_test"))
 
 
+def deal_folds(df: DataFrame, unit: Sequence[str], n_folds: int, seed: int = rules.SEED) -> DataFrame:
+    """Each distinct ``unit`` with its ``fold`` from 1. Units are shuffled and dealt in turn, so sizes differ by 1 at most."""
+    shuffled = number_rows(df.select(*unit).distinct(), [random_fraction(seed, *unit), *unit], "_turn")
+    return shuffled.select(*unit, ((F.col("_turn") - 1) % n_folds + 1).cast("int").alias("fold"))
+
+
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
     """Add a ``weight`` that gives all classes the same total and sums to the number of rows."""
     classes = materialize(df.groupBy(label).count())

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.functions.racing import is_podium
-from stintwise.jobs import forecast, predict
+from stintwise.jobs import drift, forecast, predict, validation
 from stintwise.jobs.cleaning import outcome_flags
-from stintwise.jobs.prepare import analysis_table
+from stintwise.jobs.prepare import all_teams_table, analysis_table
 from stintwise.models import features, metrics, splits
 from stintwise.operators.filters import blank_non_finite, filter_range
 from stintwise.operators.reshape import melt
 from stintwise.sources.schemas import PIT_STOPS, RACE_RESULTS, TELEMETRY
 from stintwise.sources.scratch import frees_scratch, materialize, scratch_folder
-from stintwise.sources.tables import load_table, load_tables
+from stintwise.sources.tables import load_race_sources, load_table, load_tables
 
 LAST_TRAINING_SEASON = 2022
 SCALED_MEASUREMENTS = (
@@ -165,3 +165,23 @@ def forecast_new_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     analysis, folder = materialize(analysis_table(spark, sf_dir)), scratch_folder(spark)
     forecast.train_models(analysis, folder, forecast.newest_season(analysis))
     return forecast.forecast_drives(analysis, folder)
+
+
+@frees_scratch
+def feature_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every team's seasons lie from the studied team's training seasons, by a stored preprocessing."""
+    rows, folder = materialize(all_teams_table(load_race_sources(spark, sf_dir))), scratch_folder(spark)
+    drift.learn_preprocessing(_training_seasons(rows.where(F.col("team") == rules.STUDIED_TEAM)), folder)
+    return drift.drift_report(rows, folder, by=["team", "season"])
+
+
+@frees_scratch
+def cross_validate_by_drive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each analysis row's points by forests of three depths that never saw its drive, and which depth does best."""
+    return validation.cross_validate(analysis_table(spark, sf_dir))
+
+
+@frees_scratch
+def metric_error_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out metrics of all four models with 95% intervals, from drawing whole drives anew."""
+    return validation.error_bars(predict.compare_models(analysis_table(spark, sf_dir)))

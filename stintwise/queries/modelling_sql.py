@@ -3,7 +3,7 @@
 from stintwise.queries import expressions_sql as sql
 from stintwise.queries.cleaning_sql import FINITE_TELEMETRY
 from stintwise.queries.expressions_sql import READ_RESULTS, each, flag
-from stintwise.queries.preparation_sql import PREPARE_ANALYSIS_TABLE
+from stintwise.queries.preparation_sql import PREPARE_ALL_TEAMS, PREPARE_ANALYSIS_TABLE
 
 # How the column '@' is prepared, as learned from a table named 'train'.
 _FILLED = "coalesce(@, (SELECT median(@::DOUBLE) FROM train))"
@@ -55,6 +55,31 @@ FROM (SELECT *, {each(f"{_CATEGORIES} AS @_values, {_CATEGORY} AS @_filled", _CA
 WHERE EXISTS (FROM train)
 """
 
+_NUMERIC_ENTRY = f"{{feature: '@', category: NULL::VARCHAR, filled: @ IS NULL, unseen: FALSE, value: {_SCALED}}}"
+_CATEGORY_ENTRIES = """list_transform(@_values, lambda category: {
+    feature: '@', category: category, filled: @ IS NULL, unseen: NOT list_contains(@_values, @_filled),
+    value: (category = @_filled)::DOUBLE
+})"""
+
+FEATURE_DRIFT_REPORT = f"""
+WITH history AS MATERIALIZED (SELECT *, team = 'corvessa' AND season <= 2022 AS is_train FROM ({PREPARE_ALL_TEAMS})),
+train AS MATERIALIZED (FROM history WHERE is_train),
+vectors AS (
+    SELECT team, season, is_train,
+           [{each(_NUMERIC_ENTRY, _NUMERIC_FEATURES)}] || {each(_CATEGORY_ENTRIES, _CATEGORICAL_FEATURES, " || ")} AS vector
+    FROM (SELECT *, {each(f"{_CATEGORIES} AS @_values, {_CATEGORY} AS @_filled", _CATEGORICAL_FEATURES)} FROM history)
+),
+entries AS MATERIALIZED (
+    SELECT team, season, is_train, unnest(range(len(vector)))::INTEGER AS slot_no, unnest(vector, recursive := TRUE)
+    FROM vectors
+)
+SELECT team, season, slot_no, feature, category, count(*) AS n_rows, count(*) FILTER (filled) AS n_filled,
+       count(*) FILTER (unseen) AS n_unseen, avg(value) AS mean_value, stddev_pop(value) AS std_value,
+       avg(value - train_mean) AS mean_shift
+FROM entries JOIN (SELECT slot_no, avg(value) AS train_mean FROM entries WHERE is_train GROUP BY ALL) USING (slot_no)
+GROUP BY ALL
+"""
+
 REGRESSION_METRICS = f"""
 SELECT constructor_id, count(*) AS n_rows, sqrt(avg((place_no - grid) ** 2)) AS rmse, avg(abs(place_no - grid)) AS mae,
        CASE WHEN n_rows = 1 THEN NULL

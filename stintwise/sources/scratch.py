@@ -68,6 +68,16 @@ def _remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed after the block."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing reads them. Other DataFrames are left alone."""
     for table in tables:
