@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise import rules
-from stintwise.jobs import linking, merge
+from stintwise.jobs import linking, merge, relinking
 from stintwise.operators.filters import nullify_out_of_range
 from stintwise.operators.pairs import pair_within_group
 from stintwise.sources.schemas import (
@@ -87,3 +87,9 @@ def teammate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("b.race_points").alias("points_b"),
         (F.col("a.race_points") + F.col("b.race_points")).alias("team_points"),
     )
+
+
+@frees_scratch
+def link_garbled_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each telemetry drive that the join by names misses, with the closest championship drive if there is just one."""
+    return relinking.link_garbled_names(load_tables(spark, sf_dir, TELEMETRY, RACE_RESULTS, RACES, DRIVERS))

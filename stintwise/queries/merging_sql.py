@@ -115,3 +115,33 @@ SELECT a.result_id AS result_id_a, b.result_id AS result_id_b, race_id, construc
 FROM cars a JOIN cars b USING (race_id, constructor_id)
 WHERE a.driver_id <> b.driver_id AND a.result_id < b.result_id
 """
+
+_LOOSE_NAMES = f"""replace(lower({plain("race_name")}), 'grand prix', 'gp') AS race, lower({plain("driver_name")}) AS who"""
+
+LINK_GARBLED_NAMES = f"""
+WITH candidates AS MATERIALIZED (
+    SELECT race_id, driver_id, season, race_key, driver_name, {_LOOSE_NAMES}
+    FROM (SELECT DISTINCT race_id, driver_id FROM race_results)
+    JOIN {KEYED_RACES} USING (race_id) JOIN {NAMED_DRIVERS} USING (driver_id)
+    WHERE driver_name IS NOT NULL
+),
+missed AS MATERIALIZED (
+    SELECT season, race_name, driver_name, {_LOOSE_NAMES}
+    FROM (SELECT DISTINCT season, race_name, race_key, driver_name FROM {KEYED_TELEMETRY})
+    ANTI JOIN candidates USING (season, race_key, driver_name)
+    WHERE season IS NOT NULL AND race_name IS NOT NULL AND driver_name IS NOT NULL
+),
+closest AS (
+    SELECT season, m.race_name, m.driver_name, race_id, driver_id,
+           (levenshtein(m.race, c.race) + levenshtein(m.who, c.who))::INTEGER AS distance
+    FROM missed m JOIN candidates c USING (season)
+    WHERE '' NOT IN (m.race, c.race, m.who, c.who) AND distance <= 4
+    QUALIFY distance = min(distance) OVER (PARTITION BY season, m.race_name, m.driver_name)
+)
+SELECT season, race_name, driver_name,
+       CASE WHEN count(distance) = 1 THEN min(race_id) END AS race_id,
+       CASE WHEN count(distance) = 1 THEN min(driver_id) END AS driver_id,
+       min(distance) AS distance, count(distance) AS n_best
+FROM missed LEFT JOIN closest USING (season, race_name, driver_name)
+GROUP BY season, race_name, driver_name
+"""
