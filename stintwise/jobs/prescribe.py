@@ -12,6 +12,7 @@ from stintwise.operators.ordering import sort_rows
 from stintwise.plans.recommender import Recommender
 from stintwise.plans.selection import REPORT_SCHEMA
 from stintwise.plans.spec import PlanSpec
+from stintwise.plans.windows import WINDOW_SCHEMA, pit_windows
 from stintwise.session import empty_table
 from stintwise.sources.schemas import ANALYSIS
 from stintwise.sources.scratch import materialize
@@ -21,8 +22,7 @@ from stintwise.sources.tables import require_columns
 PLAN_FOREST = ForestSpec(trees=200)
 DEFAULT_PLANS = PlanSpec()
 FRONT_ROW = (1, 2)
-
-_PLAN_FEATURES = (*rules.PLAN_NUMERIC_FEATURES, *rules.CATEGORICAL_FEATURES)
+PLAN_FEATURES = (*rules.PLAN_NUMERIC_FEATURES, *rules.CATEGORICAL_FEATURES)
 
 
 def _train(rows: DataFrame, forest: ForestSpec) -> Recommender | None:
@@ -36,7 +36,7 @@ def _train(rows: DataFrame, forest: ForestSpec) -> Recommender | None:
 
 def train_recommender(analysis: DataFrame, forest: ForestSpec = PLAN_FOREST) -> Recommender | None:
     """Learn points from what is known when a race is planned; None if there is no history to learn from."""
-    return _train(modelling_rows(analysis, _PLAN_FEATURES), forest)
+    return _train(modelling_rows(analysis, PLAN_FEATURES), forest)
 
 
 def recommend(recommender: Recommender | None, contexts: DataFrame, spec: PlanSpec = DEFAULT_PLANS) -> DataFrame:
@@ -44,6 +44,13 @@ def recommend(recommender: Recommender | None, contexts: DataFrame, spec: PlanSp
     return recommender.recommend(contexts, spec) if recommender else empty_table(contexts.sparkSession, REPORT_SCHEMA)
 
 
+def optimize(recommender: Recommender | None, contexts: DataFrame, spec: PlanSpec = DEFAULT_PLANS) -> DataFrame:
+    """Each car's best plan over all first pit laps, with its pit window. Without a recommender there is no row."""
+    if recommender is None:
+        return empty_table(contexts.sparkSession, WINDOW_SCHEMA)
+    return pit_windows(contexts, recommender.points_model, spec)
+
+
 def _deliver(report: DataFrame, output_folder: str, name: str) -> DataFrame:
     ordered = sort_rows(materialize(report), ["track_type", "team_points"], descending=["team_points"])
     write_csv(ordered, output_folder, name)
@@ -58,7 +65,7 @@ def run_prescribe(
     forest: ForestSpec = PLAN_FOREST,
 ) -> DataFrame:
     """Recommend a pair of plans for each track type in the history, for cars on the given grid slots."""
-    rows = modelling_rows(analysis, _PLAN_FEATURES)
+    rows = modelling_rows(analysis, PLAN_FEATURES)
     recommender = _train(rows, forest)
     contexts = rows.select("track_type").distinct().withColumns(
         {"context_id": F.xxhash64("track_type"), "grid_a": F.lit(grid_slots[0]), "grid_b": F.lit(grid_slots[1])}

@@ -1,5 +1,7 @@
 """Expanding planning requests into candidate plans. Each request is expanded where it lies, without a join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,15 @@ _TEMPLATE_TYPE = """array<struct<
     last_compound: string, min_laps: array<bigint>, max_laps: array<bigint>>>"""
 
 
+def plan_id(sequence: Sequence[str]) -> str:
+    """A plan's name: the initials of its compounds, such as 'M/S/H'."""
+    return "/".join(compound[0] for compound in sequence)
+
+
 def _templates(spec: PlanSpec) -> Column:
     templates = [
         {
-            "plan_id": "/".join(compound[0] for compound in sequence),
+            "plan_id": plan_id(sequence),
             "num_stops": len(sequence) - 1,
             "opening_compound": sequence[0],
             "middle_compound": sequence[1] if len(sequence) == 3 else None,
@@ -52,6 +59,17 @@ def _drawn_laps(spec: PlanSpec, stint_index: int) -> Column:
     return random_integer(low, high, spec.seed, "context_id", "car", "plan_id", F.lit(stint_index))
 
 
+def offered_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
+    """Each request with a ``track_type`` once per car and compound sequence on offer, before any lap is chosen."""
+    cars = F.array(*[_entry(name, car, F.col(f"grid_{name.lower()}")) for name, car in spec.cars.items()])
+    per_car = contexts.dropna(subset=["track_type"]).select("*", F.inline(cars)).drop("grid_a", "grid_b")
+    num_stops = F.col("num_stops")
+    offered = per_car.select("*", F.inline(_templates(spec))).where(num_stops >= F.col("min_stops"))
+    return offered.withColumns(
+        {"strategy_type": strategy_type(num_stops), "avg_stint_length": spec.race_laps / (num_stops + 1)}
+    )
+
+
 def candidate_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
     """All plans of both cars for each request with a ``track_type``; its slots are ``grid_a`` and ``grid_b``.
 
@@ -59,15 +77,8 @@ def candidate_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
     A draw depends only on the seed, the ``context_id``, the car and the plan. Lengths are never negative,
     and a two-stop plan with an empty stint is dropped.
     """
-    cars = F.array(_entry("A", spec.car_a, F.col("grid_a")), _entry("B", spec.car_b, F.col("grid_b")))
-    num_stops = F.col("num_stops")
-    two_stops = num_stops == 2
-    offered = (
-        contexts.dropna(subset=["track_type"])
-        .select("context_id", "track_type", F.inline(cars))
-        .select("*", F.inline(_templates(spec)))
-        .where(num_stops >= F.col("min_stops"))
-    )
+    offered = offered_plans(contexts.select("context_id", "track_type", "grid_a", "grid_b"), spec)
+    two_stops = F.col("num_stops") == 2
     draws = {
         "opening_laps": _drawn_laps(spec, 0) + F.col("offset"),
         "middle_laps": F.when(two_stops, _drawn_laps(spec, 1)),
@@ -78,12 +89,10 @@ def candidate_plans(contexts: DataFrame, spec: PlanSpec) -> DataFrame:
     feasible = drawn.where(~two_stops | (F.least(opening, middle, rest) > 0))
     return feasible.withColumns(
         {
-            "strategy_type": strategy_type(num_stops),
             "first_pit_lap": opening,
             "second_pit_lap": opening + middle,
             "stint1_length": opening,
             "stint2_length": F.coalesce(middle, rest),
             "stint3_length": F.when(two_stops, rest).otherwise(0),
-            "avg_stint_length": spec.race_laps / (num_stops + 1),
         }
     ).select(*PLAN_COLUMNS)

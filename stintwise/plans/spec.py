@@ -1,6 +1,6 @@
 """What a race plan may look like."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from stintwise import rules
@@ -38,6 +38,19 @@ class PlanSpec:
         if len({compound[0] for compound in self.stint_laps}) < len(self.stint_laps):
             raise ValueError("Plans are named by their compounds' initials, so these must differ")
 
+    @property
+    def cars(self) -> dict[str, Car]:
+        return {"A": self.car_a, "B": self.car_b}
+
+    def first_pit_laps(self, sequence: Sequence[str], car: Car) -> range:
+        """The laps in which the car can first stop on these compounds. With two stops, every stint needs a lap."""
+        opening = self.stint_laps[sequence[0]]
+        first, last = max(opening.low + car.offset, 0), max(opening.high + car.offset, 0)
+        if len(sequence) == 3:
+            shortest_middle = max(self.stint_laps[sequence[1]].low, 1)
+            first, last = max(first, 1), min(last, self.race_laps - shortest_middle - 1)
+        return range(first, last + 1)
+
     def sequences(self) -> list[tuple[str, ...]]:
         """The compound sequences on offer: the one-stop ones, and all triples that change at each stop."""
         compounds = self.stint_laps.keys()

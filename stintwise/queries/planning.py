@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.jobs import prescribe
+from stintwise.jobs.backtest import backtest_plans
 from stintwise.jobs.prepare import analysis_table
 from stintwise.jobs.study import Study
 from stintwise.plans import candidates
@@ -47,6 +48,19 @@ def recommend_plans_for_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prescribe.run_prescribe_for_requests(analysis_table(spark, sf_dir), requests, scratch_folder(spark))
 
 
+@frees_scratch
+def optimize_pit_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every request, each car's best plan over all allowed first pit laps, and the laps that keep its points."""
+    recommender = prescribe.train_recommender(analysis_table(spark, sf_dir))
+    return prescribe.optimize(recommender, spread(load_table(spark, sf_dir, PLAN_CONTEXTS)))
+
+
+@frees_scratch
+def backtest_planner(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each drive, the plan that its earlier seasons would have advised, against the strategy that it ran."""
+    return backtest_plans(analysis_table(spark, sf_dir))
+
+
 @frees_scratch
 def run_full_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the study's five stages through stored outputs, and return each output's row count."""
