@@ -127,12 +127,15 @@ def current_stops_table(spark: SparkSession, output_folder: str, layout: Layout
     return StoredTable.open_or_create(spark, join_path(output_folder, "current_pit_stops"), PIT_STOPS.schema, layout)
 
 
+def current_versions(reports: DataFrame) -> DataFrame:
+    """The latest report of each stop; its values break ties."""
+    return last_per_key(reports, rules.STOP_IDS, ["recorded_at", "pit_lap", "pit_duration", "pit_time"])
+
+
 def run_corrections(reports: DataFrame, table: StoredTable) -> DataFrame:
     """Merge new and corrected reports into the table of current stops, and return that table.
 
-    The latest report of a stop wins, and its values break ties. So repeating a merge changes nothing, and
-    it does not matter how reports are cut into batches.
+    Repeating a merge changes nothing, and it does not matter how reports are cut into batches.
     """
-    newness = ["recorded_at", "pit_lap", "pit_duration", "pit_time"]
-    table.merge(reports.dropna(subset=["stop_no"]), lambda versions: last_per_key(versions, rules.STOP_IDS, newness))
+    table.merge(reports.dropna(subset=["stop_no"]), current_versions)
     return table.read()

@@ -19,23 +19,24 @@ from stintwise.sources.scratch import materialize
 Wanted = Mapping[str, tuple[str, float]]
 
 
-def _in_one_task(wanted: Wanted) -> list[Column]:
+def _in_one_task(wanted: Wanted, copies: str) -> list[Column]:
     """Aggregates for small groups. Those of one column are equal but for an index, so they share a buffer."""
     aggregates = []
     for name, (column, probability) in wanted.items():
         shared = [other for other_column, other in wanted.values() if other_column == column]
-        found = f"percentile({quoted(column)}, array({', '.join(f'{other}D' for other in shared)}))"
+        found = f"percentile({quoted(column)}, array({', '.join(f'{other}D' for other in shared)}), {copies})"
         aggregates.append(F.expr(f"{found}[{shared.index(probability)}] AS {quoted(name)}"))
     return aggregates
 
 
-def _from_value_counts(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+def _from_value_counts(df: DataFrame, keys: Sequence[str], wanted: Wanted, copies: str) -> DataFrame:
     """The quantiles of each group that has a value, whatever its size."""
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     numbers = F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})")
     series = [*keys, "_column"]
-    values = df.select(*keys, F.posexplode(numbers).alias("_column", "_value")).dropna(subset=["_value"])
-    counts = materialize(values.groupBy(*series, "_value").agg(F.count("*").alias("_copies")))
+    values = df.select(*keys, F.expr(copies).alias("_copies"), F.posexplode(numbers).alias("_column", "_value"))
+    per_value = values.dropna(subset=["_value"]).groupBy(*series, "_value")
+    counts = materialize(per_value.agg(F.sum("_copies").alias("_copies")))
     sizes = materialize(counts.groupBy(*series).agg(F.sum("_copies").alias("_size")))
     ranked = attach(running_totals(counts, series, ["_value"], {"_up_to": "_copies"}), sizes, series)
 
@@ -56,24 +57,31 @@ def _from_value_counts(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], wanted: Wanted, also: Sequence[Column] = (), known_rows: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    wanted: Wanted,
+    also: Sequence[Column] = (),
+    known_rows: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with exact, linearly interpolated quantiles. Nulls are skipped; NaN must not occur.
 
     ``wanted`` maps each result column to an input column and a probability. ``also`` holds other
     aggregates to return after them. ``known_rows``, a bound on any group's rows, can save the size check.
+    ``weight`` names a column of positive integers that says how many times each row counts.
     """
+    copies = quoted(weight) if weight else "1L"
     hot = find_hot_groups(df, keys, known_rows)
     if hot is None:
-        return df.groupBy(*keys).agg(*_in_one_task(wanted), *also)
+        return df.groupBy(*keys).agg(*_in_one_task(wanted, copies), *also)
 
     hot_rows = attach(df, hot, keys, "left_semi") if keys else df
     hot_groups = hot_rows.groupBy(*keys).agg(*also) if also else hot.select(*keys)
-    large = attach(hot_groups, _from_value_counts(hot_rows, keys, wanted), keys)
+    large = attach(hot_groups, _from_value_counts(hot_rows, keys, wanted, copies), keys)
     large = large.selectExpr(*map(quoted, [*keys, *wanted, *hot_groups.columns[len(keys):]]))
     if not keys:
         return large
-    return attach(df, hot, keys, "left_anti").groupBy(*keys).agg(*_in_one_task(wanted), *also).union(large)
+    return attach(df, hot, keys, "left_anti").groupBy(*keys).agg(*_in_one_task(wanted, copies), *also).union(large)
 
 
 def exact_medians(
