@@ -9,9 +9,10 @@ from stintwise.functions.labels import first_label
 from stintwise.jobs.ingest import parse_files
 from stintwise.jobs.linking import NAME_KEY, keyed_telemetry, with_name_key
 from stintwise.operators.joins import join_many_to_many
-from stintwise.operators.ordering import last_per_key
+from stintwise.sources.files import join_path
 from stintwise.sources.stored import Layout
 from stintwise.sources.tables import Sources
+from stintwise.sources.upserts import UpsertTable
 from stintwise.streaming.feeds import DAYS_PER_PARTITION, FeedJob
 
 _STINT_KEY = [*NAME_KEY, "stint"]
@@ -80,9 +81,7 @@ class StopTelemetryJoin(FeedJob):
 class TelemetryFileUpserts(FeedJob):
     """Loads delivered CSV files and keeps each stint's newest record, whatever order the files come in.
 
-    Names put the stints in no order of arrival, so a rewrite would touch all of a season. Each batch therefore
-    stores only its own newest records, and they take the place of older ones when the table is read. Over-long
-    records and records without a full key go to ``quarantine``.
+    Over-long records and records without a full key go to ``quarantine``.
     """
 
     _STINT = (
@@ -94,7 +93,7 @@ class TelemetryFileUpserts(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.stints = self._table("stints", self._STINT)
+        self.stints = UpsertTable(spark, join_path(folder, "stints"), self._STINT, _STINT_KEY, self._NEWNESS)
         self.quarantine = self._table("quarantine", "file_id bigint, record_no bigint, reason string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -106,9 +105,8 @@ class TelemetryFileUpserts(FeedJob):
         return records.select(*_STINT_KEY, *self._VALUES, *self._NEWNESS, first_label(faults).alias("reason"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sound = batch.where(F.isnull("reason")).drop("reason")
-        self.stints.append(last_per_key(sound, _STINT_KEY, self._NEWNESS), batch_id)
+        self.stints.upsert(batch.where(F.isnull("reason")).drop("reason"), batch_id)
         self.quarantine.append(batch.dropna(subset=["reason"]).select("file_id", "record_no", "reason"), batch_id)
 
     def result(self) -> DataFrame:
-        return last_per_key(self.stints.read(), _STINT_KEY, self._NEWNESS).drop("record_no")
+        return self.stints.read().drop("record_no")

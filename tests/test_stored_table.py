@@ -8,6 +8,7 @@ from stintwise.jobs.stops import current_stops_table, run_corrections
 from stintwise.sources import stored
 from stintwise.sources.schemas import PIT_STOPS
 from stintwise.sources.stored import Layout, StoredTable
+from stintwise.sources.upserts import UpsertTable
 from tests.helpers import rows_of
 
 SCHEMA = "k bigint, n bigint"
@@ -92,3 +93,16 @@ def test_an_older_report_never_replaces_a_correction(spark, table, tmp_path):
         for batch in ordered:
             run_corrections(table(PIT_STOPS.schema, batch), current)
         assert rows_of(current.read()) == Counter([(*corrected, late), (*tied_higher, early)])
+
+
+def test_old_versions_leave_an_upsert_table(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    stints = UpsertTable(spark, str(tmp_path / "t"), "season bigint, id bigint, v bigint", ["season", "id"], ["v"])
+    stints.upsert(spark.range(200).selectExpr("2023 + id % 2 AS season", "id", "0L AS v"), 0)
+    untouched, sizes = [path for path in stints.versions.read().inputFiles() if "part=2023" in path], []
+    for batch_id in (1, 2, 2, 3, 4, 5, 6):
+        stints.upsert(spark.range(1, 20, 2).selectExpr("2024L AS season", "id", f"{batch_id % 6}L AS v"), batch_id)
+        sizes.append(stints.versions.read().count())
+        assert rows_of(stints.read().select("v")) == {(0,): 190, (min(batch_id, 5),): 10}
+    assert sizes == [210, 220, 220, 200, 210, 220, 200]
+    assert set(untouched) < set(stints.versions.read().inputFiles())
