@@ -51,13 +51,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The most short rows that may be broadcast. It chooses a plan and never changes a result."""
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it is within the limit; a larger one is shuffled.
 
     For a table that holds arrays, pass their total length as ``n_rows``.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if (table.count() if n_rows is None else n_rows) <= limit else table
+    return F.broadcast(table) if (table.count() if n_rows is None else n_rows) <= broadcast_limit(table) else table
 
 
 def _match_rows(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

@@ -8,9 +8,11 @@ search goes by containment: the share of the item's shingles that the document h
 2. A document is sketched by its shingle hashes below the ceiling of the partitions that it is long enough for.
 3. A pair is a candidate if the sketch holds enough of the signature; the exact containment then decides.
 
-Everything is DataFrame operations. Texts are shuffled only if the candidates are too many to broadcast.
+Everything is DataFrame operations. Where the signatures are too many to broadcast, a Bloom filter of them keeps the
+corpus's grams out of the shuffle. Texts are shuffled only if the candidates are too many to broadcast.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import count
@@ -18,11 +20,22 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stintwise.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, rows_not_named_in, whole_text
+from stintwise.llm.bloom import possible_matches
+from stintwise.llm.corpus import (
+    ROW_KEY,
+    broadcast_if_small,
+    broadcast_limit,
+    keyed_texts,
+    rows_not_named_in,
+    whole_text,
+)
 from stintwise.llm.grams import distinct_grams, explode_grams
 from stintwise.operators.joins import attach
 from stintwise.sources.scratch import frees_scratch, materialize
 
+logger = logging.getLogger(__name__)
+
+_LOGGED_ITEMS = 10
 # One common phrase makes no candidate: a signature is long enough for a true match to hold this many of its values.
 _WITNESSES = 2
 
@@ -31,12 +44,14 @@ _WITNESSES = 2
 class Containment:
     """When a document contains an item: it holds ``percent`` of the item's distinct runs of ``shingle_words`` words.
 
-    Words are runs of letters, marks and digits, in lower case. An item with fewer words is one shingle.
+    Words are runs of letters, marks and digits, in lower case. An item with fewer words is one shingle, so a
+    one-word item is in every document with that word; items with fewer than ``min_item_words`` are passed over.
     """
 
     shingle_words: int = 5
     percent: int = 80
     miss_probability: float = 1e-9
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -79,7 +94,7 @@ def _sign_items(items: DataFrame, containment: Containment) -> DataFrame:
     hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " "))))
     return (
         items.select("item_id", _words().alias("words"))
-        .where(F.size("words") > 0)
+        .where(F.size("words") >= max(containment.min_item_words, 1))
         .distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(containment.shingle_words)))
         .select("item_id", "width", _shingles(containment.shingle_words).alias("shingles"))
@@ -107,9 +122,11 @@ def _candidates(texts: DataFrame, signed: DataFrame, partitions: list[Row]) -> D
     grams = explode_grams(bounded, [*ROW_KEY, "ceiling"], {part.width for part in partitions} or {1})
     witnesses = F.least("needed", F.lit(_WITNESSES)).alias("witnesses")
     values = signed.select("item", witnesses, F.explode("signature").alias("gram_hash"))
+    sketches, n_values = grams.where(F.col("gram_hash") <= F.col("ceiling")), sum(part.n_values for part in partitions)
+    if n_values > broadcast_limit(texts):
+        sketches = possible_matches(sketches, values, "gram_hash", n_values)
     return (
-        grams.where(F.col("gram_hash") <= F.col("ceiling"))
-        .join(broadcast_if_small(values, sum(part.n_values for part in partitions)), "gram_hash")
+        sketches.join(broadcast_if_small(values, n_values), "gram_hash")
         .groupBy(*ROW_KEY, "item", "witnesses")
         .agg(F.count_distinct("gram_hash").alias("hits"))
         .where("hits >= witnesses")
@@ -157,7 +174,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
     return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
+def removals_per_item(matches: DataFrame) -> DataFrame:
+    """From ``find_contamination``: per ``item_id``, in how many documents it is, the most frequent first."""
+    return matches.groupBy("item_id").agg(F.count("*").alias("n_documents")).orderBy(F.desc("n_documents"), "item_id")
+
+
 @frees_scratch
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds no item."""
-    return rows_not_named_in(docs, _matches(docs, items, containment))
+    """The rows, with all their columns, in which ``find_contamination`` finds no item.
+
+    The items that remove most are logged, since one that removes very many is boilerplate rather than a leak.
+    """
+    matches = _matches(docs, items, containment)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Documents removed per item: %s", dict(removals_per_item(matches).take(_LOGGED_ITEMS)))
+    return rows_not_named_in(docs, matches)

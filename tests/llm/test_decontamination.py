@@ -4,10 +4,11 @@ from collections import Counter
 import pytest
 import regex
 
-from stintwise.llm.decontamination import Containment, drop_contaminated, find_contamination
+from stintwise.llm import bloom
+from stintwise.llm.decontamination import Containment, drop_contaminated, find_contamination, removals_per_item
 from stintwise.llm.queries import benchmark_contamination
 from stintwise.llm.queries_sql import BENCHMARK_CONTAMINATION
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, plan_of, rows_of
 from tests.llm.samples import ODD_ROWS, prose, words
 
 ITEMS = "item_id bigint, text string"
@@ -55,6 +56,22 @@ def test_only_the_contaminated_text_of_a_repeated_id_goes(table, odd_docs, both_
     assert rows_of(kept.select("doc_id", "text")) == Counter(row for row in ODD_ROWS if row[1] not in leaked)
 
 
+def test_a_one_word_item_is_everywhere_unless_short_items_are_passed_over(table, documents):
+    docs = documents([(number, f"The {prose(number, 10)}") for number in range(5)])
+    items = table(ITEMS, [(1, prose(3, 10)), (2, "the")])
+    assert removals_per_item(find_contamination(docs, items)).collect() == [(2, 5), (1, 1)]
+    assert drop_contaminated(docs, items, Containment(min_item_words=5)).count() == 4
+
+
+def test_a_full_bloom_filter_keeps_all_members_and_few_others_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 10_500)
+    rows = spark.range(330_000).selectExpr("id", "xxhash64(id) AS gram")
+    passed = bloom.possible_matches(rows, rows.where("id < 30000"), "gram", 30_000)
+    n_members, n_others = passed.selectExpr("count_if(id < 30000)", "count_if(id >= 30000)").first()
+    assert n_members == 30_000 and n_others < 300_000 / 300
+    assert "hashpartitioning" not in plan_of(passed)
+
+
 def test_an_empty_table_on_either_side_gives_no_match(table, documents, odd_docs):
     assert find_contamination(documents([]), table(ITEMS, [(1, prose(1))])).isEmpty()
     assert drop_contaminated(odd_docs, table(ITEMS, [])).count() == len(ODD_ROWS)
