@@ -8,15 +8,17 @@ docstrings say what becomes of nulls, empty texts and repeated rows; the first f
 """
 
 import argparse
+import json
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.llm.corpus import load, sized_for_tasks
-from stintwise.llm.decontamination import drop_contaminated
-from stintwise.llm.mixing import fit_mixture, standard_margins, word_count
+from stintwise.llm.decontamination import Containment, drop_contaminated
+from stintwise.llm.mixing import MixTargets, mix_documents
 from stintwise.llm.near_duplicates import drop_near_duplicates
-from stintwise.llm.queries import DECISION_THRESHOLD, stored_token_index
+from stintwise.llm.queries import DECISION_THRESHOLD, EVENER_MIX, stored_token_index
 from stintwise.llm.toxicity import drop_toxic, fit_toxicity_model
 from stintwise.session import build_session
 from stintwise.sources.scratch import discard_scratch, frees_scratch, materialize, release, scratch_folder
@@ -34,14 +36,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
-    return drop_contaminated(sized_for_tasks(docs), load(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the benchmark, and log which items removed most.
 
+    An item of fewer than five words is passed over: a word or a phrase so short is no sign of a leak.
+    """
+    return drop_contaminated(sized_for_tasks(docs), load(spark, sf_dir, "benchmark"), Containment(min_item_words=5))
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the words so that sources, languages and topics come closer to equal shares."""
-    docs = sized_for_tasks(docs)
-    return fit_mixture(docs, standard_margins(docs), word_count()).sample(docs)
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, targets: MixTargets = EVENER_MIX) -> DataFrame:
+    """Sample to target weights by source, language and topic. Targets out of reach fail unless gaps are allowed."""
+    return mix_documents(sized_for_tasks(docs), targets)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
@@ -59,24 +63,33 @@ STAGES = [
 
 
 @frees_scratch
-def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, store: str | None = None, targets: MixTargets = EVENER_MIX) -> DataFrame:
     """Apply the stages to the folder's documents. Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
-    *filters, output = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    settings = {"mixing": {"targets": targets}, "token_output": {"store": store}}
+    *filters, output = (partial(stage, spark, sf_dir=sf_dir, **settings.get(name, {})) for name, stage in STAGES)
     docs = load(spark, sf_dir, "documents")
     for stage in filters:
         earlier, docs = docs, materialize(stage(docs))
         release(earlier)
-    return output(docs, store=store)
+    return output(docs)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a token store.")
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("store", help="new folder for the token store")
+    parser.add_argument(
+        "--targets",
+        type=lambda text: MixTargets(**json.loads(text)),
+        default=EVENER_MIX,
+        help='the mix as JSON, such as {"source": {"web": 4, "books": 1}, "token_share": 0.3}',
+    )
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stintwise").setLevel(logging.INFO)
     spark = build_session()
     try:
-        index = run(spark, arguments.corpus, arguments.store)
+        index = run(spark, arguments.corpus, arguments.store, arguments.targets)
         index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
     finally:
         discard_scratch(spark)

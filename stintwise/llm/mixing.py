@@ -1,30 +1,42 @@
 """Mixing a corpus to target shares of its tokens, by iterative proportional fitting.
 
 Documents are summed into cells, one per combination of source, language and topic that occurs. Each cell has a
-weight. A sweep rescales the weights so that one margin after the other meets its targets, and sweeps repeat until the
-weights settle. A document is then drawn with its cell's weight as the probability. No document is repeated, so a weight
+weight. A sweep rescales the weights so that one margin after the other meets its targets, and sweeps repeat until all
+margins do. A document is then drawn with its cell's weight as the probability. No document is repeated, so a weight
 counts as 1 at most, and a full cell leaves the rest to the other cells of its level.
 
 Everything is DataFrame operations, and the cells stay in Spark, so there may be any number of sources.
 """
 
-import warnings
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stintwise.functions.common import ColumnOrName, nested_literal
 from stintwise.functions.draws import random_fraction
-from stintwise.llm.corpus import broadcast_if_small
+from stintwise.llm.corpus import ROW_KEY, broadcast_if_small
+from stintwise.llm.topics import TopicSearch, fit_topics
+from stintwise.operators.columns import columns_of_type
 from stintwise.operators.joins import attach
 from stintwise.session import map_concurrently
-from stintwise.sources.scratch import materialize, release
+from stintwise.sources.scratch import frees_scratch, materialize, release
+
+logger = logging.getLogger(__name__)
 
 # The weight of a cell that can never fill its level's target would otherwise grow with every sweep.
 _MAX_WEIGHT = 1e3
+# Targets are out of reach if so many sweeps in a row leave more than this share of the gaps.
+_PATIENCE, _LEAST_PROGRESS = 3, 0.98
+_STANDARD_MARGINS = ("source", "lang", "topic")
+
+
+class UnmetTargets(ValueError):
+    """The margins' targets contradict each other, or ask for more tokens than there are."""
 
 
 @dataclass(frozen=True)
@@ -32,13 +44,18 @@ class Margin:
     """A property of documents, such as the source, and the share of the tokens that each of its levels should get.
 
     ``shares`` are relative, and a level that they leave out gets nothing. Without them, a level's share follows its
-    tokens to the power ``exponent``: 1 keeps the corpus as it is, and 0 makes all levels equal. Null is a level too.
+    tokens to the power ``exponent``: 1 keeps the corpus as it is, and 0 makes all levels equal, as far as their tokens
+    reach. Null is a level too.
+
+    A margin that is tied to another one, as topics are to languages, cannot be evened out on its own. ``within`` names
+    the other. Tokens are then shared out and raked inside each of that one's levels, so the two never conflict.
     """
 
     name: str
     level: Column
     shares: Mapping[str, float] | None = None
     exponent: float = 0.7
+    within: str | None = None
 
     def relative_share(self, level: Column, tokens: Column) -> Column:
         if self.shares is None:
@@ -52,15 +69,6 @@ def word_count(text: ColumnOrName = "text") -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+")))
 
 
-def vocabulary_topic(text: ColumnOrName = "text", n_topics: int = 8) -> Column:
-    """A stand-in where the documents carry no topic: the bucket of the MinHash of their long words.
-
-    The more vocabulary two documents share, the likelier they get one topic. Without long words it is null.
-    """
-    long_words = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{L}{8,}"), 0)
-    return F.pmod(F.array_min(F.transform(long_words, lambda word: F.xxhash64(F.lower(word)))), F.lit(n_topics))
-
-
 def _level_columns(margins: Sequence[Margin]) -> dict[str, Column]:
     return {f"level_{number}": margin.level.cast("string") for number, margin in enumerate(margins)}
 
@@ -73,6 +81,16 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _expected() -> Column:
+    """An aggregate over cells: the tokens that a sample can expect from them."""
+    return F.sum(F.col("tokens") * _probability())
+
+
+def _target(level: str) -> Column:
+    """An aggregate over cells: the tokens that one margin wants of them."""
+    return F.sum(F.col("tokens") * F.col(f"rate_{level}"))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Calibrated weights per cell, as ``fit_mixture`` leaves them."""
@@ -80,7 +98,7 @@ class Mixture:
     margins: Sequence[Margin]
     cells: DataFrame
 
-    def draw(self, docs: DataFrame, key: Sequence[str] = ("doc_id", "text"), seed: int = 0) -> DataFrame:
+    def draw(self, docs: DataFrame, key: Sequence[ColumnOrName], seed: int = 0) -> DataFrame:
         """Per row: the whole ``document`` as a struct, its ``probability``, and whether it is ``selected``.
 
         The draw is a hash of the seed and the ``key`` columns, so retries agree and repeated rows share their fate.
@@ -95,36 +113,81 @@ class Mixture:
         )
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The rows that ``draw`` selects, with all their columns."""
-        return self.draw(docs, seed=seed).where("selected").select("document.*")
+        """The rows that ``draw`` selects by their id and text, with all their columns."""
+        return self.draw(docs, ["doc_id", F.xxhash64("text")], seed).where("selected").select("document.*")
 
     def report(self) -> DataFrame:
         """Per ``margin`` and ``level``: the tokens that are available, the target, and what a sample can expect."""
         per_margin = [
             self.cells.groupBy(F.lit(margin.name).alias("margin"), F.col(level).alias("level")).agg(
                 F.sum("tokens").alias("available_tokens"),
-                F.max(f"target_{level}").alias("target_tokens"),
-                F.sum(F.col("tokens") * _probability()).alias("expected_tokens"),
+                _target(level).alias("target_tokens"),
+                _expected().alias("expected_tokens"),
             )
             for margin, level in zip(self.margins, _level_columns(self.margins))
         ]
         return reduce(DataFrame.union, per_margin)
 
 
-def _targets(cells: DataFrame, margin: Margin, level: str, token_share: float) -> DataFrame:
-    """The tokens that each level of the margin should get."""
-    available = cells.groupBy(level).agg(F.sum("tokens").alias("available"))
-    shares = available.withColumn("share", margin.relative_share(F.col(level), F.col("available")))
-    (tokens_per_share,) = shares.agg(F.try_divide(F.sum("available") * token_share, F.sum("share"))).first()
-    return shares.select(level, (F.col("share") * (tokens_per_share or 0.0)).alias(f"target_{level}"))
+def _within_reach(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut what is ``wanted`` of each part to its ``tokens``. Its group's others make up for that as they have room."""
+    capped = F.least("wanted", "tokens")
+    room = F.col("tokens") - capped
+    top_ups = parts.groupBy(*by).agg(F.try_divide(F.sum(F.col("wanted") - capped), F.sum(room)).alias("top_up"))
+    return attach(parts, top_ups, by).withColumn("wanted", capped + F.zeroifnull("top_up") * room)
+
+
+def _rates(cells: DataFrame, margin: Margin, keys: Sequence[str], token_share: float) -> DataFrame:
+    """The share of its tokens that each level of the margin should give. ``keys`` end with the margin's own column."""
+    *parents, level = keys
+    tokens = F.sum("tokens")
+    tilt = (margin.relative_share(F.col(level), tokens) / tokens).alias("tilt")
+    parts = cells.groupBy(level).agg(tokens.alias("tokens"), tilt)
+    parts = materialize(attach(cells, parts.drop("tokens"), [level]) if parents else parts)
+    mass, budget = F.col("tokens") * F.col("tilt"), _target(*parents) if parents else tokens * token_share
+    scales = parts.groupBy(*parents).agg(F.try_divide(budget, F.sum(mass)).alias("scale"))
+    parts = attach(parts, scales, parents).withColumn("wanted", mass * F.zeroifnull("scale"))
+    if margin.shares is None:
+        parts = _within_reach(parts, parents)
+    return parts.groupBy(*keys).agg((F.sum("wanted") / tokens).alias(f"rate_{level}"))
+
+
+def _keys_of(margins: Sequence[Margin]) -> dict[str, list[str]]:
+    """By a margin's name, the columns of the cells within which it is raked."""
+    level_of = {margin.name: level for margin, level in zip(margins, _level_columns(margins))}
+    return {margin.name: [level_of[name] for name in (margin.within, margin.name) if name] for margin in margins}
+
 
+def _cells_with_rates(docs: DataFrame, margins: Sequence[Margin], tokens: Column, token_share: float) -> DataFrame:
+    levels, keys = _level_columns(margins), _keys_of(margins)
+    counts = docs.select(*_named(levels), F.greatest(tokens, F.lit(0)).cast("long").alias("tokens"))
+    cells = materialize(counts.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+
+    def rates_of(margin: Margin) -> DataFrame:
+        return _rates(cells, margin, keys[margin.name], token_share)
+
+    free, tied = ([margin for margin in margins if bool(margin.within) == is_tied] for is_tied in (False, True))
+    for side_by_side in filter(None, (free, tied)):
+        for rates in map_concurrently(docs.sparkSession, rates_of, side_by_side):
+            cells = attach(cells, rates, rates.columns[:-1])
+        cells = materialize(cells)
+    return cells
+
+
+def _gaps(cells: DataFrame, levels: Sequence[str]) -> tuple[float, float]:
+    """How far the levels of all margins are off: the worst as a share of its target, and all together in tokens."""
+    places = ", ".join(f"'{level}', {level}, rate_{level}" for level in levels)
+    stacked = cells.selectExpr(f"stack({len(levels)}, {places}) AS (margin, level, rate_level)", "tokens", "weight")
+    gap, target = F.abs(_expected() - _target("level")).alias("gap"), _target("level").alias("target")
+    per_level = stacked.groupBy("margin", "level").agg(gap, target)
+    return tuple(per_level.agg(F.zeroifnull(F.max(F.try_divide("gap", "target"))), F.sum("gap")).first())
 
-def _rake(cells: DataFrame, level: str) -> DataFrame:
+
+def _rake(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rescale the weights so that each level of one margin expects its target."""
-    expected = cells.groupBy(level).agg(F.sum(F.col("tokens") * _probability()).alias("expected"))
-    factor = F.zeroifnull(F.try_divide(f"target_{level}", "expected"))
-    weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
-    return attach(cells, expected, [level]).withColumn("weight", weight).drop("expected")
+    factors = cells.groupBy(*keys).agg(F.zeroifnull(F.try_divide(_target(keys[-1]), _expected())).alias("factor"))
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    return attach(cells, factors, keys).withColumn("weight", weight).drop("factor")
 
 
 def fit_mixture(
@@ -133,35 +196,95 @@ def fit_mixture(
     tokens: Column,
     token_share: float = 0.5,
     tolerance: float = 1e-3,
-    max_sweeps: int = 50,
+    allow_gaps: bool = False,
 ) -> Mixture:
     """Calibrate a sample of ``token_share`` of the tokens to the targets of all margins, in one pass over ``docs``.
 
-    Sweeps end when one moves less than ``tolerance`` of the sample's tokens. A level with fewer tokens than its target
-    is taken whole, and ``Mixture.report`` shows the gap. Null or negative token counts are 0, repeated rows count as
-    often as they occur, other columns are ignored, and an empty table gives a mixture that selects nothing.
+    Sweeps go on until every level is within ``tolerance`` of its target, or until they bring it no closer. That raises
+    ``UnmetTargets``, unless ``allow_gaps`` is set: then a level with too few tokens is taken whole, the first margin
+    wins a conflict, and ``Mixture.report`` shows the gaps.
+
+    Null or negative token counts are 0, repeated rows count as often as they occur, other columns are ignored, and an
+    empty table gives a mixture that selects nothing.
     """
-    spark, levels = docs.sparkSession, _level_columns(margins)
-    counts = docs.select(*_named(levels), F.greatest(tokens, F.lit(0)).cast("long").alias("tokens"))
-    totals = materialize(counts.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
-    targets = map_concurrently(spark, lambda pair: _targets(totals, *pair, token_share), zip(margins, levels))
-    with_targets = reduce(lambda cells, pair: attach(cells, pair[0], [pair[1]]), zip(targets, levels), totals)
-    cells = materialize(with_targets.withColumn("weight", F.lit(float(token_share))))
-    release(totals)
-
-    moved = F.sum(F.col("tokens") * F.abs(_probability() - F.col("before")))
-    unsettled = moved > tolerance * F.sum(F.col("tokens") * _probability())
-    for _ in range(max_sweeps):
-        earlier, cells = cells, materialize(reduce(_rake, levels, cells.withColumn("before", _probability())))
+    cells = _cells_with_rates(docs, margins, tokens, token_share).withColumn("weight", F.lit(float(token_share)))
+    history: list[float] = []
+    while len(history) <= _PATIENCE or history[-1] < _LEAST_PROGRESS * history[-1 - _PATIENCE]:
+        earlier, cells = cells, materialize(reduce(_rake, reversed(_keys_of(margins).values()), cells))
         release(earlier)
-        if not cells.agg(unsettled).first()[0]:
-            break
-    else:
-        warnings.warn(f"The mixture has not settled after {max_sweeps} sweeps; its report shows how far it is off")
-    return Mixture(margins, cells)
+        worst, total = _gaps(cells, list(_level_columns(margins)))
+        if worst <= tolerance:
+            return Mixture(margins, cells)
+        history.append(total)
+
+    mixture = Mixture(margins, cells)
+    furthest = mixture.report().orderBy(F.expr("-abs(expected_tokens - target_tokens)"), "margin", "level").first()
+    complaint = "{} {} has {} tokens and should get {:.0f}, but can only get {:.0f}".format(*furthest)
+    if not allow_gaps:
+        raise UnmetTargets(complaint)
+    logger.warning("The mixture misses targets: %s", complaint)
+    return mixture
 
 
-def standard_margins(docs: DataFrame) -> list[Margin]:
-    """Source, language and topic, each evened out a little. Without a ``topic`` column, ``vocabulary_topic`` serves."""
-    topic = F.col("topic") if "topic" in docs.columns else vocabulary_topic()
-    return [Margin("source", F.col("source")), Margin("lang", F.col("lang")), Margin("topic", topic)]
+@dataclass(frozen=True)
+class MixTargets:
+    """Relative target weights by source, language and topic, for a sample of ``token_share`` of the tokens.
+
+    A margin without weights is evened out by the ``exponent``, topics within their languages.
+    """
+
+    source: Mapping[str, float] | None = None
+    lang: Mapping[str, float] | None = None
+    topic: Mapping[str, float] | None = None
+    token_share: float = 0.5
+    exponent: float = Margin.exponent
+    allow_gaps: bool = False
+
+    def margins(self, topic: Column) -> list[Margin]:
+        return [
+            Margin("source", F.col("source"), self.source, self.exponent),
+            Margin("lang", F.col("lang"), self.lang, self.exponent),
+            Margin("topic", topic, self.topic, self.exponent, within=None if self.topic else "lang"),
+        ]
+
+
+def _calibrate(docs: DataFrame, targets: MixTargets, search: TopicSearch) -> tuple[DataFrame, Mixture, Column]:
+    """A stored row per document with its key, levels and tokens; their mixture; and the topic of a row of ``docs``."""
+    has_topics = "topic" in docs.columns
+    tokens = F.col("n_tokens") if "n_tokens" in columns_of_type(docs, NumericType) else word_count()
+    subject = F.col("topic") if has_topics else search.terms().alias("terms")
+    key = ["doc_id", F.xxhash64("text").alias("text_hash")]
+    profiles = materialize(docs.select(*key, "source", "lang", subject, tokens.try_cast("long").alias("n_tokens")))
+    topic = F.col("topic")
+    if not has_topics:
+        model, with_terms = fit_topics(profiles, search), profiles
+        profiles = materialize(with_terms.withColumn("terms", model.topic("terms")).withColumnRenamed("terms", "topic"))
+        release(with_terms)
+        topic = model.topic(search.terms())
+    margins = targets.margins(F.col("topic"))
+    mixture = fit_mixture(profiles, margins, F.col("n_tokens"), targets.token_share, allow_gaps=targets.allow_gaps)
+    return profiles, mixture, topic
+
+
+@frees_scratch
+def plan_mixture(docs: DataFrame, targets: MixTargets, search: TopicSearch = TopicSearch()) -> DataFrame:
+    """Per row: its id, source, language, topic and tokens, its ``probability``, and whether it is ``selected``.
+
+    ``source_gap``, ``lang_gap`` and ``topic_gap`` say by what share the row's levels exceed or miss their targets.
+    Without a column ``topic``, ``fit_topics`` finds the topics, and a text without terms has none. Without a numeric
+    column ``n_tokens``, words are counted. Odd rows fare as in ``fit_mixture``.
+    """
+    profiles, mixture, _ = _calibrate(docs, targets, search)
+    drawn = mixture.draw(profiles, ROW_KEY).select("document.*", "probability", "selected").drop("text_hash")
+    report = materialize(mixture.report().withColumn("gap", F.try_divide("expected_tokens", "target_tokens") - 1))
+    for name in _STANDARD_MARGINS:
+        gaps = report.where(F.col("margin") == name).select("level", F.zeroifnull("gap").alias(f"{name}_gap"))
+        drawn = attach(drawn.withColumn("level", F.col(name).cast("string")), gaps, ["level"]).drop("level")
+    return drawn
+
+
+@frees_scratch
+def mix_documents(docs: DataFrame, targets: MixTargets, search: TopicSearch = TopicSearch()) -> DataFrame:
+    """The rows that ``plan_mixture`` selects, with all their columns. No text is shuffled."""
+    _, mixture, topic = _calibrate(docs, targets, search)
+    return replace(mixture, margins=targets.margins(topic)).sample(docs)

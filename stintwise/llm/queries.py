@@ -10,7 +10,7 @@ from stintwise.llm.decontamination import find_contamination
 from stintwise.llm.license_templates import KEY_PHRASES, NOTICES
 from stintwise.llm.licenses import scan_licenses
 from stintwise.llm.markov import bootstrap_samples, fit_randomness_model
-from stintwise.llm.mixing import fit_mixture, standard_margins, word_count
+from stintwise.llm.mixing import MixTargets, plan_mixture
 from stintwise.llm.near_duplicates import group_near_duplicates
 from stintwise.llm.packing import pack_documents
 from stintwise.llm.quality import fit_rule_ensemble, score_quality
@@ -20,13 +20,15 @@ from stintwise.llm.token_store import write_token_store
 from stintwise.llm.tokenizing import Vocabulary
 from stintwise.llm.toxicity import fit_toxicity_model
 from stintwise.llm.training import Fold
-from stintwise.sources.scratch import frees_scratch, materialize, scratch_folder
+from stintwise.sources.scratch import frees_scratch, scratch_folder
 
 QUALITY_TEST_FOLD = Fold(modulus=5, remainder=0)
 TOXICITY_TEST_FOLD = Fold(modulus=4, remainder=2)
 DECISION_THRESHOLD = 0.3
 END_OF_DOCUMENT_ID = 2
 SEPARATOR_ID = 1
+# Half of the tokens, with evener sources, languages and topics. A rare level may have too few and is then taken whole.
+EVENER_MIX = MixTargets(allow_gaps=True)
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -90,14 +92,9 @@ def token_store_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_token_index(load_documents(spark, sf_dir), scratch_folder(spark))
 
 
-@frees_scratch
-def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's cell, calibrated probability and draw, for a sample with evener sources, languages and topics."""
-    docs = load_documents(spark, sf_dir)
-    levels = [margin.level.alias(margin.name) for margin in standard_margins(docs)]
-    profiles = materialize(docs.select("doc_id", *levels, word_count().cast("long").alias("n_tokens")))
-    mixture = fit_mixture(profiles, standard_margins(profiles), F.col("n_tokens"))
-    return mixture.draw(profiles, key=profiles.columns).select("document.*", "probability", "selected")
+def source_mixture(spark: SparkSession, sf_dir: str, targets: MixTargets = EVENER_MIX) -> DataFrame:
+    """Each document's cell, calibrated probability and draw, and how far its levels are from their targets."""
+    return plan_mixture(load_documents(spark, sf_dir), targets)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

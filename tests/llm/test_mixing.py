@@ -1,4 +1,6 @@
 import itertools
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -6,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import load
-from stintwise.llm.mixing import Margin, fit_mixture, standard_margins, vocabulary_topic, word_count
+from stintwise.llm.mixing import Margin, MixTargets, UnmetTargets, fit_mixture, mix_documents, plan_mixture, word_count
 from stintwise.llm.queries import source_mixture
+from stintwise.llm.topics import TopicSearch, fit_topics
+from stintwise.sources.scratch import materialize
 from tests.helpers import plan_of, rows_of
 from tests.llm.samples import ODD_ROWS
 
@@ -56,37 +60,74 @@ def test_a_full_cell_leaves_the_rest_to_the_others_of_its_level(table):
 
 def test_a_scarce_level_is_taken_whole_and_an_unlisted_one_not_at_all(table):
     docs = table(CELLS, [(1, "a", "en", "x", 10), (2, "b", "en", "x", 890), (3, None, "en", "x", 100), (4, "b")])
-    mixture = fit_mixture(docs, margins({"source": {"a": 1, "b": 1, "absent": 9}}), F.col("n"))
+    mixture = fit_mixture(docs, margins({"source": {"a": 1, "b": 1, "absent": 9}}), F.col("n"), allow_gaps=True)
     report = {level: figures for _, level, *figures in mixture.report().collect()}
-    assert report == {"a": [10, 250, 10], "b": [890, 250, pytest.approx(250)], None: [100, 0, 0]}
+    assert report == {"a": pytest.approx([10, 250, 10]), "b": pytest.approx([890, 250, 250]), None: [100, 0, 0]}
 
 
-def test_a_mixture_that_has_not_settled_says_so(table):
-    docs = table(CELLS, [(1, "a", "", "", 1), (2, "b", "", "", 9)])
-    with pytest.warns(UserWarning, match="not settled"):
-        fit_mixture(docs, margins({"source": None}), F.col("n"), max_sweeps=1)
+def test_conflicting_targets_are_refused_or_shown_as_gaps(table):
+    rows = [(1, "", "a", "de", "x", 1000), (2, "", "b", "en", "x", 1000)]
+    docs = table("doc_id bigint, text string, source string, lang string, topic string, n_tokens bigint", rows)
+    weights = {"source": {"a": 80, "b": 20}, "lang": {"de": 30, "en": 70}}
+    with pytest.raises(UnmetTargets, match="lang .. has 1000 tokens and should get [37]00, but can only get [28]00"):
+        plan_mixture(docs, MixTargets(**weights))
+    planned = plan_mixture(docs, MixTargets(**weights, allow_gaps=True)).orderBy("doc_id")
+    figures = planned.select("n_tokens", "probability", "source_gap", "lang_gap", "topic_gap").collect()
+    assert np.allclose(figures, [[1000, 0.8, 0, 8 / 3 - 1, 0], [1000, 0.2, 0, 2 / 7 - 1, 0]])
 
 
 def test_odd_rows_keep_their_columns_and_repeats_share_their_fate(odd_docs, both_joins):
     docs = odd_docs.withColumns({"source": F.col("doc_id") % 2, "lang": F.lit(None).cast("string")})
-    as_it_is = [Margin(margin.name, margin.level, exponent=1) for margin in standard_margins(docs)]
-    assert rows_of(fit_mixture(docs, as_it_is[:2], word_count(), token_share=1).sample(docs)) == rows_of(docs)
-    half = rows_of(fit_mixture(docs, as_it_is, word_count()).sample(docs).select("doc_id", "text"))
-    assert all(count == ODD_ROWS.count(row) for row, count in half.items())
-    assert fit_mixture(docs.limit(0), as_it_is, word_count()).sample(docs).isEmpty()
+    with_topics = docs.withColumn("topic", F.lit("x"))
+    assert rows_of(mix_documents(with_topics, MixTargets(exponent=1, token_share=1))) == rows_of(with_topics)
+    half = rows_of(mix_documents(docs, MixTargets(exponent=1)).select("doc_id", "text"))
+    assert half and all(count == ODD_ROWS.count(row) for row, count in half.items())
 
 
-def test_the_stand_ins_for_topics_and_tokens(evaluate):
-    texts = ["Elephants eat vegetables", "vegetables, and ELEPHANTS too", "no long word", " ", None]
-    first, second, *others = evaluate(lambda name: vocabulary_topic(name, 1000), texts)
-    assert first == second is not None and others == [None] * 3
-    assert evaluate(word_count, texts) == [3, 4, 3, 0, 0]
+def test_an_empty_table_gives_an_empty_plan(documents):
+    docs = documents([]).withColumns(dict.fromkeys(["source", "lang"], F.lit("a")))
+    assert plan_mixture(docs, MixTargets()).collect() == []
 
 
-def test_the_query_evens_out_the_languages(spark, folder):
-    drawn = source_mixture(spark, folder).toArrow().to_pandas()
+def test_words_stand_in_for_tokens(evaluate):
+    assert evaluate(word_count, ["Elephants eat vegetables", "no,\tlong\nword ", " ", None]) == [3, 3, 0, 0]
+
+
+def test_planted_topics_of_uneven_sizes_are_recovered_whatever_the_partitioning(documents):
+    draw = random.Random(0)
+    common, *own = (["".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(300)] for _ in range(6))
+    planted = draw.choices(range(5), weights=[10, 5, 3, 2, 1], k=2000)
+    texts = [" ".join(draw.choices(own[topic] + common, k=draw.randint(40, 300))) for topic in planted]
+    search = TopicSearch(n_topics=5)
+    docs = documents([*enumerate(texts), (-1, "no long word"), (-2, None)])
+    rows = materialize(docs.withColumn("terms", search.terms()))
+    model = fit_topics(rows, search)
+    found = dict(rows.select("doc_id", model.topic("terms")).collect())
+
+    assert (found.pop(-1), found.pop(-2)) == (None, None)
+    assert len({(planted[doc_id], topic) for doc_id, topic in found.items()}) == len(set(found.values())) == 5
+    assert fit_topics(rows.repartition(3), search) == model
+
+
+def test_the_query_gives_the_probabilities_of_plain_raking_on_all_three_margins(spark, folder):
+    drawn = source_mixture(spark, folder, MixTargets())
+    assert "Python" not in plan_of(drawn)
+    drawn = drawn.toArrow().to_pandas()
     assert len(drawn) == load(spark, folder, "documents").count()
-    available = drawn.groupby("lang", dropna=False).n_tokens.sum()
-    expected = (drawn.n_tokens * drawn.probability).groupby(drawn.lang, dropna=False).sum()
-    targets = 0.5 * available.sum() * available**0.7 / (available**0.7).sum()
-    np.testing.assert_allclose(expected, np.minimum(targets, available), rtol=0.01)
+
+    def per_level(values, margin):
+        return values.groupby(drawn[margin], dropna=False).transform("sum")
+
+    def evened_out(margin, budget, parent):
+        tilted = tokens * per_level(tokens, margin) ** (0.7 - 1)
+        capped = np.minimum(budget * tilted / per_level(tilted, parent), tokens)
+        return capped + (budget - per_level(capped, parent)) * (tokens - capped) / per_level(tokens - capped, parent)
+
+    tokens, drawn["corpus"], weights = drawn.n_tokens, "all", 0.5
+    wanted = {margin: evened_out(margin, tokens.sum() / 2, "corpus") for margin in ("source", "lang")}
+    drawn["topic_in_lang"] = drawn.groupby(["lang", "topic"], dropna=False).ngroup()
+    wanted["topic_in_lang"] = evened_out("topic", per_level(wanted["lang"], "lang"), "lang")
+    for _, margin in itertools.product(range(200), wanted):
+        weights *= per_level(wanted[margin], margin) / per_level(tokens * np.minimum(weights, 1), margin)
+    np.testing.assert_allclose(drawn.probability, np.minimum(weights, 1), rtol=0.01)
+    assert drawn[["source_gap", "lang_gap", "topic_gap"]].abs().max(axis=None) <= 1e-3
