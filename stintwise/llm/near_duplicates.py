@@ -7,13 +7,15 @@
 4. Only those texts are shingled again, and exact Jaccard similarity decides. A group gives a spanning tree of its
    links, never its pairs.
 
-A list too long for one tile is first compared with its most typical member alone. Whatever that connects is not
-compared again, so a huge family of close copies costs linear work. The rest meets the whole list, tile by tile.
+A list too long for one tile is first divided into families by the exact prefix filter on its members' whole sets.
+Pages that share only a template fall apart there, though no sketch can tell them from copies. What is still long is
+compared with its most typical member alone. Whatever that connects is not compared again, so a huge family of close
+copies costs linear work. The rest meets the whole list, tile by tile.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,8 @@ from stintwise.sources.scratch import frees_scratch, materialize, release
 
 # A node takes one place in a block for each so many shingles, which bounds a block's bytes as well as its nodes.
 _SHINGLES_PER_PLACE = 1024
+# So many nodes are verified together against a leader, whose set is copied for each such group.
+_FOLLOWERS_PER_GROUP = 16
 
 
 def _sketch_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,28 +65,43 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return rows.where("n_shingles > 0").groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
 
 
+def _least_intersection(similarity: Similarity) -> Column:
+    """How many of its ``n_shingles`` a set shares with any set that it is linked with."""
+    return F.expr(f"(n_shingles * {similarity.percent} + 99) div 100")
+
+
+def _shared_values(nodes: DataFrame, values: str, needed: Column) -> DataFrame:
+    """The nodes of a stored table that share at least ``needed`` of their ``values`` with others: those, rarest first.
+
+    Counting the values shows how many each node has to itself, so most nodes are ruled out before any is looked up.
+    """
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.select("node", F.explode(values).alias("value"))
+
+    counts = held(nodes).groupBy("value").agg(F.count("*").alias("frequency"), F.min("node").alias("node"))
+    own_or_shared = map(F.expr, ["IF(frequency = 1, node, NULL) AS node", "IF(frequency > 1, value, NULL) AS value"])
+    tally = materialize(counts.groupBy(*own_or_shared).agg(F.sum("frequency").alias("frequency")))
+    leeway = nodes.select("node", (F.size(values) - needed).alias("leeway"))
+    hopeful = leeway.join(tally, "node", "left").where(F.zeroifnull("frequency") <= F.col("leeway")).select("node")
+    looked_up = held(nodes.join(materialize(hopeful), "node", "left_semi")).join(tally.drop("node"), "value")
+    return looked_up.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("frequency", "value"))).alias("shared"))
+
+
+@frees_scratch
 def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that can have a partner, with the ``indexed`` values whose lists they join, rarest first.
 
     Sketches that share ``needed`` values share one outside each one's ``needed - 1`` most frequent. A value that only
     one node retains counts towards that, but needs no list.
     """
-    retained = nodes.select("node", F.explode("sketch").alias("value"))
-    frequencies = materialize(retained.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1"))
-    shared = (
-        retained.join(frequencies, "value")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "value"))).alias("shared"))
-    )
-    of_whole_set = F.expr(f"(n_shingles * {similarity.percent} + 99) div 100")
+    of_whole_set = _least_intersection(similarity)
     partners_are_whole = F.col("n_shingles") * 100 <= similarity.percent * similarity.sketch_size
     needed = F.when(partners_are_whole, of_whole_set).otherwise(
         F.least(of_whole_set, F.lit(similarity.min_shared_values))
     )
-    index = materialize(
-        nodes.join(shared, "node")
-        .where(F.size("shared") >= needed)
-        .select(
+    return materialize(
+        nodes.join(_shared_values(nodes, "sketch", needed), "node").select(
             *ROW_KEY,
             "node",
             "n_shingles",
@@ -91,8 +110,6 @@ def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             F.expr("aggregate(shared.frequency, 0D, (total, n) -> total + ln(n)) / size(sketch)").alias("typicality"),
         )
     )
-    release(frequencies)
-    return index
 
 
 def _postings(index: DataFrame) -> DataFrame:
@@ -116,6 +133,50 @@ def _long_lists(postings: DataFrame, block_size: int) -> DataFrame:
     return lists.where("n_blocks > 1")
 
 
+def _whole_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of each node in a stored table of nodes with their row keys."""
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        return pa.array(similarity.shingle_sets(texts), pa.list_(pa.int64()))
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        return by_slices(shingle, texts)
+
+    texts = attach(keyed_texts(docs), broadcast_if_small(wanted), ROW_KEY, "inner").dropDuplicates(["node"])
+    return texts.select("node", shingles_of("text").alias("shingles"))
+
+
+def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For a stored table of whole sets: the ``family`` of each node that can have a link. Links stay within families.
+
+    Two linked sets share a shingle among the rarest of each, just more of them than a set may have to itself. A family
+    is what those shingles connect.
+    """
+    sets, needed = sets.withColumn("n_shingles", F.size("shingles").cast("long")), _least_intersection(similarity)
+    shared = _shared_values(sets, "shingles", needed).join(sets.select("node", "n_shingles"), "node")
+    n_rarest = (F.size("shared") - needed + 1).cast("int")
+    prefixes = materialize(shared.select("node", F.explode(F.slice("shared.value", 1, n_rarest)).alias("value")))
+    firsts = materialize(prefixes.groupBy("value").agg(F.min("node").alias("root")))
+    members = connected_components(prefixes.join(firsts, "value").where("node > root").select("node", "root"))
+    return members.union(members.select("root", "root").distinct()).toDF("node", "family")
+
+
+@frees_scratch
+def _divide_long_lists(docs: DataFrame, index: DataFrame, long_lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """The index with a list per family in the place of each long list. A node without a family leaves those lists."""
+    in_long_lists = index.select("node", *ROW_KEY, F.explode("indexed").alias("value")).join(long_lists, "value")
+    crowded = materialize(in_long_lists.groupBy("node", *ROW_KEY).agg(F.collect_list("value").alias("long_values")))
+    families = _families(materialize(_whole_sets(docs, crowded.drop("long_values"), similarity)), similarity)
+
+    def divided(value: Column) -> Column:
+        in_family = F.when(F.isnotnull("family"), F.xxhash64(value, "family"))
+        return F.when(F.array_contains("long_values", value), in_family).otherwise(value)
+
+    marked = index.join(crowded.select("node", "long_values").join(families, "node", "left"), "node", "left")
+    return materialize(marked.withColumn("indexed", F.array_compact(F.transform("indexed", divided)))[index.columns])
+
+
 def _first_tiles(postings: DataFrame, long_lists: DataFrame) -> DataFrame:
     """Each short list against itself, for which ``right`` is null, and each block of a long one against its leader."""
     is_leader = F.col("node").eqNullSafe(F.col("leader"))
@@ -212,6 +273,8 @@ def _plausible_groups(similarity: Similarity, left: _Side, right: _Side) -> list
     nodes = np.concatenate([left.nodes, right.nodes])
     second += len(nodes) - len(other.nodes)
     allowed = similarity.estimates_allow(left.sketches + right.sketches, first, second)
+    if len(right.nodes) == 1:
+        return [np.append(followers, right.nodes) for followers in batched(nodes[first[allowed]], _FOLLOWERS_PER_GROUP)]
     roots = smallest_reachable(len(nodes), first[allowed], second[allowed])
     return [nodes[roots == root] for root in np.flatnonzero(np.bincount(roots) > 1)]
 
@@ -226,7 +289,7 @@ def _estimate(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         members = batch["members"].values
-        all_nodes, sets = members.field("node").to_numpy(), Ragged.from_bytes(members.field("shingles"), np.int64)
+        all_nodes, sets = members.field("node").to_numpy(), Ragged.from_lists(members.field("shingles"))
         for start, end in pairwise(batch["members"].offsets.to_pylist()):
             nodes = all_nodes[start:end]
             links = similarity.links(sets.rows(start, end))
@@ -235,22 +298,13 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _links(docs: DataFrame, index: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect exactly what the links within the tiles connect."""
-
-    def shingle(texts: pa.Array) -> pa.Array:
-        return pa.array([one.tobytes() for one in similarity.shingle_sets(texts)], pa.binary())
-
-    @F.arrow_udf("binary")
-    def shingles_of(texts: pa.Array) -> pa.Array:
-        return by_slices(shingle, texts)
-
     groups = tiles.mapInArrow(partial(_estimate, similarity), "nodes array<long>")
     numbered = groups.withColumn("group", F.monotonically_increasing_id())
     members = materialize(numbered.select("group", F.explode("nodes").alias("node")))
     wanted = materialize(index.select("node", *ROW_KEY).join(members.select("node").distinct(), "node", "left_semi"))
-    texts = attach(keyed_texts(docs), broadcast_if_small(wanted), ROW_KEY, "inner").dropDuplicates(["node"])
-    sets = texts.select("node", shingles_of("text").alias("shingles"))
     return (
-        sets.join(broadcast_if_small(members), "node")
+        _whole_sets(docs, wanted, similarity)
+        .join(broadcast_if_small(members), "node")
         .repartition(shuffle_partitions(docs.sparkSession), "group")
         .groupBy("group")
         .agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
@@ -260,9 +314,12 @@ def _links(docs: DataFrame, index: DataFrame, tiles: DataFrame, similarity: Simi
 
 def _node_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     index = _index(nodes, similarity)
-    postings = _postings(index)
-    long_lists = materialize(_long_lists(postings, block_size))
-    components = connected_components(_links(docs, index, _first_tiles(postings, long_lists), similarity))
+    long_lists = materialize(_long_lists(_postings(index), block_size))
+    if not long_lists.isEmpty():
+        undivided, index = index, _divide_long_lists(docs, index, long_lists, similarity)
+        release(undivided)
+        long_lists = materialize(_long_lists(_postings(index), block_size))
+    components = connected_components(_links(docs, index, _first_tiles(_postings(index), long_lists), similarity))
     if long_lists.isEmpty():
         return components
     marked = materialize(_lists_by_leader(index, long_lists, broadcast_if_small(components)))

@@ -74,6 +74,20 @@ def test_a_large_family_of_close_copies_is_never_compared_in_pairs(documents, mo
     assert counts == [0]
 
 
+def test_pages_that_share_only_a_template_are_never_compared(documents, monkeypatch):
+    def spy(docs, index, tiles, similarity):
+        compared.extend(len(tile.left) + len(tile.right or []) for tile in tiles.collect())
+        return links(docs, index, tiles, similarity)
+
+    compared, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", spy)
+    pages = [(number, f"{prose(40, 240)} {prose(1000 + number, 60)}") for number in range(1500)]
+    copies = [(10_000 + number, f"{text} edited") for number, text in pages[::10]]
+    groups = group_near_duplicates(documents(pages + copies), THREE_WORDS, block_size=8)
+    assert dict(groups["doc_id", "component_id"].collect()) == {key: key % 10_000 for key, _ in pages + copies}
+    assert max(compared) <= 8 and sum(compared) < 100 * len(copies)
+
+
 def test_one_row_of_each_group_stays(documents, both_joins):
     docs = documents([*ODD_ROWS, (9, prose(1).upper()), (10, prose(2) + " more"), (5, prose(3) + " more")])
     kept = drop_near_duplicates(docs)
