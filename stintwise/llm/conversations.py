@@ -33,7 +33,7 @@ _PLAN = "cost long, audit string, outcome array<struct<place: int, role: string>
 
 
 def _with_faults(turns: DataFrame, longest: int) -> DataFrame:
-    """Add each turn's ``position`` from 1 and its first ``fault``. Neither ranking gives a long conversation one task."""
+    """Add each turn's ``position`` from 1 and its first ``fault``. Both rankings split a long conversation."""
     ordered = ordinal_rank(turns, ["conv_id"], ["turn", "role", "text"], "position", longest)
     digested = ordered.withColumn("digest", F.sha2("text", 256))
     copies = ordinal_rank(digested, ["conv_id", "role", "digest"], ["position"], "copy", longest)
@@ -113,7 +113,7 @@ class Repair:
     segments: DataFrame
 
     def turns(self) -> DataFrame:
-        """``conv_id``, ``turn`` from 0 without gaps, the ``source_turn`` if it is not inserted, ``role`` and ``text``."""
+        """``conv_id``, ``turn`` from 0 without gaps, ``source_turn`` unless it is inserted, ``role`` and ``text``."""
         sizes = self.segments.select(*_SEGMENT, F.size("repaired").alias("size"))
         before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("segment")) - F.col("size")
         shifts = materialize(sizes.select(*_SEGMENT, before.alias("before")).where("before > 0"))
@@ -150,7 +150,7 @@ class Repair:
 
         span = F.max(F.array_max("numbers")).cast("decimal(20, 0)") - F.min(F.array_min("numbers")) + 1
         gaps = F.zeroifnull(span - total(F.array_except("numbers", F.array("number_before"))))
-        linked = outlines.withColumns({"number_before": last_before("numbers"), "initial_before": last_before("initials")})
+        linked = outlines.withColumns({f"{name}_before": last_before(f"{name}s") for name in ("number", "initial")})
         return linked.groupBy("conv_id").agg(
             gaps.try_cast("long").alias("gaps"),
             *map(count, FAULTS),
@@ -177,8 +177,8 @@ def _repaired_segments(turns: DataFrame, costs: EditCosts, segment_turns: int) -
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), segment_turns: int = 1024) -> Repair:
     """Give each conversation the cheapest edits after which its roles' initials read ``(s?(ua)+)?``.
 
-    ``turns`` has a ``conv_id``, ``turn``, ``role`` and ``text``. A turn's fault is the first of: blank (only ASCII white
-    space), duplicate (its role and text came earlier in the conversation) and truncated (it does not end in . ! or ?).
+    ``turns`` has a ``conv_id``, ``turn``, ``role`` and ``text``. A turn's fault is the first of: blank (only ASCII
+    white space), duplicate (its role and text came earlier in the conversation) and truncated (no final . ! or ?).
     The edits are Keep, Rerole to user or assistant, Delete, which blank and duplicate turns must get, and Insert of an
     empty turn. The audit lists their initials; of equally cheap ones, the first in ASCII order wins.
 

@@ -6,6 +6,7 @@ or a whole segment of turns whose cheapest passages are known already.
 """
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -140,9 +141,8 @@ class Search:
         """The cheapest passage between each two states, with a single letter that sorts as its audit does."""
         ends = [(first, last) for first in STATES for last in STATES if self.connects(first, last)]
         paths = sorted((self.cheapest(*pair) for pair in ends), key=audit_of)
-        return [
-            Move(chr(ord("A") + rank), path[0].source, path[-1].target, cost_of(path)) for rank, path in enumerate(paths)
-        ]
+        named = zip(string.ascii_uppercase, paths)
+        return [Move(letter, path[0].source, path[-1].target, cost_of(path)) for letter, path in named]
 
 
 def cost_of(path: Sequence[Move]) -> int:

@@ -191,7 +191,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, packing
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = Packing.capacity) -> DataFrame:
-    """Join ``pack_documents``' pieces into one row per ``sequence_id``, ready for training. The capacity bounds a group.
+    """Join ``pack_documents``' pieces into one row per ``sequence_id``. The capacity bounds a group.
 
     ``ids`` is padded to the capacity, unless ``n_tokens`` is a power of two, which batches without padding.
     ``doc_ids`` and ``offsets`` say where each document starts, for masking attention between documents.

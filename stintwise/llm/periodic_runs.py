@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.batches import Ragged, by_slices, offsets_of
 
-_FINDINGS = "n_words long, runs array<struct<start: long, length: long, period: long>>, n_dropped long, collapsed string"
+_RUN = "struct<start: long, length: long, period: long>"
+_FINDINGS = f"n_words long, runs array<{_RUN}>, n_dropped long, collapsed string"
 
 
 @dataclass(frozen=True)

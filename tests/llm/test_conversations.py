@@ -70,7 +70,8 @@ def repair_plainly(all_rows):
     """Per conversation, its row of the report and its repaired turns."""
     results = {}
     for conv_id in {row[0] for row in all_rows}:
-        own = [(turn is not None, turn or 0, role or "", text or "") for c, turn, role, text in all_rows if c == conv_id]
+        own = [row[1:] for row in all_rows if row[0] == conv_id]
+        own = [(turn is not None, turn or 0, role or "", text or "") for turn, role, text in own]
         rows, numbers = [row[2:] for row in sorted(own)], {turn for known, turn, *_ in own if known}
         faults = list(faults_of(rows))
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0

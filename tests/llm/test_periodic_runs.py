@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -52,8 +53,8 @@ def test_runs_are_those_that_brute_force_finds(documents, repetition):
 
 
 def test_collapsing_keeps_the_other_white_space_and_columns(documents):
-    docs = documents([(1, " Menu:\n\nhome  shop home shop home\tshop home shop home\nBye "), (2, "a a a a a"), (3, None)])
-    collapsed = collapse_periodic_runs(docs)
+    menu = " Menu:\n\nhome  shop home shop home\tshop home shop home\nBye "
+    collapsed = collapse_periodic_runs(documents([(1, menu), (2, "a a a a a"), (3, None)]))
     assert rows_of(collapsed) == rows_of(documents([(1, " Menu:\n\nhome  shop\nBye "), (2, "a a a a a"), (3, None)]))
     assert "Exchange" not in plan_of(collapsed)
 
@@ -74,7 +75,7 @@ def test_long_periods_and_very_long_texts_are_searched_whole(documents):
 
 def test_odd_rows_and_clean_prose_stay_as_they_are(odd_docs, documents):
     found = find_periodic_runs(odd_docs.union(documents([(9, prose(9, 500))])))
-    assert rows_of(found.select("doc_id", "collapsed")) == rows_of(documents([*ODD_ROWS, (9, prose(9, 500))])["doc_id", "text"])
+    assert rows_of(found.select("doc_id", "collapsed")) == Counter([*ODD_ROWS, (9, prose(9, 500))])
     assert all((row.n_words, row.runs) == (len(words_of(row.collapsed)), []) for row in found.collect())
 
 
