@@ -11,7 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise import rules
 from stintwise.functions.numbers import Range
-from stintwise.jobs import describe, forecast, ingest, merge, predict, prepare, prescribe, profile, stops, study
+from stintwise.jobs import (
+    backtest,
+    describe,
+    drift,
+    forecast,
+    incremental,
+    ingest,
+    loading,
+    merge,
+    predict,
+    prepare,
+    prescribe,
+    profile,
+    relinking,
+    stops,
+    study,
+    validation,
+)
 from stintwise.models.estimators import ForestSpec
 from stintwise.plans.spec import PlanSpec
 from stintwise.queries.catalog import QUERIES
@@ -19,7 +36,7 @@ from stintwise.session import build_session
 from stintwise.sources import schemas
 from stintwise.sources.scratch import discard_scratch
 from stintwise.sources.sinks import write_table
-from stintwise.sources.tables import SourceError, load_race_sources, load_table, read_table
+from stintwise.sources.tables import SourceError, load_race_sources, load_table, load_tables, read_table
 from stintwise.streaming.catalog import STREAMS
 
 _SHOWN_ROWS = 40
@@ -31,6 +48,11 @@ _ARGUMENTS = {
     "analysis": {"help": "the analysis table that the preparation wrote"},
     "csv": {"help": "any CSV file with a header, or a folder of them"},
     "models": {"help": "folder of the trained models"},
+    "schema": {"help": "the columns to load, such as 'season bigint, driver string'"},
+    "preprocessing": {"help": "folder of the stored preprocessing"},
+    "requests": {"help": "a table of planning requests"},
+    "reports": {"help": "folder with the load's pit_stops and telemetry"},
+    "load": {"type": int, "help": "the load's number, counted from 1"},
     "season": {"type": int, "help": "the season to rebuild"},
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: " + ", ".join(QUERIES)},
@@ -48,6 +70,9 @@ _ARGUMENTS = {
     },
     "--new-season": {"type": int, "help": "the first season not to train on (default: the table's newest)"},
     "--requests": {"help": "a table of planning requests to answer in place of one per track type"},
+    "--by": {"nargs": "+", "default": ["season"], "help": "columns to report by (default: %(default)s)"},
+    "--folds": {"type": int, "default": validation.N_FOLDS, "help": "number of folds (default: %(default)s)"},
+    "--depths": {"type": int, "nargs": "+", "default": validation.DEPTHS, "help": "to compare (default: %(default)s)"},
     "--stage": {"action": "append", "choices": study.STAGES, "help": "run only this stage; may be repeated"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--save": {"metavar": "FOLDER", "help": "store the whole result there as Parquet"},
@@ -104,6 +129,50 @@ def _prescribe(spark: SparkSession, args: Namespace) -> DataFrame:
     return prescribe.run_prescribe(analysis, args.output, spec, tuple(args.grid), forest)
 
 
+def _pit_windows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find each car's best plan and pit window for every request."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    recommender = prescribe.train_recommender(analysis, _forest(args, prescribe.PLAN_FOREST))
+    requests = read_table(spark, args.requests, schemas.PLAN_CONTEXTS)
+    windows = prescribe.optimize(recommender, requests, PlanSpec(race_laps=args.race_laps))
+    return write_table(windows, args.output, "pit_windows")
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set the plans that earlier seasons would have advised against those that were run."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    replay = backtest.backtest_plans(analysis, PlanSpec(race_laps=args.race_laps), _forest(args, prescribe.PLAN_FOREST))
+    return write_table(replay, args.output, "backtest")
+
+
+def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose the depth of the points forest by cross-validation over drives."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    forest = replace(predict.OUTCOME_FOREST, trees=args.trees or predict.OUTCOME_FOREST.trees)
+    scored = write_table(validation.cross_validate(analysis, args.folds, args.depths, forest), args.output, "folds")
+    return scored.select("max_depth", "cv_rmse", "is_best").distinct().orderBy("max_depth")
+
+
+def _error_bars(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the models, with a 95 percent interval for every metric."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    bars = validation.error_bars(predict.compare_models(analysis, _forest(args, predict.OUTCOME_FOREST)))
+    return write_table(bars, args.output, "error_bars")
+
+
+def _learn_features(spark: SparkSession, args: Namespace) -> None:
+    """Learn fills, scaling and categories from past seasons, and store them as pipeline stages."""
+    analysis = read_table(spark, args.analysis, schemas.ANALYSIS)
+    new_season = args.new_season or forecast.newest_season(analysis)
+    drift.learn_preprocessing(analysis.where(analysis["season"] < new_season), args.preprocessing)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report how far an analysis table lies from what a stored preprocessing was learned on."""
+    report = drift.drift_report(read_table(spark, args.analysis, schemas.ANALYSIS), args.preprocessing, args.by)
+    return write_table(report, args.output, "feature_drift")
+
+
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run, or resume, all five stages from the sources to the recommendations."""
     settings = study.StudySettings(
@@ -132,6 +201,33 @@ def _prepare_all(spark: SparkSession, args: Namespace) -> None:
     prepare.run_prepare_all_teams(load_race_sources(spark, args.sources), args.output, Range(*args.years))
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Apply one load of new and corrected reports to a stored analysis table."""
+    reported = (schemas.PIT_STOPS, schemas.TELEMETRY)
+    static = load_tables(spark, args.sources, *[table for table in schemas.RACE_SOURCES if table not in reported])
+    store = incremental.AnalysisStore(spark, args.output, args.team, Range(*args.years))
+    print(f"{store.apply_load(args.load, static | load_tables(spark, args.reports, *reported))} races rebuilt")
+
+
+def _relink(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Link the telemetry's misspelled drives, and write the telemetry with their names mended."""
+    tables = (schemas.TELEMETRY, schemas.RACE_RESULTS, schemas.RACES, schemas.DRIVERS)
+    sources = load_tables(spark, args.sources, *tables)
+    links = write_table(relinking.link_garbled_names(sources), args.output, "name_links")
+    write_table(relinking.respell_telemetry(sources, links), args.output, "respelled_telemetry")
+    return links
+
+
+def _load_file(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one large CSV file with many tasks, numbering its records."""
+    return write_table(loading.read_numbered(spark, args.csv, args.schema), args.output, "records")
+
+
+def _load_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a folder of CSV files with drifting headers, and report on each file."""
+    return loading.run_folder_load(spark, args.csv, args.output).report
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load delivered telemetry files into one typed table."""
     ingest.run_ingest(load_table(spark, args.sources, schemas.TELEMETRY_FILES), args.output)
@@ -173,10 +269,20 @@ _COMMANDS = {
     "train": (_train, "analysis models --new-season --trees --depth"),
     "forecast": (_forecast, "analysis models output"),
     "prescribe": (_prescribe, "analysis output --race-laps --grid --requests --trees --depth"),
+    "pit-windows": (_pit_windows, "analysis requests output --race-laps --trees --depth"),
+    "backtest": (_backtest, "analysis output --race-laps --trees --depth"),
+    "cross-validate": (_cross_validate, "analysis output --folds --depths --trees"),
+    "error-bars": (_error_bars, "analysis output --trees --depth"),
+    "learn-features": (_learn_features, "analysis preprocessing --new-season"),
+    "drift": (_drift, "analysis preprocessing output --by"),
     "study": (_study, "sources output --stage --team --years --race-laps --grid --trees --depth"),
     "merge-all": (_merge_all, "sources output --years"),
     "refresh": (_refresh, "sources output season"),
     "prepare-all": (_prepare_all, "sources output --years"),
+    "update": (_update, "sources reports load output --team --years"),
+    "relink": (_relink, "sources output"),
+    "load-file": (_load_file, "csv schema output"),
+    "load-folder": (_load_folder, "csv output"),
     "ingest": (_ingest, "sources output"),
     "profile": (_profile, "csv output"),
     "validate": (_validate, "sources output"),

@@ -34,12 +34,12 @@ def _drives(rows: DataFrame) -> DataFrame:
 def _plans(drives: DataFrame, spec: PlanSpec) -> DataFrame:
     """Car A's candidate plans for each drive, which is their ``context_id``."""
     grid = F.col("grid_position")
-    contexts = drives.select(F.struct(*_DRIVE).alias("context_id"), "track_type", grid.alias("grid_a"), grid.alias("grid_b"))
+    contexts = drives.withColumns({"context_id": F.struct(*_DRIVE), "grid_a": grid, "grid_b": grid})
     return candidate_plans(contexts, spec).where(F.col("car") == "A").withColumn("season", F.col("context_id.season"))
 
 
 def _score_cases(rows: DataFrame, cases: DataFrame, seasons: list[int], forest: ForestSpec) -> DataFrame:
-    """The cases of these seasons, each with the ``prediction`` of a forest of the ``n_train`` rows before its season."""
+    """These seasons' cases, each with the ``prediction`` of a forest of the ``n_train`` rows before its season."""
 
     def before(season: int) -> TrainingSet:
         split = rows.withColumn("is_test", F.col("season") >= season)

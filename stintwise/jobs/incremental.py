@@ -44,7 +44,8 @@ def _last_loads(before: DataFrame, after: DataFrame, load_no: int) -> DataFrame:
     """Per drive, ``last_load``: this load if the drive's rows differ from those before, in number or any value."""
     losses = existing(after, rules.LOSS_DECIMALS)
     both = before.unionByName(after, allowMissingColumns=True)
-    differs = [2 * F.count("last_load") != F.count("*"), *[F.max(name) - F.min(name) >= _LOSS_TOLERANCE for name in losses]]
+    differs = [2 * F.count("last_load") != F.count("*")]
+    differs += [F.max(name) - F.min(name) >= _LOSS_TOLERANCE for name in losses]
     versions = both.groupBy(*[name for name in after.columns if name not in losses]).agg(
         F.when(any_of(differs), load_no).otherwise(F.max("last_load")).alias("last_load")
     )
@@ -73,7 +74,7 @@ class AnalysisStore:
     races_per_partition: int = 512
 
     def read(self) -> DataFrame:
-        """The analysis table after the latest whole load. ``last_load`` is the latest one that changed a row's drive."""
+        """The analysis table after the latest whole load. ``last_load`` is the latest that changed a row's drive."""
         return StoredTable(self.spark, join_path(self.folder, "analysis")).read().drop(_RACE)
 
     def has_load(self, load_no: int) -> bool:
@@ -127,7 +128,8 @@ class AnalysisStore:
         stops = sources["pit_stops"].dropna(subset=["stop_no"])
         stints = keyed_telemetry(select_existing(sources["telemetry"], [*rules.DRIVE_NAMES, *TELEMETRY_MEASURES]))
         named = keyed_races(sources["races"]).join(stints, ["season", "race_key"], "left_semi")
-        results = within_range_of(sources["race_results"], stops.select("race_id").union(named.select("race_id")), "race_id")
+        race_ids = stops.select("race_id").union(named.select("race_id"))
+        results = within_range_of(sources["race_results"], race_ids, "race_id")
         drives = describe_results(results_of_team({**sources, "race_results": results}, self.team), sources, self.years)
         drives = materialize(drives.select(*rules.DRIVE_IDS, *NAME_KEY, _RACE))
         own = [
@@ -158,7 +160,8 @@ class AnalysisStore:
     def _take_records(self, races: DataFrame, fresh: DataFrame, load_no: int) -> tuple[StoredTable, Fills]:
         """Put the races' fresh records in the place of their stored ones. Returns that table, and the new fills."""
         records = self._table("records", fresh)
-        changes = fresh.withColumn("_sign", F.lit(1)).unionByName(_rows_of(records, races).withColumn("_sign", F.lit(-1)))
+        taken_back = _rows_of(records, races).withColumn("_sign", F.lit(-1))
+        changes = fresh.withColumn("_sign", F.lit(1)).unionByName(taken_back)
         columns = existing(fresh, MEDIAN_FILLED), existing(fresh, MODE_FILLED)
         difference = materialize(tally(changes, "season", *columns, weight=F.col("_sign")))
         counts = self._table("tally", difference, Layout.by_ids("season", 1))

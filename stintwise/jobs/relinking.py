@@ -59,7 +59,7 @@ def respell_telemetry(sources: Sources, links: DataFrame) -> DataFrame:
     """The telemetry with each linked drive under the championship's spelling, so that the merge finds it."""
     races = sources["races"].select("race_id", F.col("race_name").alias("_race_name"))
     drivers = named_drivers(sources["drivers"]).select("driver_id", F.col("driver_name").alias("_driver_name"))
-    spellings = links.join(races, "race_id").join(drivers, "driver_id")
-    rows = attach(sources["telemetry"], spellings.select(*rules.DRIVE_NAMES, "_race_name", "_driver_name"), rules.DRIVE_NAMES)
+    spellings = links.select(*rules.DRIVE_NAMES, *rules.DRIVE_IDS).join(races, "race_id").join(drivers, "driver_id")
+    rows = attach(sources["telemetry"], spellings.drop(*rules.DRIVE_IDS), rules.DRIVE_NAMES)
     mended = {name: F.coalesce(f"_{name}", name) for name in ("race_name", "driver_name")}
     return rows.withColumns(mended).select(*sources["telemetry"].columns)

@@ -54,8 +54,8 @@ def cross_validate(
 ) -> DataFrame:
     """Choose the depth of the points forest, scoring every row with a forest that never saw its drive.
 
-    One row per input row and ``max_depth``, with its ``fold``, its ``prediction``, the depth's ``cv_rmse`` over all rows,
-    and ``is_best`` for the depth with the least, the smallest on ties. With fewer drives than folds there are no rows.
+    One row per input row and ``max_depth``, with its ``fold``, its ``prediction``, the depth's ``cv_rmse``, and
+    ``is_best`` for the depth with the least, the smallest on ties. With fewer drives than folds there are no rows.
     Only the deepest forest of each fold is grown, since the others are its upper levels.
     """
     require_columns(analysis, ANALYSIS.name, (*rules.DRIVE_NAMES, POINTS))

@@ -102,7 +102,8 @@ class Bootstrap:
     seed: int = rules.SEED
 
     def _keyed(self, df: DataFrame, *columns: Column | str) -> DataFrame:
-        return df.select(F.col(self.by).alias("group"), F.xxhash64(F.lit(self.seed), *self.unit).alias("unit"), *columns)
+        unit = F.xxhash64(F.lit(self.seed), *self.unit)
+        return df.select(F.col(self.by).alias("group"), unit.alias("unit"), *columns)
 
     def _totals(self, keyed: DataFrame, sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> DataFrame:
         """The named sums and maxima over each replicate's rows. The first sum must be positive if there are any."""
@@ -154,7 +155,8 @@ class Bootstrap:
         earlier = F.sum(positives).over(Window.partitionBy("group", "replicate").orderBy("slice")) - positives
         carried = slices.withColumn("slice", F.spark_partition_id()).withColumn("won", pairs_won + earlier * negatives)
         area = F.try_divide(2 * F.sum("won"), F.sum(positives) * F.sum(negatives))
-        return carried.groupBy(F.substr("group", F.lit(2)).alias(self.by), "replicate").agg(area.alias("roc_auc"))
+        drawn = carried.where(positives + negatives > 0)
+        return drawn.groupBy(F.substr("group", F.lit(2)).alias(self.by), "replicate").agg(area.alias("roc_auc"))
 
     def intervals(self, replicates: DataFrame, level: float = 0.95) -> DataFrame:
         """Per group and ``metric``: the ends of the central ``level`` of its values, and how many were not null."""

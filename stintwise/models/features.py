@@ -142,10 +142,10 @@ class Vocabulary:
     def listing(self) -> DataFrame:
         """Each slot's ``slot_no`` among those of all columns, its column as ``feature``, and its ``category``."""
         starts = [{"feature": each.column, "first_slot": each.first_slot} for each in self.categories]
-        slots = self.slots.select("*", F.inline(nested_literal(starts, "array<struct<feature: string, first_slot: int>>")))
+        each_column = F.inline(nested_literal(starts, "array<struct<feature: string, first_slot: int>>"))
         prefix = _entry(F.col("feature"), F.lit(""))
         category = F.substr("_entry", F.length(prefix) + 1).alias("category")
-        own = slots.where(F.startswith("_entry", prefix))
+        own = self.slots.select("*", each_column).where(F.startswith("_entry", prefix))
         return own.select((F.col("first_slot") + F.col("number")).alias("slot_no"), "feature", category)
 
     @cached_property
@@ -248,7 +248,7 @@ class FeatureSpace:
         return numbered.withColumn("values", F.expr(f"CAST(array({values}) AS array<double>)")).drop(*names.values())
 
     def entries(self) -> Column:
-        """For training rows with ``values``: the positions in the vector that are not sure to be 0, and their values."""
+        """For training rows with ``values``: the vector's positions that need not be 0, with their values."""
         n_scales = len(self.scales)
         entries = [f"{place}, values[{place}]" for place in range(n_scales)] + [
             f"int(values[{place}]) + {n_scales + category.first_slot}, 1D"

@@ -71,7 +71,7 @@ def split_stratified(
 
 
 def deal_folds(df: DataFrame, unit: Sequence[str], n_folds: int, seed: int = rules.SEED) -> DataFrame:
-    """Each distinct ``unit`` with its ``fold`` from 1. Units are shuffled and dealt in turn, so sizes differ by 1 at most."""
+    """Each distinct ``unit`` with its ``fold`` from 1. They are shuffled and dealt in turn, so folds are even."""
     shuffled = number_rows(df.select(*unit).distinct(), [random_fraction(seed, *unit), *unit], "_turn")
     return shuffled.select(*unit, ((F.col("_turn") - 1) % n_folds + 1).cast("int").alias("fold"))
 

@@ -2,7 +2,7 @@
 
 A query's text is cut into grams that do not overlap. An edit spoils one of them at most, so of any ``k + 1`` grams a
 text within ``k`` edits holds one, no more than ``k`` places off. Each query therefore looks up only its ``k + 1``
-rarest grams. Those that it has misspelled occur nowhere and cost nothing, and those of a very frequent name are avoided.
+rarest grams. Those that it has misspelled occur nowhere and cost nothing, and those of a frequent name are avoided.
 
 The search starts with equal texts and doubles ``k`` for the queries that are still open. So most are settled by long,
 selective grams, and only the few without a close match meet longer lists. The result is exact.
@@ -71,8 +71,8 @@ def _closest_within(queries: DataFrame, known: DataFrame, n_fields: int, width:
     probes = materialize(_rarest_probes(queries, postings, width, limit))
     listed = materialize(postings.join(probes.select("key").distinct(), "key", "left_semi"))
     pairs = join_many_to_many(probes, listed, ["key"]).where("block = candidate.block")
-    close = pairs.select(*_QUERY, "candidate", _distance(n_fields, limit).alias("distance")).where(f"distance <= {limit}")
-    per_distance = close.distinct().groupBy(*_QUERY, "distance").agg(
+    measured = pairs.select(*_QUERY, "candidate", _distance(n_fields, limit).alias("distance"))
+    per_distance = measured.where(F.col("distance") <= limit).distinct().groupBy(*_QUERY, "distance").agg(
         F.sum("candidate.n_best").alias("n_best"), F.min("candidate.match").alias("match")
     )
     answers = materialize(first_per_key(per_distance, _QUERY, ["distance"]))
@@ -92,8 +92,8 @@ def closest_matches(
     names = [*keys, *fields]
     identity = [F.struct(F.lit(0), *keys).alias("block"), F.array(*fields).alias("texts")]
     others = F.struct(*[name for name in candidates.columns if name not in names])
-    known = candidates.dropna(subset=names).groupBy(*identity).agg(F.count("*").alias("n_best"), F.min(others).alias("match"))
-    known = materialize(known)
+    alike = candidates.dropna(subset=names).groupBy(*identity)
+    known = materialize(alike.agg(F.count("*").alias("n_best"), F.min(others).alias("match")))
     still_open = materialize(queries.dropna(subset=names).select(*identity).distinct())
     answers = [materialize(still_open.withColumn("distance", F.lit(0)).join(known, _QUERY))]
 

@@ -38,7 +38,7 @@ def _lap_intervals(trees: Trees, laps: range) -> Iterator[dict[str, int]]:
 
 
 def _scored_intervals(contexts: DataFrame, forest: Regressor, spec: PlanSpec) -> DataFrame:
-    """Per situation, plan and interval from ``first_pit_lap`` to ``last_lap``: the ``prediction`` and its ``points``."""
+    """Per situation, plan and interval from ``first_pit_lap`` to ``last_lap``: ``prediction`` and ``points``."""
     trees = Trees.of(contexts.sparkSession, forest)
     intervals = {
         name + plan_id(sequence): list(_lap_intervals(trees, spec.first_pit_laps(sequence, car)))
@@ -72,7 +72,7 @@ def pit_windows(contexts: DataFrame, forest: Regressor, spec: PlanSpec) -> DataF
     ``window_last`` gives the same whole ``points``. ``gain`` is what this adds to the best of the drawn plans.
     """
     intervals = materialize(_scored_intervals(contexts, forest, spec))
-    laps = intervals.select(*_PLAN, F.explode(F.sequence("first_pit_lap", "last_lap")).alias("first_pit_lap"), "prediction")
+    laps = intervals.withColumn("first_pit_lap", F.explode(F.sequence("first_pit_lap", "last_lap")))
     drawn = attach(candidate_plans(contexts, spec), laps, [*_PLAN, "first_pit_lap"], "inner")
     cars = drawn.groupBy("context_id", *_SITUATION).agg(F.max("prediction").alias("best_drawn"))
     best = attach(cars, materialize(_best_windows(intervals)), _SITUATION)

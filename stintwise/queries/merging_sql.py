@@ -116,7 +116,8 @@ FROM cars a JOIN cars b USING (race_id, constructor_id)
 WHERE a.driver_id <> b.driver_id AND a.result_id < b.result_id
 """
 
-_LOOSE_NAMES = f"""replace(lower({plain("race_name")}), 'grand prix', 'gp') AS race, lower({plain("driver_name")}) AS who"""
+_LOOSE_NAMES = f"""replace(lower({plain("race_name")}), 'grand prix', 'gp') AS race,
+    lower({plain("driver_name")}) AS who"""
 
 LINK_GARBLED_NAMES = f"""
 WITH candidates AS MATERIALIZED (

@@ -66,7 +66,8 @@ WITH history AS MATERIALIZED (SELECT *, team = 'corvessa' AND season <= 2022 AS
 train AS MATERIALIZED (FROM history WHERE is_train),
 vectors AS (
     SELECT team, season, is_train,
-           [{each(_NUMERIC_ENTRY, _NUMERIC_FEATURES)}] || {each(_CATEGORY_ENTRIES, _CATEGORICAL_FEATURES, " || ")} AS vector
+           [{each(_NUMERIC_ENTRY, _NUMERIC_FEATURES)}]
+           || {each(_CATEGORY_ENTRIES, _CATEGORICAL_FEATURES, " || ")} AS vector
     FROM (SELECT *, {each(f"{_CATEGORIES} AS @_values, {_CATEGORY} AS @_filled", _CATEGORICAL_FEATURES)} FROM history)
 ),
 entries AS MATERIALIZED (

@@ -51,7 +51,8 @@ def test_the_windows_equal_scoring_every_allowed_lap(table, recommender, spec):
     def expected(key):
         best = min(options[key], key=lambda option: (-option.prediction, option.plan_id, option.first_pit_lap))
         points, lap = round(best.prediction), best.first_pit_lap
-        as_good = {each.first_pit_lap for each in options[key] if (each.plan_id, round(each.prediction)) == (best.plan_id, points)}
+        of_plan = [option for option in options[key] if option.plan_id == best.plan_id]
+        as_good = {option.first_pit_lap for option in of_plan if round(option.prediction) == points}
         ends = [next(end for end in itertools.count(lap, step) if end + step not in as_good) for step in (-1, 1)]
         gain = best.prediction - max(drawn[key])
         return *key, best.track_type, best.grid_position, best.plan_id, lap, *ends, best.prediction, points, gain

@@ -45,7 +45,8 @@ def test_the_closest_matches_are_those_of_comparing_all_pairs(table):
             expected.add((*query, least, sum(distance == least for distance, _ in distances), (first,)))
 
     with_nulls = [(None, "a", "a"), (0, None, "a")]
-    found = closest_matches(*[table(NAMES, rows + with_nulls) for rows in (asked, known)], ["season"], ["race", "driver"], 4)
+    queries, candidates = (table(NAMES, rows + with_nulls) for rows in (asked, known))
+    found = closest_matches(queries, candidates, ["season"], ["race", "driver"], 4)
     assert {row[3] for row in expected} == {0, 1, 2, 3, 4} and len(expected) < len(set(asked))
     assert rows_of(found) == Counter(expected)
 
@@ -59,7 +60,9 @@ def test_a_driver_with_a_third_of_all_drives_brings_few_comparisons(spark, monke
     compared = []
     monkeypatch.setattr(similarity, "join_many_to_many", spy)
     known = spark.range(9000).selectExpr(
-        "id", "left(md5(string(id DIV 3)), 12) || ' gp' AS race", "IF(id % 3 = 0, 'ana velorath', hex(hash(id))) AS driver"
+        "id",
+        "left(md5(string(id DIV 3)), 12) || ' gp' AS race",
+        "IF(id % 3 = 0, 'ana velorath', hex(hash(id))) AS driver",
     )
     asked = known.where("id % 3 = 0").selectExpr("race", "'ana v?lorath' AS driver")
     found = closest_matches(asked, known, [], ["race", "driver"], 4)
@@ -71,10 +74,11 @@ def test_garbled_drives_are_linked_or_reported_and_then_respelled(table):
     # Made-up drives: spelled rightly, without an accent, garbled, between two namesakes, unknown, and without a name.
     drivers = ["Ana Vél", "ANA  VEL", "Ana V?l", "Bo Kor", "Nobody Atall", "李"]
     reports = [(2021, "ESKAR GP", name) for name in drivers] + [(2022, "Eskar GP", "Ana Vél"), (2021, None, "Ana")]
+    entered = [(1, "Ana", "Vél"), (2, "Bo", "Kar"), (3, "Bo", "Kir"), (4, "Al"), (5,)]
     sources = {
         "telemetry": table("season bigint, race_name string, driver_name string", reports),
         "races": table(schemas.RACES.schema, [(1, 2021, "Eskar Grand Prix")]),
-        "drivers": table(schemas.DRIVERS.schema, [(1, "Ana", "Vél"), (2, "Bo", "Kar"), (3, "Bo", "Kir"), (4, "Al"), (5,)]),
+        "drivers": table(schemas.DRIVERS.schema, entered),
         "race_results": table(schemas.RACE_RESULTS.schema, [(number, 1, number % 5 + 1) for number in range(10)]),
     }
     links = relinking.link_garbled_names(sources)

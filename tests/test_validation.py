@@ -39,7 +39,7 @@ def test_folds_are_even_and_do_not_depend_on_the_partitioning(spark):
 
 
 def test_a_forest_cut_at_a_depth_predicts_as_one_grown_to_that_depth(spark):
-    rows = spark.range(400).selectExpr("id", "nullif(id % 37, 5) AS x", "string(id % 4) AS tyre", "string(id % 3) AS track")
+    rows = spark.range(400).selectExpr("id", "nullif(id % 37, 5) AS x", "hex(id % 4) AS tyre", "hex(id % 3) AS track")
     rows = rows.withColumn("y", F.expr("double(id % 37 * (id % 4) + id % 3 * 20 + pmod(hash(id), 5))"))
     training = TrainingSet.build(rows.where("tyre < '3'"), "id", "y", ["x"], ["tyre", "track"])
     forests = [estimators.fit_forest_regressor(training, ForestSpec(51, depth)) for depth in (2, 5)]
