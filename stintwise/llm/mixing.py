@@ -184,10 +184,20 @@ def _gaps(cells: DataFrame, levels: Sequence[str]) -> tuple[float, float]:
 
 
 def _rake(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rescale the weights so that each level of one margin expects its target."""
-    factors = cells.groupBy(*keys).agg(F.zeroifnull(F.try_divide(_target(keys[-1]), _expected())).alias("factor"))
-    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
-    return attach(cells, factors, keys).withColumn("weight", weight).drop("factor")
+    """Rescale the weights so that each level of one margin expects its target.
+
+    Full cells cannot give more, so a shortfall is spread over the others alone. A level that is wanted whole is filled.
+    """
+    target, expected = _target(keys[-1]), _expected()
+    not_full = F.sum(F.when(F.col("weight") < 1, F.col("tokens") * F.col("weight")))
+    growth = F.when(target > expected, 1 + F.try_divide(target - expected, not_full))
+    factors = cells.groupBy(*keys).agg(
+        F.coalesce(growth, F.try_divide(target, expected), F.lit(0)).alias("factor"),
+        (target >= F.sum("tokens")).alias("is_whole"),
+    )
+    filled = F.when(F.col("is_whole"), F.signum("weight"))
+    weight = F.least(F.greatest(F.col("weight") * F.col("factor"), filled), F.lit(_MAX_WEIGHT))
+    return attach(cells, factors, keys).withColumn("weight", weight).drop("factor", "is_whole")
 
 
 def fit_mixture(
