@@ -1,6 +1,8 @@
 import itertools
+import math
 import random
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +14,21 @@ from tests.llm.samples import ODD_ROWS, prose
 PAIRS = "one string, other string"
 
 
+def digest_plainly(text):
+    """The digest from one triplet at a time."""
+    data = (text or "").encode()
+    first, second, third, salt, mixer = fingerprints._MULTIPLIERS.tolist()
+    padded, counts = bytes(4) + data, [0] * 256
+    for place, byte in enumerate(data):
+        for number, (one, other) in enumerate(itertools.combinations(padded[place : place + 4], 2), 1):
+            counts[((byte * third + number * salt + one * first) ^ other * second) * mixer % 2**32 >> 24] += 1
+    low, middle, high = (sorted(counts)[place] for place in (63, 127, 191))
+    levels = "".join(str((count > low) + (count > middle) + (count > high)) for count in counts)
+    ratios = [16 * quartile // (high + 1) for quartile in (low, middle)]
+    header = zlib.crc32(data) % 256, int(math.log(len(data) + 1, 1.1)), *ratios
+    return "{:02x}{:02x}{:x}{:x}{:0128x}".format(*header, int(levels, 4))
+
+
 def difference_plainly(one, other):
     def apart(start, end):
         return abs(int(one[start:end], 16) - int(other[start:end], 16))
@@ -60,3 +77,8 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(table):
     digests = table(PAIRS, pairs).select(*[fingerprint(F.col(name)).alias(name) for name in ("one", "other")])
     scores = np.reshape(digests.select(likeness(F.col("one"), F.col("other"))).collect(), (-1, len(cuts)))
     assert (scores[:, 0] == 1).all() and (np.diff(scores) < 0).all() and (scores >= 0).all()
+
+
+def test_digests_are_those_of_counting_one_triplet_at_a_time(evaluate):
+    texts = [text for _, text in ODD_ROWS]
+    assert evaluate(lambda name: fingerprint(F.col(name)), texts) == list(map(digest_plainly, texts))

@@ -6,12 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import load
-from stintwise.llm.markov import bootstrap_samples, fit_randomness_model
+from stintwise.llm.markov import ALPHABET, bootstrap_samples, fit_randomness_model
 from stintwise.llm.queries import secret_findings
 from stintwise.llm.secret_scan import scan_secrets
 from tests.helpers import plan_of
@@ -88,3 +89,17 @@ def test_the_ratio_is_that_of_the_counted_transitions(table, evaluate):
 
 def test_an_empty_table_has_no_findings(spark, documents, corpus_folder):
     assert secret_findings(spark, corpus_folder(documents=documents([]))).isEmpty()
+
+
+def test_the_querys_random_spans_are_those_of_weighing_each_token_plainly(spark, folder):
+    def evidence(token):
+        states = [0, *[ALPHABET.index(char) + 1 for char in token]]
+        return sum(ratios[before * (len(ALPHABET) + 1) + state] for before, state in pairwise(states))
+
+    docs = load(spark, folder, "documents")
+    ratios = fit_randomness_model(bootstrap_samples(docs)).log_ratios
+    long_token = re.compile("[A-Za-z0-9+/_-]{16,}")
+    tokens = [(row.doc_id, match) for row in docs.collect() for match in long_token.finditer(row.text or "")]
+    expected = {(doc_id, "random:{}:{}".format(*match.span())) for doc_id, match in tokens if evidence(match[0]) >= 10}
+    spans = {(row.doc_id, span) for row in secret_findings(spark, folder).collect() for span in row.spans.split(",")}
+    assert expected and {(doc_id, span) for doc_id, span in spans if span.startswith("random")} == expected
