@@ -3,6 +3,7 @@ import pytest
 from stintwise import cli
 from stintwise.sources.stored import StoredTable
 from tests.helpers import data_folder
+from tests.test_validation import made_up_history
 
 
 @pytest.fixture
@@ -45,3 +46,13 @@ def test_running_an_update_again_changes_nothing(spark, run, tmp_path, command,
 
 def test_a_missing_source_is_a_message_and_not_a_stack_trace(run, tmp_path):
     assert run("merge", tmp_path, tmp_path).startswith("stintwise: Table constructors is missing")
+
+
+def test_files_are_loaded_and_models_checked_from_the_command_line(spark, run, csv_sources, tmp_path):
+    history = tmp_path / "analysis.parquet"
+    made_up_history(spark, 20).write.parquet(str(history))
+    assert "record_no" in run("load-file", f"{csv_sources}/races.csv", "year bigint", tmp_path)
+    assert "missing_columns" in run("load-folder", csv_sources, tmp_path)
+    assert run("learn-features", history, tmp_path / "features", "--new-season", 2021) == ""
+    assert "mean_shift" in run("drift", history, tmp_path / "features", tmp_path, "--by", "driver_name")
+    assert "true" in run("cross-validate", history, tmp_path, "--folds", 2, "--depths", 1, 2, "--trees", 2)

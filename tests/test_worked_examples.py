@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stintwise.jobs.cleaning import incomplete_rows_by_column
 from stintwise.jobs.describe import Report
 from stintwise.queries.catalog import QUERIES
 from stintwise.sources import schemas
@@ -94,6 +95,17 @@ EXPECTED = {
         ("track_temp_c", "2-stop", 4, 31.0), ("track_temp_c", "3+-stop", 2, 40.5), ("track_temp_c", "NoStop", 0, None),
         ("air_temp_c", "Soft", 4, 23.5), ("air_temp_c", "Medium", 0, None), ("air_temp_c", "Hard", 1, 18.0),
     ],
+    "grid_slot_conflicts": [(2021, "eskar gp", "Ana Vel", 2)],
+    "points_by_strategy_per_result": [("1-stop", 1, 20.0, 1), ("3+-stop", 2, 20.0, 2)],
+    "pit_loss_box_stats": [(6, -1.125, 0.0, 0.0, -2.5, 0.5, 0)],
+    "stint_lengths_long": [
+        (*drive, f"stint{number}_length", length)
+        for *drive, lengths in [
+            (2021, "ESKAR  GP", "Ana Vél", (15, 0, 0)), (2021, "Eskar GP", "Ana Vél", (16, 0, 0)),
+            (2021, "Eskar GP", "Bo Kar", (0, 9, 0)), (2022, "Quorrin Trophy", "ana vel", (9, 0, 0)),
+        ]
+        for number, length in enumerate(lengths, 1)
+    ],
     "team_race_results": [
         (1, 1, 2, 1, 3, 2, 7, 25.0, 20.0, 45.0), (1, 2, 1, 4, None, 1, None, None, None, None),
         (2, 1, 1, 5, None, 4, None, 0.0, None, 0.0), (2, 2, 1, 6, None, 5, None, None, None, None),
@@ -118,6 +130,19 @@ def test_a_query_gives_the_rows_worked_out_by_hand(spark, small_season, name):
     assert rows_of(QUERIES[name](spark, small_season)) == Counter(EXPECTED[name])
 
 
+def test_a_drive_without_a_second_stint_is_no_point_of_the_teams_scatter(spark, csv_sources):
+    points = QUERIES["team_points_vs_grid"](spark, csv_sources)
+    assert points.collect() == [(2, 25.0, "Power-Sensitive", "2-Stop", "Soft", "Hard", 6)]
+
+
+def test_incomplete_rows_are_counted_after_the_fill_and_without_empty_stints(table):
+    rows = [(1, 9, 20, "22"), (1, None, 20, "22"), (1, 9, None, "22"), (1, 9, None, None), (1, 0, None, None)]
+    counts = incomplete_rows_by_column(table("season long, stint_length long, pit_lap long, pit_duration string", rows))
+    assert counts.collect() == [
+        ("season", 0, 0, 4, 2), ("stint_length", 0, 0, 4, 2), ("pit_lap", 2, 1, 4, 2), ("pit_duration", 1, 0, 4, 2),
+    ]
+
+
 def test_the_key_findings_worked_out_by_hand(table):
     schema = (
         "season bigint, race_name string, finish_position bigint, race_points double, is_podium int, "
