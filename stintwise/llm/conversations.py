@@ -106,8 +106,9 @@ def _edited(change: Column) -> Column:
 class Repair:
     """Repaired conversations, as ``repair_conversations`` leaves them.
 
-    ``segments`` has a row per ``conv_id`` and ``segment``: its ``turns`` with their faults, the ``cost`` and ``audit``
-    of its edits, and the ``repaired`` turns. Store it first if both of the views below are wanted.
+    ``segments`` has a row per ``conv_id`` and ``segment``: its turns' distinct ``numbers``, role ``initials`` and
+    ``faults``, the ``cost`` and ``audit`` of its edits, and the ``repaired`` turns. ``is_whole`` marks a conversation's
+    only segment. Store the table first if both of the views below are wanted.
     """
 
     segments: DataFrame
@@ -126,14 +127,6 @@ class Repair:
         ``gaps`` counts the turn numbers that are missing between the smallest and the largest; ``blank``, ``duplicate``
         and ``truncated`` the turns with that fault; ``illegal`` the neighbours whose roles may not follow each other.
         """
-        outlines = self.segments.select(
-            *_SEGMENT,
-            "cost",
-            "audit",
-            F.col("turns.fault").alias("faults"),
-            F.array_distinct(F.array_compact("turns.turn")).alias("numbers"),
-            F.transform("turns.role", lambda role: F.substring(role, 1, 1)).alias("initials"),
-        )
 
         def last_before(name: str) -> Column:
             return F.lag(F.try_element_at(name, F.lit(-1))).over(Window.partitionBy("conv_id").orderBy("segment"))
@@ -150,8 +143,8 @@ class Repair:
 
         span = F.max(F.array_max("numbers")).cast("decimal(20, 0)") - F.min(F.array_min("numbers")) + 1
         gaps = F.zeroifnull(span - total(F.array_except("numbers", F.array("number_before"))))
-        linked = outlines.withColumns({f"{name}_before": last_before(f"{name}s") for name in ("number", "initial")})
-        return linked.groupBy("conv_id").agg(
+        borders = {"number_before": last_before("numbers"), "initial_before": last_before("initials")}
+        return self.segments.withColumns(borders).groupBy("conv_id").agg(
             gaps.try_cast("long").alias("gaps"),
             *map(count, FAULTS),
             total(F.filter("initials", is_illegal)).alias("illegal"),
@@ -164,13 +157,21 @@ class Repair:
 def _repaired_segments(turns: DataFrame, costs: EditCosts, segment_turns: int) -> DataFrame:
     (longest,) = turns.groupBy("conv_id").count().agg(F.zeroifnull(F.max("count"))).first()
     segments = _segments(_with_faults(turns, longest), segment_turns)
-    first, last = F.lit(START), F.lit(FINISHED)
     if longest > segment_turns:
         segments = materialize(segments)
         segments = attach(segments, materialize(_borders(segments, costs)), _SEGMENT)
-        first, last = F.coalesce("first", first), F.coalesce("last", last)
-    return segments.withColumn("plan", _plan(costs, first, last)).select(
-        *_SEGMENT, "turns", "plan.cost", "plan.audit", F.transform("plan.outcome", _edited).alias("repaired")
+    else:
+        segments = segments.selectExpr("*", "int(NULL) AS first", "int(NULL) AS last")
+    plan = _plan(costs, F.coalesce("first", F.lit(START)), F.coalesce("last", F.lit(FINISHED)))
+    return segments.withColumn("plan", plan).select(
+        *_SEGMENT,
+        F.isnull("first").alias("is_whole"),
+        F.array_distinct(F.array_compact("turns.turn")).alias("numbers"),
+        F.transform("turns.role", lambda role: F.substring(role, 1, 1)).alias("initials"),
+        F.col("turns.fault").alias("faults"),
+        "plan.cost",
+        "plan.audit",
+        F.transform("plan.outcome", _edited).alias("repaired"),
     )
 
 
