@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import load
@@ -14,7 +16,7 @@ from stintwise.llm.queries import quality_scores, toxicity_scores
 from stintwise.llm.text_statistics import text_statistics
 from stintwise.llm.toxicity import Ftrl, FtrlSettings, GramFeatures, drop_toxic, fit_toxicity_model
 from stintwise.llm.training import Fold, sample_examples
-from tests.helpers import rows_of
+from tests.helpers import data_folder, rows_of
 from tests.llm.samples import ODD_ROWS, prose, words
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -171,3 +173,34 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, folder, corpus_f
     texts_alone = load(spark, folder, "documents").select("doc_id", "text")
     other = query(spark, corpus_folder(documents=texts_alone, labels=flipped))
     assert rows_of(other) == Counter(map(tuple, scored))
+
+
+def slots_plainly(text, features):
+    """The slots of a text, from one word and one pattern at a time."""
+
+    def gram_hash(hashes, place, pattern):
+        state = 0
+        for step in pattern:
+            state = (state + sum(hashes[place + step : place + step + 1]) + step) * 0x9E3779B97F4A7C15 % 2**64
+            state ^= state >> 32
+        return state
+
+    pieces = regex.findall(r"(?V1)[[A-Za-z0-9\P{ASCII}]--\p{Z}]+", text or "")
+    bare = [word for piece in pieces if (word := regex.sub(r"\p{P}", "", piece.lower()))]
+    whole, stems = ([xxhash.xxh3_64_intdigest(word[:end].encode()) for word in bare] for end in (None, 4))
+    grams = [gram_hash(whole, place, pattern) for pattern in features.patterns for place in range(len(bare))]
+    return {hashed >> 64 - features.slot_bits for hashed in stems + grams}
+
+
+def test_toxicity_scores_are_those_of_a_plain_reading_and_find_most_held_out_cases(spark):
+    folder = data_folder("sf0.1")
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    held_out = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(docs, "doc_id").collect()
+    outcomes = Counter((row.toxic, row.predicted) for row in held_out)
+    assert outcomes[1, 1] > 9 * max(outcomes[1, 0], outcomes[0, 1]), "recall and precision are both over 0.9"
+
+    model = fit_toxicity_model(docs, labels.where(~Fold(4, 2).holds()))
+    weights = dict(zip(model.slots.tolist(), model.weights))
+    for row in held_out[::5]:
+        log_odds = model.intercept + sum(weights.get(slot, 0) for slot in slots_plainly(row.text, model.features))
+        assert row.score == pytest.approx(0.5 + math.tanh(log_odds / 2) / 2, abs=1e-5)
