@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training: filtering, de-duplication, scans, mixing and token output.
+"""Preparing a text corpus for training: filtering, de-duplication, scans, repairs, mixing, token output and packing.
 
 Operators take a table of documents with an integer ``doc_id`` and a ``text``. Nothing else in the library
 imports this package.
