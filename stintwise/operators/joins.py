@@ -70,7 +70,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
         F.count_if(is_left).cast("double").alias("_n_left"), F.count_if(~is_left).cast("double").alias("_n_right")
     )
     hot = sizes.where(n_left * F.greatest(n_right, F.lit(1)) > limit)
-    if not (n_hot := hot.count()):
+    if hot.isEmpty():
         return None
     cell_pairs = max(limit / _CELLS_PER_TASK, 1)
     right_rows = F.least(n_right, F.greatest(F.lit(math.sqrt(cell_pairs)), cell_pairs / n_left))
@@ -79,7 +79,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
         F.ceil(F.try_divide(n_right, right_rows)).alias("_right_pieces"),
     ]
     grids = materialize(hot.select(*keys, *pieces))
-    return F.broadcast(grids) if n_hot <= _MAX_BROADCAST_KEYS else grids
+    return F.broadcast(grids) if grids.count() <= _MAX_BROADCAST_KEYS else grids
 
 
 def _dealt_into_cells(rows: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
