@@ -9,10 +9,12 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise.functions.common import any_of
 from stintwise.session import empty_table
 from stintwise.sources.files import exists, join_path, list_names, publish_text, read_text
 
@@ -20,17 +22,20 @@ from stintwise.sources.files import exists, join_path, list_names, publish_text,
 # been joined is left alone from then on, so no row is written more than twice.
 _MAX_FOLDERS_PER_PARTITION = 16
 _JOINED = "joined-"
+_MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Layout:
     """How rows map to partitions: by ranges of ``column``, which the integer SQL expression ``partition`` numbers.
 
-    Rows that arrive together should lie close in that column, so that a change touches few partitions.
+    Rows that arrive together should lie close in that column, so that a change touches few partitions. ``cell`` may
+    number finer ranges, of which a search skips those that it has no rows in.
     """
 
     column: str
     partition: str
+    cell: str | None = None
 
     @classmethod
     def by_ids(cls, column: str, ids_per_partition: int) -> "Layout":
@@ -38,7 +43,8 @@ class Layout:
 
     @classmethod
     def by_days(cls, column: str, days_per_partition: int) -> "Layout":
-        return cls(column, f"unix_date(date({column})) DIV {days_per_partition:d}")
+        day = f"unix_date(date({column}))"
+        return cls(column, f"{day} DIV {days_per_partition:d}", day)
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ class _Manifest:
     schema: str
     column: str | None = None
     partition: str | None = None
+    cell: str | None = None
     version: int = 0
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -59,6 +66,13 @@ def _manifest_path(folder: str, version: int) -> str:
     return join_path(folder, "manifests", f"{version:010d}.json")
 
 
+def _ranges(spans: list[tuple[int, str, str]]) -> list[tuple[str, str]]:
+    """Join the ascending cells, each with its lowest and highest value, into a few ranges that skip the widest gaps."""
+    gaps = [(later[0] - earlier[0], place) for place, (earlier, later) in enumerate(pairwise(spans), 1)]
+    breaks = [place for width, place in sorted(gaps, reverse=True)[: _MAX_RANGES - 1] if width > 1]
+    return [(spans[first][1], spans[end - 1][2]) for first, end in pairwise(sorted({0, *breaks, len(spans)}))]
+
+
 class StoredTable:
     """An existing table; ``StoredTable.open_or_create`` makes one."""
 
@@ -90,7 +104,7 @@ class StoredTable:
         return self._read([path for paths in self._current().folders.values() for path in paths])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that lie in the partitions of ``rows``, and within their range of the layout's column."""
+        """The stored rows within the ranges that ``rows`` cover in the layout's column. A late row has its own."""
         paths, in_range = self._touched(rows)
         return self._read(paths).where(in_range)
 
@@ -137,9 +151,9 @@ class StoredTable:
         return self._manifest
 
     def _touched(self, rows: DataFrame) -> tuple[list[str], Column]:
-        """The folders of the partitions that the rows fall in, and a test for their range.
+        """The folders of the partitions that the rows fall in, and a test for their ranges.
 
-        A row per partition is collected, which is no more than the manifest lists once the rows are stored.
+        A row per cell is collected: a fixed multiple of what the manifest lists once the rows are stored.
         """
         manifest = self._current()
         if manifest.column is None:
@@ -148,11 +162,12 @@ class StoredTable:
             return [], F.lit(True)
         key = F.col(manifest.column)
         # As text, a time comes back as it was, whatever the time zones of Python and of the session.
-        ends = [F.struct(end(key), end(key).cast("string")) for end in (F.min, F.max)]
-        found = rows.groupBy(manifest.partition_number).agg(*ends).collect()
-        paths = [path for number, _, _ in found for path in manifest.folders.get(f"part={number}", [])]
-        bounds = sorted(end for _, *both in found for end in both if end[0] is not None)
-        return paths, key.isNull() | (key.between(bounds[0][1], bounds[-1][1]) if bounds else F.lit(False))
+        per_cell = rows.groupBy(F.expr(manifest.cell or manifest.partition).cast("long"), manifest.partition_number)
+        cells = per_cell.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+        numbers = sorted({number for _, number, _, _ in cells})
+        paths = [path for number in numbers for path in manifest.folders.get(f"part={number}", [])]
+        spans = sorted((cell, low, high) for cell, _, low, high in cells if low is not None)
+        return paths, any_of([key.isNull(), *[key.between(*ends) for ends in _ranges(spans)]])
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -106,3 +106,13 @@ def test_old_versions_leave_an_upsert_table(spark, tmp_path, configure):
         assert rows_of(stints.read().select("v")) == {(0,): 190, (min(batch_id, 5),): 10}
     assert sizes == [210, 220, 220, 200, 210, 220, 200]
     assert set(untouched) < set(stints.versions.read().inputFiles())
+
+
+def test_late_rows_do_not_widen_a_search(spark, tmp_path, monkeypatch):
+    days = spark.range(100).selectExpr("id", "timestamp_ntz '2024-01-01 12:00' + make_dt_interval(int(id)) AS at")
+    history = StoredTable.open_or_create(spark, str(tmp_path), "id bigint, at timestamp_ntz", Layout.by_days("at", 32))
+    history.append(days)
+    batch = days.where("id IN (55, 58, 97, 98, 99)")
+    assert rows_of(history.read_near(batch)) == rows_of(batch)
+    monkeypatch.setattr(stored, "_MAX_RANGES", 2)
+    assert history.read_near(batch).count() == 7
