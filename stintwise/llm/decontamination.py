@@ -147,9 +147,10 @@ def _matches(docs: DataFrame, items: DataFrame, containment: Containment) -> Dat
         .withColumn("words", _words())
         .select(*ROW_KEY, "width", _shingles(containment.shingle_words).alias("held"))
     )
+    wanted = signed.drop("width").join(broadcast_if_small(candidates.select("item"), n_candidates), "item", "left_semi")
     measured = materialize(
         attach(shingled, broadcast_if_small(candidates, n_candidates), [*ROW_KEY, "width"], "inner")
-        .join(broadcast_if_small(signed.drop("width"), sum(part.n_shingles for part in partitions)), "item")
+        .join(broadcast_if_small(wanted, sum(part.n_shingles for part in partitions)), "item")
         .select(
             *ROW_KEY,
             "item_id",
