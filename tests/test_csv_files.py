@@ -1,8 +1,6 @@
 """Files on disk are read as Python's csv module reads them, however Spark divides them."""
 
-import csv
 import gzip
-import io
 import random
 from collections import Counter
 from datetime import datetime
