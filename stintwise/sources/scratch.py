@@ -9,6 +9,7 @@ from functools import wraps
 from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources.files import join_path, locate
@@ -115,14 +116,22 @@ def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, Da
     return run
 
 
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
 def _scanned_folder_names(df: DataFrame) -> set[str]:
-    """The names of the folders that the plan mentions. ``inputFiles`` would leave out what the optimiser prunes."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    names = set()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation":
-            names.add(leaf.relation().location().rootPaths().head().getName())
-    return names
+    """The names of the folders that the plan or its subqueries mention.
+
+    ``inputFiles`` would leave out the subqueries, and what the optimiser prunes.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    return {
+        leaf.relation().location().rootPaths().head().getName()
+        for query in (plan, *_items(plan.subqueriesAll()))
+        for leaf in _items(query.collectLeaves())
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation"
+    }
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

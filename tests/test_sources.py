@@ -167,6 +167,17 @@ def test_a_job_frees_the_tables_that_its_result_does_not_scan(spark):
     assert list(map(is_there, [given, *made])) == [True, False, False]
 
 
+def test_a_job_keeps_the_tables_that_only_its_subqueries_scan(spark):
+    @scratch.frees_scratch
+    def below_the_largest_small_number():
+        limits, numbers = (scratch.materialize(spark.range(size)) for size in (6, 100))
+        small = numbers.where(numbers.id < limits.selectExpr("max(id)").scalar())
+        rows = spark.range(10)
+        return rows.where(rows.id < small.selectExpr("max(id)").scalar())
+
+    assert below_the_largest_small_number().count() == 4
+
+
 def test_only_a_materialised_table_can_be_released(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "own"))
     scratch.release(own := spark.read.parquet(str(tmp_path / "own")))
