@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise import rules
-from stintwise.jobs.predict import OUTCOME_FOREST, PODIUM, POINTS, Task, modelling_rows
+from stintwise.jobs.predict import FEATURES, OUTCOME_FOREST, PODIUM, POINTS, Task, modelling_rows
 from stintwise.models.estimators import (
     Classifier,
     ForestSpec,
@@ -17,7 +17,9 @@ from stintwise.models.estimators import (
     fit_forest_regressor,
     fit_linear,
     fit_logistic,
+    with_scores,
 )
+from stintwise.operators.columns import select_existing
 from stintwise.session import map_concurrently
 from stintwise.sources.files import exists, join_path, publish_text, read_text
 from stintwise.sources.schemas import ANALYSIS
@@ -74,9 +76,10 @@ def forecast_drives(analysis: DataFrame, folder: str) -> DataFrame:
 
     forecasts = (*_POINTS_MODELS, *_PODIUM_MODELS)
     rows = analysis.where((F.col("season") >= F.lit(index["new_season"])) & F.lit(bool(stored)))
-    rows = rows.withColumns(dict.fromkeys(forecasts, F.lit(None).cast("double")))
-    for name, model in zip(stored, map_concurrently(spark, load, stored)):
-        forecast = F.col("prediction" if name in _POINTS_MODELS else "probability")
-        rows = model.predict(rows).withColumn(name, forecast).drop("prediction", "probability")
+    rows = select_existing(rows, dict.fromkeys([*rules.DRIVE_NAMES, POINTS, *FEATURES]))
+    models = dict(zip(stored, map_concurrently(spark, load, stored)))
+    for of_one_target in (_POINTS_MODELS, _PODIUM_MODELS):
+        rows = with_scores(rows, {name: models[name] for name in of_one_target if name in models})
+    rows = rows.withColumns({name: F.lit(None).cast("double") for name in forecasts if name not in models})
     means = [F.avg(name).alias(name) for name in (POINTS, *forecasts)]
     return rows.groupBy(*rules.DRIVE_NAMES).agg(F.count("*").alias("n_rows"), *means)

@@ -3,8 +3,9 @@
 import json
 import math
 import random
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import islice
@@ -135,7 +136,7 @@ def mean_within_range(scores: list[Column], shares: Sequence[float]) -> Column:
 
 
 @dataclass(frozen=True)
-class FittedModel:
+class FittedModel(ABC):
     """MLlib models whose scores are averaged, their feature space, and the ``offset`` that was taken off the labels.
 
     The ``parts`` are a single linear model or the groves of a forest.
@@ -146,26 +147,26 @@ class FittedModel:
     offset: float = 0.0
 
     @property
-    def _is_forest(self) -> bool:
+    def is_forest(self) -> bool:
         return self.parts[0].hasParam("numTrees")
 
     @property
     def shares(self) -> list[float]:
         """The weight of each part in the mean."""
-        sizes = [part.getNumTrees if self._is_forest else 1 for part in self.parts]
+        sizes = [part.getNumTrees if self.is_forest else 1 for part in self.parts]
         return [size / sum(sizes) for size in sizes]
 
-    def _with_mean(self, df: DataFrame, score: Column, name: str) -> DataFrame:
-        """Add the parts' weighted mean of a score."""
-        rows = self.space.with_values(df)
-        if self._is_forest:
-            # Similar rows take the same paths through the trees, which then stay in the processor's cache.
-            rows = rows.sortWithinPartitions("values")
-        scored, scores = self.space.expand(rows), []
+    @abstractmethod
+    def _score_of_part(self) -> Column:
+        """One part's score, from the columns that it adds."""
+
+    def score_vectors(self, vectors: DataFrame, name: str) -> DataFrame:
+        """Add the weighted mean of the parts' scores to rows that have the space's ``features``."""
+        scored, scores = vectors, []
         for number, part in enumerate(self.parts):
-            scored = part.transform(scored).select(*scored.columns, score.alias(f"_score{number}"))
+            scored = part.transform(scored).select(*scored.columns, self._score_of_part().alias(f"_score{number}"))
             scores.append(F.col(f"_score{number}"))
-        return scored.select(*df.columns, mean_within_range(scores, self.shares).alias(name))
+        return scored.select(*vectors.columns, mean_within_range(scores, self.shares).alias(name))
 
     def importances(self) -> defaultdict[str, float]:
         """For a forest, each feature's share of the impurity reduction, a category's slots added up."""
@@ -191,20 +192,47 @@ class FittedModel:
         return cls(FeatureSpace.load(spark, folder), parts, settings["offset"])
 
 
+def with_scores(df: DataFrame, models: Mapping[str, FittedModel]) -> DataFrame:
+    """Add each model's value or probability under its name.
+
+    The models must come from one training set, whose feature space then encodes the rows once for all of them.
+    """
+    if not models:
+        return df
+    space, *others = (model.space for model in models.values())
+    learned = (space.scales, space.vocabulary.categories)
+    if any((other.scales, other.vocabulary.categories) != learned for other in others):
+        raise ValueError(f"The models {', '.join(models)} do not share their features")
+    rows = space.with_values(df)
+    if any(model.is_forest for model in models.values()):
+        # Similar rows take the same paths through the trees, which then stay in the processor's cache.
+        rows = rows.sortWithinPartitions("values")
+    scored = space.expand(rows)
+    for number, model in enumerate(models.values()):
+        scored = model.score_vectors(scored, f"_mean{number}")
+    return scored.select(*df.columns, *[F.col(f"_mean{number}").alias(name) for number, name in enumerate(models)])
+
+
 class Regressor(FittedModel):
     """A fitted model of a number."""
 
+    def _score_of_part(self) -> Column:
+        return F.col("prediction") + self.offset
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the model's value as ``prediction``."""
-        return self._with_mean(df, F.col("prediction") + self.offset, "prediction")
+        return with_scores(df, {"prediction": self})
 
 
 class Classifier(FittedModel):
     """A fitted model of a 0/1 label."""
 
+    def _score_of_part(self) -> Column:
+        return F.get(vector_to_array(F.col("probability")), 1)
+
     def predict(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add the ``probability`` of 1, and a ``prediction`` of 1 where that is at least the threshold."""
-        scored = self._with_mean(df, F.get(vector_to_array(F.col("probability")), 1), "probability")
+        scored = with_scores(df, {"probability": self})
         return scored.withColumn("prediction", flag(F.col("probability") >= threshold))
 
 

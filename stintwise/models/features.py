@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import repeatable_mean
-from stintwise.functions.common import nested_literal, quoted
+from stintwise.functions.common import any_of, nested_literal, quoted
 from stintwise.functions.numbers import finite_sql
 from stintwise.operators.columns import with_sql_columns
 from stintwise.operators.filters import blank_non_finite
@@ -149,22 +149,29 @@ class Vocabulary:
         return own.select((F.col("first_slot") + F.col("number")).alias("slot_no"), "feature", category)
 
     @cached_property
-    def _inlined(self) -> Column | None:
-        """The slots as a constant map if they are few."""
-        is_small = 0 < self.size <= _MAX_INLINED_SLOTS
-        return nested_literal(dict(self.slots.collect()), "map<string, int>") if is_small else None
+    def _inlined(self) -> dict[str, Column]:
+        """For each column with few values, its slots as a constant map."""
+        prefixes = {each.column: f"{each.column}=" for each in self.categories if each.size <= _MAX_INLINED_SLOTS}
+        if not prefixes:
+            return {}
+        slots = self.slots.where(any_of(map(F.col("_entry").startswith, prefixes.values()))).collect()
+        return {
+            column: nested_literal(dict(slot for slot in slots if slot[0].startswith(prefix)), "map<string, int>")
+            for column, prefix in prefixes.items()
+        }
 
     def with_numbers(self, df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-        """Add, under ``names[column]``, the number of each row's value within its column; null if it is unseen."""
-        entries = {
-            names[each.column]: _entry(F.lit(each.column), F.coalesce(each.column, F.lit(each.fill)))
-            for each in self.categories
-        }
-        if self._inlined is not None:
-            return df.withColumns({name: F.try_element_at(self._inlined, entry) for name, entry in entries.items()})
-        for name, entry in entries.items():
-            numbers = self.slots.withColumnRenamed("number", name)
-            df = attach(df.withColumn("_entry", entry), numbers, ["_entry"]).drop("_entry")
+        """Add, under ``names[column]``, the number of each row's value within its column; null if it is unseen.
+
+        Only a column with many values costs a join.
+        """
+        for each in self.categories:
+            name, entry = names[each.column], _entry(F.lit(each.column), F.coalesce(each.column, F.lit(each.fill)))
+            if each.column in self._inlined:
+                df = df.withColumn(name, F.try_element_at(self._inlined[each.column], entry))
+            else:
+                numbers = self.slots.withColumnRenamed("number", name)
+                df = attach(df.withColumn("_entry", entry), numbers, ["_entry"]).drop("_entry")
         return df
 
     def with_one_hots(self, df: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:

@@ -105,6 +105,21 @@ def test_a_model_gives_each_of_very_many_categories_its_own_slot(spark):
     assert worst < 1e-3
 
 
+def test_models_of_one_training_set_share_one_join_per_column_of_many_values(spark):
+    columns = ["string(id % 200) AS tyre", "string(id % 3) AS track", "double(id % 3 = 0) AS y"]
+    rows = spark.range(600).selectExpr("id", *columns)
+    training = TrainingSet.build(rows, "id", "y", [], ["track", "tyre"])
+    linear, forest = estimators.fit_linear(training), estimators.fit_forest_classifier(training, ForestSpec(3, 3))
+    together = estimators.with_scores(rows, {"value": linear, "chance": forest})
+
+    apart = linear.predict(rows).join(forest.predict(rows).select("id", "probability"), "id")
+    assert rows_of(together) == rows_of(apart)
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    other = estimators.fit_linear(TrainingSet.build(rows, "id", "y", [], ["track"]))
+    with pytest.raises(ValueError, match="do not share their features"):
+        estimators.with_scores(rows, {"value": linear, "other": other})
+
+
 def test_trees_are_grown_on_bootstrap_samples_however_few_the_rows(spark):
     rows = spark.range(10).selectExpr("id", "id AS x", "double(id * id) AS y")
     forest = estimators.fit_forest_regressor(TrainingSet.build(rows, "id", "y", ["x"]), ForestSpec(trees=20))
