@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import Ragged, offsets_of, sliced
@@ -148,6 +148,14 @@ def _decode_range(
         yield pa.record_batch({"start": [chunk["start"] + first], "ids": [ids.astype("<u4").tobytes()]})
 
 
+def _between(first: Row, last: Row) -> Column:
+    """Whether a chunk lies from one place to another, in comparisons that Parquet's statistics can answer."""
+    shard, offset = F.col("shard"), F.col("offset")
+    from_first = (shard > first.shard) | (offset >= first.offset)
+    up_to_last = (shard < last.shard) | (offset <= last.offset)
+    return shard.between(first.shard, last.shard) & from_first & up_to_last
+
+
 class TokenStore:
     """Reads a store. Ids come back as binary values of little-endian unsigned 32-bit integers."""
 
@@ -168,10 +176,13 @@ class TokenStore:
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, as pieces with a ``start`` and ``ids``.
 
-        Only the blocks that overlap the range are decoded.
+        The chunks' places alone show where the range lies. Only the row groups that hold it are then read, and only the
+        blocks that overlap it are decoded. A range that is empty or lies outside the stream gives no pieces.
         """
-        end = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-        overlapping = self._chunks.where(F.greatest("start", F.lit(start)) < end)
+        overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
+        place = F.struct("shard", "offset")
+        first, last = self._chunks.where(overlaps).agg(F.min(place), F.max(place)).first()
+        overlapping = self._chunks.where(_between(first, last) if first else F.lit(False))
         decode = partial(_decode_range, self.code, self._block_ids, start, stop)
         return overlapping.select("start", "n_tokens", "checkpoints", "payload").mapInArrow(
             decode, "start long, ids binary"

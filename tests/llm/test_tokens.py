@@ -2,6 +2,7 @@ import heapq
 import itertools
 import os
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -124,6 +125,29 @@ def test_a_store_gives_back_every_document_in_order(spark, documents, vocabulary
         assert b"".join(piece.ids for piece in pieces) == stream[4 * start : 4 * stop]
 
 
+def test_a_range_reads_no_payload_of_other_shards(spark, documents, vocabulary, encode, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(number, prose(number, 200)) for number in range(80)]
+    write_token_store(documents(rows), str(tmp_path / "whole"), vocabulary, end_id=2)
+
+    # Made-up damage: in a copy of the store, zeros take the place of all payloads but the first two shards'.
+    damaged = shutil.copytree(tmp_path / "whole", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.crc"))
+    first, second, *others = sorted(damaged.glob("chunks/part-*"))
+    for file in others:
+        payload, content = pq.read_metadata(file).row_group(0).column(6), bytearray(file.read_bytes())
+        start, size = payload.data_page_offset, payload.total_compressed_size
+        content[start : start + size] = bytes(size)
+        file.write_bytes(content)
+
+    store, stream = TokenStore(spark, str(damaged)), [token for _, text in rows for token in (*encode(text), 2)]
+    border, end = itertools.accumulate(pq.read_table([first, second])["n_tokens"].to_pylist())
+    pieces = sorted(store.token_range(border - 5, end).collect())
+    assert b"".join(piece.ids for piece in pieces) == np.array(stream[border - 5 : end], "<u4").tobytes()
+    assert store.token_range(len(stream), 10**9).isEmpty()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.token_range(border, end + 1).collect()
+
+
 def test_an_empty_store_can_be_read_and_is_not_replaced(documents, vocabulary, tmp_path):
     assert write_token_store(documents([]), str(tmp_path), vocabulary, end_id=2).documents().isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
