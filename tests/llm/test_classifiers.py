@@ -1,13 +1,16 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from stintwise.llm.corpus import load
@@ -175,6 +178,50 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, folder, corpus_f
     assert rows_of(other) == Counter(map(tuple, scored))
 
 
+def statistics_plainly(text):
+    """The statistics of a text, from its words, lines and bytes one at a time."""
+
+    def share(part, whole):
+        return part / max(len(whole), 1)
+
+    raw, prose_marks = text.encode(), set(".,;:'\"-()?")
+    tokens = regex.findall(r"[^\p{Z}\t-\r]+", text.lower())
+    lines = [line.strip() for line in raw.split(b"\n") if line.strip()]
+    classes = {
+        "upper_case": string.ascii_uppercase,
+        "digit": string.digits,
+        "punctuation": prose_marks,
+        "symbol": set(string.punctuation) - prose_marks,
+    }
+    return {f"{name}_share": share(sum(map(text.count, members)), raw) for name, members in classes.items()} | {
+        "n_words": len(tokens),
+        "bytes_per_word": share(len(raw), tokens),
+        "words_per_line": share(len(tokens), lines),
+        "distinct_word_share": share(len(set(tokens)), tokens),
+        "top_word_share": share(max(Counter(tokens).values(), default=0), tokens),
+        "stutter_share": share(sum(word == following for word, following in pairwise(tokens)), tokens),
+        "distinct_trigram_share": share(len({tuple(tokens[at : at + 3]) for at in range(len(tokens))}), tokens),
+        "distinct_line_share": share(len(set(lines)), lines),
+        "compression_ratio": share(len(raw), zstandard.compress(raw, 1)),
+    }
+
+
+def test_quality_scores_are_those_of_a_plain_reading(spark, folder):
+    def holds(condition, statistics):
+        return (statistics[condition.statistic] > condition.threshold) == condition.above
+
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    model = fit_rule_ensemble(docs, labels.where(~Fold(5, 0).holds()))
+    scores = dict(quality_scores(spark, folder).select("doc_id", "score").collect())
+    assert model.weights
+    for doc_id, text, measured in docs.select("doc_id", "text", text_statistics(F.col("text"))).collect():
+        plain = statistics_plainly(text or "")
+        assert measured.asDict() == plain
+        met = [weight for rule, weight in model.weights.items() if all(holds(each, plain) for each in rule.conditions)]
+        assert scores.pop(doc_id) == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(met))))
+    assert not scores
+
+
 def slots_plainly(text, features):
     """The slots of a text, from one word and one pattern at a time."""
 
