@@ -4,13 +4,13 @@
 2. A node joins the inverted lists of its rarest retained values: enough of them that linked nodes meet in one.
    Boilerplate is frequent, so it makes lists only for texts that consist of little else.
 3. Lists are compared in tiles of bounded size. The union-sketch estimate leaves groups of plausible partners.
-4. Only those texts are shingled again, and exact Jaccard similarity decides. A group gives a spanning tree of its
-   links, never its pairs.
+4. Only those texts are shingled again, and exact Jaccard similarity decides. A large group is verified two parts at a
+   time, in several tasks. A group gives a spanning tree of its links, never its pairs.
 
 A list too long for one tile is first divided into families by the exact prefix filter on its members' whole sets.
-Pages that share only a template fall apart there, though no sketch can tell them from copies. What is still long is
-compared with its most typical member alone. Whatever that connects is not compared again, so a huge family of close
-copies costs linear work. The rest meets the whole list, tile by tile.
+Pages that share only a template fall apart there, though no sketch can tell them from copies. A list that is still
+longer than one part is compared with its most typical member alone. Whatever that connects is not compared again, so a
+huge family of close copies costs linear work. The rest meets the whole list, tile by tile.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import Ragged, by_slices, sliced
+from stintwise.llm.batches import Ragged, by_slices, sliced, sorted_distinct
 from stintwise.llm.components import EDGES, connected_components, contracted, smallest_reachable
 from stintwise.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, rows_named_in, rows_not_named_in
 from stintwise.llm.sketches import Similarity, intersection_sizes
@@ -36,6 +36,8 @@ from stintwise.sources.scratch import frees_scratch, materialize, release
 _SHINGLES_PER_PLACE = 1024
 # So many nodes are verified together against a leader, whose set is copied for each such group.
 _FOLLOWERS_PER_GROUP = 16
+# Whole sets are many times larger than sketches, so they meet in parts that are smaller than a tile's blocks.
+_NODES_PER_PART = 128
 
 
 def _sketch_rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,6 +261,20 @@ def _sides(column: pa.ListArray) -> Iterator[_Side]:
         yield _Side(nodes[start:end], sizes[start:end], sketches.rows(start, end), earlier.rows(start, end))
 
 
+def _covering_groups(n_nodes: int, pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of at most two parts that between them hold every pair. What the pairs connect stays whole if it fits."""
+    roots = smallest_reachable(n_nodes, *pairs)
+    for root in np.flatnonzero(np.bincount(roots) > 1):
+        connected = np.flatnonzero(roots == root)
+        if len(connected) <= 2 * _NODES_PER_PART:
+            yield connected
+            continue
+        own_pairs = pairs[:, roots[pairs[0]] == root]
+        first_part, second_part = np.searchsorted(connected, own_pairs) // _NODES_PER_PART
+        cells = first_part * len(connected) + second_part
+        yield from (sorted_distinct(own_pairs[:, cells == cell].ravel()) for cell in sorted_distinct(cells))
+
+
 def _plausible_groups(similarity: Similarity, left: _Side, right: _Side) -> list[np.ndarray]:
     """The tile's nodes, grouped by the pairs that the estimate allows. A pair counts only in its first common list."""
     other = right if len(right.nodes) else left
@@ -275,8 +291,7 @@ def _plausible_groups(similarity: Similarity, left: _Side, right: _Side) -> list
     allowed = similarity.estimates_allow(left.sketches + right.sketches, first, second)
     if len(right.nodes) == 1:
         return [np.append(followers, right.nodes) for followers in batched(nodes[first[allowed]], _FOLLOWERS_PER_GROUP)]
-    roots = smallest_reachable(len(nodes), first[allowed], second[allowed])
-    return [nodes[roots == root] for root in np.flatnonzero(np.bincount(roots) > 1)]
+    return [nodes[group] for group in _covering_groups(len(nodes), np.stack([first[allowed], second[allowed]]))]
 
 
 def _estimate(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,11 +333,11 @@ def _node_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
     if not long_lists.isEmpty():
         undivided, index = index, _divide_long_lists(docs, index, long_lists, similarity)
         release(undivided)
-        long_lists = materialize(_long_lists(_postings(index), block_size))
-    components = connected_components(_links(docs, index, _first_tiles(_postings(index), long_lists), similarity))
-    if long_lists.isEmpty():
+    led_lists = materialize(_long_lists(_postings(index), min(block_size, _NODES_PER_PART)))
+    components = connected_components(_links(docs, index, _first_tiles(_postings(index), led_lists), similarity))
+    if led_lists.isEmpty():
         return components
-    marked = materialize(_lists_by_leader(index, long_lists, broadcast_if_small(components)))
+    marked = materialize(_lists_by_leader(index, led_lists, broadcast_if_small(components)))
     tiles = _remaining_tiles(marked, block_size)
     return connected_components(components.union(_links(docs, index, tiles, similarity)))
 

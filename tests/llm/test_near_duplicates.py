@@ -74,6 +74,28 @@ def test_a_large_family_of_close_copies_is_never_compared_in_pairs(documents, mo
     assert counts == [0]
 
 
+def test_a_large_loose_family_is_verified_in_parts_and_loses_no_link(documents, monkeypatch):
+    def spy(rows):
+        stored = materialize(rows)
+        if "group" in stored.columns:
+            group_sizes.extend(size for _, size in stored.groupBy("group").count().collect())
+        return stored
+
+    group_sizes, materialize = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", spy)
+    rows = list(enumerate(variants(31, 150, 600, 6)))
+    assert rows_of(group_near_duplicates(documents(rows), THREE_WORDS)) == group_plainly(rows, THREE_WORDS)
+    assert 128 < max(group_sizes) <= 256
+
+
+def test_the_parts_of_a_group_hold_every_pair():
+    large = np.sort(np.random.default_rng(0).integers(0, 700, (2, 5000)), axis=0)
+    pairs = np.hstack([large[:, large[0] < large[1]], [[700, 701], [701, 702]]])
+    groups = [set(group.tolist()) for group in near_duplicates._covering_groups(710, pairs)]
+    assert max(map(len, groups)) <= 256 and {700, 701, 702} in groups
+    assert all(any(set(pair) <= group for group in groups) for pair in pairs.T.tolist())
+
+
 def test_pages_that_share_only_a_template_are_never_compared(documents, monkeypatch):
     def spy(docs, index, tiles, similarity):
         compared.extend(len(tile.left) + len(tile.right or []) for tile in tiles.collect())
