@@ -202,6 +202,53 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, table, output
     assert job.result().where(OLD_ROW_OF_JOB[kind]).count() == 1
 
 
+@pytest.mark.parametrize("kind", [DailyTeamPitTimes, StopTelemetryJoin])
+def test_late_rows_in_every_batch_fetch_only_their_own_days(
+    spark, table, output, configure, monkeypatch, table_traffic, kind
+):
+    def counting(stored_table, rows):
+        near = read_near(stored_table, rows)
+        fetched.append(near.count())
+        return near
+
+    def deliver(batch_id, races_and_stops):
+        stops = [(race, 7, stop_no, 15, None, "22", time_of(race)) for race, stop_no in races_and_stops]
+        batch = table(schemas.PIT_STOPS.schema, stops)
+        if kind is StopTelemetryJoin:
+            stints = [
+                {**driver, "race_name": f"r{race}", "stint": stop_no, "recorded_at": time_of(race)}
+                for race, stop_no in races_and_stops
+            ]
+            batch = kind.events(batch, table(schemas.TELEMETRY.schema, stints), dimensions)
+        job.process(job.prepare(batch).coalesce(1), batch_id)
+        table_traffic.append(0)
+
+    def time_of(race):
+        return datetime(1970, 1, 1) + timedelta(days=19_744 + 4 * (race // 49))
+
+    configure("spark.sql.shuffle.partitions", 1)
+    fetched, read_near = [], stored.StoredTable.read_near
+    monkeypatch.setattr(stored.StoredTable, "read_near", counting)
+    races, driver = range(49 * 18), {"season": 2024, "driver_name": "Ana Vel"}
+    dimensions = {
+        "races": table(schemas.RACES.schema, [(race, 2024, f"r{race}") for race in races]),
+        "drivers": table(schemas.DRIVERS.schema, [(7, "Ana", "Vel")]),
+    }
+    results = table(schemas.RACE_RESULTS.schema, [(race, race, 7, 1) for race in races])
+    job = kind(spark, output, results, 8) if kind is DailyTeamPitTimes else kind(spark, output, 8)
+
+    # A made-up feed: 48 days of history, then every four days 50 stops, one of which is 40 days late.
+    deliver(0, [(race, 1) for race in races[: 49 * 12]])
+    for batch_id, new in enumerate(itertools.batched(races[49 * 12 :], 49), 1):
+        deliver(batch_id, [*[(race, 1) for race in new], (new[0] - 49 * 10, 2)])
+    n_rows = job.result().count()
+
+    rows_of_one_day = 49 if kind is DailyTeamPitTimes else 2 * 49
+    assert fetched == [0, *[rows_of_one_day] * 6]
+    assert table_traffic[5:7] == table_traffic[3:5], "steady once the partitions read hold late rows themselves"
+    assert table_traffic[-1] == n_rows == (18 if kind is DailyTeamPitTimes else len(races) + 6)
+
+
 def test_the_join_splits_a_stint_that_is_reported_very_often(spark, table, output, both_plans):
     when = datetime(2021, 5, 2)
     report = {"season": 2021, "race_name": "A", "driver_name": "Ana Vel", "stint": 1, "recorded_at": when}
