@@ -149,5 +149,6 @@ def scan_records(lines: DataFrame) -> ScannedRecords:
     gathered = placed.where(is_gathered).groupBy(*key).agg(F.array_join(in_order["text"], "\n").alias("text"))
     gathered = materialize(gathered.select(*key, _without_line_end(F.col("text"))))
     single = placed.where(~is_gathered).select(*key, _without_line_end(F.col("text")))
-    headers = gathered.where("record_no = 0").select("file_path", "record")
+    # Spark would size a filter by all gathered records, and shuffle a large file by its path to join its header.
+    headers = materialize(gathered.where("record_no = 0").select("file_path", "record"))
     return ScannedRecords(headers, single.union(gathered.where("record_no > 0")))

@@ -79,6 +79,15 @@ def test_one_large_quoted_file_is_shared_among_tasks_and_not_shuffled(spark, tmp
     assert "Exchange hashpartitioning" not in plan_of(rows)
 
 
+def test_a_file_with_too_many_broken_lines_to_broadcast_is_not_shuffled_by_its_name(spark, tmp_path, configure):
+    text = "lap,note\n" + "".join(f'{lap},"in\nout {lap * 7919}"\n{lap},plain\n' for lap in range(20_000))
+    (tmp_path / "notes.csv").write_text(text)
+    configure("spark.sql.autoBroadcastJoinThreshold", "40k")
+    rows = CsvFiles(spark, str(tmp_path)).rows("record_no")
+    assert sorted(map(tuple, rows.collect())) == numbered_plainly(text)
+    assert "Exchange hashpartitioning" not in plan_of(rows)
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_division):
     (tmp_path / "a.csv").write_text("x,y,x,\n1,2,3,4\n")
     (tmp_path / "b [1] %20+.csv").write_text("\ny,x\n6,5\n8\n")
