@@ -103,7 +103,8 @@ class CsvTexts(CsvSource):
         return data.withColumns({"record_no": F.col("record_no").cast("bigint"), "is_unclosed": F.lit(False)})
 
 
-def _file_name(path: str) -> Column:
+def file_name(path: str) -> Column:
+    """The last name in a column of paths, as it stands on disk."""
     # A path is a URI, in which a plus sign stands for itself.
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
@@ -128,7 +129,7 @@ class CsvFiles(CsvSource):
         # A scan writes a URI without a host with one slash, the listing with three.
         as_scanned = F.regexp_replace("file_path", "^([^:/]+):///", "$1:/").alias("file_path")
         listed = self._lines.sparkSession.createDataFrame(paths)
-        return listed.select(as_scanned, _file_name("file_path").alias("file_name"))
+        return listed.select(as_scanned, file_name("file_path").alias("file_name"))
 
     @staticmethod
     def _column_keys() -> Column:
@@ -165,7 +166,7 @@ class CsvFiles(CsvSource):
         values are shifted.
         """
         fault = F.expr("IF(is_unclosed, 'a quote that is never closed', 'a record with more fields than its header')")
-        complaint = F.concat(_file_name("file_path"), F.lit(" has "), fault, F.lit(": "), "overlong_record")
+        complaint = F.concat(file_name("file_path"), F.lit(" has "), fault, F.lit(": "), "overlong_record")
         return self._under_headers(F.isnull(F.assert_true(F.isnull("overlong_record"), complaint)), number_as)
 
     def fitting_rows(self) -> DataFrame:

@@ -98,6 +98,18 @@ def test_a_small_folder_worked_by_hand(spark, write_files, tmp_path):
     assert loaded.quarantine.collect() == [(1, 3, "5,Hard,6,x,extra")]
 
 
+def test_a_file_whose_header_never_ends_is_quarantined_under_its_id(spark, write_files, tmp_path):
+    # Made-up files, two of them cut off inside a quoted header.
+    loaded = run_folder_load(spark, write_files({1: "Lap\n4\n", 2: '"Lap\n5\n', "cut off+": '"Lap\n'}), tmp_path)
+    report = {row.file_name: row for row in loaded.report.collect()}
+    assert {name: (row.n_loaded, row.n_long) for name, row in report.items()} == {
+        "1.csv": (1, 0),
+        "2.csv": (0, 2),
+        "cut off+.csv": (0, 1),
+    }
+    assert rows_of(loaded.quarantine.select("file_id")) == {(2,): 2, (report["cut off+.csv"].file_id,): 1}
+
+
 @pytest.mark.parametrize("files", [{}, {1: ""}], ids=["no files", "an empty file"])
 def test_a_folder_without_records_gives_empty_tables(spark, write_files, tmp_path, files):
     loaded = run_folder_load(spark, write_files(files), tmp_path)
