@@ -1,4 +1,4 @@
-"""Fitting linear models and random forests with MLlib, and scoring rows with them."""
+"""Fitting linear models and random forests, and scoring rows with them."""
 
 import json
 import math
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.labels import flag
 from stintwise.models.features import FeatureSpace
-from stintwise.models.forests import ForestClassifier, ForestRegressor
+from stintwise.models.forests import FittedGrove, ForestClassifier, ForestRegressor, Grove, GrownGrove, StoredGrove
+from stintwise.models.growing import Growth, find_borders, grow_trees, has_room_for
 from stintwise.models.least_squares import fit_least_squares
+from stintwise.models.trees import Trees
 from stintwise.session import map_concurrently
 from stintwise.sources.files import join_path, publish_text, read_text
 from stintwise.sources.scratch import checkpoint
@@ -30,6 +32,9 @@ from stintwise.sources.scratch import checkpoint
 # For every partition, however few its rows, MLlib fills and shuffles a histogram of every tree node.
 _PARTITION_ROWS = 250_000
 
+# MLlib visits every row for every tree and level. Beyond so many rows, that takes minutes.
+_MAX_MLLIB_FOREST_ROWS = 50_000
+
 _MIN_GROVE_TREES = 25
 _MAX_GROVES = 8
 
@@ -120,12 +125,18 @@ class TrainingSet:
         """Whether, besides, a target of 0 and 1 takes both values."""
         return self.can_regress and 0 < self.n_positive < self.n_rows
 
-    def balanced(self) -> DataFrame:
-        """The rows with a ``weight`` that makes both classes count equally."""
-        positive, negative = (
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        """The weights of the labels 0 and 1 that make both classes count equally."""
+        negative, positive = (
             round(self.n_rows / 2 / class_size / _WEIGHT_STEP) * _WEIGHT_STEP
-            for class_size in (self.n_positive, self.n_rows - self.n_positive)
+            for class_size in (self.n_rows - self.n_positive, self.n_positive)
         )
+        return negative, positive
+
+    def balanced(self) -> DataFrame:
+        """The rows with their class's ``weight``."""
+        negative, positive = self.class_weights
         return self.rows.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
 
 
@@ -137,40 +148,57 @@ def mean_within_range(scores: list[Column], shares: Sequence[float]) -> Column:
 
 @dataclass(frozen=True)
 class FittedModel(ABC):
-    """MLlib models whose scores are averaged, their feature space, and the ``offset`` that was taken off the labels.
+    """Models whose scores are averaged, their feature space, and the ``offset`` that was taken off the labels.
 
     The ``parts`` are a single linear model or the groves of a forest.
     """
 
     space: FeatureSpace
-    parts: list[Model]
+    parts: list[Model] | list[Grove]
     offset: float = 0.0
 
     @property
     def is_forest(self) -> bool:
-        return self.parts[0].hasParam("numTrees")
+        return isinstance(self.parts[0], Grove)
 
     @property
     def shares(self) -> list[float]:
         """The weight of each part in the mean."""
-        sizes = [part.getNumTrees if self.is_forest else 1 for part in self.parts]
+        sizes = [part.n_trees if self.is_forest else 1 for part in self.parts]
         return [size / sum(sizes) for size in sizes]
 
+    @property
+    def mllib_parts(self) -> list[Model]:
+        """The parts as MLlib models."""
+        if not self.is_forest:
+            return self.parts
+        return map_concurrently(self.parts[0].spark, lambda grove: grove.model, self.parts)
+
     @abstractmethod
     def _score_of_part(self) -> Column:
         """One part's score, from the columns that it adds."""
 
+    @cached_property
+    def _trees(self) -> Trees:
+        return Trees.of(self.parts[0].spark, self)
+
+    def score_values(self, rows: DataFrame, name: str) -> DataFrame:
+        """For a forest, add the weighted mean of its groves' scores to rows that have the space's ``values``."""
+        scores = [F.get("_scores", number) for number in range(len(self.parts))]
+        scored = rows.withColumn("_scores", self._trees.scores_of_groves())
+        return scored.withColumn(name, mean_within_range(scores, self.shares)).drop("_scores")
+
     def score_vectors(self, vectors: DataFrame, name: str) -> DataFrame:
         """Add the weighted mean of the parts' scores to rows that have the space's ``features``."""
         scored, scores = vectors, []
-        for number, part in enumerate(self.parts):
+        for number, part in enumerate(self.mllib_parts):
             scored = part.transform(scored).select(*scored.columns, self._score_of_part().alias(f"_score{number}"))
             scores.append(F.col(f"_score{number}"))
         return scored.select(*vectors.columns, mean_within_range(scores, self.shares).alias(name))
 
     def importances(self) -> defaultdict[str, float]:
         """For a forest, each feature's share of the impurity reduction, a category's slots added up."""
-        gains = sum(part.featureImportances.toArray() * share for part, share in zip(self.parts, self.shares))
+        gains = sum(part.importances(self.space.size) * share for part, share in zip(self.parts, self.shares))
         shares = iter((gains / (gains.sum() or 1.0)).tolist())
         return defaultdict(float, {column: sum(islice(shares, width)) for column, width in self.space.widths.items()})
 
@@ -179,7 +207,8 @@ class FittedModel(ABC):
         self.space.save(folder)
         named = {f"part-{number}": part for number, part in enumerate(self.parts)}
         map_concurrently(spark, lambda name: named[name].save(join_path(folder, name)), named)
-        kind = next(name for name, model_class in _MODEL_KINDS.items() if isinstance(self.parts[0], model_class))
+        own_class = self.parts[0].model_class if self.is_forest else type(self.parts[0])
+        kind = next(name for name, model_class in _MODEL_KINDS.items() if issubclass(own_class, model_class))
         settings = {"kind": kind, "parts": list(named), "offset": self.offset}
         publish_text(spark, join_path(folder, "model.json"), json.dumps(settings))
 
@@ -188,7 +217,9 @@ class FittedModel(ABC):
         """The model that ``save`` stored."""
         settings = json.loads(read_text(spark, join_path(folder, "model.json")))
         paths = [join_path(folder, name) for name in settings["parts"]]
-        parts = map_concurrently(spark, _MODEL_KINDS[settings["kind"]].load, paths)
+        model_class = _MODEL_KINDS[settings["kind"]]
+        load_grove = partial(StoredGrove, spark, model_class is RandomForestClassificationModel)
+        parts = map_concurrently(spark, load_grove if settings["kind"].endswith("forest") else model_class.load, paths)
         return cls(FeatureSpace.load(spark, folder), parts, settings["offset"])
 
 
@@ -203,13 +234,14 @@ def with_scores(df: DataFrame, models: Mapping[str, FittedModel]) -> DataFrame:
     learned = (space.scales, space.vocabulary.categories)
     if any((other.scales, other.vocabulary.categories) != learned for other in others):
         raise ValueError(f"The models {', '.join(models)} do not share their features")
-    rows = space.with_values(df)
-    if any(model.is_forest for model in models.values()):
-        # Similar rows take the same paths through the trees, which then stay in the processor's cache.
-        rows = rows.sortWithinPartitions("values")
-    scored = space.expand(rows)
-    for number, model in enumerate(models.values()):
-        scored = model.score_vectors(scored, f"_mean{number}")
+    scored, means = space.with_values(df), {f"_mean{number}": model for number, model in enumerate(models.values())}
+    for name, model in means.items():
+        if model.is_forest:
+            scored = model.score_values(scored, name)
+    if linear := [name for name, model in means.items() if not model.is_forest]:
+        scored = space.expand(scored)
+    for name in linear:
+        scored = means[name].score_vectors(scored, name)
     return scored.select(*df.columns, *[F.col(f"_mean{number}").alias(name) for number, name in enumerate(models)])
 
 
@@ -256,8 +288,33 @@ def fit_logistic(training: TrainingSet) -> Classifier:
     return Classifier(training.space, [estimator.fit(training.balanced())])
 
 
-def _grow(estimator: Callable[..., Estimator], rows: DataFrame, forest: ForestSpec) -> list[Model]:
-    return map_concurrently(rows.sparkSession, lambda grove: grove.fit(rows), [estimator(**g) for g in forest.groves()])
+def _suits_mllib(training: TrainingSet, forest: ForestSpec) -> bool:
+    """MLlib takes few rows, and also trees so deep or wide that it must grow their levels a few nodes at a time."""
+    n_cells = len(training.space.scales) * forest.max_bins + training.space.vocabulary.size
+    return training.n_rows <= _MAX_MLLIB_FOREST_ROWS or not has_room_for(forest.max_depth, n_cells)
+
+
+def _fit_groves(estimator: Callable[..., Estimator], rows: DataFrame, forest: ForestSpec) -> list[Grove]:
+    spark, groves = rows.sparkSession, [estimator(**grove) for grove in forest.groves()]
+    return map_concurrently(spark, lambda grove: FittedGrove(spark, grove.fit(rows)), groves)
+
+
+def _grow_groves(
+    training: TrainingSet, label: Column, forest: ForestSpec, class_weights: tuple[float, float] | None = None
+) -> list[Grove]:
+    space, examples, groves = training.space, training.examples, forest.groves()
+    growth = Growth(
+        find_borders(examples, training.n_rows, len(space.scales), forest.max_bins, forest.seed),
+        [category.size for category in space.vocabulary.categories],
+        [grove["seed"] + tree for grove in groves for tree in range(grove["numTrees"])],
+        forest.max_depth,
+        class_weights,
+    )
+    trees = iter(grow_trees(examples.withColumn("label", label), growth))
+    return [
+        GrownGrove(examples.sparkSession, bool(class_weights), list(islice(trees, grove["numTrees"])), space.size)
+        for grove in groves
+    ]
 
 
 def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor:
@@ -266,12 +323,18 @@ def fit_forest_regressor(training: TrainingSet, forest: ForestSpec) -> Regressor
     MLlib's sample of very few rows can be empty, and such a tree predicts 0. Labels are therefore counted from the
     middle of their range, so that every tree predicts within it.
     """
-    estimator = partial(ForestRegressor, featureSubsetStrategy="all")
-    centred = training.rows.withColumn("label", F.col("label") - training.mid_range)
-    return Regressor(training.space, _grow(estimator, centred, forest), training.mid_range)
+    centred = F.col("label") - training.mid_range
+    if _suits_mllib(training, forest):
+        estimator = partial(ForestRegressor, featureSubsetStrategy="all")
+        groves = _fit_groves(estimator, training.rows.withColumn("label", centred), forest)
+    else:
+        groves = _grow_groves(training, centred, forest)
+    return Regressor(training.space, groves, training.mid_range)
 
 
 def fit_forest_classifier(training: TrainingSet, forest: ForestSpec) -> Classifier:
     """A class-balanced forest of Gini trees, with a random square root of the features open to each split."""
-    estimator = partial(ForestClassifier, featureSubsetStrategy="sqrt", weightCol="weight")
-    return Classifier(training.space, _grow(estimator, training.balanced(), forest))
+    if _suits_mllib(training, forest):
+        estimator = partial(ForestClassifier, featureSubsetStrategy="sqrt", weightCol="weight")
+        return Classifier(training.space, _fit_groves(estimator, training.balanced(), forest))
+    return Classifier(training.space, _grow_groves(training, F.col("label"), forest, training.class_weights))

@@ -1,16 +1,41 @@
-"""MLlib's random forests, without a Python copy of each tree.
+"""The groves of a random forest, as MLlib models and as tables of their nodes.
 
-PySpark 4.1 finds a new model's parameters by reading every attribute that is not a plain property. That
-includes the cached ``trees``, so it wraps all of them, which takes seconds for 400 trees. Here ``trees`` is
-a plain property again. Training and scoring are MLlib's own.
+Either form is made from the other when it is first needed, by way of the folder in which MLlib stores a forest. The
+number of nodes is bounded by the forest's settings, whatever the data.
 """
 
+import json
+import uuid
+from collections.abc import Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from stintwise.session import literal_table
+from stintwise.sources.files import join_path
+from stintwise.sources.scratch import temporary_folder
+
+_STORED_NODE = """struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
+    gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+
+Nodes = dict[str, np.ndarray]
+ForestModel = RandomForestRegressionModel | RandomForestClassificationModel
 
 
 class _TreesOnDemand:
+    """Spares a model a Python copy of each tree.
+
+    PySpark 4.1 finds a new model's parameters by reading every attribute that is not a plain property. That
+    includes the cached ``trees``, so it wraps all of them, which takes seconds for 400 trees.
+    """
+
     @property
     def trees(self) -> list:
         """The trees of the forest."""
@@ -37,3 +62,132 @@ class ForestClassifier(RandomForestClassifier):
 
     def _create_model(self, java_model: JavaObject) -> RandomForestClassificationModel:
         return _ClassificationModel(java_model)
+
+
+def _read_nodes(spark: SparkSession, folder: str) -> Nodes:
+    stored = spark.read.schema(f"treeID int, nodeData {_STORED_NODE}").parquet(join_path(folder, "data"))
+    table = stored.select("treeID", "nodeData.*").selectExpr(
+        "treeID", "id", "prediction", "impurityStats[0] AS stat0", "impurityStats[1] AS stat1", "gain", "leftChild",
+        "rightChild", "split.featureIndex AS position", "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+    ).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+class Grove:
+    """Some trees of a forest, as an MLlib ``model`` and as ``nodes``.
+
+    A tree's nodes stand in the order of their ``id``, which starts from 0 at its root. ``stat0`` and ``stat1`` are the
+    weights of a classifier's two classes, and for a regressor the number of rows and the sum of their labels.
+    """
+
+    model: ForestModel
+    nodes: Nodes
+
+    def __init__(self, spark: SparkSession, is_classifier: bool) -> None:
+        self.spark, self.is_classifier = spark, is_classifier
+
+    @property
+    def model_class(self) -> type[ForestModel]:
+        return RandomForestClassificationModel if self.is_classifier else RandomForestRegressionModel
+
+    @property
+    def n_trees(self) -> int:
+        return int(self.nodes["treeID"][-1]) + 1
+
+    @property
+    def trees(self) -> list:
+        """The trees as MLlib models."""
+        return self.model.trees
+
+    def importances(self, size: int) -> np.ndarray:
+        """For each position of the feature vector, the mean of its shares of the trees' impurity reductions."""
+        nodes = {name: column[self.nodes["leftChild"] >= 0] for name, column in self.nodes.items()}
+        gains = nodes["gain"] * (nodes["stat0"] + nodes["stat1"] * self.is_classifier)
+        shares = np.bincount(nodes["position"], gains / np.bincount(nodes["treeID"], gains)[nodes["treeID"]], size)
+        return shares / (shares.sum() or 1.0)
+
+    def save(self, folder: str) -> None:
+        """Store the grove in a new folder that MLlib can load."""
+        self.model.save(folder)
+
+
+class FittedGrove(Grove):
+    """A forest that MLlib has fitted."""
+
+    def __init__(self, spark: SparkSession, model: ForestModel) -> None:
+        super().__init__(spark, isinstance(model, RandomForestClassificationModel))
+        self.model = model
+
+    @property
+    def n_trees(self) -> int:
+        return self.model.getNumTrees
+
+    def importances(self, size: int) -> np.ndarray:
+        return self.model.featureImportances.toArray()
+
+    @cached_property
+    def nodes(self) -> Nodes:
+        with temporary_folder(self.spark) as folder:
+            self.save(folder)
+            return _read_nodes(self.spark, folder)
+
+
+class StoredGrove(Grove):
+    """A grove in the folder where it was saved."""
+
+    def __init__(self, spark: SparkSession, is_classifier: bool, folder: str) -> None:
+        super().__init__(spark, is_classifier)
+        self.folder, self.nodes = folder, _read_nodes(spark, folder)
+
+    @cached_property
+    def model(self) -> ForestModel:
+        return self.model_class.load(self.folder)
+
+
+class GrownGrove(Grove):
+    """A grove of trees that are given by their nodes. Their impurities are not known, and are stored as NaN."""
+
+    def __init__(self, spark: SparkSession, is_classifier: bool, trees: Sequence[Nodes], n_features: int) -> None:
+        super().__init__(spark, is_classifier)
+        self.n_features = n_features
+        self.nodes = {name: np.concatenate([tree[name] for tree in trees]) for name in trees[0]}
+        self.nodes["treeID"] = np.cumsum(self.nodes["id"] == 0) - 1
+
+    @cached_property
+    def model(self) -> ForestModel:
+        with temporary_folder(self.spark) as folder:
+            self.save(folder)
+            return self.model_class.load(folder)
+
+    def _metadata(self, model: str, **params: int) -> str:
+        task, impurity = ("classification", "gini") if self.is_classifier else ("regression", "variance")
+        return json.dumps(
+            {
+                "class": f"org.apache.spark.ml.{task}.{model}{task.title()}Model",
+                "uid": f"{model}_{uuid.uuid4().hex[:12]}",
+                "timestamp": 0,
+                "sparkVersion": self.spark.version,
+                "paramMap": {"impurity": impurity, **params},
+                "defaultParamMap": {},
+                "numFeatures": self.n_features,
+                "numClasses": 2,
+                **params,
+            }
+        )
+
+    def save(self, folder: str) -> None:
+        stats = "stat0, stat1" if self.is_classifier else "stat0, stat1, double('NaN')"
+        node = f"""struct(id, prediction, double('NaN'), array({stats}), rawCount, gain, leftChild, rightChild,
+            struct(position, IF(leftChild < 0, array(), array(threshold)), -1))"""
+        nodes = self.spark.createDataFrame(pa.table(self.nodes)).coalesce(1)
+        stored = nodes.select(F.col("treeID").cast("int"), F.expr(node).cast(_STORED_NODE).alias("nodeData"))
+        stored.write.parquet(join_path(folder, "data"))
+        trees = [
+            {"treeID": number, "metadata": self._metadata("DecisionTree"), "weights": 1.0}
+            for number in range(self.n_trees)
+        ]
+        listed = literal_table(self.spark, trees, "treeID int, metadata string, weights double")
+        listed.write.parquet(join_path(folder, "treesMetadata"))
+        forest = [{"value": self._metadata("RandomForest", numTrees=self.n_trees)}]
+        literal_table(self.spark, forest, "value string").write.text(join_path(folder, "metadata"))

@@ -1,81 +1,106 @@
-"""Looking inside a regression forest: where it splits a feature, and what it would predict if it were less deep.
+"""A forest as arrays: how it scores rows, where it splits a feature, and what it would predict if it were less deep.
 
-The nodes are read from the Parquet table in which MLlib stores a forest. Their number is bounded by the forest's
-settings, whatever the data.
+A task sends a whole batch of rows through one tree after another, so that the tree stays in the processor's cache.
+MLlib sends each row through all trees, and waits for memory at nearly every node.
 """
 
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.models.estimators import Regressor
+from stintwise.models.features import FeatureSpace
+from stintwise.models.forests import Nodes
 from stintwise.session import map_concurrently
-from stintwise.sources.files import join_path
-from stintwise.sources.scratch import materialize, temporary_folder
+from stintwise.sources.scratch import materialize
 
-# The task function travels with its job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STORED_NODE = """treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
-
-Nodes = dict[str, np.ndarray]
-
-
-def _read_nodes(spark: SparkSession, forest: Regressor) -> Nodes:
-    """Every node of every tree, a tree's nodes in the order of their ``id``, which starts from 0 at its root."""
-    with temporary_folder(spark) as folder:
+if TYPE_CHECKING:
+    from stintwise.models.estimators import FittedModel
 
-        def read(number: int) -> DataFrame:
-            forest.parts[number].save(path := join_path(folder, str(number)))
-            stored = spark.read.schema(_STORED_NODE).parquet(join_path(path, "data"))
-            return stored.select(F.lit(number).alias("grove"), "treeID", "nodeData.*")
-
-        nodes = reduce(DataFrame.union, map_concurrently(spark, read, range(len(forest.parts))))
-        splits = {"position": F.col("split.featureIndex"), "threshold": F.get("split.leftCategoriesOrThreshold", 0)}
-        table = nodes.withColumns(splits).drop("split").toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
-    return {name: table[name].to_numpy() for name in table.column_names}
+# The task functions travel with their job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _means_at_depths(nodes: Nodes, depths: Sequence[int], values: np.ndarray) -> np.ndarray:
-    """For each depth and row, the mean over the trees of the node that the row has reached there."""
+def _paths(nodes: Nodes, root: int, depth: int, values: np.ndarray) -> list[np.ndarray]:
+    """For each level from the root down to ``depth``, the node that each row has reached. A leaf keeps its rows."""
     starts, flat = np.arange(0, values.size, values.shape[1]), values.ravel()
+    reached = [np.full(len(values), root)]
+    for _ in range(depth):
+        node = reached[-1]
+        value = flat.take(starts + nodes["place"].take(node))
+        goes_right = (value > nodes["low"].take(node)) & (value <= nodes["high"].take(node))
+        reached.append(nodes["children"].take(2 * node + goes_right))
+    return reached
+
+
+def _depth(nodes: Nodes) -> int:
+    depth, level, children = 0, nodes["roots"], nodes["children"].reshape(-1, 2)
+    while len(level := children[level[children[level, 0] != level]].ravel()):
+        depth += 1
+    return depth
+
+
+def _scores_of_groves(nodes: Nodes, depth: int, values: np.ndarray) -> np.ndarray:
+    """Each grove's mean prediction, or its share of votes for class 1, added up in the order that MLlib uses."""
+    scores = []
+    for roots in np.split(nodes["roots"], np.cumsum(nodes["grove_sizes"])[:-1]):
+        leaves = (_paths(nodes, root, depth, values)[-1] for root in roots)
+        if "chances" in nodes:
+            votes = sum(nodes["chances"].take(leaf, axis=0) for leaf in leaves)
+            scores.append(votes[:, 1] / np.where(votes.any(axis=1), votes.sum(axis=1), 1))
+        else:
+            scores.append(sum(map(nodes["prediction"].take, leaves)) / len(roots))
+    return np.array(scores)
+
+
+def _means_at_depths(nodes: Nodes, depths: Sequence[int], offset: float, values: np.ndarray) -> np.ndarray:
+    """For each depth and row, the mean over the trees of the node that the row has reached there."""
     shape = (len(depths), len(values))
     total, lowest, highest = np.zeros(shape), np.full(shape, np.inf), np.full(shape, -np.inf)
     for root in nodes["roots"]:
-        reached = [np.full(len(values), root)]
-        for _ in range(max(depths)):
-            node = reached[-1]
-            value = flat[starts + nodes["place"][node]]
-            reached.append(nodes["children"][2 * node + ((value > nodes["low"][node]) & (value < nodes["high"][node]))])
-        predictions = nodes["prediction"][[reached[depth] for depth in depths]]
+        reached = _paths(nodes, root, max(depths), values)
+        predictions = nodes["prediction"].take([reached[depth] for depth in depths]) + offset
         total += predictions
         np.minimum(lowest, predictions, out=lowest)
         np.maximum(highest, predictions, out=highest)
     return np.clip(total / len(nodes["roots"]), lowest, highest)
 
 
+def _distinct_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a batch as a matrix, and each row's place in it."""
+    matrix = values.flatten().to_numpy().reshape(len(values), width)
+    _, firsts, places = np.unique(matrix.view(f"V{8 * width}").ravel(), return_index=True, return_inverse=True)
+    return matrix[firsts], places
+
+
+def _per_row(scores: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(scores.shape[1] + 1) * len(scores), scores.T.ravel())
+
+
 @dataclass(frozen=True)
 class Trees:
-    """A forest's nodes as arrays. A node sends a row right if its value at ``place`` lies between ``low`` and ``high``.
+    """A forest's nodes. A node sends a row right if its value at ``place`` is above ``low`` and at most ``high``.
 
     Places are those of the vector's short form, so a test of a one-hot slot is a test for one category's number.
     """
 
-    forest: Regressor
+    spark: SparkSession
+    space: FeatureSpace
+    offset: float
     nodes: Nodes
 
     @classmethod
-    def of(cls, spark: SparkSession, forest: Regressor) -> "Trees":
-        stored, widths = _read_nodes(spark, forest), np.array(list(forest.space.widths.values()))
+    def of(cls, spark: SparkSession, forest: "FittedModel") -> "Trees":
+        groves = map_concurrently(spark, lambda grove: grove.nodes, forest.parts)
+        stored = {name: np.concatenate([grove[name] for grove in groves]) for name in groves[0]}
+        widths = np.array(list(forest.space.widths.values()))
         own, is_leaf = np.arange(len(stored["id"])), stored["leftChild"] < 0
         children = [np.where(is_leaf, own, own - stored["id"] + stored[side]) for side in ("leftChild", "rightChild")]
         place = np.searchsorted(np.cumsum(widths), stored["position"], side="right")
@@ -83,36 +108,55 @@ class Trees:
         is_numeric = place < len(forest.space.scales)
         nodes = {
             "roots": np.flatnonzero(stored["id"] == 0),
+            "grove_sizes": np.array([grove.n_trees for grove in forest.parts]),
             "children": np.column_stack(children).ravel(),
             "place": place,
             "low": np.where(is_leaf, np.inf, np.where(is_numeric, stored["threshold"], number - 0.5)),
             "high": np.where(is_numeric, np.inf, number + 0.5),
-            "prediction": stored["prediction"] + forest.offset,
+            "prediction": stored["prediction"],
         }
-        return cls(forest, nodes)
+        if forest.parts[0].is_classifier:
+            weights = np.column_stack([stored["stat0"], stored["stat1"]])
+            nodes["chances"] = weights / np.where(weights.any(axis=1), weights.sum(axis=1), 1)[:, None]
+        return cls(spark, forest.space, forest.offset, nodes)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.nodes)
 
     def intervals_of(self, column: str, values: Sequence[float]) -> list[int]:
         """For values of a numeric feature, between which of its thresholds each lies. The forest sees no more of it."""
-        for place, scale in enumerate(self.forest.space.scales):
+        for place, scale in enumerate(self.space.scales):
             if scale.column == column:
                 thresholds = np.unique(self.nodes["low"][self.nodes["place"] == place])
                 return np.searchsorted(thresholds, (np.array(values) - scale.mean) / scale.deviation).tolist()
         return [0] * len(values)
 
+    def scores_of_groves(self) -> Column:
+        """For rows with ``values``, an array of each grove's prediction or chance of class 1."""
+        shared, depth, offset, width = self._shared, _depth(self.nodes), self.offset, len(self.space.widths)
+
+        @F.arrow_udf("array<double>")
+        def score(values: pa.Array) -> pa.Array:
+            distinct, places = _distinct_rows(values, width)
+            return _per_row(_scores_of_groves(shared.value, depth, distinct)[:, places] + offset)
+
+        return score("values")
+
     def predict_at_depths(self, df: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """The rows, stored, with the array ``predictions``: those of the forest cut off at each of the depths.
+        """The rows, stored, with the array ``predictions``: those of a regression forest cut off at each of the depths.
 
         A split does not depend on the levels below it, so this is what forests grown to these depths would predict.
         """
-        shared = df.sparkSession.sparkContext.broadcast(self.nodes)
+        shared, offset, width = self._shared, self.offset, len(self.space.widths)
 
         @F.arrow_udf("array<double>")
         def predict(values: pa.Array) -> pa.Array:
-            means = _means_at_depths(shared.value, depths, values.flatten().to_numpy().reshape(len(values), -1))
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(depths), means.T.ravel())
+            distinct, places = _distinct_rows(values, width)
+            return _per_row(_means_at_depths(shared.value, depths, offset, distinct)[:, places])
 
         try:
-            scored = self.forest.space.with_values(df).withColumn("predictions", predict("values"))
+            scored = self.space.with_values(df).withColumn("predictions", predict("values"))
             return materialize(scored.drop("values"))
         finally:
             shared.unpersist()
