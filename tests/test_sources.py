@@ -120,6 +120,19 @@ def test_replacing_a_partition_leaves_the_others_untouched(table, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("t.parquet/year=2023/*")} == files_of_2023
 
 
+def test_a_partitioned_table_is_written_in_one_stage(spark, tmp_path):
+    rows, context = spark.range(400, numPartitions=2).selectExpr("id", "id % 20 AS year"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        stored = sinks.write_table(rows, tmp_path, "t", partition_by="year")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(stored) == rows_of(rows)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(tmp_path.name)] == [1]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_published_file_cannot_be_published_again(spark, tmp_path):
     path = str(tmp_path / "state.json")
     publish_text(spark, path, "é")
