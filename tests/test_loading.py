@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.functions.csv_text import MISSING_MARKS
 from stintwise.functions.headers import MERGE_LEFTOVER, snake_name
 from stintwise.jobs.loading import run_folder_load
 from stintwise.jobs.profile import run_profile
 from stintwise.queries.deliveries import profile_delivered_files
+from stintwise.sources.csv import leftmost_value
 from stintwise.sources.tables import SourceError
 from tests.helpers import assert_same_table, rows_of
 from tests.test_ingest import delivered, records_of
@@ -119,3 +121,15 @@ def test_a_folder_without_records_gives_empty_tables(spark, write_files, tmp_pat
 def test_two_files_cannot_share_an_id(spark, write_files, tmp_path):
     with pytest.raises(SourceError, match="would both be file 7"):
         run_folder_load(spark, write_files({"7": "a\n", "7.old": "a\n"}), tmp_path)
+
+
+def test_only_a_repeated_header_costs_an_array_of_values(table, monkeypatch):
+    cases = [(["a", "NA", "c"], positions) for positions in ([], [0], [1], [5], [1, 2], [0, 2])]
+    records = table("fields array<string>, positions array<int>", cases)
+
+    def values():
+        return [value for (value,) in records.select(leftmost_value(F.col("positions"))).collect()]
+
+    assert values() == [None, "a", None, None, "c", "a"]
+    monkeypatch.setattr("stintwise.sources.csv.values_at", lambda positions: F.array(F.lit("gathered")))
+    assert values() == [None, "a", None, None, "gathered", "gathered"]
