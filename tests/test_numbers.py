@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stintwise.functions import numbers
 from stintwise.functions.numbers import Range
@@ -65,3 +66,9 @@ def test_ranges_include_their_ends(evaluate):
 
 def test_clamping_keeps_nulls(evaluate):
     assert evaluate(partial(numbers.clamp, low=0, high=25), [-3, 7, 26, None], "bigint") == [0, 7, 25, None]
+
+
+def test_plain_digits_are_read_without_the_full_grammar(evaluate, monkeypatch):
+    assert evaluate(numbers.coerce_integer, ["9" * 19, str(2**63 - 1), "7\n", ""]) == [None, 2**63 - 1, 7, None]
+    monkeypatch.setattr(numbers, "_part", lambda text, pattern: F.lit("-1"))
+    assert evaluate(numbers.coerce_integer, ["0", "007", "9" * 18, "3.0"]) == [0, 7, 10**18 - 1, -1]
