@@ -41,6 +41,10 @@ _MAX_TASKS_PER_PARTITION = 24
 _BORDER_ROWS = 10_000
 _MAX_TABLED_MEAN = 32
 _TABLED_DRAWS = 1 << 16
+# A block keeps a bit per row for each of up to so many cells.
+_MAX_TABLED_CELLS = 1024
+# So many totals stay in the processor's cache.
+_JOINT_CELLS = 1 << 15
 
 # What became of a node: the cell that it is split at, or -1 for a leaf, and the totals of its left and right side.
 _SPLIT = np.dtype([("cell", np.int64), ("gain", float), ("sides", complex, 2)])
@@ -122,6 +126,17 @@ class Growth:
             "threshold": np.concatenate([*thresholds, np.full(sum(self.category_sizes), 0.5)]),
         }
 
+    def joint_features(self, max_cells: int) -> list[tuple[int, ...]]:
+        """The features' places in groups, each a single feature or with at most so many combinations of bins."""
+        groups: list[list[int]] = []
+        for place in np.argsort(-self.widths, kind="stable").tolist():
+            roomy = [group for group in groups if self.widths[[*group, place]].prod() <= max_cells]
+            if roomy and self.widths[place] > 1:
+                roomy[0].append(place)
+            else:
+                groups.append([place])
+        return list(map(tuple, groups))
+
     def weigh(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each total's rows, and their mean label."""
         weights, sums = totals.real, totals.imag
@@ -190,64 +205,118 @@ def _with_siblings(smaller: np.ndarray, parents: np.ndarray, splits: np.ndarray)
     return children
 
 
+def _numbered_members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in some disjoint bit sets, which this uses up, and the number of each row's set.
+
+    Folding the upper half of the sets onto the lower half tells one binary digit of all the numbers.
+    """
+    numbers = np.zeros(8 * sets.shape[1], np.min_scalar_type(len(sets) - 1))
+    for digit in reversed(range((len(sets) - 1).bit_length())):
+        sets, upper = sets[: 1 << digit], sets[1 << digit :]
+        sets[: len(upper)] |= upper
+        numbers += numbers + np.unpackbits(np.bitwise_or.reduce(upper))
+    rows = np.flatnonzero(np.unpackbits(sets[0]).view(bool))
+    return rows, numbers.take(rows).astype(np.intp)
+
+
 class _Block:
     """Distinct binned rows, feature by feature, with their labels and how many copies each stands for."""
 
     def __init__(self, growth: Growth, row: dict) -> None:
-        self.name = row["partition"], row["start"]
+        self.growth, self.name = growth, (row["partition"], row["start"])
         self.bins = np.frombuffer(row["bins"], growth.bin_type).reshape(len(growth.widths), -1)
         self.totals = 1 + 1j * np.frombuffer(row["labels"])
         self.copies = np.frombuffer(row["copies"], np.int64)
         self.table_starts = (np.minimum(self.copies, _MAX_TABLED_MEAN) - 1) * _TABLED_DRAWS
         self.frequent = np.flatnonzero(self.copies > _MAX_TABLED_MEAN)
+        self._joint_bins: dict[tuple[int, ...], np.ndarray] = {}
 
     def draw(self, seed: int, table: np.ndarray) -> np.ndarray:
         """How often a tree's bootstrap sample holds each row's copies."""
         random = np.random.default_rng([seed, 0, *self.name])
-        counts = table[self.table_starts + random.integers(_TABLED_DRAWS, size=len(self.copies), dtype=np.uint16)]
+        counts = table.take(self.table_starts + random.integers(_TABLED_DRAWS, size=len(self.copies), dtype=np.uint16))
         if len(self.frequent):
             counts = counts.astype(np.int64)
             counts[self.frequent] = random.poisson(self.copies[self.frequent])
         return counts
 
+    def joint_bins(self, places: tuple[int, ...]) -> np.ndarray:
+        """Each row's combination of the bins of these features, as one number."""
+        if len(places) == 1:
+            return self.bins[places[0]]
+        if places not in self._joint_bins:
+            earlier, last = self.joint_bins(places[:-1]).astype(np.uint16), places[-1]
+            self._joint_bins[places] = earlier * int(self.growth.widths[last]) + self.bins[last]
+        return self._joint_bins[places]
+
+    def _test(self, cells: np.ndarray) -> np.ndarray:
+        tests = zip(*(self.growth.cells[name][cells] for name in ("place", "low", "span")))
+        # Bins are unsigned, so one below ``low`` wraps around to beyond any span.
+        return np.array([np.packbits(self.bins[place] - low < span) for place, low, span in tests])
+
+    @cached_property
+    def _all_tests(self) -> np.ndarray:
+        return self._test(np.arange(self.growth.n_cells))
+
+    def sent_right(self, cells: np.ndarray) -> np.ndarray:
+        """For a split at each of the cells, the bit set of the rows that it would send right."""
+        return self._all_tests.take(cells, axis=0) if self.growth.n_cells <= _MAX_TABLED_CELLS else self._test(cells)
+
 
 class _Sample:
-    """One tree's bootstrap sample of a partition, and the node of the newest level that each of its rows has reached.
+    """One tree's bootstrap sample of a partition, and the splits that its rows have passed.
 
-    A row that has ended in a leaf is at node -1.
+    A node's rows are a bit set, so a split sends hundreds of them on at a time, and no row need remember its node.
     """
 
     def __init__(self, growth: Growth, tree: int, blocks: Sequence[_Block], table: np.ndarray) -> None:
         self.growth, self.blocks = growth, blocks
         self.counts = [block.draw(growth.seeds[tree], table) for block in blocks]
-        self.rows = [np.flatnonzero(counts > 0) for counts in self.counts]
-        self.reached = [np.zeros(len(rows), int) for rows in self.rows]
-        self.measured = np.zeros(1, int)
+        self.levels: Tree = []
 
     def descend(self, splits: np.ndarray) -> None:
-        cell = np.append(splits["cell"], -1)
-        place, low, span = (self.growth.cells[name][cell] for name in ("place", "low", "span"))
-        span[cell < 0] = 0
-        left_child = np.where(cell < 0, -1, 2 * np.cumsum(cell >= 0) - 2)
-        for block, rows, node in zip(self.blocks, self.rows, self.reached):
-            bins = block.bins.ravel().take((place * block.bins.shape[1]).take(node) + rows)
-            # Bins are unsigned, so one below ``low`` wraps around to beyond any span.
-            np.add(left_child.take(node), bins - low.take(node) < span.take(node), out=node)
-        self.measured = _smaller_children(splits)
+        self.levels.append(splits)
+
+    def _route_to(self, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level, for each node on the way: its parent, the parent's cell, and bits to flip if it is on the left."""
+        route = []
+        for splits in reversed(self.levels):
+            parents = np.flatnonzero(splits["cell"] >= 0)[nodes // 2]
+            flips = np.where(nodes % 2, 0, 0xFF).astype(np.uint8)[:, None]
+            nodes, places = np.unique(parents, return_inverse=True)
+            route.append((places, splits["cell"][parents], flips))
+        return route[::-1]
 
     def histograms(self) -> np.ndarray:
-        """Those of the root, or of the smaller children of the last splits."""
-        n_measured, n_cells = len(self.measured), self.growth.n_cells
-        first_cell = np.full(2 * n_measured + 1, -1)
-        first_cell[self.measured] = np.arange(n_measured) * n_cells
-        is_measured, cells = first_cell >= 0, np.zeros(n_measured * n_cells, complex)
-        for block, counts, rows, node in zip(self.blocks, self.counts, self.rows, self.reached):
-            chosen = np.flatnonzero(is_measured.take(node))
-            rows, first = rows.take(chosen), first_cell.take(node.take(chosen))
+        """Those of the root, or of the smaller children of the last splits.
+
+        While the nodes are few, a row is added once for several features, in a table of their combinations.
+        """
+        growth, measured = self.growth, _smaller_children(self.levels[-1]) if self.levels else np.zeros(1, int)
+        cells = np.zeros((len(measured), growth.n_cells), complex)
+        if not len(measured):
+            return cells
+        route, room = self._route_to(measured), min(_JOINT_CELLS, sum(map(len, self.counts)) // 8)
+        tables = {
+            places: np.zeros((len(measured), *growth.widths[list(places)]), complex)
+            for places in growth.joint_features(room // len(measured))
+        }
+        for block, counts in zip(self.blocks, self.counts):
+            members = np.packbits(counts > 0)[None]
+            for parents, split_cells, flips in route:
+                sent = block.sent_right(split_cells)
+                sent ^= flips
+                members = np.bitwise_and(sent, members.take(parents, axis=0), out=sent)
+            rows, nodes = _numbered_members(members)
             totals = block.totals.take(rows) * counts.take(rows)
-            for start, bins in zip(self.growth.starts, block.bins):
-                np.add.at(cells[start:], first + bins.take(rows), totals)
-        return cells.reshape(n_measured, n_cells)
+            firsts = {size: nodes * size for size in {table[0].size for table in tables.values()}}
+            for places, table in tables.items():
+                np.add.at(table.ravel(), firsts[table[0].size] + block.joint_bins(places).take(rows), totals)
+        for places, table in tables.items():
+            for axis, place in enumerate(places, 1):
+                start, others = growth.starts[place], tuple(set(range(1, table.ndim)) - {axis})
+                cells[:, start : start + growth.widths[place]] = table.sum(axis=others) if others else table
+        return cells
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

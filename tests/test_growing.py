@@ -105,3 +105,26 @@ def test_every_node_takes_the_split_with_the_least_squared_error():
             assert error(drawn, chosen) == pytest.approx(min(error(drawn, option) for option in options))
             reached |= {nodes["leftChild"][node]: drawn[~chosen], nodes["rightChild"][node]: drawn[chosen]}
     assert len(reached) > 31
+
+
+@pytest.mark.parametrize("max_tabled_cells", [0, 1024])
+def test_features_that_are_counted_jointly_give_the_histograms_of_plain_counting(monkeypatch, max_tabled_cells):
+    monkeypatch.setattr(growing, "_MAX_TABLED_CELLS", max_tabled_cells)
+    random, size = np.random.default_rng(0), 20_001
+    growth = growing.Growth([np.arange(31) + 0.5] * 3 + [np.array([])], [3, 5], seeds=[5], max_depth=11)
+    assert len(growth.joint_features(size // 8)) < len(growth.widths)
+    bins = np.array([random.integers(width, size=size) for width in growth.widths])
+    labels = np.where(bins[4] == 1, 200, random.integers(3, size=size) + bins[:3].sum(axis=0))
+    sample = growing._Sample(growth, 0, [block_of(growth, bins, labels, np.ones(size, int))], growing._poisson_table())
+    rows, nodes = np.arange(size), np.zeros(size, int)
+    for depth in range(growth.max_depth):
+        plain, totals = np.zeros((nodes.max() + 1, growth.n_cells), complex), sample.counts[0] * (1 + 1j * labels)
+        for start, own in zip(growth.starts, bins):
+            np.add.at(plain, (nodes, start + own[rows]), totals[rows])
+        measured = growing._smaller_children(sample.levels[-1]) if depth else [0]
+        assert np.array_equal(sample.histograms(), plain[measured])
+        sample.descend(splits := growth.best_splits(0, depth, plain))
+        rows, nodes = rows[goes_on := splits["cell"][nodes] >= 0], nodes[goes_on]
+        place, low, span = (growth.cells[name][splits["cell"][nodes]] for name in ("place", "low", "span"))
+        goes_right = (low <= bins[place, rows]) & (bins[place, rows] < low + span)
+        nodes = 2 * np.cumsum(splits["cell"] >= 0)[nodes] - 2 + goes_right
