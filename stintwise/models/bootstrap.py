@@ -33,6 +33,11 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 _INCREMENT, *_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _WEIGHTS_PER_BLOCK = 1 << 18
 
+# The count for all fractions with the same leading bits, or -1 where the later bits matter.
+_LEADING_BITS = 12
+_COUNTS_AT_STEPS = np.searchsorted(_POISSON_CDF, np.linspace(0, 1, 2**_LEADING_BITS + 1), side="right")
+_SETTLED_COUNTS = np.where(np.diff(_COUNTS_AT_STEPS), -1, _COUNTS_AT_STEPS[:-1]).astype(np.int8)
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -40,9 +45,15 @@ def poisson_weights(units: np.ndarray, n_replicates: int) -> np.ndarray:
     """How often each unit, given as a 64-bit hash, counts in each replicate."""
     state = units.view(np.uint64)[:, None] + np.arange(1, n_replicates + 1, dtype=np.uint64) * _INCREMENT
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        state = (state ^ state >> np.uint64(shift)) * multiplier
+        state ^= state >> np.uint64(shift)
+        state *= multiplier
+    # The generator's last step leaves the leading bits as they are, and those settle nearly every count.
+    counts = _SETTLED_COUNTS.take((state >> np.uint64(64 - _LEADING_BITS)).view(np.int64))
+    unsettled = np.flatnonzero(counts < 0)
+    state = state.take(unsettled)
     fractions = ((state ^ state >> np.uint64(31)) >> np.uint64(11)) / 2.0**53
-    return np.searchsorted(_POISSON_CDF, fractions, side="right").astype(float)
+    counts.put(unsettled, np.searchsorted(_POISSON_CDF, fractions, side="right"))
+    return counts.astype(float)
 
 
 def _weighted_blocks(batches: Batches, n_replicates: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:

@@ -145,3 +145,20 @@ def test_error_bars_surround_the_compared_values(spark):
         assert bar.n_replicates == 1000 and bar.n_test / 3 < bar.n_drives < bar.n_test
         assert bar.task != "regression" or 0 < bar.value_high - bar.value_low < 0.3 * bar.value
     assert validation.error_bars(predict.Comparison.empty(spark)).dtypes == bars.dtypes
+
+
+def test_few_weights_need_a_search_and_all_are_those_that_it_would_give(monkeypatch):
+    units = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 500)
+    state = units.view(np.uint64)[:, None] + np.arange(1, 1001, dtype=np.uint64) * bootstrap._INCREMENT
+    for shift, multiplier in zip((30, 27), bootstrap._MULTIPLIERS):
+        state = (state ^ state >> np.uint64(shift)) * multiplier
+    fractions = ((state ^ state >> np.uint64(31)) >> np.uint64(11)) / 2.0**53
+    search, searched = np.searchsorted, []
+
+    def spy(steps, values, side):
+        searched.append(values.size)
+        return search(steps, values, side)
+
+    monkeypatch.setattr(np, "searchsorted", spy)
+    assert np.array_equal(poisson_weights(units, 1000), search(bootstrap._POISSON_CDF, fractions, "right"))
+    assert sum(searched) < fractions.size / 100
