@@ -1,6 +1,6 @@
 """Aggregates with a fixed-size buffer, so that each task reduces its share of a group before the shuffle."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise.functions.common import ColumnOrName
@@ -21,7 +21,12 @@ def last_by(value: ColumnOrName, order: Column, where: Column | None = None) ->
     return F.max_by(value, order if where is None else F.when(where, order))
 
 
-def repeatable_mean(value_sql: str, decimals: int = 12) -> Column:
+def within(aggregate: Column, window: WindowSpec | None) -> Column:
+    """The aggregate over the window, or as it is if there is none."""
+    return aggregate if window is None else aggregate.over(window)
+
+
+def repeatable_mean(value_sql: str, decimals: int = 12, window: WindowSpec | None = None) -> Column:
     """The mean of a SQL expression, with the same bits for any order of the rows.
 
     A floating-point sum depends on the order of its terms. That noise would reach the hashes that decide
@@ -29,4 +34,5 @@ def repeatable_mean(value_sql: str, decimals: int = 12) -> Column:
     decimals. Together with those, a value may have 18 digits.
     """
     units = f"CAST(bigint(rint(({value_sql}) * 1e{decimals})) AS decimal(20, 0))"
-    return F.expr(f"try_divide(double(sum({units})), count({value_sql})) / 1e{decimals}")
+    total, count = (within(F.expr(aggregate), window) for aggregate in (f"sum({units})", f"count({value_sql})"))
+    return F.try_divide(total.cast("double"), count) / float(f"1e{decimals}")

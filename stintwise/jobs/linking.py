@@ -3,7 +3,7 @@
 Keys are computed on the dimension tables before they are joined: once per name, and not once per fact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise import rules
@@ -16,6 +16,7 @@ from stintwise.sources.tables import Sources
 
 NAME_KEY = ("season", "race_key", "driver_name")
 GRID_KEY = ("season", "folded_race_key", "folded_driver_name")
+RACE_HASH = "_race_hash"
 _LOOSE_KEY = ("season", "folded_race_key", "driver_key")
 
 
@@ -87,6 +88,31 @@ def with_grid_position(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return found.drop("folded_race_key", "folded_driver_name").fillna({"n_grids": 0})
 
 
+def _race_hash() -> Column:
+    return F.xxhash64("season", "folded_race_key")
+
+
+def gathered_sizes(counts: DataFrame, lookup: DataFrame) -> tuple[int, int]:
+    """How many rows ``gather_races`` would move, and the most of one race, given a ``count`` per season and name."""
+    own = _with_folded_race_key(counts).select(_race_hash().alias(RACE_HASH), "count")
+    races = own.union(lookup.select(_race_hash(), F.lit(1))).groupBy(RACE_HASH).agg(F.sum("count").alias("size"))
+    return tuple(races.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first())
+
+
+def gather_races(rows: DataFrame, lookup: DataFrame, n_partitions: int) -> DataFrame:
+    """Partition rows by a new column ``RACE_HASH``, and add their ``grid_position`` in the same shuffle.
+
+    The lookup's rows travel with those of their race; a join would shuffle the wide rows again, by driver.
+    """
+    slots = lookup.select(*GRID_KEY, "grid_position", F.lit(True).alias("_is_slot"))
+    both = _with_folded_driver_name(_with_folded_race_key(rows)).unionByName(slots, allowMissingColumns=True)
+    gathered = both.withColumn(RACE_HASH, _race_hash()).repartition(n_partitions, RACE_HASH)
+    # A sort looks at the other keys only where the first is tied.
+    of_drive = Window.partitionBy(F.xxhash64(*GRID_KEY), RACE_HASH, *GRID_KEY)
+    found = gathered.withColumn("grid_position", F.max("grid_position").over(of_drive))
+    return found.where(F.isnull("_is_slot")).drop("_is_slot", "folded_race_key", "folded_driver_name")
+
+
 def stops_matched_to_stints(sources: Sources) -> DataFrame:
     """Each pit stop row with the first reported record of the stint that it ends, and the records' count."""
     key = [*NAME_KEY, "stop_no"]

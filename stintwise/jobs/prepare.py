@@ -10,10 +10,18 @@ from stintwise import rules
 from stintwise.functions.numbers import Range
 from stintwise.functions.racing import track_type
 from stintwise.jobs.cleaning import clean_records, standardize_records
-from stintwise.jobs.linking import grid_conflicts, grid_lookup, with_grid_position
+from stintwise.jobs.linking import (
+    RACE_HASH,
+    gather_races,
+    gathered_sizes,
+    grid_conflicts,
+    grid_lookup,
+    with_grid_position,
+)
 from stintwise.jobs.merge import merge_all_teams, merge_sources
-from stintwise.jobs.strategy import drive_features, with_drive_features
-from stintwise.operators.columns import pascal_headers, round_columns
+from stintwise.jobs.strategy import derive_features_in_place, drive_features, with_drive_features
+from stintwise.operators.columns import pascal_headers, reorder_columns, round_columns
+from stintwise.operators.sizing import group_limit, partitions_for
 from stintwise.sources.schemas import ANALYSIS, DRIVERS, RACE_RESULTS, RACES, RAW_STOPS
 from stintwise.sources.scratch import frees_scratch, materialize
 from stintwise.sources.sinks import write_csv_tables, write_table
@@ -35,12 +43,21 @@ class PrepareOutput:
 def finish_table(clean: DataFrame, grids: DataFrame | Sources, scope: Sequence[str] = ()) -> DataFrame:
     """Derive the features of clean rows, which must hold whole races, and add the grid slot and the track type.
 
-    ``grids`` is a whole ``grid_lookup``, or the sources from which to look up only this table's drives.
+    ``grids`` is a whole stored ``grid_lookup``, or the sources from which to look up only this table's drives.
+    The rows are read twice and shuffled once, by race. If a race is too large for one task, joins take over.
     """
-    clean = materialize(clean.drop("fast_lap_attempts", "position_changes"))
-    lookup = grids if isinstance(grids, DataFrame) else grid_lookup(grids, wanted_by=clean)
-    drives = with_grid_position(drive_features(clean, scope), lookup).drop("n_grids")
-    rows = with_drive_features(clean, drives, scope)
+    clean, has_lookup = clean.drop("fast_lap_attempts", "position_changes"), isinstance(grids, DataFrame)
+    counts = materialize(clean.groupBy(*(rules.RACE_NAMES if has_lookup else rules.DRIVE_NAMES)).count())
+    lookup = grids if has_lookup else materialize(grid_lookup(grids, wanted_by=counts))
+    n_rows, largest_race = gathered_sizes(counts, lookup)
+    if largest_race <= group_limit(clean):
+        races = gather_races(clean, lookup, partitions_for(clean, n_rows))
+        rows = derive_features_in_place(races, [RACE_HASH, *scope]).drop(RACE_HASH)
+        rows = reorder_columns(rows, last=["grid_position"])
+    else:
+        clean = materialize(clean)
+        drives = with_grid_position(drive_features(clean, scope), lookup).drop("n_grids")
+        rows = with_drive_features(clean, drives, scope)
     kind = track_type("circuit_name") if "circuit_name" in rows.columns else F.lit(rules.UNKNOWN)
     return rows.withColumn("track_type", kind)
 
@@ -71,7 +88,7 @@ def run_prepare(spark: SparkSession, raw_path: str, lookup_folder: str, output_f
 
 def all_teams_table(sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
     """Every team's analysis table, each cleaned and measured against its own rows, with its handle in ``team``."""
-    return prepare_table(merge_all_teams(sources, years), grid_lookup(sources), scope=["team"])
+    return prepare_table(merge_all_teams(sources, years), materialize(grid_lookup(sources)), scope=["team"])
 
 
 def run_prepare_all_teams(sources: Sources, output_folder: str, years: Range = rules.STUDY_YEARS) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise import rules
-from stintwise.functions.aggregates import repeatable_mean
+from stintwise.functions.aggregates import repeatable_mean, within
 from stintwise.functions.labels import flag
 from stintwise.functions.numbers import finite, round_to_integer
 from stintwise.functions.racing import canonical_compound, strategy_type
@@ -34,13 +34,27 @@ _DRIVE_AGGREGATES = {
     "num_stops": ("stop_no", F.max),
     "avg_stint_length": ("stint_length", F.avg),
     "first_pit_lap": ("pit_lap", F.min),
-    "_drive_mean": ("pit_seconds", repeatable_mean),
 }
 
 
-def _stint_profile(df: DataFrame, order: Sequence[str]) -> dict[str, Column]:
+def _stint_profile(df: DataFrame, order: Sequence[str], window: WindowSpec | None = None) -> dict[str, Column]:
     values = {pattern: column for pattern, column in _STINT_PROFILE.items() if has_columns(df, "stint", column)}
-    return pivot_first("stint", rules.PROFILED_STINTS, existing(df, order), values) if values else {}
+    return pivot_first("stint", rules.PROFILED_STINTS, existing(df, order), values, window) if values else {}
+
+
+def _drive_aggregates(clean: DataFrame, window: WindowSpec | None = None) -> dict[str, Column]:
+    aggregates = {
+        name: within(over(source), window)
+        for name, (source, over) in _DRIVE_AGGREGATES.items()
+        if source in clean.columns
+    }
+    if "pit_seconds" in clean.columns:
+        aggregates["_drive_mean"] = repeatable_mean("pit_seconds", window=window)
+    aggregates |= _stint_profile(clean, ["tire_compound", "stint_length"], window)
+    if has_columns(clean, "stint", "tire_compound"):
+        opening, last = first_last("tire_compound", "stint")
+        aggregates |= {"opening_compound": within(opening, window), "last_compound": within(last, window)}
+    return aggregates
 
 
 def _fill_absent_stints(drives: DataFrame) -> DataFrame:
@@ -58,11 +72,7 @@ def drive_features(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     With ``scope``, such as ``["team"]``, a race's median and mean stop are those of the group's own cars.
     """
     race, drive = [*scope, *rules.RACE_NAMES], [*scope, *rules.DRIVE_NAMES]
-    aggregates = {name: over(source) for name, (source, over) in _DRIVE_AGGREGATES.items() if source in clean.columns}
-    aggregates |= _stint_profile(clean, order=["tire_compound", "stint_length"])
-    if has_columns(clean, "stint", "tire_compound"):
-        aggregates["opening_compound"], aggregates["last_compound"] = first_last("tire_compound", "stint")
-    drives = _fill_absent_stints(aggregate(clean, drive, aggregates))
+    drives = _fill_absent_stints(aggregate(clean, drive, _drive_aggregates(clean)))
 
     if "stop_no" in clean.columns:
         drives = drives.withColumn("strategy_type", strategy_type("num_stops"))
@@ -89,17 +99,40 @@ def with_weather_flags(df: DataFrame) -> DataFrame:
     return round_columns(df.withColumns(changes), rules.WEATHER_DECIMALS)
 
 
+def _with_row_features(rows: DataFrame, clean_columns: Sequence[str]) -> DataFrame:
+    if "pit_seconds" in clean_columns:
+        stop_loss = F.col("pit_seconds") - F.col("race_median_seconds")
+        rows = rows.withColumn("stop_loss_seconds", stop_loss).drop("race_median_seconds")
+    rows = round_columns(with_weather_flags(rows), rules.TIMING_DECIMALS)
+    return reorder_columns(rows, last=[name for name in ANALYSIS.columns if name not in clean_columns])
+
+
 def with_drive_features(clean: DataFrame, drives: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Copy ``drive_features`` to the clean rows, add each stop's loss and the weather flags, and round.
 
     Everything about a drive is gathered in ``drives`` first, so the wide rows take part in a single join.
     """
-    rows = attach(clean, drives, [*scope, *rules.DRIVE_NAMES])
+    return _with_row_features(attach(clean, drives, [*scope, *rules.DRIVE_NAMES]), clean.columns)
+
+
+def derive_features_in_place(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``derive_features`` by windows, for races that each fit one task. Rows partitioned by race are not shuffled."""
+    race = Window.partitionBy(*scope, *rules.RACE_NAMES)
+    drive = Window.partitionBy(*scope, *rules.DRIVE_NAMES).orderBy(*existing(clean, ["pit_lap"]))
+    drive = drive.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    features = _drive_aggregates(clean, drive)
+    if "pit_lap" in clean.columns:
+        features["second_pit_lap"] = F.coalesce(F.nth_value("pit_lap", 2, ignoreNulls=True).over(drive), F.lit(0))
+    rows = _fill_absent_stints(clean.withColumns(features))
+    if "stop_no" in clean.columns:
+        rows = rows.withColumn("strategy_type", strategy_type("num_stops"))
     if "pit_seconds" in clean.columns:
-        stop_loss = F.col("pit_seconds") - F.col("race_median_seconds")
-        rows = rows.withColumn("stop_loss_seconds", stop_loss).drop("race_median_seconds")
-    rows = round_columns(with_weather_flags(rows), rules.TIMING_DECIMALS)
-    return reorder_columns(rows, last=[name for name in ANALYSIS.columns if name not in clean.columns])
+        against_race = {
+            "race_median_seconds": F.percentile("pit_seconds", 0.5).over(race),
+            "driver_loss_seconds": F.col("_drive_mean") - repeatable_mean("pit_seconds", window=race),
+        }
+        rows = rows.withColumns(against_race).drop("_drive_mean")
+    return _with_row_features(rows, clean.columns)
 
 
 def derive_features(clean: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from stintwise.functions.aggregates import first_by, nulls_last
+from stintwise.functions.aggregates import first_by, nulls_last, within
 from stintwise.functions.common import quoted
 
 
@@ -18,7 +18,7 @@ def melt(
 
 
 def pivot_first(
-    slot: str, slots: Sequence[int], order: Sequence[str], values: Mapping[str, str]
+    slot: str, slots: Sequence[int], order: Sequence[str], values: Mapping[str, str], window: WindowSpec | None = None
 ) -> dict[str, Column]:
     """Named aggregates that spread the first row of each slot over columns; an empty slot gives nulls.
 
@@ -26,7 +26,7 @@ def pivot_first(
     ``GroupedData.pivot``, these can share one shuffle with a group's other aggregates.
     """
     row, sort_key = F.struct(*values.values()), nulls_last(*order)
-    first_rows = {number: first_by(row, sort_key, where=F.col(slot) == number) for number in slots}
+    first_rows = {number: within(first_by(row, sort_key, where=F.col(slot) == number), window) for number in slots}
     return {
         pattern.format(number): first_row[column]
         for pattern, column in values.items()
