@@ -23,6 +23,7 @@ from stintwise.operators.filters import (
     nullify_out_of_range,
 )
 from stintwise.operators.imputation import impute_group_median, impute_mode
+from stintwise.operators.sieves import stored_distinct
 from stintwise.sources.schemas import ANALYSIS, RAW_STOPS
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import conform
@@ -77,21 +78,21 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     """Normalise text, type the values, set the outcome flags, remove duplicates and apply plausible ranges.
 
     The flags see the values before validation, so a finish position of 0 counts as a podium. The time of
-    day of a stop is left out.
+    day of a stop is left out. The result is stored, as the cleaning reads it several times.
     """
     df = conform(blank_missing_marks(raw), RAW_STOPS).drop("pit_time")
     df = with_costly_columns(df, {name: _READERS[name](name) for name in existing(df, _READERS)})
     derived = {name: derive(source) for name, (source, derive) in _DERIVED.items() if source in df.columns}
     if "stint" in df.columns:
         derived["stint"] = F.coalesce(*existing(df, ["stint", "stop_no"]))
-    plausible = filter_plausible(with_costly_columns(df, derived), STOP_BOUNDS).distinct()
+    plausible = stored_distinct(filter_plausible(with_costly_columns(df, derived), STOP_BOUNDS))
     return reorder_columns(nullify_out_of_range(plausible, RESULT_BOUNDS), first=["team", "season"])
 
 
 def _filled_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows with gaps filled by season medians and commonest values."""
     # Whole numbers are rounded only at the end, so a stint that is given half a lap does not count as empty.
-    df = rewrite_columns(materialize(standardized), _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
+    df = rewrite_columns(standardized, _WHOLE_NUMBERS, lambda name: F.col(name).cast("double"))
     df = impute_mode(df, existing(df, MODE_FILLED), scope)
     return impute_group_median(df, existing(df, MEDIAN_FILLED), existing(df, ["season"]), scope)
 
