@@ -155,7 +155,7 @@ class AnalysisStore:
         results = within_range_of(sources["race_results"], own_races, "race_id")
         raw = merge_sources({**sources, **reports, "races": own_races, "race_results": results}, self.team, self.years)
         numbers = own_races.select("race_year", "race_name", _RACE).distinct()
-        return races, materialize(standardize_records(attach(raw, numbers, ["race_year", "race_name"])))
+        return races, standardize_records(attach(raw, numbers, ["race_year", "race_name"]))
 
     def _take_records(self, races: DataFrame, fresh: DataFrame, load_no: int) -> tuple[StoredTable, Fills]:
         """Put the races' fresh records in the place of their stored ones. Returns that table, and the new fills."""

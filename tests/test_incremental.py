@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise.jobs import incremental
 from stintwise.jobs.incremental import AnalysisStore
 from stintwise.jobs.merge import merge_sources
 from stintwise.jobs.prepare import prepare_table
@@ -10,6 +11,7 @@ from stintwise.jobs.stops import current_versions
 from stintwise.operators.imputation import impute_group_median, impute_mode
 from stintwise.operators.tallies import Fills, add_up, tally
 from stintwise.sources import schemas
+from stintwise.sources.scratch import materialize
 from stintwise.sources.stored import StoredTable
 from stintwise.sources.tables import SourceError
 from tests.helpers import assert_same_table, rows_of
@@ -105,3 +107,15 @@ def test_loads_rebuild_only_what_they_affect_and_survive_a_stop(spark, sources_o
     assert ["part=4" in path for path in files_before & set(store.read().inputFiles())] == [True]
     assert store.apply_load(4, sources_of()) == 0
     assert_equals_a_full_run(1, 2, 3)
+
+
+def test_a_load_does_not_store_its_standardised_records_a_second_time(spark, sources_of, tmp_path, monkeypatch):
+    def spy(df):
+        stored.update(df.columns)
+        return materialize(df)
+
+    store, sources, stored = AnalysisStore(spark, str(tmp_path)), sources_of(1), set()
+    monkeypatch.setattr(incremental, "materialize", spy)
+    _, records = store._take_reports({**sources, "races": store._numbered_races(sources["races"])}, 1)
+    assert rows_of(records.select("pit_seconds")) == {(20.0,): 1, (None,): 1, (24.0,): 1}
+    assert "pit_seconds" not in stored
