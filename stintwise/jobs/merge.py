@@ -53,12 +53,12 @@ def describe_results(results: DataFrame, sources: Sources, years: Range = rules.
     return lookup_dimensions(results.join(races, "race_id"), lookups)
 
 
-def _merge(results: DataFrame, sources: Sources, years: Range) -> DataFrame:
+def _merge(results: DataFrame, sources: Sources, years: Range, of_one_team: bool) -> DataFrame:
     described = describe_results(results, sources, years)
     stops = join_many_to_many(described, sources["pit_stops"], rules.DRIVE_IDS, left_keys=results)
     stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
     stints = keyed_telemetry(filter_range(sources["telemetry"], {"season": years}))
-    merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY)
+    merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY, few_match=of_one_team)
     return select_existing(merged, ["team", *RAW_STOPS.columns])
 
 
@@ -68,13 +68,13 @@ def merge_sources(sources: Sources, team: str = rules.STUDIED_TEAM, years: Range
     Each stop is paired with every stint of its drive, so two stops and three stints give six rows.
     Results without a stop are left out; stops without telemetry stay, with nulls.
     """
-    return _merge(results_of_team(sources, team), sources, years)
+    return _merge(results_of_team(sources, team), sources, years, of_one_team=True)
 
 
 def merge_all_teams(sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
     """The raw tables of all teams in one pass, with each team's lower-cased handle in ``team``."""
     teams = sources["constructors"].select("constructor_id", F.lower("constructor_ref").alias("team")).dropna()
-    return _merge(sources["race_results"].join(teams, "constructor_id"), sources, years)
+    return _merge(sources["race_results"].join(teams, "constructor_id"), sources, years, of_one_team=False)
 
 
 def run_merge(

@@ -118,17 +118,21 @@ def join_many_to_many(
     return joined.unionByName(alone, allowMissingColumns=True)
 
 
-def enrich(rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail") -> DataFrame:
+def enrich(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], suffix: str = "_detail", few_match: bool = True
+) -> DataFrame:
     """Pair each row with every detail row of its key, keeping a row without details once.
 
-    Null keys never match. A detail column whose name is taken, ignoring case, gets the suffix. Only the details
-    of the rows' keys are counted and shuffled. ``rows`` is read several times, so it should be a stored table.
+    Null keys never match. A detail column whose name is taken, ignoring case, gets the suffix. With ``few_match``, the
+    details of the rows' keys are picked out and stored first, and only those are counted and paired. ``rows`` is read
+    several times, so it should be a stored table.
     """
     keys = list(keys)
     taken = {name.lower() for name in rows.columns if name not in keys}
     details = details.toDF(*[name + suffix if name.lower() in taken else name for name in details.columns])
-    wanted = details.join(rows.select(*keys).distinct(), keys, "left_semi")
-    return join_many_to_many(rows, materialize(wanted), keys, "left")
+    if few_match:
+        details = materialize(details.join(rows.select(*keys).distinct(), keys, "left_semi"))
+    return join_many_to_many(rows, details, keys, "left")
 
 
 def unambiguous_values(lookup: DataFrame, keys: Sequence[str], value: str, count_name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from stintwise.functions.numbers import Range
 from stintwise.jobs import merge
 from stintwise.jobs.stints import run_sorted_export
+from stintwise.operators import joins
 from stintwise.sources.schemas import TELEMETRY
 from stintwise.sources.tables import SourceError, load_race_sources, load_table
 from tests.helpers import read_csv_files, rows_of
@@ -66,3 +67,10 @@ def test_exported_files_follow_the_row_numbers(spark, folder, tmp_path, configur
     assert len(list(tmp_path.glob("sorted_stints.csv/part-*"))) > 1
     numbers = [int(record["row_no"]) for record in read_csv_files(tmp_path / "sorted_stints.csv")]
     assert numbers == list(range(1, n_rows + 1))
+
+
+def test_the_merge_of_all_teams_stores_no_copy_of_the_telemetry(spark, csv_sources, monkeypatch):
+    sources = load_race_sources(spark, csv_sources)
+    of_one_team = rows_of(merge.merge_sources(sources))
+    monkeypatch.setattr(joins, "materialize", lambda df: pytest.fail(f"Stored {df.columns}"))
+    assert rows_of(merge.merge_all_teams(sources).where("team = 'corvessa'").drop("team")) == of_one_team
