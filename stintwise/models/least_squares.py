@@ -8,9 +8,10 @@ hundred times and does not say whether it has converged.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -24,17 +25,36 @@ MAX_PAIRS = 20_000_000
 _TIE_BREAK_PENALTY = 1e-9
 _TOLERANCE = 1e-11
 _STEPS_PER_FEATURE = 50
+# Up to this width, a batch of rows is small as a dense matrix.
+_MAX_DENSE_WIDTH = 256
 
 
-def _sums_of_products(rows: DataFrame, entries: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _products_by_row(rows: DataFrame) -> DataFrame:
+    pairs = rows.select("entries", F.inline("entries").alias("i", "x")).select("*", F.inline("entries").alias("j", "y"))
+    return pairs.where("i <= j").selectExpr("i", "j", "x * y AS product")
+
+
+def _products_by_partition(rows: DataFrame, width: int) -> DataFrame:
+    """Multiply each batch by its own transpose, so that a row does not turn into one row per pair of its entries."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            positions, values = (part.to_numpy(zero_copy_only=False) for part in batch["entries"].flatten().flatten())
+            matrix = np.zeros((len(batch), width))
+            matrix[batch["entries"].value_parent_indices().to_numpy(), positions] = np.nan_to_num(values)
+            sums += matrix.T @ matrix
+        i, j = np.nonzero(np.triu(sums))
+        yield pa.record_batch({"i": i, "j": j, "product": sums[i, j]})
+
+    return rows.mapInArrow(multiply, "i bigint, j bigint, product double")
+
+
+def _sums_of_products(rows: DataFrame, entries: Column, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers, column numbers and values of the symmetric matrix's cells that are not empty."""
-    products = (
-        rows.select(entries.alias("entries"))
-        .select("entries", F.inline("entries").alias("i", "x"))
-        .select("i", "x", F.inline("entries").alias("j", "y"))
-        .where("i <= j")
-    )
-    upper = products.groupBy("i", "j").agg(F.expr("sum(x * y)")).limit(MAX_PAIRS + 1).toArrow()
+    rows = rows.select(entries.alias("entries"))
+    products = _products_by_partition(rows, width) if width <= _MAX_DENSE_WIDTH else _products_by_row(rows)
+    upper = products.groupBy("i", "j").agg(F.sum("product")).limit(MAX_PAIRS + 1).toArrow()
     if len(upper) > MAX_PAIRS:
         raise ValueError(f"Over {MAX_PAIRS} pairs of features occur together; a forest can take so many categories")
     i, j, sums = (column.to_numpy() for column in upper.sort_by([("i", "ascending"), ("j", "ascending")]).columns)
@@ -66,7 +86,7 @@ def fit_least_squares(rows: DataFrame, entries: Column, size: int, label: Column
     constant, outcome = size, size + 1
     ends = F.array(F.struct(F.lit(constant), F.lit(1.0)), F.struct(F.lit(outcome), label.alias("col2")))
     entry_list = "array<struct<position: int, value: double>>"
-    i, j, sums = _sums_of_products(rows, F.concat(entries.cast(entry_list), ends.cast(entry_list)))
+    i, j, sums = _sums_of_products(rows, F.concat(entries.cast(entry_list), ends.cast(entry_list)), outcome + 1)
     moments = sums / sums[(i == constant) & (j == constant)]
 
     def vector_of(cells: np.ndarray) -> np.ndarray:

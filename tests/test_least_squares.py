@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.models import least_squares
 from stintwise.models.estimators import TrainingSet, fit_linear
@@ -37,3 +38,17 @@ def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
     monkeypatch.setattr(least_squares, "_STEPS_PER_FEATURE", 1)
     with pytest.raises(ArithmeticError, match="not converged"):
         least_squares.conjugate_gradients(hilbert.dot, np.arange(12.0))
+
+
+def test_few_features_give_one_product_per_pair_and_partition(spark):
+    entries = "slice(array(struct(0, id / 4), struct(1 + int(id % 3), 1D), struct(4, -2D)), 1, int(id % 4))"
+    rows = spark.range(1000, numPartitions=2).select(
+        F.expr(entries).cast("array<struct<position: int, value: double>>").alias("entries")
+    )
+    products = least_squares._products_by_partition(rows, 5)
+    together, one_by_one = (
+        sorted(each.groupBy("i", "j").sum("product").collect())
+        for each in (products, least_squares._products_by_row(rows))
+    )
+    assert together == one_by_one
+    assert products.count() == 2 * len(together)
