@@ -3,7 +3,7 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from stintwise.functions.common import ColumnOrName
+from stintwise.functions.common import ColumnOrName, quoted
 
 
 def nulls_last(*order: ColumnOrName) -> Column:
@@ -26,13 +26,19 @@ def within(aggregate: Column, window: WindowSpec | None) -> Column:
     return aggregate if window is None else aggregate.over(window)
 
 
-def repeatable_mean(value_sql: str, decimals: int = 12, window: WindowSpec | None = None) -> Column:
+def repeatable_mean(
+    value_sql: str, decimals: int = 12, window: WindowSpec | None = None, weight: str | None = None
+) -> Column:
     """The mean of a SQL expression, with the same bits for any order of the rows.
 
     A floating-point sum depends on the order of its terms. That noise would reach the hashes that decide
     how training rows are split and laid out, so the values are added as whole numbers of the given
-    decimals. Together with those, a value may have 18 digits.
+    decimals. Together with those, a value may have 18 digits. ``weight`` names a column of integers that
+    says how many times each row counts.
     """
-    units = f"CAST(bigint(rint(({value_sql}) * 1e{decimals})) AS decimal(20, 0))"
-    total, count = (within(F.expr(aggregate), window) for aggregate in (f"sum({units})", f"count({value_sql})"))
+    units, number = f"CAST(bigint(rint(({value_sql}) * 1e{decimals})) AS decimal(20, 0))", f"count({value_sql})"
+    if weight:
+        units += f" * CAST({quoted(weight)} AS decimal(17, 0))"
+        number = f"sum(IF(({value_sql}) IS NULL, 0, {quoted(weight)}))"
+    total, count = (within(F.expr(aggregate), window) for aggregate in (f"sum({units})", number))
     return F.try_divide(total.cast("double"), count) / float(f"1e{decimals}")

@@ -9,7 +9,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
-from itertools import batched
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +19,6 @@ from stintwise.functions.aggregates import repeatable_mean
 from stintwise.functions.common import any_of, nested_literal, quoted
 from stintwise.functions.numbers import finite_sql
 from stintwise.operators.columns import with_sql_columns
-from stintwise.operators.filters import blank_non_finite
 from stintwise.operators.imputation import commonest_value, value_counts
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import ordinal_rank
@@ -50,35 +48,45 @@ class Scale:
         return f"({filled} - double('{self.mean}')) / double('{self.deviation}')"
 
 
-def fit_scales(train: DataFrame, columns: Sequence[str], known_rows: int | None = None) -> list[Scale]:
-    """Learn median fills and standard scaling. A column without values gets no scale; a constant one gets 1.
-
-    A first pass finds each median and range. Scaled by those, the values lie between -1 and 1, where the
-    second pass can add them up exactly, so that the result does not depend on the partitioning.
-    """
-    if not columns:
-        return []
-    wanted = {f"{name}_{point}": (name, p) for name in columns for point, p in _RANGE_POINTS.items()}
-    found = exact_quantiles(blank_non_finite(train), [], wanted, known_rows=known_rows).first()
-    by_range = [
-        Scale(name, median, median, found[f"{name}_max"] - found[f"{name}_min"] or 1.0)
-        for name in columns
-        if (median := found[f"{name}_median"]) is not None
-    ]
+def _scales_from_counts(counts: DataFrame, columns: Sequence[str], known_rows: int | None) -> list[Scale]:
+    """The scales, given a ``count`` per column's ``place`` and distinct ``value``, where null stands for the gaps."""
+    wanted = {point: ("value", probability) for point, probability in _RANGE_POINTS.items()}
+    ranges = exact_quantiles(counts.dropna(), ["place"], wanted, known_rows=known_rows, weight="count")
+    by_range = {
+        place: Scale("value", median, median, highest - lowest or 1.0)
+        for place, lowest, median, highest in ranges.collect()
+    }
     if not by_range:
         return []
-    powers = [f"pow({scale.scaled_sql()}, {power})" for scale in by_range for power in (1, 2)]
-    moments = train.agg(*[repeatable_mean(power, decimals=18) for power in powers]).first()
+    cases = " ".join(f"WHEN {place} THEN {scale.scaled_sql()}" for place, scale in by_range.items())
+    scaled = counts.where(F.col("place").isin(*by_range)).withColumn("value", F.expr(f"CASE place {cases} END"))
+    moments = [repeatable_mean(f"pow(value, {power})", decimals=18, weight="count") for power in (1, 2)]
     return [
         replace(
-            scale,
-            mean=scale.mean + mean * scale.deviation,
-            deviation=math.sqrt(mean_square - mean * mean) * scale.deviation or 1.0,
+            by_range[place],
+            column=columns[place],
+            mean=by_range[place].mean + mean * by_range[place].deviation,
+            deviation=math.sqrt(mean_square - mean * mean) * by_range[place].deviation or 1.0,
         )
-        for scale, (mean, mean_square) in zip(by_range, batched(moments, 2))
+        for place, mean, mean_square in sorted(scaled.groupBy("place").agg(*moments).collect())
     ]
 
 
+def fit_scales(train: DataFrame, columns: Sequence[str], known_rows: int | None = None) -> list[Scale]:
+    """Learn median fills and standard scaling. A column without values gets no scale; a constant one gets 1.
+
+    The rows are read once, to count each column's values, which gives its median and range. Scaled by those, the
+    values lie between -1 and 1, where they add up exactly, so that the result does not depend on the partitioning.
+    """
+    if not columns:
+        return []
+    numbers = F.expr(f"array({', '.join(f'double({finite_sql(name)})' for name in columns)})")
+    counts = materialize(train.select(F.posexplode(numbers).alias("place", "value")).groupBy("place", "value").count())
+    scales = _scales_from_counts(counts, columns, known_rows)
+    release(counts)
+    return scales
+
+
 def standardize(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill and scale the columns as learned from ``train``. One without training values becomes all null."""
     scaled = {scale.column: scale.scaled_sql() for scale in fit_scales(train, columns)}
