@@ -29,6 +29,9 @@ N_FOLDS = 5
 DEPTHS = (4, 7, 10)
 BY_DRIVE = Bootstrap(unit=rules.DRIVE_NAMES, by="model")
 
+# One forest grows while another is binned or gathered. More would only add to the application's memory.
+_FORESTS_AT_ONCE = 2
+
 _INTERVALS = (
     "task string, model string, metric string, value_low double, value_high double, n_replicates int, n_drives bigint"
 )
@@ -45,8 +48,8 @@ def _out_of_fold(rows: DataFrame, n_folds: int, depths: Sequence[int], forest: F
         trees = Trees.of(spark, fit_forest_regressor(task.training, replace(forest, max_depth=max(depths))))
         return trees.predict_at_depths(task.rows.where(F.col("is_test")), depths)
 
-    # A forest's groves keep all cores busy, so the forests grow one after another.
-    return reduce(DataFrame.union, map(score, map_concurrently(spark, without, range(1, n_folds + 1))))
+    tasks = map_concurrently(spark, without, range(1, n_folds + 1))
+    return reduce(DataFrame.union, map_concurrently(spark, score, tasks, at_once=_FORESTS_AT_ONCE))
 
 
 def cross_validate(

@@ -1,4 +1,5 @@
 import math
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -70,6 +71,18 @@ def test_every_row_is_scored_once_per_depth_by_a_forest_that_never_saw_its_fold(
     assert before == after
 
 
+def test_the_forests_of_two_folds_grow_side_by_side(spark, monkeypatch):
+    both_started = threading.Barrier(2, timeout=10)
+
+    def fit(training, forest):
+        both_started.wait()
+        return estimators.fit_forest_regressor(training, forest)
+
+    monkeypatch.setattr(validation, "fit_forest_regressor", fit)
+    scored = validation.cross_validate(made_up_history(spark, 10), n_folds=2, depths=[1], forest=SMALL_FOREST)
+    assert scored.count() == 30
+
+
 def test_fewer_drives_than_folds_give_no_rows(spark):
     scored = validation.cross_validate(made_up_history(spark, 4))
     assert scored.collect() == []
