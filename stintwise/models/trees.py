@@ -1,13 +1,15 @@
 """A forest as arrays: how it scores rows, where it splits a feature, and what it would predict if it were less deep.
 
 A task sends a whole batch of rows through one tree after another, so that the tree stays in the processor's cache.
-MLlib sends each row through all trees, and waits for memory at nearly every node.
+MLlib sends each row through all trees, and waits for memory at nearly every node. The trees have few distinct tests
+among them, so each is made once per batch and kept as a bit set, with which a node sends on all its rows at once.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -27,17 +29,8 @@ if TYPE_CHECKING:
 # The task functions travel with their job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _paths(nodes: Nodes, root: int, depth: int, values: np.ndarray) -> list[np.ndarray]:
-    """For each level from the root down to ``depth``, the node that each row has reached. A leaf keeps its rows."""
-    starts, flat = np.arange(0, values.size, values.shape[1]), values.ravel()
-    reached = [np.full(len(values), root)]
-    for _ in range(depth):
-        node = reached[-1]
-        value = flat.take(starts + nodes["place"].take(node))
-        goes_right = (value > nodes["low"].take(node)) & (value <= nodes["high"].take(node))
-        reached.append(nodes["children"].take(2 * node + goes_right))
-    return reached
+# Bit sets cost twice as much with each level, so below this depth the rows go on one by one.
+_UPPER_LEVELS = 10
 
 
 def _depth(nodes: Nodes) -> int:
@@ -47,16 +40,69 @@ def _depth(nodes: Nodes) -> int:
     return depth
 
 
+def _upper_levels(nodes: Nodes) -> Nodes:
+    """Each tree's ``upper`` levels, filled up by repeating leaves, and the ``upper_tests`` of all but the last.
+
+    A level lists all left children and then all right ones. Tests are numbered, and ``tested`` has a node for each.
+    """
+    children, levels = nodes["children"].reshape(-1, 2), [nodes["roots"][:, None]]
+    for _ in range(min(_depth(nodes), _UPPER_LEVELS)):
+        levels.append(np.hstack([children[levels[-1], 0], children[levels[-1], 1]]))
+    upper = np.hstack(levels).astype(np.int32)
+    inner = upper[:, : upper.shape[1] // 2]
+    _, lows = np.unique(nodes["low"][inner.ravel()], return_inverse=True)
+    kinds = lows * (nodes["place"].max() + 1) + nodes["place"][inner.ravel()]
+    _, firsts, tests = np.unique(kinds, return_index=True, return_inverse=True)
+    return {"upper": upper, "upper_tests": tests.reshape(inner.shape).astype(np.int32), "tested": inner.ravel()[firsts]}
+
+
+def _sent_right(nodes: Nodes, values: np.ndarray) -> np.ndarray:
+    """For each test of the upper levels, the bit set of the rows that it sends right."""
+    columns, sets = values.T.copy(), np.empty((len(nodes["tested"]), (len(values) + 7) // 8), np.uint8)
+    for rows, node in zip(sets, nodes["tested"]):
+        column = columns[nodes["place"][node]]
+        rows[:] = np.packbits((column > nodes["low"][node]) & (column <= nodes["high"][node]))
+    return sets
+
+
+def _step_down(nodes: Nodes, node: np.ndarray, values: np.ndarray) -> np.ndarray:
+    value = values.take(np.arange(0, values.size, values.shape[1]) + nodes["place"].take(node))
+    goes_right = (value > nodes["low"].take(node)) & (value <= nodes["high"].take(node))
+    return nodes["children"].take(2 * node + goes_right)
+
+
+def _reached(nodes: Nodes, depths: Sequence[int], values: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Tree by tree, the node that each row has reached at each of the depths. A leaf keeps its rows."""
+    sent_right, n_levels = _sent_right(nodes, values), min(nodes["upper_tests"].shape[1].bit_length(), max(depths))
+    members, turns = (np.empty((size, sent_right.shape[1]), np.uint8) for size in (1 << n_levels, n_levels))
+    sides = [(members[: 1 << level], members[1 << level : 2 << level], turns[level]) for level in range(n_levels)]
+    digits = (1 << np.arange(n_levels, dtype=np.uint16))[:, None]
+    widths = {level: 1 << level for level in (*depths, n_levels) if level <= n_levels}
+    for upper, tests in zip(nodes["upper"], nodes["upper_tests"]):
+        members[0] = 0xFF
+        sent_right.take(tests[: len(members) - 1], axis=0, out=members[1:], mode="clip")
+        for left, right, turned in sides:
+            right &= left
+            left ^= right
+            np.bitwise_or.reduce(right, out=turned)
+        # A row's turns are the binary digits of its node's place in the level.
+        places = (np.unpackbits(turns, axis=1, count=len(values)) * digits).sum(axis=0, dtype=np.uint16)
+        reached = {level: upper[width - 1 :].take(places & (width - 1)) for level, width in widths.items()}
+        for level in range(n_levels, max(depths)):
+            reached[level + 1] = _step_down(nodes, reached[level], values)
+        yield [reached[depth] for depth in depths]
+
+
 def _scores_of_groves(nodes: Nodes, depth: int, values: np.ndarray) -> np.ndarray:
     """Each grove's mean prediction, or its share of votes for class 1, added up in the order that MLlib uses."""
-    scores = []
-    for roots in np.split(nodes["roots"], np.cumsum(nodes["grove_sizes"])[:-1]):
-        leaves = (_paths(nodes, root, depth, values)[-1] for root in roots)
+    scores, trees = [], _reached(nodes, [depth], values)
+    for n_trees in nodes["grove_sizes"]:
+        leaves = (leaf for (leaf,) in islice(trees, n_trees))
         if "chances" in nodes:
             votes = sum(nodes["chances"].take(leaf, axis=0) for leaf in leaves)
             scores.append(votes[:, 1] / np.where(votes.any(axis=1), votes.sum(axis=1), 1))
         else:
-            scores.append(sum(map(nodes["prediction"].take, leaves)) / len(roots))
+            scores.append(sum(map(nodes["prediction"].take, leaves)) / n_trees)
     return np.array(scores)
 
 
@@ -64,9 +110,8 @@ def _means_at_depths(nodes: Nodes, depths: Sequence[int], offset: float, values:
     """For each depth and row, the mean over the trees of the node that the row has reached there."""
     shape = (len(depths), len(values))
     total, lowest, highest = np.zeros(shape), np.full(shape, np.inf), np.full(shape, -np.inf)
-    for root in nodes["roots"]:
-        reached = _paths(nodes, root, max(depths), values)
-        predictions = nodes["prediction"].take([reached[depth] for depth in depths]) + offset
+    for reached in _reached(nodes, depths, values):
+        predictions = nodes["prediction"].take(reached) + offset
         total += predictions
         np.minimum(lowest, predictions, out=lowest)
         np.maximum(highest, predictions, out=highest)
@@ -122,7 +167,7 @@ class Trees:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(self.nodes)
+        return self.spark.sparkContext.broadcast(self.nodes | _upper_levels(self.nodes))
 
     def intervals_of(self, column: str, values: Sequence[float]) -> list[int]:
         """For values of a numeric feature, between which of its thresholds each lies. The forest sees no more of it."""
