@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +45,14 @@ _TABLED_DRAWS = 1 << 16
 _MAX_TABLED_CELLS = 1024
 # So many totals stay in the processor's cache.
 _JOINT_CELLS = 1 << 15
+_WEIGHED_CELLS = 1 << 14
 
 # What became of a node: the cell that it is split at, or -1 for a leaf, and the totals of its left and right side.
 _SPLIT = np.dtype([("cell", np.int64), ("gain", float), ("sides", complex, 2)])
 
 Batches = Iterator[pa.RecordBatch]
 Tree = list[np.ndarray]
+Route = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _poisson_table() -> np.ndarray:
@@ -129,9 +131,10 @@ class Growth:
     def joint_features(self, max_cells: int) -> list[tuple[int, ...]]:
         """The features' places in groups, each a single feature or with at most so many combinations of bins."""
         groups: list[list[int]] = []
+        widths = self.widths.tolist()
         for place in np.argsort(-self.widths, kind="stable").tolist():
-            roomy = [group for group in groups if self.widths[[*group, place]].prod() <= max_cells]
-            if roomy and self.widths[place] > 1:
+            roomy = [group for group in groups if math.prod(widths[each] for each in (*group, place)) <= max_cells]
+            if roomy and widths[place] > 1:
                 roomy[0].append(place)
             else:
                 groups.append([place])
@@ -145,17 +148,24 @@ class Growth:
             weights, sums = (weights - sums) * negative + sums * positive, sums * positive
         return weights, sums / np.where(weights > 0, weights, 1)
 
-    def best_splits(self, tree: int, depth: int, histograms: np.ndarray) -> np.ndarray:
-        """The split of each node of a level, given their histograms. A node that no split improves is a leaf."""
+    def _left_sides(self, histograms: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """What a split at each cell would send left: a number's bins up to that one, or all other categories."""
+        n_numeric = len(self.borders)
+        left, n_bins = histograms.copy(), self.widths[:n_numeric].sum()
+        # Each feature's bins add up to the total, so taking that off starts the running sum anew.
+        left[:, self.starts[1:n_numeric]] -= totals[:, None]
+        np.cumsum(left[:, :n_bins], axis=1, out=left[:, :n_bins])
+        np.subtract(totals[:, None], histograms[:, n_bins:], out=left[:, n_bins:])
+        return left
+
+    def _best_of_few(self, histograms: np.ndarray, random: np.random.Generator) -> np.ndarray:
         totals = histograms[:, : self.widths[0]].sum(axis=1)
-        left = totals[:, None] - histograms
-        for start, width in zip(self.starts[: len(self.borders)], self.widths):
-            np.cumsum(histograms[:, start : start + width], axis=1, out=left[:, start : start + width])
+        left = self._left_sides(histograms, totals)
         (left_weight, left_mean), (right_weight, right_mean) = self.weigh(left), self.weigh(totals[:, None] - left)
         gains = left_weight * right_weight * np.square(left_mean - right_mean)
         if self.class_weights:
             size = len(self.borders) + sum(self.category_sizes)
-            turns = np.random.default_rng([self.seeds[tree], 1, depth]).random((len(gains), size)).argsort(axis=1)
+            turns = random.random((len(gains), size)).argsort(axis=1)
             gains *= 2 * (turns < math.sqrt(size))[:, self.cells["position"]]
         best = np.arange(len(gains)), gains.argmax(axis=1)
         splits = np.zeros(len(gains), _SPLIT)
@@ -164,6 +174,17 @@ class Growth:
         splits["sides"] = np.column_stack([left[best], totals - left[best]])
         return splits
 
+    def best_splits(self, tree: int, depth: int, histograms: np.ndarray) -> np.ndarray:
+        """The split of each node of a level, given their histograms. A node that no split improves is a leaf.
+
+        The nodes are taken a few at a time, so that their sums stay in the processor's cache.
+        """
+        random, step = np.random.default_rng([self.seeds[tree], 1, depth]), math.ceil(_WEIGHED_CELLS / self.n_cells)
+        splits = np.zeros(len(histograms), _SPLIT)
+        for first in range(0, len(histograms), step):
+            splits[first : first + step] = self._best_of_few(histograms[first : first + step], random)
+        return splits
+
     def nodes(self, tree: Tree) -> dict[str, np.ndarray]:
         """A tree's nodes level by level, in the columns of a grove's table."""
         splits = np.concatenate(tree)
@@ -262,6 +283,24 @@ class _Block:
         """For a split at each of the cells, the bit set of the rows that it would send right."""
         return self._all_tests.take(cells, axis=0) if self.growth.n_cells <= _MAX_TABLED_CELLS else self._test(cells)
 
+    def follow(self, route: Route, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The drawn rows that reach one of the route's last nodes, and the number of each row's node.
+
+        A block's rows are alike, as they are sorted. Many nodes get none of them, and are not followed further.
+        """
+        members, nodes, n_nodes = np.packbits(drawn)[None], np.zeros(1, np.intp), 1
+        for parents, cells, flips in route:
+            filled, sets = members.max(axis=1).nonzero()[0], np.full(n_nodes, -1)
+            sets[nodes[filled]] = filled
+            sets, n_nodes = sets[parents], len(parents)
+            if not len(nodes := (sets >= 0).nonzero()[0]):
+                return nodes, nodes
+            sent = self.sent_right(cells[nodes])
+            sent ^= flips[nodes]
+            members = np.bitwise_and(sent, members.take(sets[nodes], axis=0), out=sent)
+        rows, numbers = _numbered_members(members)
+        return rows, nodes.take(numbers)
+
 
 class _Sample:
     """One tree's bootstrap sample of a partition, and the splits that its rows have passed.
@@ -277,7 +316,7 @@ class _Sample:
     def descend(self, splits: np.ndarray) -> None:
         self.levels.append(splits)
 
-    def _route_to(self, nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _route_to(self, nodes: np.ndarray) -> Route:
         """Per level, for each node on the way: its parent, the parent's cell, and bits to flip if it is on the left."""
         route = []
         for splits in reversed(self.levels):
@@ -301,17 +340,17 @@ class _Sample:
             places: np.zeros((len(measured), *growth.widths[list(places)]), complex)
             for places in growth.joint_features(room // len(measured))
         }
+        sizes = [table[0].size for table in tables.values()]
         for block, counts in zip(self.blocks, self.counts):
-            members = np.packbits(counts > 0)[None]
-            for parents, split_cells, flips in route:
-                sent = block.sent_right(split_cells)
-                sent ^= flips
-                members = np.bitwise_and(sent, members.take(parents, axis=0), out=sent)
-            rows, nodes = _numbered_members(members)
-            totals = block.totals.take(rows) * counts.take(rows)
-            firsts = {size: nodes * size for size in {table[0].size for table in tables.values()}}
-            for places, table in tables.items():
-                np.add.at(table.ravel(), firsts[table[0].size] + block.joint_bins(places).take(rows), totals)
+            if route:
+                rows, nodes = block.follow(route, counts > 0)
+                pick = methodcaller("take", rows)
+            else:
+                pick, nodes = np.asarray, np.intp(0)
+            totals = pick(block.totals) * pick(counts)
+            firsts = {size: nodes * size for size in set(sizes)}
+            for (places, table), size in zip(tables.items(), sizes):
+                np.add.at(table.ravel(), firsts[size] + pick(block.joint_bins(places)), totals)
         for places, table in tables.items():
             for axis, place in enumerate(places, 1):
                 start, others = growth.starts[place], tuple(set(range(1, table.ndim)) - {axis})

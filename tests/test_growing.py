@@ -128,3 +128,26 @@ def test_features_that_are_counted_jointly_give_the_histograms_of_plain_counting
         place, low, span = (growth.cells[name][splits["cell"][nodes]] for name in ("place", "low", "span"))
         goes_right = (low <= bins[place, rows]) & (bins[place, rows] < low + span)
         nodes = 2 * np.cumsum(splits["cell"] >= 0)[nodes] - 2 + goes_right
+
+
+def test_a_block_is_not_followed_through_nodes_that_it_has_no_rows_in(monkeypatch):
+    growth, bins = growing.Growth([np.arange(7) + 0.5], [], [], 2), np.array([[4, 5, 6, 7]])
+    block, tested = block_of(growth, bins, np.zeros(4), np.ones(4, int)), []
+    monkeypatch.setattr(block, "sent_right", lambda cells: tested.append(cells.tolist()) or block._test(cells))
+    left_and_right = np.array([[0xFF], [0]], np.uint8)
+    route = [(np.array([0, 0]), np.array([3, 3]), left_and_right), (np.array([0, 1]), np.array([1, 5]), left_and_right)]
+    rows, nodes = block.follow(route, np.ones(4, bool))
+    assert (rows.tolist(), nodes.tolist(), tested) == ([2, 3], [1, 1], [[3, 3], [5]])
+    assert [len(found) for found in block.follow(route, np.zeros(4, bool))] == [0, 0]
+
+
+@pytest.mark.parametrize("class_weights", [None, (0.75, 1.5)])
+def test_splits_do_not_depend_on_how_many_nodes_are_weighed_at_a_time(monkeypatch, class_weights):
+    random, growth = np.random.default_rng(0), growing.Growth([np.arange(7) + 0.5] * 3, [4], [5], 7, class_weights)
+    nodes, totals = random.integers(50, size=2000), 1 + 1j * random.integers(2, size=2000)
+    histograms = np.zeros((50, growth.n_cells), complex)
+    for start, width in zip(growth.starts, growth.widths):
+        np.add.at(histograms, (nodes, start + random.integers(width, size=2000)), totals)
+    together = growth.best_splits(0, 6, histograms)
+    monkeypatch.setattr(growing, "_WEIGHED_CELLS", 3 * growth.n_cells)
+    assert growth.best_splits(0, 6, histograms).tobytes() == together.tobytes()
