@@ -23,7 +23,7 @@ from stintwise.models.estimators import (
     fit_logistic,
 )
 from stintwise.models.features import FeatureSpace
-from stintwise.models.splits import split_stratified, split_train_test, with_row_key
+from stintwise.models.splits import split_stratified, split_train_test, stored_with_row_key
 from stintwise.operators.columns import existing, select_existing
 from stintwise.operators.filters import blank_non_finite, filter_range
 from stintwise.operators.joins import attach
@@ -90,7 +90,7 @@ def _model_inputs(analysis: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 def modelling_rows(analysis: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The labels, targets and features of the analysis table, stored with a repeatable key per row."""
-    return materialize(with_row_key(_model_inputs(analysis, features), _ROW_KEY))
+    return stored_with_row_key(_model_inputs(analysis, features), _ROW_KEY)
 
 
 def points_task(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise import rules
@@ -10,12 +10,19 @@ from stintwise.functions.common import quoted
 from stintwise.functions.draws import random_fraction
 from stintwise.operators.joins import attach
 from stintwise.operators.ordering import number_rows, ordinal_rank
+from stintwise.operators.sieves import split_repeats
 from stintwise.operators.sizing import group_limit
-from stintwise.sources.scratch import materialize
+from stintwise.sources.scratch import materialize, release
 
 _DRAW_BUCKETS = 4096
 
 
+def _row_key(df: DataFrame, copy_sql: str) -> Column:
+    # A hash skips nulls, so it must be told where they are.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, df.columns))
+    return F.expr(f"xxhash64({content}, {copy_sql})")
+
+
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Give a table without ids a repeatable key: a hash of each row and of its number among equal rows.
 
@@ -26,9 +33,24 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     pieces = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(limit)))).hint("rebalance")
     copy = F.explode(F.sequence("_first", F.least(F.col("_first") + (limit - 1), "_copies")))
-    # A hash skips nulls, so it must be told where they are.
-    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, df.columns))
-    return pieces.withColumn("_copy", copy).select(*df.columns, F.expr(f"xxhash64({content}, _copy)").alias(name))
+    return pieces.withColumn("_copy", copy).select(*df.columns, _row_key(df, "_copy").alias(name))
+
+
+def stored_with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """``with_row_key``, stored.
+
+    Of a large table, only the rows that may repeat are shuffled and counted. The others stay next to their
+    neighbours, so that a model meets rows with equal features in one batch, where it scores them once.
+    """
+    as_first_copies = materialize(df.withColumn(name, _row_key(df, "1L")))
+    if as_first_copies.count() <= group_limit(df):
+        keyed = with_row_key(as_first_copies.drop(name), name)
+    else:
+        suspects, unique = split_repeats(as_first_copies, F.col(name))
+        keyed = unique.union(with_row_key(suspects.drop(name), name))
+    stored = materialize(keyed)
+    release(as_first_copies)
+    return stored
 
 
 def split_train_test(

@@ -40,6 +40,12 @@ class Sieve:
         return df.join(words, is_caught, "left_semi"), df.join(words, is_caught, "left_anti")
 
 
+def split_repeats(stored: DataFrame, hashes: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table whose value in this column of hashes may repeat, and those whose value does not."""
+    repeated = stored.groupBy(hashes).count().where(F.col("count") > 1)
+    return Sieve.of(repeated, hashes).split(stored, hashes)
+
+
 def stored_distinct(df: DataFrame) -> DataFrame:
     """The distinct rows, stored.
 
@@ -51,7 +57,5 @@ def stored_distinct(df: DataFrame) -> DataFrame:
         distinct = materialize(stored.drop("_hash").distinct())
         release(stored)
         return distinct
-    hashes = F.col("_hash")
-    repeated = stored.groupBy(hashes).count().where(F.col("count") > 1)
-    suspects, unique = Sieve.of(repeated, hashes).split(stored, hashes)
+    suspects, unique = split_repeats(stored, F.col("_hash"))
     return unique.drop("_hash").union(materialize(suspects.drop("_hash").distinct()))

@@ -10,6 +10,7 @@ from stintwise.functions.draws import random_fraction
 from stintwise.models import estimators, metrics, splits
 from stintwise.models.estimators import ForestSpec, TrainingSet
 from stintwise.models.features import FeatureSpace, fit_scales, one_hot_slots, standardize
+from stintwise.operators.sizing import GROUP_LIMIT_SETTING
 from stintwise.queries import modelling
 from tests.helpers import rows_of, run_sql
 
@@ -60,6 +61,15 @@ def test_equal_rows_get_different_keys_whatever_the_partitioning(table, both_pla
     assert rows_of(splits.with_row_key(df.repartition(5))) == keyed
 
 
+def test_a_large_table_gets_the_same_keys_and_keeps_its_single_rows_in_order(table, configure):
+    configure(GROUP_LIMIT_SETTING, 5)
+    singles = [*[(number, 0) for number in range(100)], (None, 2), (2, None)]
+    df = table("a int, b int", [*[(1, 1)] * 20, *singles, *[(None, None)] * 2]).coalesce(1)
+    stored = splits.stored_with_row_key(df)
+    assert rows_of(stored) == rows_of(splits.with_row_key(df))
+    assert [row[:2] for row in stored.collect() if row[:2] in singles] == singles
+
+
 def test_balanced_weights(table):
     assert rows_of(splits.balanced_weights(table("y int", [0, 0, 0, 1]), "y")) == {(0, 2 / 3): 3, (1, 2.0): 1}
     assert rows_of(splits.balanced_weights(table("y int", [1, 1]), "y")) == {(1, 1.0): 2}
