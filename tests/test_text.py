@@ -1,5 +1,6 @@
 import unicodedata
 from functools import partial
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,6 +18,24 @@ def test_folding_agrees_with_unicode_normalisation(evaluate):
     assert evaluate(text.fold_accents, blocks) == expected
 
 
+def test_each_latin_character_is_made_plain_as_unicode_says(evaluate):
+    names = [f" a{chr(code)} b{chr(code)}" for code in range(0x400)]
+    folded = ["".join(filter(str.isascii, unicodedata.normalize("NFKD", name))) for name in names]
+    assert evaluate(text.fold_accents, names) == folded
+    assert evaluate(text.plain_text, names) == [" ".join(name.split()) for name in folded]
+
+
+def test_only_a_finished_title_skips_the_recasing(evaluate, monkeypatch):
+    names = list(map("".join, product(["GP", "Gp", "Usa", "UK", "Prix", "A", "x", " ", "-", "_", "2"], repeat=3)))
+    # A tab rules the short cut out, and changes no word.
+    recased = evaluate(racing.race_title, [f"\t{name}" for name in names])
+    assert [f"\t{title}" for title in evaluate(racing.race_title, names)] == recased
+
+    monkeypatch.setattr(text, "title_case", lambda _: F.lit("recased"))
+    finished = ["Upper-Eskar Grand Prix", "USA GP 2"]
+    assert evaluate(racing.race_title, [*finished, "Usa GP"]) == [*finished, "recased"]
+
+
 def test_folding_examples(evaluate):
     names = ["Vélmarque", "Ve\u0301lmarque", "Søren", "ﬁn", "ヴェロカ", "", None]
     assert evaluate(text.fold_accents, names) == ["Velmarque", "Velmarque", "Sren", "fin", "", "", None]
