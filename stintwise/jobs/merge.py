@@ -13,6 +13,7 @@ from stintwise.operators.columns import select_existing
 from stintwise.operators.filters import filter_equals_ci, filter_range
 from stintwise.operators.joins import enrich, join_many_to_many, lookup_dimensions, restrict_by_dimension
 from stintwise.operators.ordering import sort_rows
+from stintwise.operators.sieves import likely_partners
 from stintwise.sources.files import exists, join_path
 from stintwise.sources.schemas import RAW_STOPS, TELEMETRY_MEASURES
 from stintwise.sources.scratch import materialize
@@ -54,8 +55,10 @@ def describe_results(results: DataFrame, sources: Sources, years: Range = rules.
 
 
 def _merge(results: DataFrame, sources: Sources, years: Range, of_one_team: bool) -> DataFrame:
-    described = describe_results(results, sources, years)
-    stops = join_many_to_many(described, sources["pit_stops"], rules.DRIVE_IDS, left_keys=results)
+    described, reports = describe_results(results, sources, years), sources["pit_stops"]
+    if of_one_team:
+        reports = likely_partners(reports, results, rules.DRIVE_IDS)
+    stops = join_many_to_many(described, reports, rules.DRIVE_IDS, left_keys=results)
     stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
     stints = keyed_telemetry(filter_range(sources["telemetry"], {"season": years}))
     merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY, few_match=of_one_team)

@@ -1,5 +1,6 @@
 """Sparing wide rows a shuffle, by first finding out from their hashes which few of them need it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from stintwise.operators.sizing import group_limit
 from stintwise.sources.scratch import materialize, release
 
 _WORDS = 1 << 20
+# A table that fills no more tasks than this is shuffled sooner than a sieve is built.
+_MAX_UNSIEVED_TASKS = 16
 
 
 def _word(hashes: Column) -> Column:
@@ -59,3 +62,19 @@ def stored_distinct(df: DataFrame) -> DataFrame:
         return distinct
     suspects, unique = split_repeats(stored, F.col("_hash"))
     return unique.drop("_hash").union(materialize(suspects.drop("_hash").distinct()))
+
+
+def is_worth_sieving(table: DataFrame) -> bool:
+    """Whether the table is so large that cutting it down before a join pays for the jobs that this takes."""
+    return table.count() > _MAX_UNSIEVED_TASKS * group_limit(table)
+
+
+def likely_partners(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table, without a shuffle, to what a join with the rows would match and a little more.
+
+    A small table stays whole. So does one whose keys have other types than the rows', as those hash differently.
+    """
+    if table.select(*keys).dtypes != rows.select(*keys).dtypes or not is_worth_sieving(table):
+        return table
+    hashes = F.xxhash64(*keys)
+    return Sieve.of(rows, hashes).split(table, hashes)[0]

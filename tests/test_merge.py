@@ -6,7 +6,7 @@ import pytest
 from stintwise.functions.numbers import Range
 from stintwise.jobs import merge
 from stintwise.jobs.stints import run_sorted_export
-from stintwise.operators import joins
+from stintwise.operators import joins, sieves
 from stintwise.sources.schemas import TELEMETRY
 from stintwise.sources.tables import SourceError, load_race_sources, load_table
 from tests.helpers import read_csv_files, rows_of
@@ -74,3 +74,16 @@ def test_the_merge_of_all_teams_stores_no_copy_of_the_telemetry(spark, csv_sourc
     of_one_team = rows_of(merge.merge_sources(sources))
     monkeypatch.setattr(joins, "materialize", lambda df: pytest.fail(f"Stored {df.columns}"))
     assert rows_of(merge.merge_all_teams(sources).where("team = 'corvessa'").drop("team")) == of_one_team
+
+
+def test_of_many_stops_only_those_of_the_team_are_joined(spark, csv_sources, monkeypatch):
+    def spy(left, right, keys, **options):
+        joined.append(right)
+        return joins.join_many_to_many(left, right, keys, **options)
+
+    sources, joined = load_race_sources(spark, csv_sources), []
+    expected = rows_of(merge.merge_sources(sources))
+    monkeypatch.setattr(sieves, "_MAX_UNSIEVED_TASKS", 0)
+    monkeypatch.setattr(merge, "join_many_to_many", spy)
+    assert rows_of(merge.merge_sources(sources)) == expected
+    assert rows_of(joined[0].select("driver_id")) == {(1,): 4, (2,): 1}

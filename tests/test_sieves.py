@@ -17,3 +17,11 @@ def test_repeats_go_without_shuffling_the_other_rows(table, configure, monkeypat
     distinct = sieves.stored_distinct(table("a string, b string", rows))
     assert rows_of(distinct) == Counter(set(rows))
     assert "hashpartitioning" not in plan_of(distinct)
+
+
+def test_only_a_large_table_with_keys_of_the_same_type_is_cut_to_its_likely_partners(spark, configure):
+    table, rows = spark.range(1000), spark.range(0, 1000, 100)
+    assert sieves.likely_partners(table, rows, ["id"]) is table
+    configure(GROUP_LIMIT_SETTING, 10)
+    assert rows_of(sieves.likely_partners(table.union(table), rows.union(rows), ["id"])) == rows_of(rows.union(rows))
+    assert sieves.likely_partners(table, rows.selectExpr("int(id) AS id"), ["id"]) is table
