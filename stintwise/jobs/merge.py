@@ -60,7 +60,11 @@ def _merge(results: DataFrame, sources: Sources, years: Range, of_one_team: bool
         reports = likely_partners(reports, results, rules.DRIVE_IDS)
     stops = join_many_to_many(described, reports, rules.DRIVE_IDS, left_keys=results)
     stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
-    stints = keyed_telemetry(filter_range(sources["telemetry"], {"season": years}))
+    telemetry = filter_range(sources["telemetry"], {"season": years})
+    if of_one_team:
+        # The rest of the key is costly to work out, so only the team's drivers get that far.
+        telemetry = likely_partners(telemetry, stops, ["season", "driver_name"])
+    stints = keyed_telemetry(telemetry)
     merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY, few_match=of_one_team)
     return select_existing(merged, ["team", *RAW_STOPS.columns])
 

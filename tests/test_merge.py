@@ -87,3 +87,15 @@ def test_of_many_stops_only_those_of_the_team_are_joined(spark, csv_sources, mon
     monkeypatch.setattr(merge, "join_many_to_many", spy)
     assert rows_of(merge.merge_sources(sources)) == expected
     assert rows_of(joined[0].select("driver_id")) == {(1,): 4, (2,): 1}
+
+
+def test_of_much_telemetry_only_that_of_the_team_gets_race_keys(spark, csv_sources, monkeypatch):
+    def spy(telemetry):
+        keyed.append(telemetry)
+        return keyed_telemetry(telemetry)
+
+    sources, keyed, keyed_telemetry = load_race_sources(spark, csv_sources), [], merge.keyed_telemetry
+    monkeypatch.setattr(sieves, "_MAX_UNSIEVED_TASKS", 0)
+    monkeypatch.setattr(merge, "keyed_telemetry", spy)
+    assert rows_of(merge.merge_sources(sources).select("stint")) == {(1,): 2, (2,): 2, (3,): 2, (None,): 2}
+    assert rows_of(keyed[0].select("driver_name")) == {("Ana Vél",): 3}
