@@ -12,6 +12,8 @@ from stintwise.functions.text import fold_accents, full_name, match_key, strip
 from stintwise.operators.columns import with_costly_columns
 from stintwise.operators.joins import attach, lookup_dimensions, unambiguous_values
 from stintwise.operators.ordering import first_per_key
+from stintwise.operators.sieves import is_worth_sieving, likely_partners
+from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import Sources
 
 NAME_KEY = ("season", "race_key", "driver_name")
@@ -66,11 +68,17 @@ def grid_lookup(sources: Sources, wanted_by: DataFrame | None = None) -> DataFra
     """Per ``GRID_KEY``: ``n_grids``, the distinct slots that results give it, and ``grid_position`` if one.
 
     With ``wanted_by``, rows that have a season, race name and driver name, only their keys are worked out.
+    Of many results, only those of their drivers are joined.
     """
     races = _with_folded_race_key(sources["races"].withColumnRenamed("race_year", "season"))
     drivers = _with_folded_driver_name(named_drivers(sources["drivers"]))
-    results = sources["race_results"].join(races, "race_id").join(drivers, "driver_id")
-    slots = results.withColumnRenamed("grid", "grid_position")
+    results = sources["race_results"]
+    if wanted_by is not None and is_worth_sieving(results):
+        names = _with_folded_driver_name(wanted_by.select("driver_name").distinct())
+        named = drivers.select("driver_id", "folded_driver_name").join(names, "folded_driver_name", "left_semi")
+        drivers = materialize(named)
+        results = likely_partners(results, drivers, ["driver_id"])
+    slots = results.join(races, "race_id").join(drivers, "driver_id").withColumnRenamed("grid", "grid_position")
     if wanted_by is not None:
         drives = _with_folded_driver_name(_with_folded_race_key(wanted_by.select(*rules.DRIVE_NAMES).distinct()))
         slots = slots.join(drives, list(GRID_KEY), "left_semi")
