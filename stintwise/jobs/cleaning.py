@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stintwise import rules
 from stintwise.functions import racing
@@ -14,13 +15,22 @@ from stintwise.functions.common import quoted
 from stintwise.functions.labels import flag
 from stintwise.functions.numbers import coerce_number, coerce_timestamp, round_to_integer
 from stintwise.functions.text import collapse_spaces, plain_text, upper_code
-from stintwise.operators.columns import existing, reorder_columns, rewrite_columns, with_costly_columns
+from stintwise.operators.columns import (
+    columns_of_type,
+    existing,
+    reorder_columns,
+    rewrite_columns,
+    with_costly_columns,
+    with_sql_columns,
+)
 from stintwise.operators.filters import (
     blank_missing_marks,
     blank_non_finite,
+    drop_incomplete_rows,
     drop_sentinel_rows,
     filter_plausible,
     nullify_out_of_range,
+    unmarked_sql,
 )
 from stintwise.operators.imputation import impute_group_median, impute_mode
 from stintwise.operators.sieves import stored_distinct
@@ -52,6 +62,8 @@ _DERIVED = {
     "is_points_finish": ("race_points", racing.is_points_finish),
 }
 
+_READINGS = "result_readings"
+
 STOP_BOUNDS = {"stop_no": rules.STOP_NUMBERS, "pit_lap": rules.PIT_LAPS, "pit_seconds": rules.PIT_SECONDS}
 RESULT_BOUNDS = {"finish_position": rules.FINISH_POSITIONS, "race_points": rules.RECORDED_POINTS}
 REPORT_BOUNDS = {
@@ -74,6 +86,19 @@ REPORT_MEASURES = (
 _REPORT_LABELS = (*rules.CATEGORICAL_FEATURES, "race_name", "circuit_name", "driver_name", "driver_code")
 
 
+def with_result_readings(results: DataFrame) -> DataFrame:
+    """Add to described results a column with what ``standardize_records`` makes of their texts.
+
+    The merge repeats a result for each pair of a stop and a stint. If this column goes along, its texts are read once.
+    """
+    copies = {name: f"_read_{name}" for name in existing(results, _READERS)}
+    texts = with_sql_columns(results, {copy: unmarked_sql(name) for name, copy in copies.items()})
+    read = texts.withColumns({copy: _READERS[name](copy) for name, copy in copies.items()})
+    readings = [F.col(copy).alias(name) for name, copy in copies.items()]
+    readings += [derive(copies[source]).alias(name) for name, (source, derive) in _DERIVED.items() if source in copies]
+    return read.withColumn(_READINGS, F.struct(*readings)).drop(*copies.values())
+
+
 def standardize_records(raw: DataFrame) -> DataFrame:
     """Normalise text, type the values, set the outcome flags, remove duplicates and apply plausible ranges.
 
@@ -81,11 +106,18 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     day of a stop is left out. The result is stored, as the cleaning reads it several times.
     """
     df = conform(blank_missing_marks(raw), RAW_STOPS).drop("pit_time")
-    df = with_costly_columns(df, {name: _READERS[name](name) for name in existing(df, _READERS)})
-    derived = {name: derive(source) for name, (source, derive) in _DERIVED.items() if source in df.columns}
+    carried = df.schema[_READINGS].dataType.names if _READINGS in columns_of_type(df, StructType) else []
+    known = {name: F.col(_READINGS)[name] for name in carried}
+    df = with_costly_columns(df, {name: _READERS[name](name) for name in existing(df, _READERS) if name not in known})
+    df = rewrite_columns(df, known, known.get)
+    derived = {
+        name: known[name] if name in known else derive(source)
+        for name, (source, derive) in _DERIVED.items()
+        if source in df.columns
+    }
     if "stint" in df.columns:
         derived["stint"] = F.coalesce(*existing(df, ["stint", "stop_no"]))
-    plausible = stored_distinct(filter_plausible(with_costly_columns(df, derived), STOP_BOUNDS))
+    plausible = stored_distinct(filter_plausible(with_costly_columns(df, derived).drop(_READINGS), STOP_BOUNDS))
     return reorder_columns(nullify_out_of_range(plausible, RESULT_BOUNDS), first=["team", "season"])
 
 
@@ -103,7 +135,7 @@ def _real_stints(filled: DataFrame) -> DataFrame:
 
 def complete_records(filled: DataFrame) -> DataFrame:
     """Of rows whose gaps have been filled, the complete ones of real stints, with their whole numbers rounded."""
-    return rewrite_columns(_real_stints(filled).dropna(), _WHOLE_NUMBERS, round_to_integer)
+    return rewrite_columns(drop_incomplete_rows(_real_stints(filled)), _WHOLE_NUMBERS, round_to_integer)
 
 
 def clean_records(standardized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

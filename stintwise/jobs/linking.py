@@ -60,8 +60,12 @@ def _with_folded_race_key(df: DataFrame) -> DataFrame:
     return with_costly_columns(df, {"folded_race_key": folded_race_key("race_name")})
 
 
+def _folded_driver_name() -> Column:
+    return strip(fold_accents("driver_name"))
+
+
 def _with_folded_driver_name(df: DataFrame) -> DataFrame:
-    return with_costly_columns(df, {"folded_driver_name": strip(fold_accents("driver_name"))})
+    return with_costly_columns(df, {"folded_driver_name": _folded_driver_name()})
 
 
 def grid_lookup(sources: Sources, wanted_by: DataFrame | None = None) -> DataFrame:
@@ -113,7 +117,8 @@ def gather_races(rows: DataFrame, lookup: DataFrame, n_partitions: int) -> DataF
     The lookup's rows travel with those of their race; a join would shuffle the wide rows again, by driver.
     """
     slots = lookup.select(*GRID_KEY, "grid_position", F.lit(True).alias("_is_slot"))
-    both = _with_folded_driver_name(_with_folded_race_key(rows)).unionByName(slots, allowMissingColumns=True)
+    keys = {"folded_race_key": folded_race_key("race_name"), "folded_driver_name": _folded_driver_name()}
+    both = rows.withColumns(keys).unionByName(slots, allowMissingColumns=True)
     gathered = both.withColumn(RACE_HASH, _race_hash()).repartition(n_partitions, RACE_HASH)
     # A sort looks at the other keys only where the first is tied.
     of_drive = Window.partitionBy(F.xxhash64(*GRID_KEY), RACE_HASH, *GRID_KEY)

@@ -1,6 +1,7 @@
 """The merge job: eight source tables become one raw table with a row per pit stop and stint of a drive."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ logger = logging.getLogger(__name__)
 ALL_TEAMS_TABLE = "raw_stops_all_teams"
 EXPORT_ORDER = ("race_year", "race_name", "driver_name", "stop_no")
 
+Annotation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class MergeOutput:
@@ -54,34 +57,46 @@ def describe_results(results: DataFrame, sources: Sources, years: Range = rules.
     return lookup_dimensions(results.join(races, "race_id"), lookups)
 
 
-def _merge(results: DataFrame, sources: Sources, years: Range, of_one_team: bool) -> DataFrame:
+def _merge(
+    results: DataFrame, sources: Sources, years: Range, annotate: Annotation | None, of_one_team: bool
+) -> DataFrame:
     described, reports = describe_results(results, sources, years), sources["pit_stops"]
+    annotated = annotate(described) if annotate else described
+    columns = ["team", *RAW_STOPS.columns, *annotated.drop(*described.columns).columns]
     if of_one_team:
         reports = likely_partners(reports, results, rules.DRIVE_IDS)
-    stops = join_many_to_many(described, reports, rules.DRIVE_IDS, left_keys=results)
-    stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, "team", *RAW_STOPS.columns])))
+    stops = join_many_to_many(annotated, reports, rules.DRIVE_IDS, left_keys=results)
+    stops = materialize(select_existing(stops, dict.fromkeys([*NAME_KEY, *columns])))
     telemetry = filter_range(sources["telemetry"], {"season": years})
     if of_one_team:
         # The rest of the key is costly to work out, so only the team's drivers get that far.
         telemetry = likely_partners(telemetry, stops, ["season", "driver_name"])
     stints = keyed_telemetry(telemetry)
     merged = enrich(stops, select_existing(stints, [*NAME_KEY, *TELEMETRY_MEASURES]), NAME_KEY, few_match=of_one_team)
-    return select_existing(merged, ["team", *RAW_STOPS.columns])
+    return select_existing(merged, columns)
 
 
-def merge_sources(sources: Sources, team: str = rules.STUDIED_TEAM, years: Range = rules.STUDY_YEARS) -> DataFrame:
+def merge_sources(
+    sources: Sources,
+    team: str = rules.STUDIED_TEAM,
+    years: Range = rules.STUDY_YEARS,
+    annotate: Annotation | None = None,
+) -> DataFrame:
     """One team's raw table.
 
     Each stop is paired with every stint of its drive, so two stops and three stints give six rows.
     Results without a stop are left out; stops without telemetry stay, with nulls.
+    ``annotate`` may add columns to the described results, before they are repeated. These come last.
     """
-    return _merge(results_of_team(sources, team), sources, years, of_one_team=True)
+    return _merge(results_of_team(sources, team), sources, years, annotate, of_one_team=True)
 
 
-def merge_all_teams(sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
+def merge_all_teams(
+    sources: Sources, years: Range = rules.STUDY_YEARS, annotate: Annotation | None = None
+) -> DataFrame:
     """The raw tables of all teams in one pass, with each team's lower-cased handle in ``team``."""
     teams = sources["constructors"].select("constructor_id", F.lower("constructor_ref").alias("team")).dropna()
-    return _merge(sources["race_results"].join(teams, "constructor_id"), sources, years, of_one_team=False)
+    return _merge(sources["race_results"].join(teams, "constructor_id"), sources, years, annotate, of_one_team=False)
 
 
 def run_merge(

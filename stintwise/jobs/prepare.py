@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.numbers import Range
 from stintwise.functions.racing import track_type
-from stintwise.jobs.cleaning import clean_records, standardize_records
+from stintwise.jobs.cleaning import clean_records, standardize_records, with_result_readings
 from stintwise.jobs.linking import (
     RACE_HASH,
     gather_races,
@@ -73,7 +73,7 @@ def analysis_table(
 ) -> DataFrame:
     """One team's analysis table straight from a folder of sources, with no hand-over file in between."""
     sources = load_race_sources(spark, input_folder)
-    return prepare_table(merge_sources(sources, team, years), sources)
+    return prepare_table(merge_sources(sources, team, years, with_result_readings), sources)
 
 
 def run_prepare(spark: SparkSession, raw_path: str, lookup_folder: str, output_folder: str) -> PrepareOutput:
@@ -88,7 +88,8 @@ def run_prepare(spark: SparkSession, raw_path: str, lookup_folder: str, output_f
 
 def all_teams_table(sources: Sources, years: Range = rules.STUDY_YEARS) -> DataFrame:
     """Every team's analysis table, each cleaned and measured against its own rows, with its handle in ``team``."""
-    return prepare_table(merge_all_teams(sources, years), materialize(grid_lookup(sources)), scope=["team"])
+    raw = merge_all_teams(sources, years, with_result_readings)
+    return prepare_table(raw, materialize(grid_lookup(sources)), scope=["team"])
 
 
 def run_prepare_all_teams(sources: Sources, output_folder: str, years: Range = rules.STUDY_YEARS) -> DataFrame:
