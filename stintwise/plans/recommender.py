@@ -10,7 +10,7 @@ from stintwise.functions.numbers import round_to_integer
 from stintwise.models.estimators import Regressor
 from stintwise.operators.joins import attach
 from stintwise.plans.candidates import candidate_plans
-from stintwise.plans.selection import best_joint_plan, by_request, shortlist
+from stintwise.plans.selection import best_joint_plan, by_request, contenders, shortlist
 from stintwise.plans.spec import PlanSpec
 from stintwise.sources.files import exists, join_path, publish_text, read_text
 from stintwise.sources.scratch import materialize
@@ -39,7 +39,7 @@ class Recommender:
 
     def recommend(self, contexts: DataFrame, spec: PlanSpec) -> DataFrame:
         """The best pair of plans for each request."""
-        return best_joint_plan(self.score(contexts, spec), self.ceiling)
+        return best_joint_plan(contenders(self.score(contexts, spec), self.ceiling), self.ceiling)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the recommender. Its settings are written last, so a stopped save does not count as one."""

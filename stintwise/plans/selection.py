@@ -29,6 +29,12 @@ def shortlist(plans: DataFrame, size: int) -> DataFrame:
     return top_k_per_group(plans, ["context_id", "car"], [F.desc("points"), "plan_id"], size)
 
 
+def contenders(shortlists: DataFrame, ceiling: int) -> DataFrame:
+    """The plans that can be in the best pair: each car's first, and those of car B that the cap may tie with it."""
+    may_tie = (F.col("car") == "B") & (F.col("points") >= ceiling - 1)
+    return shortlists.where((F.col("place") == 1) | may_tie)
+
+
 def cap_second_car(plans: DataFrame, ceiling: int) -> DataFrame:
     """Only one car can win: where car A's best plan reaches the ceiling, keep car B's points below it."""
     car = F.col("car")
